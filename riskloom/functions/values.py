@@ -39,6 +39,11 @@ def is_text(rows: DataFrame, name: str) -> bool:
     return rows.schema[name].dataType.typeName() == "string"
 
 
+def value_sql(rows: DataFrame, name: str) -> str:
+    """SQL for a column of text as it is, and for any other as a ``number``."""
+    return quoted(name) if is_text(rows, name) else number_sql(name)
+
+
 def level_text(rows: DataFrame, name: str) -> Column:
     """A category's level as text: strings unchanged, codes like ``3.0``, null if missing."""
     return F.col(name) if is_text(rows, name) else number(name).cast("string")

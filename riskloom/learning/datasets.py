@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from riskloom.functions.values import nan_to_null
 from riskloom.operators.encoding import Encoder, FeatureRoles, Vocabulary, learn_levels
 from riskloom.operators.history import with_timestamps_and_label
-from riskloom.operators.populations import POPULATION, SCORE, TRAIN, with_population
+from riskloom.operators.populations import POPULATION, SCORE, TRAIN, training_rows, with_population
 from riskloom.runtime import in_parallel, write_table
 from riskloom.schema import BORROWER, DAYS, LABEL, OUTCOME, ROW_ID, require_columns
 from riskloom.sources.files import read_json, write_json

@@ -50,21 +50,17 @@ class Model:
         snapshot = Snapshot.begin(spark, root, self.kind)
         self.ensemble.to_table(spark, snapshot.save_id).write.parquet(snapshot.path("nodes"))
         if self.rates:
-            self.rates.counts.write.parquet(snapshot.path("level_rates"))
-        manifest = snapshot.complete(
-            settings=asdict(self.settings),
-            rated_columns=self.rates.columns if self.rates else [],
-            **lineage,
-        )
-        return replace(self, manifest=manifest)
+            self.rates.table.write.parquet(snapshot.path("level_rates"))
+            lineage["level_rates"] = {"columns": self.rates.columns, "prior": self.rates.prior}
+        return replace(self, manifest=snapshot.complete(settings=asdict(self.settings), **lineage))
 
     @classmethod
     def restore(cls, spark: SparkSession, root: str, save_id: str) -> Self:
         """A saved model with its manifest. An unknown or unfinished save is refused."""
         snapshot = Snapshot.find(spark, root, save_id)
         manifest, rates = snapshot.manifest(), None
-        if rated := manifest["rated_columns"]:
-            rates = LevelRates(spark.read.parquet(snapshot.path("level_rates")), tuple(rated))
+        if rated := manifest.get("level_rates"):
+            rates = LevelRates(spark.read.parquet(snapshot.path("level_rates")), **rated)
         nodes = spark.read.schema(TABLE_SCHEMAS["tree_nodes"]).parquet(snapshot.path("nodes"))
         ensemble = Ensemble.from_table(nodes, save_id)
         return cls(ensemble, BoostingSettings(**manifest["settings"]), rates, manifest)

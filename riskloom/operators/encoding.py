@@ -14,23 +14,17 @@ from riskloom.functions.values import (
     constant_array,
     filled_level_text,
     flag,
-    is_text,
-    level_text,
     number,
     positive_log1p,
     quoted,
+    value_sql,
 )
+from riskloom.operators.level_map import LevelMap
 from riskloom.operators.ordering import with_position
 from riskloom.operators.reshape import COLUMN, LEVEL, NUMBER, TEXT, level_counts
-from riskloom.operators.skew import lookup
 from riskloom.runtime import checkpoint, no_rows, stash
 from riskloom.schema import LABEL, require_columns
 
-# Up to this many levels, a column's codes come from a literal array; beyond it, from a join.
-MAX_INLINE_LEVELS = 512
-# Up to this many levels, a column can have indicators or be split on as a set of levels.
-MAX_LISTED_LEVELS = 10_000
-
 
 @dataclass(frozen=True)
 class FeatureRoles:
@@ -74,55 +68,28 @@ def learn_levels(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return placed.select(COLUMN, (F.col("place") - 1).alias("level_code"), LEVEL, "n_rows")
 
 
-class Vocabulary:
-    """A stored table from ``learn_levels``, ready to encode with."""
+class Vocabulary(LevelMap):
+    """A stored table from ``learn_levels``, ready to encode with. Missing is not among its levels."""
 
     def __init__(self, levels: DataFrame):
-        self.table = levels
-        self._known = levels.where(F.col(LEVEL).isNotNull())
-
-    @cached_property
-    def _leading_levels(self) -> dict[str, list[str]]:
-        """Each column's levels in code order, read up to one past ``MAX_LISTED_LEVELS``."""
-        leading = self._known.where(F.col("level_code") <= MAX_LISTED_LEVELS)
-        levels = {}
-        for column, _, text in sorted(leading.select(COLUMN, "level_code", LEVEL).collect()):
-            levels.setdefault(column, []).append(text)
-        return levels
-
-    def is_listed(self, column: str) -> bool:
-        """Whether the column has few enough levels for ``levels`` to list them."""
-        return len(self._leading_levels.get(column, [])) <= MAX_LISTED_LEVELS
+        super().__init__(levels.where(F.col(LEVEL).isNotNull()), "level_code")
 
     def levels(self, column: str) -> list[str]:
-        """The texts of all of a column's levels in code order, without the missing one."""
-        if not self.is_listed(column):
-            raise ValueError(f"{column} has over {MAX_LISTED_LEVELS} levels; make it ordinal")
-        return self._leading_levels.get(column, [])
-
-    def size(self, column: str) -> int:
-        """The column's number of levels, without the missing one."""
-        if self.is_listed(column):
-            return len(self.levels(column))
-        return self._known.where(F.col(COLUMN) == column).count()
+        """The texts of a column's levels in code order."""
+        codes = self.values(column)
+        return sorted(codes, key=codes.get)
 
     def with_codes(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Add ``<column>_code``: of k levels, the level's code, k if missing and k + 1 if unseen."""
-        codes = {}
-        for column in dict.fromkeys(columns):
-            name, size = f"{column}_code", self.size(column)
-            kind = "string" if is_text(rows, column) else "double"
-            value = F.col(column) if kind == "string" else number(column)
-            if size <= MAX_INLINE_LEVELS:
-                levels = constant_array(self.levels(column), "string").cast(f"array<{kind}>")
-                known = F.nullif(F.array_position(levels, value), F.lit(0)) - 1
-            else:
-                table = self._known.where(F.col(COLUMN) == column)
-                table = table.select(F.col(LEVEL).alias("_level"), F.col("level_code").alias(name))
-                keyed = rows.withColumn("_level", level_text(rows, column))
-                rows, known = lookup(keyed, table, ["_level"]).drop("_level"), F.col(name)
-            codes[name] = F.when(value.isNull(), size).otherwise(F.coalesce(known, F.lit(size + 1)))
-        return rows.withColumns(codes)
+        sources = {f"{column}_code": column for column in columns}
+        codes = {
+            name: F.expr(
+                f"coalesce({quoted(name)}, "
+                f"{self.size(column)} + int({value_sql(rows, column)} IS NOT NULL))"
+            )
+            for name, column in sources.items()
+        }
+        return self.attach(rows, sources).withColumns(codes)
 
 
 class Indicator(NamedTuple):

@@ -3,17 +3,15 @@
 The prior is the overall default rate, which is also what an unseen level gets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import level_text
+from riskloom.operators.level_map import LevelMap
 from riskloom.operators.reshape import COLUMN, LEVEL, level_counts
-from riskloom.operators.skew import lookup
 from riskloom.operators.splits import FOLD
 from riskloom.runtime import stash
 from riskloom.schema import LABEL
@@ -21,62 +19,40 @@ from riskloom.schema import LABEL
 
 @dataclass(frozen=True)
 class LevelRates:
-    """Rows and defaults per column, level and fold, and the same in all other folds together."""
+    """Per column and level: its ``rate`` on all rows, and ``fold_rates`` leaving out each fold."""
 
-    counts: DataFrame
-    columns: tuple[str, ...]
+    table: DataFrame
+    columns: Sequence[str]
+    prior: float
 
     @classmethod
-    def learn(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
-        """Count labelled rows that have a ``fold``. Missing values are a level."""
-        level = W.partitionBy(COLUMN, LEVEL)
-        counts = level_counts(rows, columns, LABEL, by=[FOLD]).select(
-            COLUMN,
-            LEVEL,
-            FOLD,
-            "n_rows",
-            "n_defaults",
-            (F.sum("n_rows").over(level) - F.col("n_rows")).alias("other_rows"),
-            (F.sum("n_defaults").over(level) - F.col("n_defaults")).alias("other_defaults"),
+    def learn(cls, rows: DataFrame, columns: Sequence[str], folds: int = 5) -> Self:
+        """Learn from labelled rows with a ``fold`` below ``folds``. Missing values are a level."""
+        parts = [F.lit(True), *(F.col(FOLD) != fold for fold in range(folds))]
+        means = rows.agg(*(F.avg(F.when(part, F.col(LABEL))) for part in parts)).first()
+        priors = [mean or 0.0 for mean in means]
+        overall, *left_out = map(_smoothed_rate, parts, priors)
+        rates = (
+            level_counts(rows, columns, LABEL, by=[FOLD])
+            .groupBy(COLUMN, LEVEL)
+            .agg(overall.alias("rate"), F.array(*left_out).alias("fold_rates"))
         )
-        return cls(stash(counts), tuple(columns))
+        return cls(stash(rates), tuple(columns), priors[0])
 
     def out_of_fold(self, rows: DataFrame) -> DataFrame:
         """Replace the levels of the learning rows by rates from the other folds alone."""
-        folds = self._fold_totals()
-        prior = F.lit(0.0)
-        for fold in folds:
-            others = [totals for other, totals in folds.items() if other != fold]
-            prior = F.when(F.col(FOLD) == fold, _default_rate(others)).otherwise(prior)
-        evidence = self.counts.selectExpr(
-            COLUMN, LEVEL, FOLD, "other_rows AS _rows", "other_defaults AS _defaults"
-        )
-        return self._replace_levels(rows, evidence, [LEVEL, FOLD], prior)
+        return self._replaced(rows, "fold_rates", lambda rates: rates[F.col(FOLD)])
 
     def apply(self, rows: DataFrame) -> DataFrame:
         """Replace the levels of rows that were not learned from by rates from all folds."""
-        evidence = self.counts.groupBy(COLUMN, LEVEL).agg(
-            F.sum("n_rows").alias("_rows"), F.sum("n_defaults").alias("_defaults")
-        )
-        prior = F.lit(_default_rate(list(self._fold_totals().values())))
-        return self._replace_levels(rows, stash(evidence), [LEVEL], prior)
-
-    def _fold_totals(self) -> dict[int, tuple[int, int]]:
-        any_column = self.counts.where(F.col(COLUMN) == self.columns[0])
-        totals = any_column.groupBy(FOLD).agg(F.sum("n_rows"), F.sum("n_defaults"))
-        return {fold: (n_rows, n_defaults) for fold, n_rows, n_defaults in totals.collect()}
+        return self._replaced(rows, "rate", lambda rate: F.coalesce(rate, F.lit(self.prior)))
 
-    def _replace_levels(
-        self, rows: DataFrame, evidence: DataFrame, keys: list[str], prior: Column
-    ) -> DataFrame:
-        rate = F.coalesce((F.col("_defaults") + prior) / (F.col("_rows") + 1), prior)
-        for column in self.columns:
-            table = evidence.where(F.col(COLUMN) == column).drop(COLUMN)
-            matched = lookup(rows.withColumn(LEVEL, level_text(rows, column)), table, keys)
-            rows = matched.withColumn(column, rate).drop(LEVEL, "_rows", "_defaults")
-        return rows
+    def _replaced(self, rows: DataFrame, value: str, pick: Callable[[Column], Column]) -> DataFrame:
+        sources = {f"_{column}_{value}": column for column in self.columns}
+        rates = {column: pick(F.col(name)) for name, column in sources.items()}
+        return LevelMap(self.table, value).attach(rows, sources).withColumns(rates).drop(*sources)
 
 
-def _default_rate(totals: list[tuple[int, int]]) -> float:
-    n_rows = sum(rows for rows, _ in totals)
-    return sum(defaults for _, defaults in totals) / n_rows if n_rows else 0.0
+def _smoothed_rate(part: Column, prior: float) -> Column:
+    defaults, rows = (F.sum(F.when(part, F.col(n)).otherwise(0)) for n in ("n_defaults", "n_rows"))
+    return (defaults + prior) / (rows + 1)

@@ -52,5 +52,5 @@ def out_of_fold_target_statistics(spark: SparkSession, data_dir: str, folds: int
     columns = list(CATEGORICAL.roles.categorical)
     training = stash(Inputs(spark, data_dir).training.select(ROW_ID, LABEL, *columns))
     training = training.withColumn(FOLD, remainder_fold(folds))
-    rates = LevelRates.learn(training, columns).out_of_fold(training)
+    rates = LevelRates.learn(training, columns, folds).out_of_fold(training)
     return rates.unpivot([ROW_ID, FOLD], columns, COLUMN, "rate").select(ROW_ID, COLUMN, FOLD, "rate")

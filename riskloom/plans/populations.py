@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.days import before_day, julian_to_timestamp, on_day
 from riskloom.functions.scores import class_weight
+from riskloom.functions.values import nan_to_null
 from riskloom.operators.ordering import with_position
 from riskloom.operators.populations import (
     LISTED,
@@ -66,13 +67,13 @@ def active_loans_maturing_on_day(
 
 def unknown_borrower_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records filed under the placeholder for an unknown borrower, for inspection."""
-    return Inputs(spark, data_dir).records.where(F.col(BORROWER) == UNKNOWN_BORROWER)
+    return nan_to_null(Inputs(spark, data_dir).records.where(F.col(BORROWER) == UNKNOWN_BORROWER))
 
 
 def listed_borrower_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records of the listed borrowers, without their outcomes: what an outside scorer may see."""
     inputs = Inputs(spark, data_dir)
-    return scoring_rows(inputs.records, inputs.template).drop(OUTCOME, OUTCOME_DAY)
+    return nan_to_null(scoring_rows(inputs.records, inputs.template).drop(OUTCOME, OUTCOME_DAY))
 
 
 def weighted_training_rows(

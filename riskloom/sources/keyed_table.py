@@ -28,32 +28,23 @@ class KeyedTable:
         """Whether anything has been stored."""
         return bool(self._folder.numbers())
 
-    def store(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def store(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._folder.publish_table(rows, changes=0, batch_id=batch_id)
+        self._folder.publish_table(rows, changes=0)
 
-    def upsert(
-        self, rows: DataFrame, removed: DataFrame | None = None, batch_id: int | None = None
-    ) -> None:
+    def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """In one step, add or replace ``rows`` and take out the ``removed`` keys.
 
-        A stream passes its ``batch_id``, so that a batch replayed after a stop is skipped.
+        Doing so twice has the effect of doing it once, so a stream may safely replay a batch.
         """
-        if not self.exists():
-            self.store(rows, batch_id)
-            return
-        current = self._folder.current()
-        if batch_id is None:
-            batch_id = current["batch_id"]
-        elif batch_id == current["batch_id"]:
-            return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if removed is not None:
             gone = removed.select(*self._key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        self._folder.publish_table(changes, changes=current["changes"] + 1, batch_id=batch_id)
-        if current["changes"] + 1 >= self._max_changes:
-            self.store(self.read(), batch_id)
+        n_changes = self._folder.current()["changes"] + 1
+        self._folder.publish_table(changes, changes=n_changes)
+        if n_changes >= self._max_changes:
+            self.store(self.read())
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as of an earlier version. Later upserts do not alter it."""

@@ -45,9 +45,9 @@ def upserted(
     if not table.exists():
         table.store(no_rows(spark, aggregates.schema))
 
-    def upsert(changed: DataFrame, batch_id: int) -> None:
+    def upsert(changed: DataFrame, _batch_id: int) -> None:
         # Spark requires every batch to be read in full and once, whatever is then done with it.
-        table.upsert(keep(checkpoint(changed)), batch_id=batch_id)
+        table.upsert(keep(checkpoint(changed)))
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(writer, path, table.read)

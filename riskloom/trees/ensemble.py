@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.scores import probability
-from riskloom.functions.values import is_text, number_sql, quoted
+from riskloom.functions.values import quoted, value_sql
 from riskloom.schema import PRED, TABLE_SCHEMAS, require_columns
 from riskloom.trees.batch import Batch, Node, as_lists
 
@@ -135,17 +135,14 @@ class Ensemble:
         scored = rows.withColumn(MARGIN, self.margin(rows))
         return scored.withColumn(PRED, probability(F.col(MARGIN)))
 
-    def inputs(self, rows: DataFrame) -> Column:
+    def _inputs(self, rows: DataFrame) -> Column:
         """The model's features as the struct that a ``Batch`` is made from."""
         require_columns(rows, self.features, "input of the model")
-        fields = (
-            f"{quoted(name) if is_text(rows, name) else number_sql(name)} AS {quoted(name)}"
-            for name in self.features
-        )
+        fields = (f"{value_sql(rows, name)} AS {quoted(name)}" for name in self.features)
         return F.expr(f"struct({', '.join(fields) or 0})")
 
     def _per_batch(self, rows: DataFrame, work: Callable[[Batch], pa.Array], kind: str) -> Column:
         def walk_trees(features: pa.Array) -> pa.Array:
             return work(Batch(features))
 
-        return F.arrow_udf(walk_trees, kind)(self.inputs(rows))
+        return F.arrow_udf(walk_trees, kind)(self._inputs(rows))
