@@ -2,7 +2,7 @@
 
 Growing one tree takes a pass over the data per level, and ``GBTClassifier`` grows one tree at a
 time: a thousand passes for a hundred trees of depth ten. Here each *stage* lets MLlib grow several
-trees in the same passes, each on its own sample of rows, from the errors left by earlier stages.
+trees in the same passes, on samples of rows and features, from the errors left by earlier stages.
 One aggregation then sets their leaves by a penalised Newton step (Friedman, Hastie and Tibshirani,
 2000). That also gives what ``GBTClassifier`` lacks: L1 and L2 penalties, fractional labels, and a
 model that can be inspected between stages and grown further.
@@ -13,6 +13,7 @@ Rows stay on the executors throughout. Only splits and two sums per leaf leave t
 import math
 import random
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
@@ -28,7 +29,8 @@ from riskloom.trees.batch import Node
 from riskloom.trees.ensemble import Ensemble
 
 # Cached stages are recomputed if an executor is lost; a checkpoint bounds how far back that goes.
-_STAGES_PER_CHECKPOINT = 10
+_STAGES_PER_CHECKPOINT = 5
+_PLENTY_OF_ROWS = 5_000
 _TINY = 1e-12
 
 
@@ -50,14 +52,15 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
         raise ValueError("There are no rows to train on")
     start, curvature = _best_constant(weighted_labels / weight, weight, settings)
     rows = rows.withColumn("margin", F.lit(start))
-    cached = []
+    cached, most_levels = [], examples.most_levels
     try:
-        for stage, grown in enumerate(range(0, settings.trees, settings.stage_size)):
-            if stage and stage % _STAGES_PER_CHECKPOINT == 0:
+        for stage_no, stage in enumerate(_stages(settings)):
+            if stage_no and stage_no % _STAGES_PER_CHECKPOINT == 0:
                 rows = checkpoint(rows)
             rows = _with_gradients(rows, settings)
-            learner = _split_learner(settings, grown, curvature, examples.most_levels)
-            listing, routed = _grow_forest(learner, rows, padding=examples.most_levels - n_rows)
+            sample, share = _stage_sample(rows, n_rows, stage.row_share, most_levels, ~stage.seed)
+            learner = _split_learner(stage, share, curvature, most_levels)
+            listing, routed = _grow_forest(learner, sample, rows)
             cached.append(routed.persist())
             trees, sums = examples.read_trees(listing), _leaf_sums(routed)
             if len(cached) > 1:
@@ -66,7 +69,7 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
                 _set_values(tree, sums, settings)
             rows = routed.select(VECTOR, "target", "weight", _new_margin(trees).alias("margin"))
             curvature = trees[0].cover
-            if stage == 0:
+            if stage_no == 0:
                 for leaf in _leaves(trees[0]):
                     leaf.value += start
             yield from trees
@@ -75,6 +78,14 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
             stage_rows.unpersist()
 
 
+def _stages(settings: BoostingSettings) -> Iterator[BoostingSettings]:
+    """The settings of each stage: its number of trees, and a seed of its own."""
+    seeds = random.Random(settings.seed)
+    for grown in range(0, settings.trees, settings.stage_size):
+        n_trees = min(settings.stage_size, settings.trees - grown)
+        yield replace(settings, trees=n_trees, seed=seeds.getrandbits(48))
+
+
 def _weighted(rows: DataFrame, default_weight: float) -> DataFrame:
     """A row is a default to the extent of its label, and that part of it weighs differently."""
     as_default = F.col(LABEL) * float(default_weight)
@@ -99,40 +110,51 @@ def _with_gradients(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
     return rows.selectExpr("*", f"weight * {bend} AS curvature", f"(target - {pred}) / {bend} AS step")
 
 
+def _stage_sample(
+    rows: DataFrame, n_rows: int, row_share: float, most_levels: int, seed: int
+) -> tuple[DataFrame, float]:
+    """The rows that a stage's trees draw their own samples from, and their share of all rows.
+
+    MLlib spends as much time on a row that a tree skips as on one it uses. So where rows are
+    plentiful, ``row_share`` is applied once for the stage. MLlib also wants at least as many rows
+    as a category has levels, so a table that is too short is padded with weightless copies.
+    """
+    share = max(row_share, max(_PLENTY_OF_ROWS, 2 * most_levels) / n_rows)
+    if share < 1:
+        return rows.sample(fraction=share, seed=seed), share
+    if n_rows < most_levels:
+        no_weight = F.explode(F.array_repeat(F.lit(0.0), most_levels - n_rows))
+        rows = rows.union(rows.limit(1).withColumn("curvature", no_weight))
+    return rows, 1.0
+
+
 def _split_learner(
-    settings: BoostingSettings, grown: int, curvature: float, most_levels: int
+    settings: BoostingSettings, sample_share: float, curvature: float, most_levels: int
 ) -> RandomForestRegressor:
-    """Chooses a stage's splits by least squares on the Newton steps, weighted by curvature."""
+    """Chooses splits by least squares on the Newton steps, weighted by curvature."""
     return RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="step",
         weightCol="curvature",
         leafCol="leaves",
-        numTrees=min(settings.stage_size, settings.trees - grown),
+        numTrees=settings.trees,
         maxDepth=settings.depth,
         maxBins=max(settings.bins, most_levels),
         bootstrap=False,
-        subsamplingRate=settings.row_share,
+        subsamplingRate=settings.row_share / sample_share,
         featureSubsetStrategy=str(float(settings.column_share)),
-        minWeightFractionPerNode=min(settings.min_child / curvature + _TINY, 0.49),
+        minWeightFractionPerNode=min(settings.min_child / (curvature * sample_share) + _TINY, 0.49),
         minInfoGain=settings.min_gain / (curvature * settings.row_share),
-        seed=random.Random(f"{settings.seed}:{grown}").getrandbits(48),
+        seed=settings.seed,
     )
 
 
 def _grow_forest(
-    learner: RandomForestRegressor, rows: DataFrame, padding: int
+    learner: RandomForestRegressor, sample: DataFrame, rows: DataFrame
 ) -> tuple[str, DataFrame]:
-    """The listing of a forest fitted to the rows, and the rows with the ``leaves`` they reach.
-
-    MLlib wants at least as many rows as a category has levels; ``padding`` adds weightless ones.
-    """
-    fitted_on = rows
-    if padding > 0:
-        no_weight = F.explode(F.array_repeat(F.lit(0.0), padding))
-        fitted_on = rows.union(rows.limit(1).withColumn("curvature", no_weight))
-    # The forest stays in the JVM. Wrapping its trees for Python would add a third to the run time.
-    forest = learner._fit_java(fitted_on).setPredictionCol("")
+    """The listing of a forest fitted to the sample, and all rows with the ``leaves`` they reach."""
+    # The forest stays in the JVM: wrapping each of its trees for Python is slow and not needed.
+    forest = learner._fit_java(sample).setPredictionCol("")
     routed = DataFrame(forest.transform(rows._jdf), rows.sparkSession)
     return forest.toDebugString(), routed.withColumn("leaves", vector_to_array("leaves"))
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 from riskloom.functions.values import nan_to_null
 from riskloom.operators.encoding import Encoder, FeatureRoles, Vocabulary, learn_levels
 from riskloom.operators.history import with_timestamps_and_label
-from riskloom.operators.populations import POPULATION, SCORE, TRAIN, training_rows, with_population
-from riskloom.runtime import in_parallel, write_table
+from riskloom.operators.populations import POPULATION, SCORE, TRAIN, with_population
+from riskloom.runtime import in_parallel, stash, together, write_table
 from riskloom.schema import BORROWER, DAYS, LABEL, OUTCOME, ROW_ID, require_columns
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.snapshots import Snapshot
@@ -40,7 +40,8 @@ class FeatureSet:
         prepared = self.prepare(records)
         encoder = Encoder.learn(prepared, self.roles)
         keep = [ROW_ID, F.col(self.roles.target).alias(LABEL)]
-        return encoder.encode(training_rows(prepared, template), keep), encoder.features
+        training = _population(with_population(prepared, template, source=records), TRAIN)
+        return stash(encoder.encode(training, keep)), encoder.features
 
 
 class Dataset:
@@ -71,7 +72,7 @@ class Dataset:
         spark, roles = records.sparkSession, feature_set.roles
         require_columns(template, [BORROWER], "scoring template")
         prepared = feature_set.prepare(records)
-        raw = _chosen_rows(with_population(prepared, template), train_on_all)
+        raw = _chosen_rows(with_population(prepared, template, source=records), train_on_all)
         snapshot = Snapshot.begin(spark, root, feature_set.name)
 
         def write_raw() -> DataFrame:
@@ -81,7 +82,7 @@ class Dataset:
         def write_levels() -> DataFrame:
             return write_table(learn_levels(prepared, roles.categories), snapshot.path("levels"))
 
-        saved, levels = in_parallel(spark, lambda write: write(), [write_raw, write_levels])
+        saved, levels = together(spark, write_raw, write_levels)
         encoded = Encoder(roles, Vocabulary(levels)).encode(
             saved, keep=[ROW_ID, BORROWER, roles.target, POPULATION]
         )

@@ -165,7 +165,7 @@ QUICK_LOG_LOSS_SEARCH = LOG_LOSS_SEARCH.narrowed(
 QUICK_REGRESSION_SEARCH = REGRESSION_SEARCH.narrowed(
     4,
     trees=Range(100, 120, step=1),
-    depth=Range(3, 5, step=2),
+    depth=Range(3, 3, step=2),
     rate=Range(0.005, 0.02, log=True),
     bins=_FEW_BINS,
 )

@@ -19,15 +19,20 @@ METRICS = ("accuracy", "f1", "log_loss", "class_error", "mae", "rmse")
 
 @dataclass(frozen=True)
 class Split:
-    """A random share of the rows is held out; the rest are dealt into stratified folds."""
+    """A random share of the rows is held out; the rest are dealt into stratified folds, if any."""
 
     holdout_share: float = 0.1
     folds: int = 5
     seed: int = 42
 
+    def __post_init__(self):
+        if not 0 <= self.holdout_share < 1 or self.folds < 0 or self.folds == 1:
+            raise ValueError(f"{self} leaves no rows to train on")
+
 
 HOLDOUT_AND_FOLDS = Split()
 FOLDS_ONLY = Split(holdout_share=0.0)
+HOLDOUT_ONLY = Split(folds=0)
 
 
 class Experiment:
@@ -45,7 +50,9 @@ class Experiment:
         trainer: type[Trainer] = DirectTrainer,
     ):
         sided = with_side(rows.select(ROW_ID, LABEL, *features), split.holdout_share, split.seed)
-        dealt = with_stratified_fold(sided, split.folds, split.seed, strata=[SIDE, LABEL])
+        dealt = sided.withColumn(FOLD, F.lit(0))
+        if split.folds:
+            dealt = with_stratified_fold(sided, split.folds, split.seed, strata=[SIDE, LABEL])
         self.features = list(features)
         self.split = split
         self.rows = stash(dealt.withColumn(FOLD, F.when(F.col(SIDE) == FIT, F.col(FOLD))))

@@ -55,14 +55,17 @@ class Workspace(JobOutput):
         """Fit, validate and save a model, and report its scores on the folds and the holdout."""
         experiment = Experiment(dataset.labelled, dataset.features, split, trainer)
         model, held_out = experiment.validate(settings)
-        scores = validation_scores(held_out)
+        return self.save_validated(model, dataset, split, validation_scores(held_out))
+
+    def save_validated(self, model: Model, dataset: Dataset, split: Split, scores: dict) -> Model:
+        """Report a model's scores, and save it with them, its dataset's manifest and its split."""
         self.report(f"{dataset.name}_validation", scores)
         lineage = {"dataset": dataset.manifest, "training": asdict(split), "scores": scores}
         return self.save_model(model, dataset.name, **lineage)
 
-    def search(self, dataset: Dataset, plan: SearchPlan, split: Split) -> SearchResult:
+    def search(self, experiment: Experiment, plan: SearchPlan) -> SearchResult:
         """Run a search, write its table ``trials`` with the plan beside it, and report the winner."""
-        result = run_search(Experiment(dataset.labelled, dataset.features, split), plan)
+        result = run_search(experiment, plan)
         self.write_table("trials", result.to_table(self.spark), plan=asdict(plan))
         best = result.best
         self.report(

@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
@@ -163,11 +164,13 @@ class Encoder:
 
     def indicator_summary(self) -> list[Column]:
         """Over encoded rows: ``n_indicators``, and the names of the set ones joined as ``hot``."""
-        named = sorted(self.indicators)
-        names = constant_array([indicator.name for indicator in named], "string")
-        values = F.expr(f"array({', '.join(quoted(indicator.column) for indicator in named)})")
-        set_names = F.zip_with(names, values, lambda name, value: F.when(value == 1, name))
-        return [F.lit(len(named)).alias("n_indicators"), F.array_join(set_names, "|").alias("hot")]
+        set_names = []
+        for _, of_source in groupby(self.indicators, key=lambda indicator: indicator.source):
+            names, columns, _, _ = zip(*of_source)
+            place = F.expr(f"int(array_position(array({', '.join(map(quoted, columns))}), 1))")
+            set_names.append(F.get(constant_array(names, "string"), place - 1))
+        hot = F.array_join(F.sort_array(F.array(*set_names)), "|")
+        return [F.lit(len(self.indicators)).alias("n_indicators"), hot.alias("hot")]
 
     @cached_property
     def _indicator_columns(self) -> list[Column]:

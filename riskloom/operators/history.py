@@ -1,14 +1,16 @@
 """Features that a record takes from the other records of its borrower and its contract."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.days import julian_to_timestamp, missing_last
 from riskloom.functions.values import crossed_levels, flag, number
-from riskloom.operators.ordering import OrderedGroups
+from riskloom.operators.ordering import DISTINCT_SO_FAR, IS_FIRST, GroupWindows
 from riskloom.operators.populations import is_default, with_label
+from riskloom.operators.skew import lookup
+from riskloom.runtime import together
 from riskloom.schema import (
     AGREEMENT_DAY,
     AMOUNTS,
@@ -33,6 +35,7 @@ CREDIT_SO_FAR = "contract_cumulative_credit_amount"
 TYPES_BEFORE = "contract_loan_type_unique_count"
 FURTHER_TYPES = "further_types"
 ALL_CONTRACTS = "num_contracts"
+_APART = "_apart"
 
 # Each running total and the amount that it adds up.
 RUNNING_AMOUNTS = {
@@ -96,28 +99,14 @@ def with_cross(records: DataFrame) -> DataFrame:
     return records.withColumn(CROSS, crossed_levels(records, [INTERMEDIARY, REFINANCED]))
 
 
-def with_co_borrowers(records: DataFrame) -> DataFrame:
-    """Add the number of the contract's records that name a borrower; null without a contract."""
-    named = flag(F.col(BORROWER).isNotNull())
-    rows = OrderedGroups.of(records, [CONTRACT], [ROW_ID]).with_totals({CO_BORROWERS: named}).rows
-    return rows.withColumn(CO_BORROWERS, F.when(F.col(CONTRACT).isNotNull(), F.col(CO_BORROWERS)))
+def with_history(records: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Add ``HISTORY_COLUMNS``: the contract's borrowers, and what the borrower had taken up so far.
 
-
-def with_borrower_history(records: DataFrame) -> DataFrame:
-    """Add ``BORROWER_HISTORY`` and ``further_types``: what the borrower had taken up so far.
-
-    Records without a real borrower have no history. Each forms a group of its own, which keeps
-    the book's largest id from being sorted for nothing.
+    It takes one shuffle by contract and one by borrower. With ``only``, a table of distinct ids,
+    other borrowers' records still count for their contracts but are dropped between the two.
     """
-    apart = records.withColumn("_apart", F.when(~is_known_borrower(), F.col(ROW_ID)))
-    borrowers = OrderedGroups.of(apart, [BORROWER, "_apart"], agreement_order())
-    return _running_features(borrowers).drop("_apart")
-
-
-def with_history(records: DataFrame) -> DataFrame:
-    """Add ``HISTORY_COLUMNS``, with one shuffle by contract and one by borrower."""
     require_columns(records, HISTORY_INPUTS, "loan book")
-    derived = with_cross(with_borrower_history(with_co_borrowers(records)))
+    derived = _derive(_set_unknown_apart(records), [BORROWER, _APART], RUNNING_AMOUNTS, {}, only)
     return derived.select(*records.columns, *HISTORY_COLUMNS)
 
 
@@ -130,28 +119,50 @@ def with_exposure(records: DataFrame, totalled: Sequence[str] = TOTALLED) -> Dat
     require_columns(records, [*HISTORY_INPUTS, *totalled], "loan book")
     totals = {ALL_CONTRACTS: flag(F.col(CONTRACT).isNotNull())}
     totals |= {f"sum_{name}": number(name) for name in totalled}
-    borrowers = OrderedGroups.of(with_co_borrowers(records), [BORROWER], agreement_order())
-    has_id = F.col(BORROWER).isNotNull()
-    return (
-        with_cross(_running_features(borrowers.with_totals(totals)))
-        .withColumns({name: F.when(has_id, F.col(name)) for name in totals})
-        .select(*records.columns, *_EXPOSURE_COUNTS, *(f"sum_{name}" for name in totalled))
-    )
+    derived = _derive(records, [BORROWER], {CREDIT_SO_FAR: LOAN_AMOUNT}, totals)
+    return derived.select(*records.columns, *_EXPOSURE_COUNTS, *(f"sum_{name}" for name in totalled))
 
 
-def _running_features(borrowers: OrderedGroups) -> DataFrame:
+def with_further_types(records: DataFrame) -> DataFrame:
+    """Add ``further_types``: the borrower's loan types so far beyond the first, without gaps."""
+    rows = _set_unknown_apart(records)
+    rows = GroupWindows(rows, [BORROWER, _APART], agreement_order(), distinct=LOAN_TYPE).attach(rows)
+    further_types = for_known_borrower(F.col(DISTINCT_SO_FAR) - 1)
+    return rows.select(*records.columns, further_types.alias(FURTHER_TYPES))
+
+
+def _set_unknown_apart(records: DataFrame) -> DataFrame:
+    """Make each record without a real borrower its own group: it has no history to sort."""
+    return records.withColumn(_APART, F.when(~is_known_borrower(), F.col(ROW_ID)))
+
+
+def _derive(
+    records: DataFrame,
+    borrower: list[str],
+    amounts: Mapping[str, str],
+    totals: Mapping[str, Column],
+    only: DataFrame | None = None,
+) -> DataFrame:
     """A running total has a gap where the row lacks the amount, the type count on repeated types."""
-    terms = {EARLIER_LOANS: F.lit(1), FURTHER_TYPES: flag(F.col("_new_type"))}
-    terms |= {name: number(amount) for name, amount in RUNNING_AMOUNTS.items()}
-    summed = borrowers.with_first_occurrence("_new_type", of=LOAN_TYPE).with_running_sums(terms)
-    features = {
+    has_id = F.col(BORROWER).isNotNull()
+    running = {EARLIER_LOANS: F.lit(1)} | {name: number(amount) for name, amount in amounts.items()}
+    contracts, borrowers = together(
+        records.sparkSession,
+        lambda: GroupWindows(records, [CONTRACT], [ROW_ID], totals={CO_BORROWERS: flag(has_id)}),
+        lambda: GroupWindows(records, borrower, agreement_order(), running, totals, LOAN_TYPE),
+    )
+    so_far = {
         EARLIER_LOANS: F.col(EARLIER_LOANS) - 1,
-        FURTHER_TYPES: F.col(FURTHER_TYPES) - 1,
-        TYPES_BEFORE: F.when(F.col("_new_type"), F.col(FURTHER_TYPES) - 1),
+        TYPES_BEFORE: F.when(F.col(IS_FIRST), F.col(DISTINCT_SO_FAR) - 1),
     }
-    features |= {name: F.when(terms[name].isNotNull(), F.col(name)) for name in RUNNING_AMOUNTS}
-    masked = {name: for_known_borrower(value) for name, value in features.items()}
-    return summed.rows.withColumns(masked).drop("_new_type")
+    so_far |= {name: F.when(running[name].isNotNull(), F.col(name)) for name in amounts}
+    features = {name: for_known_borrower(value) for name, value in so_far.items()}
+    features |= {name: F.when(has_id, F.col(name)) for name in totals}
+    features[CO_BORROWERS] = F.when(F.col(CONTRACT).isNotNull(), F.col(CO_BORROWERS))
+    rows = contracts.attach(records)
+    if only is not None:
+        rows = lookup(rows, only, [BORROWER], "left_semi", source=records)
+    return with_cross(borrowers.attach(rows).withColumns(features))
 
 
 def borrower_totals(records: DataFrame, totalled: Sequence[str]) -> DataFrame:

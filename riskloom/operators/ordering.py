@@ -1,124 +1,128 @@
 """Exact window calculations over groups of any size, up to a whole table as one group.
 
 A Spark window sends each group to a single task. Here a hot group is cut along its order into
-slices. The window runs within each slice, and a small table of slice totals carries over what
-the group's other slices hold. Without hot groups, the plan is a plain window.
+slices. The window runs within each slice, and a small table of slice sums carries over what the
+group's other slices hold. Without hot groups, the plan is a plain window.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
-from typing import Self
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant_array
+from riskloom.functions.values import constant_array, flag
 from riskloom.operators.skew import cut_points, has_key_among, key_hash, lookup
-from riskloom.runtime import stash
-
-_SLICE = "_slice"
+from riskloom.runtime import checkpoint, stash
 
+IS_FIRST = "is_first"
+DISTINCT_SO_FAR = "distinct_so_far"
 
-@dataclass(frozen=True)
-class OrderedGroups:
-    """Rows in groups and in order. All calculations chained on one instance share one shuffle."""
-
-    sliced: DataFrame
-    keys: tuple[str, ...]
-    order: tuple[str, ...]
-    is_hot: Column | None
+_SLICE = "_slice"
 
-    @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> Self:
-        """Group by ``keys``, null being a key like any other, and sort ascending by ``order``.
 
-        ``order`` must tell a group's rows apart. The key and order columns are read more than
-        once, so rows that are costly to derive should be checkpointed first.
-        """
-        sort_keys = {
+class GroupWindows:
+    """Window columns over ordered groups, all from one shuffle of the rows.
+
+    Creating it scans the columns involved to find and sum up the hot groups, so rows that are
+    costly to derive should be checkpointed first.
+
+    Args:
+        rows: The rows to plan for.
+        keys: The columns that make a group. Null is a key like any other.
+        order: Ascending sort keys that tell a group's rows apart.
+        running: Terms to sum up to and including each row, by output name. Nulls count as 0.
+        totals: Terms to sum over the whole group, by output name. Nulls count as 0.
+        distinct: A column whose values, null included, are counted as ``distinct_so_far``. The
+            flag ``is_first`` marks the rows that bring a new one.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[Column | str],
+        running: Mapping[str, Column] | None = None,
+        totals: Mapping[str, Column] | None = None,
+        distinct: str | None = None,
+    ):
+        self._keys, self._distinct = list(keys), distinct
+        self._running, self._totals = dict(running or {}), dict(totals or {})
+        self._order = {
             f"_order_{place}": F.col(value) if isinstance(value, str) else value
             for place, value in enumerate(order)
         }
-        rows = rows.withColumns(sort_keys)
-        cuts = cut_points(rows, keys, list(sort_keys))
-        is_hot, slice_no = None, F.lit(0)
-        if cuts:
-            is_hot = has_key_among(keys, (cut["_key_hash"] for cut in cuts))
-            place = F.struct(key_hash(keys).alias("_key_hash"), *sort_keys)
-            place_type = rows.select(place).schema[0].dataType.simpleString()
-            slice_no = F.when(is_hot, _cuts_below(place, cuts, place_type)).otherwise(0)
-        return cls(rows.withColumn(_SLICE, slice_no), tuple(keys), tuple(sort_keys), is_hot)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The input rows with all columns added so far."""
-        return self.sliced.drop(_SLICE, *self.order)
-
-    def with_running_sums(self, terms: Mapping[str, Column]) -> Self:
-        """Add each term's sum up to and including the row. Nulls count as 0."""
-        so_far = (
-            W.partitionBy(*self.keys, _SLICE)
-            .orderBy(*self.order)
-            .rowsBetween(W.unboundedPreceding, W.currentRow)
-        )
-        rows = self.sliced.withColumns(
-            {name: _or_zero(F.sum(term).over(so_far)) for name, term in terms.items()}
-        )
-        if self.is_hot is None:
-            return replace(self, sliced=rows)
-        earlier = W.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(W.unboundedPreceding, -1)
-        rows = self._with_slice_sums(rows, terms, earlier).withColumns(
-            {name: _or_zero(F.col(f"_hot_{name}")) + F.col(name) for name in terms}
-        )
-        return replace(self, sliced=rows.drop(*(f"_hot_{name}" for name in terms)))
-
-    def with_totals(self, terms: Mapping[str, Column]) -> Self:
-        """Add each term's sum over the whole group, equal on all its rows. Nulls count as 0."""
-        whole = W.partitionBy(*self.keys, _SLICE)
-        rows = self.sliced.withColumns(
-            {name: _or_zero(F.sum(term).over(whole)) for name, term in terms.items()}
-        )
-        if self.is_hot is None:
-            return replace(self, sliced=rows)
-        rows = self._with_slice_sums(rows, terms, W.partitionBy(*self.keys)).withColumns(
-            {name: F.coalesce(f"_hot_{name}", name) for name in terms}
-        )
-        return replace(self, sliced=rows.drop(*(f"_hot_{name}" for name in terms)))
-
-    def with_first_occurrence(self, name: str, of: str) -> Self:
-        """Add whether the row is its group's first with this value of ``of``, null included."""
-        rows = self.sliced.withColumn("_first_slice", F.col(_SLICE))
-        if self.is_hot is not None:
-            first_slices = (
-                self.sliced.where(self.is_hot)
-                .groupBy(*self.keys, of)
-                .agg(F.min(_SLICE).alias("_first_slice"))
-            )
-            rows = lookup(self.sliced, stash(first_slices), [*self.keys, of])
-        place = F.row_number().over(W.partitionBy(*self.keys, _SLICE, of).orderBy(*self.order))
-        is_first = (place == 1) & (F.coalesce("_first_slice", _SLICE) == F.col(_SLICE))
-        # Partitioning by group and slice alone lets the other windows reuse this shuffle.
-        rows = rows.repartition(*self.keys, _SLICE).withColumn(name, is_first)
-        return replace(self, sliced=rows.drop("_first_slice"))
-
-    def _with_slice_sums(
-        self, rows: DataFrame, terms: Mapping[str, Column], slices: WindowSpec
-    ) -> DataFrame:
-        """Give hot rows ``_hot_<name>``: each term's sum over the given slices of their group.
-
-        The table of slice sums has at most two rows per cut, so it is safe to broadcast.
+        self._cuts = cut_points(rows.withColumns(self._order), keys, list(self._order))
+        if self._cuts:
+            self._is_hot = has_key_among(keys, (cut["_key_hash"] for cut in self._cuts))
+            self._sum_up_slices(self._sliced(rows).where(self._is_hot))
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the window columns to the planned rows, which may have gained columns meanwhile."""
+        rows = self._sliced(rows)
+        parts = [*self._keys, _SLICE] if self._cuts else self._keys
+        running = dict(self._running)
+        if self._distinct:
+            rows = self._with_first_flag(rows, parts)
+            running[DISTINCT_SO_FAR] = flag(F.col(IS_FIRST))
+        ordered = W.partitionBy(*parts).orderBy(*self._order) if running else W.partitionBy(*parts)
+        so_far = ordered.rowsBetween(W.unboundedPreceding, W.currentRow)
+        whole = ordered.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+        sums = {name: _or_zero(F.sum(term).over(so_far)) for name, term in running.items()}
+        sums |= {name: _or_zero(F.sum(term).over(whole)) for name, term in self._totals.items()}
+        rows = rows.withColumns(sums)
+        if self._cuts:
+            carried = {name: _or_zero(F.col(f"_hot_{name}")) + F.col(name) for name in running}
+            carried |= {name: F.coalesce(f"_hot_{name}", name) for name in self._totals}
+            rows = lookup(rows, self._slice_sums, parts, bounded=True).withColumns(carried)
+        return rows.drop(_SLICE, *self._order, *(f"_hot_{name}" for name in sums))
+
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(self._order)
+        if not self._cuts:
+            return rows
+        place = F.struct(key_hash(self._keys).alias("_key_hash"), *self._order)
+        slice_no = _cuts_below(place, self._cuts, rows.select(place).dtypes[0][1])
+        return rows.withColumn(_SLICE, F.when(self._is_hot, slice_no).otherwise(0))
+
+    def _sum_up_slices(self, hot_rows: DataFrame) -> None:
+        """From one aggregation: what each slice inherits, and where each value first appears.
+
+        The table of slice sums has at most two rows per cut, however large the data.
         """
-        renamed = {key: f"_hot_key_{key}" for key in (*self.keys, _SLICE)}
-        sums = (
-            self.sliced.where(self.is_hot)
-            .groupBy(*renamed)
-            .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
-            .select(*renamed, *(F.sum(name).over(slices).alias(f"_hot_{name}") for name in terms))
-            .withColumnsRenamed(renamed)
-        )
-        matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-        return rows.join(F.broadcast(sums), matches, "left").drop(*renamed.values())
+        terms, slices = self._running | self._totals, [*self._keys, _SLICE]
+        if self._distinct:
+            first_slice = F.min(_SLICE).over(W.partitionBy(*self._keys, self._distinct))
+            per_value = hot_rows.groupBy(*slices, self._distinct).agg(
+                (F.col(_SLICE) == first_slice).alias("_in_first_slice"), *_sums(terms)
+            )
+            hot_rows = stash(per_value)
+            self._first_slices = hot_rows.select(*slices, self._distinct, "_in_first_slice")
+            terms = {name: F.col(name) for name in terms}
+            terms[DISTINCT_SO_FAR] = flag(F.col("_in_first_slice"))
+        group = W.partitionBy(*self._keys).orderBy(_SLICE)
+        earlier = group.rowsBetween(W.unboundedPreceding, -1)
+        every = group.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+        inherited = [
+            F.sum(name).over(every if name in self._totals else earlier).alias(f"_hot_{name}")
+            for name in terms
+        ]
+        per_slice = hot_rows.groupBy(*slices).agg(*_sums(terms))
+        self._slice_sums = checkpoint(per_slice.select(*slices, *inherited))
+
+    def _with_first_flag(self, rows: DataFrame, parts: list[str]) -> DataFrame:
+        same_value = W.partitionBy(*parts, self._distinct).orderBy(*self._order)
+        is_first = F.row_number().over(same_value) == 1
+        if self._cuts:
+            rows = lookup(rows, self._first_slices, [*parts, self._distinct])
+            is_first &= F.coalesce("_in_first_slice", F.lit(True))
+        # Partitioning without the value lets the other windows reuse this shuffle.
+        rows = rows.repartition(*parts) if parts else rows
+        return rows.withColumn(IS_FIRST, is_first).drop("_in_first_slice")
+
+
+def _sums(terms: Mapping[str, Column]) -> list[Column]:
+    return [F.sum(term).alias(name) for name, term in terms.items()]
 
 
 def _or_zero(total: Column) -> Column:
@@ -141,7 +145,7 @@ def with_position(
     rows: DataFrame, name: str, order: Sequence[Column | str], by: Sequence[str] = ()
 ) -> DataFrame:
     """Number the rows from 1 in ascending ``order``, overall or within the groups of ``by``."""
-    return OrderedGroups.of(rows, by, order).with_running_sums({name: F.lit(1)}).rows
+    return GroupWindows(rows, by, order, running={name: F.lit(1)}).attach(rows)
 
 
 def top_ranked(rows: DataFrame, name: str, order: Sequence[Column | str], k: int) -> DataFrame:

@@ -33,10 +33,10 @@ def listed_borrowers(template: DataFrame) -> DataFrame:
     return template.select(BORROWER).distinct()
 
 
-def with_listed(rows: DataFrame, template: DataFrame) -> DataFrame:
-    """Add ``is_listed``. A null id is listed if the template has one."""
+def with_listed(rows: DataFrame, template: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Add ``is_listed``, with null matching null. ``source`` is as in ``lookup``."""
     listed = listed_borrowers(template).withColumn(LISTED, F.lit(True))
-    return lookup(rows, listed, [BORROWER]).withColumn(LISTED, F.col(LISTED).isNotNull())
+    return lookup(rows, listed, [BORROWER], source=source).fillna(False, [LISTED])
 
 
 def scoring_rows(rows: DataFrame, template: DataFrame) -> DataFrame:
@@ -50,10 +50,10 @@ def training_rows(records: DataFrame, template: DataFrame) -> DataFrame:
     return lookup(settled, listed_borrowers(template), [BORROWER], "left_anti")
 
 
-def with_population(records: DataFrame, template: DataFrame) -> DataFrame:
+def with_population(rows: DataFrame, template: DataFrame, source: DataFrame | None = None) -> DataFrame:
     """Add ``population``: ``score`` for scoring rows, ``train`` for training rows, else null."""
     population = F.when(F.col(LISTED), SCORE).when(is_settled(), TRAIN)
-    return with_listed(records, template).withColumn(POPULATION, population).drop(LISTED)
+    return with_listed(rows, template, source).withColumn(POPULATION, population).drop(LISTED)
 
 
 def known_labels(records: DataFrame) -> DataFrame:

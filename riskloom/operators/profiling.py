@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import OrderedGroups, top_ranked
+from riskloom.operators.ordering import GroupWindows, top_ranked
 from riskloom.operators.reshape import (
     COLUMN,
     LEVEL,
@@ -54,13 +54,10 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows per level, ranked by frequency. Shares are of all rows, those missing a level too."""
     order = [F.col(LEVEL).isNull(), -F.col("n_rows"), LEVEL]
-    ranked = (
-        OrderedGroups.of(checkpoint(level_counts(rows, columns)), [COLUMN], order)
-        .with_totals({"n_all": F.col("n_rows")})
-        .with_running_sums({"level_rank": F.lit(1)})
-    )
-    share = (F.col("n_rows") / F.col("n_all")).alias("share")
-    levels = ranked.rows.where(F.col(LEVEL).isNotNull())
+    counts, n_rows = checkpoint(level_counts(rows, columns)), F.col("n_rows")
+    ranks = GroupWindows(counts, [COLUMN], order, {"level_rank": F.lit(1)}, totals={"n_all": n_rows})
+    share = (n_rows / F.col("n_all")).alias("share")
+    levels = ranks.attach(counts).where(F.col(LEVEL).isNotNull())
     return levels.select(COLUMN, LEVEL, "n_rows", share, "level_rank")
 
 
@@ -83,8 +80,12 @@ def profile_levels(
 
 
 def preview(rows: DataFrame, columns: Sequence[str], key: str, n_records: int = 5) -> DataFrame:
-    """The first records by ``key``, transposed to one row per record and column."""
-    first = top_ranked(rows, "record_no", [key], n_records)
+    """The first records by a unique ``key``, transposed to one row per record and column.
+
+    The keys are found first, so that the other columns are read only where those records lie.
+    """
+    keys = [row[key] for row in rows.select(key).orderBy(key).take(n_records)]
+    first = top_ranked(rows.where(F.col(key).isin(keys)), "record_no", [key], n_records)
     cells = long_values(first, columns, keep=["record_no", key])
     return cells.select("record_no", COLUMN, key, TEXT, NUMBER)
 
@@ -122,14 +123,12 @@ def histogram(rows: DataFrame, column: str, by: Sequence[str] = (), bins: int =
 def medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, maximum and exact median of each numeric column. No task holds a whole column."""
     counts = level_counts(rows, columns).where(F.col(NUMBER).isNotNull())
-    placed = (
-        OrderedGroups.of(checkpoint(counts.select(COLUMN, NUMBER, "n_rows")), [COLUMN], [NUMBER])
-        .with_totals({"n_values": F.col("n_rows")})
-        .with_running_sums({"up_to": F.col("n_rows")})
-    )
+    counts, n_rows = checkpoint(counts.select(COLUMN, NUMBER, "n_rows")), F.col("n_rows")
+    places = GroupWindows(counts, [COLUMN], [NUMBER], {"up_to": n_rows}, totals={"n_values": n_rows})
     lower = F.min(F.when(2 * F.col("up_to") >= F.col("n_values"), F.col(NUMBER)))
     upper = F.min(F.when(2 * F.col("up_to") > F.col("n_values"), F.col(NUMBER)))
-    summary = placed.rows.groupBy(COLUMN).agg(
+    placed = places.attach(counts)
+    summary = placed.groupBy(COLUMN).agg(
         F.sum("n_rows").alias("n_present"),
         F.max(NUMBER).alias("max_value"),
         ((lower + upper) / 2).alias("median_value"),

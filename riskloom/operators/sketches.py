@@ -6,24 +6,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant_array, quoted
-from riskloom.operators.reshape import COLUMN, NUMBER, TEXT, long_values, with_every_name
+from riskloom.functions.values import constant_array, quoted, value_sql
+from riskloom.operators.reshape import COLUMN, NUMBER, long_values, with_every_name
 
+# Input partitions are joined up to this many, which bounds the sketches that one task must merge.
+MAX_SKETCHES = 8192
 
-def distinct_estimates(
-    rows: DataFrame, columns: Sequence[str], relative_error: float = 0.01
-) -> DataFrame:
-    """Each column's exact count of values and a HyperLogLog++ estimate of the distinct ones."""
-    estimates = (
-        long_values(rows, columns)
-        .where(F.col(TEXT).isNotNull() | F.col(NUMBER).isNotNull())
-        .groupBy(COLUMN)
-        .agg(
-            F.count("*").alias("n_present"),
-            F.approx_count_distinct(F.xxhash64(TEXT, NUMBER), relative_error).alias("n_distinct"),
+
+def distinct_estimates(rows: DataFrame, columns: Sequence[str], size_bits: int = 14) -> DataFrame:
+    """Each column's exact count of values, and an estimate of the distinct ones.
+
+    A theta sketch keeps the ``2**size_bits`` smallest hashes. It is exact below that many values,
+    has a relative error of about ``2**(-size_bits / 2)`` above, and is blind to repeats and order.
+    """
+    hashes, estimates = [], []
+    for name in columns:
+        value, hashed = value_sql(rows, name), quoted(name)
+        hashes.append(f"if({value} IS NULL, NULL, xxhash64({value})) AS {hashed}")
+        estimates.append(
+            f"struct({name!r} AS {COLUMN}, count({hashed}) AS n_present, "
+            f"theta_sketch_estimate(theta_sketch_agg({hashed}, {size_bits})) AS n_distinct)"
         )
-    )
-    return with_every_name(estimates, columns).fillna(0)
+    hashed_rows = rows.selectExpr(*hashes).coalesce(MAX_SKETCHES)
+    return hashed_rows.selectExpr(f"inline(array({', '.join(estimates)}))")
 
 
 def quantile_estimates(
@@ -32,7 +37,7 @@ def quantile_estimates(
     """Per column and percent, a value whose rank is off by about ``n_present / accuracy`` at most."""
     shares = [percent / 100 for percent in percents]
     sketched = (
-        long_values(rows, columns)
+        long_values(rows.coalesce(MAX_SKETCHES), columns)
         .groupBy(COLUMN)
         .agg(
             F.count(NUMBER).alias("n_present"),
@@ -57,6 +62,7 @@ def frequent_values(rows: DataFrame, column: str, min_share: float = 0.001) -> D
     sketch = F.expr(f"approx_top_k({quoted(column)}, {candidates}, {4 * candidates})")
     return (
         rows.where(F.col(column).isNotNull())
+        .coalesce(MAX_SKETCHES)
         .agg(sketch.alias("top"), F.count("*").alias("n_total"))
         .select(F.inline("top").alias(column, "n_rows"), "n_total")
         .where(F.col("n_rows") >= F.col("n_total") * min_share)

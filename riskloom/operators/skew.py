@@ -61,18 +61,27 @@ def has_key_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_key_hash_sql(keys)} IN ({', '.join(f'{h}L' for h in sorted(set(hashes)))})")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    bounded: bool = False,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """Join ``rows`` to a table that has one row per key. Null matches null.
 
-    A table within the broadcast threshold is broadcast. Beyond it the join shuffles, with each hot
-    key salted in proportion to its size and only those keys' table rows copied.
+    The table is broadcast if it is within the broadcast threshold, or ``bounded`` by something
+    other than the data. Otherwise the join shuffles, with each hot key salted in proportion to its
+    size and only those keys' table rows copied. If ``rows`` are costly to derive, give the
+    ``source`` that they come from, and hot keys are sought there.
     """
     table_keys = [f"_table_{key}" for key in keys]
     table = table.withColumnsRenamed(dict(zip(keys, table_keys)))
     matches = [F.col(left).eqNullSafe(F.col(right)) for left, right in zip(keys, table_keys)]
-    if fits_broadcast(table):
+    if bounded or fits_broadcast(table):
         table = F.broadcast(table)
-    elif cuts := Counter(cut["_key_hash"] for cut in cut_points(rows, keys)):
+    elif cuts := Counter(cut["_key_hash"] for cut in cut_points(source or rows, keys)):
         every_salt = F.sequence(F.lit(0), _salt_count(table_keys, cuts) - 1)
         table = table.withColumn("_table_salt", F.explode(every_salt))
         rows = rows.withColumn("_salt", F.spark_partition_id() % _salt_count(keys, cuts))

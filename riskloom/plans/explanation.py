@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.learning.datasets import FeatureSet
 from riskloom.learning.feature_sets import UNTRANSFORMED
 from riskloom.learning.settings import STANDARD, BoostingSettings
-from riskloom.learning.validation import Experiment
+from riskloom.learning.validation import HOLDOUT_ONLY, Experiment
 from riskloom.operators.ordering import top_ranked
 from riskloom.operators.reshape import with_every_name
 from riskloom.plans.inputs import Inputs
@@ -54,7 +54,7 @@ def explain_trained_model(
     log-odds as ``holdout_scores``.
     """
     inputs, output = Inputs(spark, data_dir), JobOutput(spark, output_dir)
-    experiment = Experiment(*feature_set.training_table(inputs.records, inputs.template))
+    experiment = Experiment(*feature_set.training_table(inputs.records, inputs.template), HOLDOUT_ONLY)
     model, holdout, features = experiment.fit(settings), experiment.holdout, experiment.features
     output.write_table("holdout_scores", model.score(holdout).drop(*features))
     shares = output.write_table("attributions", attribute_margins(holdout, model.ensemble, features))

@@ -40,7 +40,7 @@ def exposure_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def loan_types_so_far(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many loan types beyond the first each record's borrower had used by then."""
-    records = history.with_borrower_history(Inputs(spark, data_dir).records)
+    records = history.with_further_types(Inputs(spark, data_dir).records)
     return records.select(ROW_ID, BORROWER, history.FURTHER_TYPES)
 
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.populations import labelled_scores, training_rows
+from riskloom.runtime import apply_query_defaults
 from riskloom.sources.tables import read_table
 from riskloom.trees.ensemble import Ensemble
 
@@ -17,6 +18,9 @@ class Inputs:
     spark: SparkSession
     data_dir: str
 
+    def __post_init__(self):
+        apply_query_defaults(self.spark)
+
     def table(self, name: str) -> DataFrame:
         """Any table of the folder."""
         return read_table(self.spark, self.data_dir, name)

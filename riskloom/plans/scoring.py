@@ -9,7 +9,7 @@ from riskloom.operators.populations import (
     POPULATION,
     SCORE,
     TRAIN,
-    scoring_rows,
+    listed_borrowers,
     with_label,
     with_population,
 )
@@ -43,7 +43,7 @@ def score_listed_borrowers(
     """Publish each listed borrower's chance of any default under a saved model."""
     inputs = Inputs(spark, data_dir)
     model = inputs.saved_model(model_name)
-    listed = scoring_rows(with_model_inputs(inputs.records, model.features), inputs.template)
+    listed = with_model_inputs(inputs.records, model.features, only=listed_borrowers(inputs.template))
     return JobOutput(spark, output_dir).write_predictions(borrower_risk(model.score(listed)))
 
 
@@ -83,8 +83,8 @@ def _score_populations(spark: SparkSession, data_dir: str, model_names: tuple[st
     inputs = Inputs(spark, data_dir)
     models = {name: inputs.saved_model(name) for name in model_names}
     features = {feature for model in models.values() for feature in model.features}
-    records = with_population(with_label(with_model_inputs(inputs.records, features)), inputs.template)
-    records = records.where(F.col(POPULATION).isNotNull())
+    records = with_label(with_model_inputs(inputs.records, features))
+    records = with_population(records, inputs.template, inputs.records).dropna(subset=POPULATION)
     margins = [
         F.struct(F.lit(name).alias(_MODEL), model.margin(records).alias(MARGIN))
         for name, model in models.items()

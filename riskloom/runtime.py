@@ -5,12 +5,17 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The JVM never compiles a method above 8000 bytes, and plans over all loan columns generate such.
+QUERY_DEFAULTS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
+    **QUERY_DEFAULTS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -23,7 +28,10 @@ SESSION_DEFAULTS = {
 }
 
 # Below this many input bytes per core, a scan has too few partitions to keep every core busy.
-_BYTES_TO_FILL_A_CORE = 16 * 2**20
+_BYTES_TO_FILL_A_CORE = 4 * 2**20
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
 
 
 def build_session(master: str | None = None, conf: dict[str, str] | None = None) -> SparkSession:
@@ -32,6 +40,13 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_query_defaults(spark: SparkSession) -> None:
+    """Give a session made elsewhere those ``QUERY_DEFAULTS`` that it has not set itself."""
+    for key, value in QUERY_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
@@ -100,7 +115,7 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def in_parallel[Item, Result](
+def in_parallel(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:
     """Submit independent chains of Spark jobs side by side, in the caller's job group."""
@@ -111,3 +126,8 @@ def in_parallel[Item, Result](
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """``in_parallel`` for a few different steps."""
+    return in_parallel(spark, lambda step: step(), steps)

@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import first_per_key
+from riskloom.runtime import estimated_bytes
 from riskloom.sources.versions import VersionedFolder
 
 _REMOVED = "_removed"
+# The full copy is written anew only when the changes have reached this share of its size.
+_REWRITE_SHARE = 0.25
 
 
 class KeyedTable:
     """One row per non-null key: a full copy, plus the changes published since.
 
-    An upsert writes only its own rows. After ``max_changes`` of them a new full copy is written,
-    which keeps reading cheap.
+    An upsert writes only its own rows. After ``max_changes`` upserts they are folded together,
+    which keeps reading cheap. Each version's record names the versions that it ``builds_on``.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 20):
@@ -30,7 +33,7 @@ class KeyedTable:
 
     def store(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._folder.publish_table(rows, changes=0)
+        self._folder.publish_table(rows, builds_on=[])
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """In one step, add or replace ``rows`` and take out the ``removed`` keys.
@@ -41,25 +44,34 @@ class KeyedTable:
         if removed is not None:
             gone = removed.select(*self._key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        n_changes = self._folder.current()["changes"] + 1
-        self._folder.publish_table(changes, changes=n_changes)
-        if n_changes >= self._max_changes:
-            self.store(self.read())
+        earlier = self._parts()
+        self._folder.publish_table(changes, builds_on=earlier)
+        if len(earlier) >= self._max_changes:
+            self._compact()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as of an earlier version. Later upserts do not alter it."""
-        changes = []
-        for record in self._folder.history(up_to=version):
-            rows = self._folder.read_table(record)
-            if record["changes"] == 0:
-                return self._overlay(rows, changes) if changes else rows
-            changes.append(rows.withColumn("_version", F.lit(record["version"])))
-        raise FileNotFoundError(f"No table is stored at {self._folder.path}")
-
-    def _overlay(self, full: DataFrame, changes: list[DataFrame]) -> DataFrame:
-        changed = reduce(DataFrame.unionByName, changes)
-        newest = changed
-        if len(changes) > 1:
-            newest = first_per_key(changed, self._key, ["_version"], last=True)
-        untouched = full.join(changed.select(self._key), self._key, "left_anti")
-        return untouched.select(full.columns).union(newest.where(~F.col(_REMOVED)).select(full.columns))
+        full, *changes = map(self._folder.read_table, self._parts(version))
+        if not changes:
+            return full
+        changed_keys = reduce(DataFrame.union, (rows.select(self._key) for rows in changes))
+        untouched = full.join(changed_keys, self._key, "left_anti").select(full.columns)
+        return untouched.union(self._folded(changes).where(~F.col(_REMOVED)).select(full.columns))
+
+    def _parts(self, version: int | None = None) -> list[int]:
+        record = self._folder.record(version)
+        return [*record["builds_on"], record["version"]]
+
+    def _folded(self, changes: list[DataFrame]) -> DataFrame:
+        if len(changes) == 1:
+            return changes[0]
+        dated = (rows.withColumn("_age", F.lit(-place)) for place, rows in enumerate(changes))
+        return first_per_key(reduce(DataFrame.unionByName, dated), self._key, ["_age"]).drop("_age")
+
+    def _compact(self) -> None:
+        parts = self._parts()
+        full, *changes = map(self._folder.read_table, parts)
+        if sum(map(estimated_bytes, changes)) >= _REWRITE_SHARE * estimated_bytes(full):
+            self.store(self.read())
+        else:
+            self._folder.publish_table(self._folded(changes), builds_on=parts[:1])

@@ -12,9 +12,9 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant_array
-from riskloom.operators.ordering import OrderedGroups
+from riskloom.operators.ordering import GroupWindows
 from riskloom.operators.skew import lookup
-from riskloom.runtime import checkpoint, stash, write_table
+from riskloom.runtime import checkpoint, spread, stash, write_table
 from riskloom.schema import LOAN_COLUMNS, NUMBER_COLUMNS, ROW_ID, TABLE_SCHEMAS
 from riskloom.sources.versions import VersionedFolder
 
@@ -106,7 +106,7 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(largest >= float("inf"), "bad_number")
         .otherwise("accepted")
     )
-    split = lines.where(F.col(LINE) != 1).withColumn("fields", _fields(F.col(TEXT)))
+    split = spread(lines.where(F.col(LINE) != 1)).withColumn("fields", _fields(F.col(TEXT)))
     return (
         lookup(split, headers, [FILE], "inner")
         .withColumns(bound)
@@ -136,14 +136,14 @@ class LoanIntake:
         self._folder = VersionedFolder(spark, path)
 
     def load(self, lines: DataFrame) -> None:
-        """Parse the lines that no earlier load took, in one pass and without shuffling them."""
+        """Parse the lines that no earlier load took, and write both kinds in one pass."""
 
         def write(path: str) -> None:
             files = write_table(self._unread_files(lines), f"{path}/files")
             verdict = F.col("verdict")
             is_accepted = verdict == "accepted"
-            parsed = parse_lines(lines, files)
-            parsed.where((F.col(LINE) > F.col("read_up_to")) & (verdict != "blank")).select(
+            parsed = parse_lines(lines.where(F.col(TEXT) != ""), files)
+            parsed.where(F.col(LINE) > F.col("read_up_to")).select(
                 is_accepted.alias("accepted"),
                 FILE,
                 LINE,
@@ -164,7 +164,7 @@ class LoanIntake:
         return self._lines().where("NOT accepted").select(FILE, LINE, "reason", TEXT)
 
     def _loads(self) -> list[str]:
-        return [self._folder.data_path(record) for record in self._folder.history()]
+        return [self._folder.data_path(version) for version in self._folder.numbers()]
 
     def _lines(self) -> DataFrame:
         reader = self._spark.read.schema(
@@ -182,6 +182,6 @@ class LoanIntake:
             progress = earlier.groupBy(FILE).agg(F.max("last_line").alias("read_up_to"))
             files = files.drop("read_up_to").join(progress, FILE, "left").fillna(0, ["read_up_to"])
         n_new = F.col("last_line") - F.col("read_up_to")
-        by_name = OrderedGroups.of(checkpoint(files.where(n_new > 0)), [], [FILE])
-        numbered = by_name.with_running_sums({"last_row_id": n_new}).rows
+        files = checkpoint(files.where(n_new > 0))
+        numbered = GroupWindows(files, [], [FILE], running={"last_row_id": n_new}).attach(files)
         return numbered.withColumn("last_row_id", F.col("last_row_id") + ids_used)

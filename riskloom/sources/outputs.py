@@ -32,7 +32,7 @@ class JobOutput:
 
     def read_report(self, name: str) -> dict:
         """The figures last reported under ``name``."""
-        return VersionedFolder(self.spark, self.path(f"reports/{name}")).current()["values"]
+        return VersionedFolder(self.spark, self.path(f"reports/{name}")).record()["values"]
 
     def write_table(self, name: str, rows: DataFrame, **notes) -> DataFrame:
         """Publish a table, with any notes beside it, and return the written copy."""

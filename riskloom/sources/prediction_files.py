@@ -32,7 +32,7 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     A scoring template has the same form. A wrong header or a malformed line is an error.
     """
     folder = VersionedFolder(spark, path)
-    location = folder.data_path(folder.current()) if folder.numbers() else path
+    location = folder.data_path() if folder.numbers() else path
     # Naming another text as null keeps the empty id, written as "", apart from the null id.
     return spark.read.options(**_DIALECT).csv(
         location,

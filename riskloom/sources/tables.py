@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.schema import TABLE_SCHEMAS
 
 
+def _literal(folder: str) -> str:
+    """A folder's path with nothing in it that Spark would take for a pattern."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(folder))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, so that absent ones are noticed."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 
 def stream_table(
@@ -20,5 +25,4 @@ def stream_table(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the path of a single file, but takes a pattern that matches one.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{_literal(data_dir)}/{{{name}.parquet}}")

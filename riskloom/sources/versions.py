@@ -6,7 +6,7 @@ deleted or overwritten. One writer per folder at a time is assumed.
 """
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,41 +27,36 @@ class VersionedFolder:
         names = list_names(self.spark, f"{self.path}/_versions")
         return [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
 
-    def history(self, up_to: int | None = None) -> Iterator[dict]:
-        """The versions' records, newest first, each read only when it is asked for."""
-        for number in reversed(self.numbers()):
-            if up_to is None or number <= up_to:
-                yield read_json(self.spark, self._record_path(number))
-
-    def current(self) -> dict:
-        """The record of the newest version."""
-        for record in self.history():
-            return record
-        raise FileNotFoundError(f"Nothing has been published at {self.path}")
-
-    def publish(self, write: Callable[[str], None] | None = None, **notes) -> dict:
-        """Let ``write`` fill a new path, then make it current. The notes go into its record."""
-        number = max(self.numbers(), default=0) + 1
-        record = {"version": number, **notes}
+    def record(self, version: int | None = None) -> dict:
+        """The record of a version; of the current one by default."""
+        version = version or max(self.numbers(), default=None)
+        if version is None:
+            raise FileNotFoundError(f"Nothing has been published at {self.path}")
+        return read_json(self.spark, self._record_path(version))
+
+    def publish(self, write: Callable[[str], None] | None = None, **notes) -> int:
+        """Let ``write`` fill a new path, then make it the current version, with notes in its record."""
+        version = max(self.numbers(), default=0) + 1
+        record = {"version": version, **notes}
         if write:
-            record["data"] = f"v{number:08d}-{uuid.uuid4().hex[:8]}"
-            write(self.data_path(record))
-        write_json(self.spark, self._record_path(number), record)
-        return record
+            record["data"] = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+            write(f"{self.path}/{record['data']}")
+        write_json(self.spark, self._record_path(version), record)
+        return version
 
-    def publish_table(self, rows: DataFrame, **notes) -> dict:
+    def publish_table(self, rows: DataFrame, **notes) -> int:
         """Publish ``rows`` as Parquet."""
         return self.publish(rows.write.parquet, schema=rows.schema.jsonValue(), **notes)
 
-    def read_table(self, record: dict | None = None) -> DataFrame:
+    def read_table(self, version: int | None = None) -> DataFrame:
         """A version from ``publish_table``; the current one by default."""
-        record = record or self.current()
+        record = self.record(version)
         schema = StructType.fromJson(record["schema"])
-        return self.spark.read.schema(schema).parquet(self.data_path(record))
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{record['data']}")
 
-    def data_path(self, record: dict) -> str:
-        """Where a version's data lies."""
-        return f"{self.path}/{record['data']}"
+    def data_path(self, version: int | None = None) -> str:
+        """Where a version's data lies; the current one's by default."""
+        return f"{self.path}/{self.record(version)['data']}"
 
-    def _record_path(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:08d}.json"
+    def _record_path(self, version: int) -> str:
+        return f"{self.path}/_versions/{version:08d}.json"

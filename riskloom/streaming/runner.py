@@ -16,7 +16,7 @@ class LiveTable:
 
     writer: DataStreamWriter
     path: str
-    read: Callable[[], DataFrame]
+    table: KeyedTable
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"``."""
@@ -30,7 +30,15 @@ class LiveTable:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.read()
+        return self.table.read()
+
+
+def result_table(results: DataFrame, path: str, key: Sequence[str]) -> KeyedTable:
+    """The table for a stream's results, empty if the stream has never run."""
+    table = KeyedTable(results.sparkSession, f"{path}/table", key)
+    if not table.exists():
+        table.store(no_rows(results.sparkSession, results.schema))
+    return table
 
 
 def upserted(
@@ -40,14 +48,11 @@ def upserted(
     keep: Callable[[DataFrame], DataFrame] = lambda changed: changed,
 ) -> LiveTable:
     """Keep a streaming aggregation in a keyed table. ``keep`` may filter each batch of changes."""
-    spark = aggregates.sparkSession
-    table = KeyedTable(spark, f"{path}/table", key)
-    if not table.exists():
-        table.store(no_rows(spark, aggregates.schema))
+    table = result_table(aggregates, path, key)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         # Spark requires every batch to be read in full and once, whatever is then done with it.
         table.upsert(keep(checkpoint(changed)))
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
-    return LiveTable(writer, path, table.read)
+    return LiveTable(writer, path, table)

@@ -32,11 +32,13 @@ def live_borrower_risk(scores: DataFrame, template: DataFrame, path: str) -> Liv
 
 def live_daily_quality(scores: DataFrame, records: DataFrame, path: str) -> LiveTable:
     """Per day of scoring: all scores, and confusion counts and log loss of those on settled loans."""
+    # Unlike an outer join, an inner one lets Spark send a small batch to the book, not shuffle both.
+    labelled = scores.join(known_labels(records), ROW_ID)
     quality = (
-        scores.join(known_labels(records), ROW_ID, "left")
+        scores.unionByName(labelled, allowMissingColumns=True)
         .groupBy(F.col("scored_at").cast("date").alias("score_day"))
         .agg(
-            F.count("*").alias("n_scores"),
+            F.count_if(F.col(LABEL).isNull()).alias("n_scores"),
             *confusion_counts(),
             F.avg(row_log_loss(F.col(LABEL), F.col(PRED))).alias("log_loss"),
         )

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from riskloom.functions.scores import predicted_class
 from riskloom.incremental.borrower_summary import BorrowerSummary
 from riskloom.operators.history import borrower_totals
-from riskloom.runtime import no_rows
+from riskloom.runtime import stash
 from riskloom.schema import BORROWER, CONTRACT, LOAN_AMOUNT, PRED, ROW_ID
-from riskloom.sources.files import exists
-from riskloom.streaming.runner import LiveTable
+from riskloom.streaming.runner import LiveTable, result_table
 from riskloom.trees.ensemble import MARGIN, Ensemble
 
 EXPOSURE_AMOUNTS = (
@@ -23,22 +22,19 @@ EXPOSURE_AMOUNTS = (
 def live_update_scores(updates: DataFrame, model: Ensemble, path: str) -> LiveTable:
     """The score of every delivered version, appended exactly once.
 
-    A row may be sent again after any delay, so the ids of all deliveries stay in the state store.
+    A row may be sent again after any delay, and any number of times. So no watermark could bound a
+    state of seen ids; copies are merged within a batch and then checked against the table itself.
     """
-    spark, table = updates.sparkSession, f"{path}/table"
     is_default = predicted_class(F.col(MARGIN), threshold=0.0).alias("predicted_class")
-    scores = (
-        model.score(updates)
-        .select("update_id", ROW_ID, BORROWER, "updated_at", PRED, is_default)
-        .dropDuplicates(["update_id"])
-    )
+    scores = model.score(updates).select("update_id", ROW_ID, BORROWER, "updated_at", PRED, is_default)
+    table = result_table(scores, path, ["update_id"])
 
-    def read() -> DataFrame:
-        if not exists(spark, table):
-            return no_rows(spark, scores.schema)
-        return spark.read.schema(scores.schema).parquet(table)
+    def append_new(batch: DataFrame, _batch_id: int) -> None:
+        batch = stash(batch.dropDuplicates(["update_id"]))
+        seen = table.read().select("update_id").join(batch, "update_id", "left_semi")
+        table.upsert(batch.join(seen, "update_id", "left_anti"))
 
-    return LiveTable(scores.writeStream.format("parquet").option("path", table), path, read)
+    return LiveTable(scores.writeStream.foreachBatch(append_new), path, table)
 
 
 def live_borrower_exposure(updates: DataFrame, records: DataFrame, path: str) -> LiveTable:
@@ -53,4 +49,4 @@ def live_borrower_exposure(updates: DataFrame, records: DataFrame, path: str) ->
         lambda current: borrower_totals(current, EXPOSURE_AMOUNTS),
     )
     writer = updates.writeStream.foreachBatch(lambda batch, _: summary.refresh(batch))
-    return LiveTable(writer, path, summary.table.read)
+    return LiveTable(writer, path, summary.table)

@@ -43,11 +43,11 @@ class Node:
 class Batch:
     """The feature values of some rows."""
 
-    def __init__(self, features: pa.StructArray):
-        self._features = features
+    def __init__(self, names: Sequence[str], columns: Sequence[pa.Array]):
+        self._features = dict(zip(names, columns))
         self._numbers = {}
         self._levels = {}
-        self.size = len(features)
+        self.size = len(columns[0])
 
     def goes_left(self, split: Node, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Which of the given rows the split sends left."""
@@ -127,14 +127,14 @@ class Batch:
 
     def _numbers_of(self, feature: str) -> np.ndarray:
         if feature not in self._numbers:
-            values = self._features.field(feature).cast(pa.float64())
+            values = self._features[feature].cast(pa.float64())
             self._numbers[feature] = values.to_numpy(zero_copy_only=False)
         return self._numbers[feature]
 
     def _levels_of(self, feature: str) -> tuple[np.ndarray, dict[str, int]]:
         """Each row's level as a code, -1 if missing, and the code of each level's text."""
         if feature not in self._levels:
-            encoded = self._features.field(feature).dictionary_encode()
+            encoded = self._features[feature].dictionary_encode()
             code_of = {str(level): code for code, level in enumerate(encoded.dictionary.tolist())}
             codes = encoded.indices.fill_null(-1).to_numpy().astype(np.intp)
             self._levels[feature] = codes, code_of

@@ -7,6 +7,7 @@ and explains both. A model has a checked size and travels to the rows; the rows
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskloom.functions.scores import probability
-from riskloom.functions.values import quoted, value_sql
+from riskloom.functions.values import value_sql
 from riskloom.schema import PRED, TABLE_SCHEMAS, require_columns
 from riskloom.trees.batch import Batch, Node, as_lists
 
@@ -119,7 +120,7 @@ class Ensemble:
         def staged_margins(batch: Batch) -> pa.Array:
             return as_lists(np.cumsum([batch.leaf_values(tree) for tree in trees], axis=0)[after:].T)
 
-        return self._per_batch(rows, staged_margins, "array<double>")
+        return self._per_batch(rows, staged_margins, "array<double>", merge=1)
 
     def contributions(self, rows: DataFrame) -> Column:
         """Each row's Shapley values, as an array in the order of ``features``."""
@@ -135,14 +136,17 @@ class Ensemble:
         scored = rows.withColumn(MARGIN, self.margin(rows))
         return scored.withColumn(PRED, probability(F.col(MARGIN)))
 
-    def _inputs(self, rows: DataFrame) -> Column:
-        """The model's features as the struct that a ``Batch`` is made from."""
-        require_columns(rows, self.features, "input of the model")
-        fields = (f"{value_sql(rows, name)} AS {quoted(name)}" for name in self.features)
-        return F.expr(f"struct({', '.join(fields) or 0})")
+    def _per_batch(
+        self, rows: DataFrame, work: Callable[[Batch], pa.Array], kind: str, merge: int = 4
+    ) -> Column:
+        """Apply ``work`` to the model's features, taking ``merge`` Arrow batches at a time."""
+        names = self.features
+        require_columns(rows, names, "input of the model")
 
-    def _per_batch(self, rows: DataFrame, work: Callable[[Batch], pa.Array], kind: str) -> Column:
-        def walk_trees(features: pa.Array) -> pa.Array:
-            return work(Batch(features))
+        def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+            for group in batched(batches, merge):
+                yield work(Batch(names, [pa.concat_arrays(parts) for parts in zip(*group)]))
 
-        return F.arrow_udf(walk_trees, kind)(self._inputs(rows))
+        # Spark passes tuples only for two or more inputs, so constants fill up a shorter list.
+        inputs = [value_sql(rows, name) for name in names] + ["0", "1"][len(names) :]
+        return F.arrow_udf(walk_trees, kind)(*map(F.expr, inputs))

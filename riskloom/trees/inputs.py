@@ -6,18 +6,23 @@ from pyspark.sql import DataFrame
 
 from riskloom.functions.values import positive_log1p
 from riskloom.operators.history import HISTORY_COLUMNS, with_history
-from riskloom.schema import require_columns
+from riskloom.operators.skew import lookup
+from riskloom.schema import BORROWER, require_columns
 
 
-def with_model_inputs(records: DataFrame, features: Iterable[str]) -> DataFrame:
+def with_model_inputs(
+    records: DataFrame, features: Iterable[str], only: DataFrame | None = None
+) -> DataFrame:
     """Add the history columns and ``log_<column>`` among ``features``; refuse any other absent one.
 
-    Pass the whole book and narrow it afterwards, since a history needs all of a borrower's and a
-    contract's records.
+    Pass the whole book, since a history needs all of a borrower's and a contract's records. To keep
+    some borrowers alone, give their distinct ids as ``only``.
     """
     absent = set(features) - set(records.columns)
     logs = {f"log_{name}": name for name in records.columns if f"log_{name}" in absent}
     require_columns(records, absent - set(logs) - set(HISTORY_COLUMNS), "input of the model")
     if absent & set(HISTORY_COLUMNS):
-        records = with_history(records)
+        records = with_history(records, only)
+    elif only is not None:
+        records = lookup(records, only, [BORROWER], "left_semi")
     return records.withColumns({log: positive_log1p(name) for log, name in logs.items()})

@@ -28,8 +28,8 @@ def noisy(spark):
     """Defaults depend on ``x``. ``z`` is noise, and ``kind`` is noise with many levels."""
     rng = np.random.default_rng(1)
     x, z = rng.normal(size=(2, 1200))
-    labels, kinds = (rng.random(1200) < 1 / (1 + np.exp(-2 * x))).astype(int), rng.integers(0, 400, 1200)
-    rows = zip(range(1200), labels, x, z, map(str, kinds))
+    labels = (rng.random(1200) < 1 / (1 + np.exp(-2 * x))).astype(int)
+    rows = zip(range(1200), labels, x, z, map(str, rng.integers(0, 400, 1200)))
     return frame(spark, "row_id int, label int, x double, z double, kind string", rows)
 
 

@@ -7,7 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from riskloom.operators.ordering import OrderedGroups, first_per_key, with_position
+from riskloom.operators.ordering import GroupWindows, first_per_key, with_position
 from riskloom.operators.skew import cut_points, lookup
 from tests.support import assert_same_rows, frame, physical_plan, settings_of
 
@@ -16,7 +16,7 @@ N_ROWS = 240_000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the rows share one key and one day. Shuffle partitions are left as they fall."""
+    """A third of the rows share one key and the first day. Shuffle partitions are left as they fall."""
     changes = {
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.enabled": "false",
@@ -25,7 +25,7 @@ def skewed(spark):
     }
     with settings_of(spark, changes):
         yield spark.range(N_ROWS, numPartitions=32).selectExpr(
-            "id", "if(id % 3 = 0, 'hot', string(id % 50000)) AS key", "id % 3 * (id % 7) AS day"
+            "id", "if(id % 3 = 0, 'hot', string(id % 50000)) AS key", "id % 3 * (1 + id % 7) AS day"
         )
 
 
@@ -54,23 +54,20 @@ def largest_partition(rows) -> int:
 )
 def test_sliced_windows_equal_a_loop_over_the_sorted_rows(spark, as_if_large, cases):
     rows = [(place, *case) for place, case in enumerate(cases)]
-    totals, sums, seen, expected = defaultdict(int), defaultdict(int), set(), []
+    totals, sums, seen, expected = defaultdict(int), defaultdict(int), defaultdict(set), []
     for _, key, _, _, amount in rows:
         totals[key] += amount or 0
     for place, key, _, kind, amount in sorted(rows, key=lambda r: (r[2] is not None, r[2], r[0])):
         sums[key] += amount or 0
-        expected.append((place, (key, kind) not in seen, sums[key], totals[key]))
-        seen.add((key, kind))
+        is_first = kind not in seen[key]
+        seen[key].add(kind)
+        expected.append((place, is_first, len(seen[key]), sums[key], totals[key]))
 
     table = frame(spark, "id int, key string, day double, kind string, amount int", rows)
-    groups = OrderedGroups.of(table, ["key"], ["day", "id"])
-    assert groups.is_hot is not None
-    result = (
-        groups.with_first_occurrence("is_first", of="kind")
-        .with_running_sums({"so_far": F.col("amount")})
-        .with_totals({"total": F.col("amount")})
-    )
-    assert_same_rows(result.rows.select("id", "is_first", "so_far", "total"), expected)
+    assert cut_points(table, ["key"], ["day", "id"])
+    running, whole = {"so_far": F.col("amount")}, {"total": F.col("amount")}
+    result = GroupWindows(table, ["key"], ["day", "id"], running, whole, distinct="kind").attach(table)
+    assert_same_rows(result.select("id", "is_first", "distinct_so_far", "so_far", "total"), expected)
 
 
 def test_only_hot_keys_are_cut_and_the_cuts_are_bounded(skewed):

@@ -84,6 +84,17 @@ def test_a_keyed_table_follows_upserts_and_removals_through_compaction(spark, tm
     assert_same_rows(table.read(version=2), rows(a=None, c=3, d=4))
 
 
+def test_few_changes_to_a_large_keyed_table_are_folded_without_rewriting_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], max_changes=2)
+    table.store(spark.range(50_000))
+    full_copy = set(table.read().inputFiles())
+    for step in range(3):
+        table.upsert(spark.range(-step - 1, -step), removed=spark.range(step, step + 1))
+    assert full_copy < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
+    assert_same_rows(table.read().where("id < 4"), [(-3,), (-2,), (-1,), (3,)])
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     # These lines are broken on purpose.
     good = [HEADER, loan_line("c1"), "", "cut,off", loan_line("c2", "one")]
