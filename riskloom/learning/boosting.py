@@ -1,23 +1,26 @@
 """Gradient boosting with MLlib's distributed tree learner.
 
-Growing one tree takes a pass over the data per level, and ``GBTClassifier`` grows one tree at a
-time: a thousand passes for a hundred trees of depth ten. Here each *stage* lets MLlib grow several
-trees in the same passes, on samples of rows and features, from the errors left by earlier stages.
-One aggregation then sets their leaves by a penalised Newton step (Friedman, Hastie and Tibshirani,
-2000). That also gives what ``GBTClassifier`` lacks: L1 and L2 penalties, fractional labels, and a
-model that can be inspected between stages and grown further.
-
-Rows stay on the executors throughout. Only splits and two sums per leaf leave them.
+Choosing a tree's splits takes a pass over the data per level, and ``GBTClassifier`` grows one tree
+at a time: a thousand passes for a hundred trees of depth ten. Here the work is divided differently.
+
+- In each *stage*, MLlib chooses the splits of many trees in the same passes, on samples of rows and
+  features, from the errors left by earlier stages.
+- In each *step* of a stage, one aggregation over all rows sets the leaves of some of those trees by
+  a penalised Newton step (Friedman, Hastie and Tibshirani, 2000), from the errors left until then.
+
+That also gives what ``GBTClassifier`` lacks: L1 and L2 penalties, fractional labels, and a model
+that can be inspected as it grows. Only splits and two sums per leaf ever leave the executors.
 """
 
 import math
 import random
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
+from typing import NamedTuple, Self
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant_array
@@ -30,10 +33,33 @@ from riskloom.trees.ensemble import Ensemble
 
 # Cached stages are recomputed if an executor is lost; a checkpoint bounds how far back that goes.
 _STAGES_PER_CHECKPOINT = 5
-_PLENTY_OF_ROWS = 5_000
+_PLENTY_OF_ROWS = 10_000
 _TINY = 1e-12
 
 
+class _Sampling(NamedTuple):
+    """Which rows a stage hands to MLlib, for its trees to draw their own samples from.
+
+    MLlib spends as much time on a row that a tree skips as on one it uses. So where rows are
+    plentiful, the stage takes the trees' ``share`` itself. MLlib also wants at least as many rows as
+    a category has levels, so a table that is too short gets ``padding`` of weightless copies.
+    """
+
+    share: float
+    padding: int
+
+    @classmethod
+    def of(cls, n_rows: int, row_share: float, most_levels: int) -> Self:
+        plenty = max(_PLENTY_OF_ROWS, 2 * most_levels)
+        return cls(min(max(row_share, plenty / n_rows), 1.0), max(most_levels - n_rows, 0))
+
+    def draw(self, rows: DataFrame, seed: int) -> DataFrame:
+        if self.padding:
+            no_weight = F.explode(F.array_repeat(F.lit(0.0), self.padding))
+            return rows.union(rows.limit(1).withColumn("curvature", no_weight))
+        return rows.sample(fraction=self.share, seed=seed) if self.share < 1 else rows
+
+
 def fit_ensemble(examples: Examples, settings: BoostingSettings) -> Ensemble:
     """Boost all the trees that the settings ask for."""
     return Ensemble(tuple(boost(examples, settings)))
@@ -45,32 +71,25 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
     The first tree's leaves include the starting margin. Close the iterator to stop early.
     """
     rows = _weighted(examples.rows, settings.default_weight)
-    n_rows, weight, weighted_labels = rows.selectExpr(
-        "count(*)", "sum(weight)", "sum(weight * target)"
-    ).first()
+    totals = rows.selectExpr("count(*)", "sum(weight)", "sum(weight * target)")
+    n_rows, weight, defaults = totals.first()
     if not n_rows:
         raise ValueError("There are no rows to train on")
-    start, curvature = _best_constant(weighted_labels / weight, weight, settings)
-    rows = rows.withColumn("margin", F.lit(start))
-    cached, most_levels = [], examples.most_levels
+    start, curvature = _best_constant(defaults / weight, weight, settings)
+    rows, cached = rows.withColumn("margin", F.lit(start)), []
+    sampling = _Sampling.of(n_rows, settings.row_share, examples.most_levels)
     try:
-        for stage_no, stage in enumerate(_stages(settings)):
+        for stage_no, stage in enumerate(_stages(settings, sampling)):
             if stage_no and stage_no % _STAGES_PER_CHECKPOINT == 0:
                 rows = checkpoint(rows)
-            rows = _with_gradients(rows, settings)
-            sample, share = _stage_sample(rows, n_rows, stage.row_share, most_levels, ~stage.seed)
-            learner = _split_learner(stage, share, curvature, most_levels)
-            listing, routed = _grow_forest(learner, sample, rows)
+            trees, routed = _choose_splits(replace(examples, rows=rows), stage, sampling, curvature)
             cached.append(routed.persist())
-            trees, sums = examples.read_trees(listing), _leaf_sums(routed)
+            _set_leaves(trees, routed, settings)
             if len(cached) > 1:
                 cached.pop(0).unpersist()
-            for tree in trees:
-                _set_values(tree, sums, settings)
-            rows = routed.select(VECTOR, "target", "weight", _new_margin(trees).alias("margin"))
-            curvature = trees[0].cover
+            rows, curvature = _advanced(routed, trees).drop("leaves"), trees[-1].cover
             if stage_no == 0:
-                for leaf in _leaves(trees[0]):
+                for leaf in trees[0].leaves():
                     leaf.value += start
             yield from trees
     finally:
@@ -78,11 +97,20 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
             stage_rows.unpersist()
 
 
-def _stages(settings: BoostingSettings) -> Iterator[BoostingSettings]:
-    """The settings of each stage: its number of trees, and a seed of its own."""
-    seeds = random.Random(settings.seed)
-    for grown in range(0, settings.trees, settings.stage_size):
-        n_trees = min(settings.stage_size, settings.trees - grown)
+def _stages(settings: BoostingSettings, sampling: _Sampling) -> Iterator[BoostingSettings]:
+    """The settings of each stage, with its number of trees and a seed of its own.
+
+    Stages start with one step, since the errors change fastest at first, and get a step longer each.
+    Trees that draw much the same rows and features turn out alike, so the more their samples
+    overlap, the shorter stages stay. One may always add a fifth to the trees grown before it.
+    """
+    step, seeds = settings.trees_per_step, random.Random(settings.seed)
+    overlap = settings.row_share / sampling.share * settings.column_share
+    grown = steps = 0
+    while grown < settings.trees:
+        steps = min(steps + 1, max(int(1 / overlap), grown // 5 // step))
+        n_trees = min(steps * step, settings.trees_per_stage, settings.trees - grown)
+        grown += n_trees
         yield replace(settings, trees=n_trees, seed=seeds.getrandbits(48))
 
 
@@ -110,87 +138,71 @@ def _with_gradients(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
     return rows.selectExpr("*", f"weight * {bend} AS curvature", f"(target - {pred}) / {bend} AS step")
 
 
-def _stage_sample(
-    rows: DataFrame, n_rows: int, row_share: float, most_levels: int, seed: int
-) -> tuple[DataFrame, float]:
-    """The rows that a stage's trees draw their own samples from, and their share of all rows.
+def _choose_splits(
+    examples: Examples, stage: BoostingSettings, sampling: _Sampling, curvature: float
+) -> tuple[list[Node], DataFrame]:
+    """A stage's trees without values, and the rows with the ``leaves`` that they reach in them.
 
-    MLlib spends as much time on a row that a tree skips as on one it uses. So where rows are
-    plentiful, ``row_share`` is applied once for the stage. MLlib also wants at least as many rows
-    as a category has levels, so a table that is too short is padded with weightless copies.
+    Splits are those of a least-squares forest on the Newton steps, weighted by curvature.
     """
-    share = max(row_share, max(_PLENTY_OF_ROWS, 2 * most_levels) / n_rows)
-    if share < 1:
-        return rows.sample(fraction=share, seed=seed), share
-    if n_rows < most_levels:
-        no_weight = F.explode(F.array_repeat(F.lit(0.0), most_levels - n_rows))
-        rows = rows.union(rows.limit(1).withColumn("curvature", no_weight))
-    return rows, 1.0
-
-
-def _split_learner(
-    settings: BoostingSettings, sample_share: float, curvature: float, most_levels: int
-) -> RandomForestRegressor:
-    """Chooses splits by least squares on the Newton steps, weighted by curvature."""
-    return RandomForestRegressor(
+    rows, share = examples.rows, sampling.share
+    sample = sampling.draw(_with_gradients(rows, stage), seed=~stage.seed)
+    learner = RandomForestRegressor(
         featuresCol=VECTOR,
         labelCol="step",
         weightCol="curvature",
         leafCol="leaves",
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=max(settings.bins, most_levels),
+        numTrees=stage.trees,
+        maxDepth=stage.depth,
+        maxBins=max(stage.bins, examples.most_levels),
         bootstrap=False,
-        subsamplingRate=settings.row_share / sample_share,
-        featureSubsetStrategy=str(float(settings.column_share)),
-        minWeightFractionPerNode=min(settings.min_child / (curvature * sample_share) + _TINY, 0.49),
-        minInfoGain=settings.min_gain / (curvature * settings.row_share),
-        seed=settings.seed,
+        subsamplingRate=stage.row_share / share,
+        featureSubsetStrategy=str(float(stage.column_share)),
+        minWeightFractionPerNode=min(stage.min_child / (curvature * share) + _TINY, 0.49),
+        minInfoGain=stage.min_gain / (curvature * stage.row_share),
+        seed=stage.seed,
     )
-
-
-def _grow_forest(
-    learner: RandomForestRegressor, sample: DataFrame, rows: DataFrame
-) -> tuple[str, DataFrame]:
-    """The listing of a forest fitted to the sample, and all rows with the ``leaves`` they reach."""
     # The forest stays in the JVM: wrapping each of its trees for Python is slow and not needed.
     forest = learner._fit_java(sample).setPredictionCol("")
     routed = DataFrame(forest.transform(rows._jdf), rows.sparkSession)
-    return forest.toDebugString(), routed.withColumn("leaves", vector_to_array("leaves"))
-
-
-def _leaf_sums(routed: DataFrame) -> Iterator[tuple[float, float]]:
-    """The summed error and curvature of every leaf, tree by tree and left to right."""
-    sums = (
-        routed.selectExpr("posexplode(leaves) AS (tree, leaf)", "step", "curvature")
-        .groupBy("tree", "leaf")
-        .agg(F.expr("sum(step * curvature)"), F.expr("sum(curvature)"))
-    )
-    return ((error, curvature) for _, _, error, curvature in sorted(sums.collect()))
-
-
-def _set_values(
-    node: Node, leaf_sums: Iterator[tuple[float, float]], settings: BoostingSettings
-) -> float:
-    """Fill in the values, covers and gains below ``node``, and return its summed error."""
+    trees = examples.read_trees(forest.toDebugString())
+    return trees, routed.withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
+
+
+def _set_leaves(trees: Sequence[Node], routed: DataFrame, settings: BoostingSettings) -> None:
+    """Give a stage's trees their values, one step after the other."""
+    size = settings.trees_per_step
+    for done in range(0, len(trees), size):
+        sums = (
+            _with_gradients(_advanced(routed, trees[:done]), settings)
+            .select("step", "curvature", F.posexplode(F.slice("leaves", done + 1, size)))
+            .groupBy("pos", "col")
+            .agg(F.expr("sum(step * curvature)"), F.expr("sum(curvature)"))
+        )
+        in_leaf_order = ((error, curvature) for _, _, error, curvature in sorted(sums.collect()))
+        for tree in trees[done : done + size]:
+            _fill_in(tree, in_leaf_order, settings)
+
+
+def _fill_in(node: Node, leaf_sums: Iterator[tuple[float, float]], settings: BoostingSettings) -> float:
+    """Set the values, covers and gains below ``node``, and return its summed error."""
     if not node.children:
         error, node.cover = next(leaf_sums)
         shrunk = math.copysign(max(abs(error) - settings.l1, 0.0), error)
         node.value = settings.rate * shrunk / (node.cover + settings.l2)
         return error
     left, right = node.children
-    left_error, right_error = (_set_values(child, leaf_sums, settings) for child in node.children)
+    left_error, right_error = (_fill_in(child, leaf_sums, settings) for child in node.children)
     node.cover = left.cover + right.cover
     gap = left_error / left.cover - right_error / right.cover
     node.gain = gap**2 * left.cover * right.cover / node.cover
     return left_error + right_error
 
 
-def _leaves(tree: Node) -> list[Node]:
-    return [node for node in tree.walk() if not node.children]
-
-
-def _new_margin(trees: list[Node]) -> Column:
-    values = constant_array([[leaf.value for leaf in _leaves(tree)] for tree in trees], "array<double>")
-    reached = F.zip_with(values, "leaves", lambda of_tree, leaf: of_tree[leaf.cast("int")])
-    return F.aggregate(reached, F.col("margin"), lambda margin, value: margin + value)
+def _advanced(routed: DataFrame, trees: Sequence[Node]) -> DataFrame:
+    """Add to each row's margin the leaves that it reaches in the stage's first trees."""
+    if not trees:
+        return routed
+    values = constant_array([[leaf.value for leaf in tree.leaves()] for tree in trees], "array<double>")
+    reached = F.transform(values, lambda of_tree, place: of_tree[F.col("leaves")[place]])
+    return routed.withColumn("margin", F.aggregate(reached, "margin", lambda total, leaf: total + leaf))

@@ -20,8 +20,8 @@ VECTOR = "_features"
 
 # MLlib's trees refuse NaN. As the lowest number, missing values can still be split off alone.
 _MISSING = -1e300
-_MIN_PARTITION_ROWS = 10_000
-_MAX_PARTITION_ROWS = 500_000
+_VALUES_WORTH_A_TASK = 150_000
+_MOST_VALUES_PER_TASK = 50_000_000
 _NODE_LINE = re.compile(r"Predict:|If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)")
 
 
@@ -56,13 +56,11 @@ class Examples:
         ]
         attributes = {"nominal": nominal} if nominal else {}
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(levels)}}
-        n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-        partitions = max(min(n_rows // _MIN_PARTITION_ROWS, cores), n_rows // _MAX_PARTITION_ROWS, 1)
         vectors = (
             VectorAssembler(inputCols=list(levels), outputCol=VECTOR)
             .transform(numbers)
             .select(ROW_ID, LABEL, *keep, F.col(VECTOR).alias(VECTOR, metadata=metadata))
-            .repartition(partitions, ROW_ID)
+            .repartition(_partition_count(rows, len(features)), ROW_ID)
             .sortWithinPartitions(ROW_ID)
         )
         return cls(checkpoint(vectors.drop(ROW_ID)), levels)
@@ -101,6 +99,13 @@ class Examples:
         return [read_node(_NODE_LINE.finditer(tree)) for tree in listing.split("Tree ")[1:]]
 
 
+def _partition_count(rows: DataFrame, n_features: int) -> int:
+    """Each partition sends statistics for every node, so small tables do best with few of them."""
+    n_values, cores = rows.count() * n_features, rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(math.isqrt(n_values // _VALUES_WORTH_A_TASK), cores)
+    return max(worthwhile, n_values // _MOST_VALUES_PER_TASK + 1)
+
+
 def _declared_levels(field: StructField) -> list[str]:
     levels = field.metadata.get("ml_attr", {}).get("vals")
     if not levels:

@@ -50,8 +50,8 @@ class BoostingSettings:
         default_weight: The weight of a default; a prepaid loan weighs 1.
         loss: ``logistic`` for probabilities, also of fractional labels, or ``squared``.
         seed: Fixes all sampling.
-        trees_per_stage: The most trees that are grown together from the same gradients, which
-            saves passes over the data. With 1, every tree sees the errors of all before it.
+        trees_per_stage: The most trees whose splits are chosen in the same passes over the
+            data. With 1, every tree sees the errors of all before it.
     """
 
     trees: int = 100
@@ -89,8 +89,8 @@ class BoostingSettings:
             raise ValueError(f"Settings out of range: {', '.join(wrong)}")
 
     @property
-    def stage_size(self) -> int:
-        """The trees of one stage. Their rates add up to 1 at most, so they cannot overshoot."""
+    def trees_per_step(self) -> int:
+        """How many trees get their values together. With rates of 1 in all, they cannot overshoot."""
         return min(self.trees_per_stage, int(1 / self.rate))
 
     def updated(self, changes: Mapping[str, object]) -> Self:

@@ -40,18 +40,17 @@ def _batch_moments(values: np.ndarray) -> np.ndarray:
     """Six matrices whose cell [a, b] describes column a on the rows that also have column b."""
     moments = np.zeros((6, len(values), len(values)))
     for b, partner in enumerate(values):
-        shared = values[:, ~np.isnan(partner)]
-        n = (~np.isnan(shared)).sum(axis=1)
-        mean = np.nansum(shared, axis=1) / np.maximum(n, 1)
-        centred = np.where(np.isnan(shared), 0.0, shared - mean[:, None])
-        moments[:, :, b] = (
-            n,
-            mean,
-            np.einsum("ar,ar->a", centred, centred),
-            np.einsum("ar,r->a", centred, centred[b]),
-            np.fmin.reduce(shared, axis=1, initial=np.inf),
-            np.fmax.reduce(shared, axis=1, initial=-np.inf),
-        )
+        shared = values.compress(~np.isnan(partner), axis=1)
+        low = np.fmin.reduce(shared, axis=1, initial=np.inf)
+        high = np.fmax.reduce(shared, axis=1, initial=-np.inf)
+        present = ~np.isnan(shared)
+        n = np.count_nonzero(present, axis=1)
+        np.putmask(shared, ~present, 0.0)
+        mean = shared.sum(axis=1) / np.maximum(n, 1)
+        shared -= mean[:, None]
+        shared *= present
+        squares, products = np.einsum("ar,ar->a", shared, shared), np.einsum("ar,r", shared, shared[b])
+        moments[:, :, b] = n, mean, squares, products, low, high
     return moments
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.values import constant_array
 from riskloom.operators.ordering import GroupWindows
 from riskloom.operators.skew import lookup
-from riskloom.runtime import checkpoint, spread, stash, write_table
+from riskloom.runtime import checkpoint, new_folder, spread, stash, write_table
 from riskloom.schema import LOAN_COLUMNS, NUMBER_COLUMNS, ROW_ID, TABLE_SCHEMAS
 from riskloom.sources.versions import VersionedFolder
 
@@ -185,3 +185,15 @@ class LoanIntake:
         files = checkpoint(files.where(n_new > 0))
         numbered = GroupWindows(files, [], [FILE], running={"last_row_id": n_new}).attach(files)
         return numbered.withColumn("last_row_id", F.col("last_row_id") + ids_used)
+
+
+def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files as a loan book, with ``row_id`` in file order. Any rejected line is an error."""
+    intake = LoanIntake(spark, new_folder(spark, "intake"))
+    intake.load(read_lines(spark, path))
+    if rejected := intake.quarantined().first():
+        raise ValueError(
+            f"Line {rejected[LINE]} of {rejected[FILE]} is rejected as {rejected.reason}; "
+            "use ingest_loan_files to set such lines aside"
+        )
+    return intake.accepted().drop(FILE, LINE)

@@ -42,3 +42,9 @@ def read_predictions(spark: SparkSession, path: str) -> DataFrame:
         mode="FAILFAST",
         nullValue="\0",
     )
+
+
+def read_named_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """All prediction files in a folder, each row with its ``file_name`` less the extension."""
+    file_name = F.regexp_replace("_metadata.file_name", r"\.csv$", "").alias("file_name")
+    return read_predictions(spark, folder).select(file_name, BORROWER, PRED)

@@ -5,6 +5,16 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.schema import TABLE_SCHEMAS
+from riskloom.sources.files import exists
+from riskloom.sources.loan_files import read_loan_csv
+from riskloom.sources.prediction_files import read_named_predictions, read_predictions
+
+# The tables that may come as ``<name>.csv`` instead.
+_CSV_READERS = {
+    "loan_records": read_loan_csv,
+    "scoring_template": read_predictions,
+    "prediction_files": read_named_predictions,
+}
 
 
 def _literal(folder: str) -> str:
@@ -14,6 +24,9 @@ def _literal(folder: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table with the columns that it really has, so that absent ones are noticed."""
+    if name in _CSV_READERS and not exists(spark, f"{data_dir}/{name}.parquet"):
+        if exists(spark, f"{data_dir}/{name}.csv"):
+            return _CSV_READERS[name](spark, f"{_literal(data_dir)}/{name}.csv")
     return spark.read.parquet(f"{_literal(data_dir)}/{name}.parquet")
 
 

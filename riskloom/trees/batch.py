@@ -39,6 +39,10 @@ class Node:
             yield node
             pending.extend(reversed(node.children))
 
+    def leaves(self) -> list["Node"]:
+        """The leaves below this node, from left to right."""
+        return [node for node in self.walk() if not node.children]
+
 
 class Batch:
     """The feature values of some rows."""

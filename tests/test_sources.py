@@ -6,6 +6,10 @@ import pytest
 
 from riskloom.plans.ingestion import ingest_loan_files, validate_loan_files
 from riskloom.plans.ingestion_sql import ACCEPTED_LINES
+from riskloom.plans.predictions import blend_prediction_files
+from riskloom.plans.predictions_sql import BLENDED_PREDICTIONS
+from riskloom.plans.scoring import score_listed_borrowers
+from riskloom.plans.scoring_sql import LISTED_BORROWER_RISK
 from riskloom.schema import LOAN_COLUMNS
 from riskloom.sources import versions
 from riskloom.sources.files import read_json, write_json
@@ -13,7 +17,17 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.loan_files import LoanIntake
 from riskloom.sources.outputs import JobOutput
 from riskloom.sources.prediction_files import read_predictions, write_predictions
-from tests.support import assert_same_rows, deliver, frame, interrupted, load, run_sql, settings_of
+from riskloom.sources.tables import read_table
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    frame,
+    interrupted,
+    load,
+    run_sql,
+    settings_of,
+)
 
 HEADER = ",".join(LOAN_COLUMNS).upper()
 
@@ -135,3 +149,23 @@ def test_files_read_in_many_blocks_load_like_the_table_of_their_lines(spark, sam
     with settings_of(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
         loaded = ingest_loan_files(spark, sample_dir, csv_path=str(tmp_path)).drop("file_name")
     assert_same_rows(loaded, run_sql(ACCEPTED_LINES, sample_dir).drop_columns("file_name"))
+
+
+def test_jobs_run_on_a_folder_of_csv_files(spark, tiny_dir, tmp_path):
+    def save(table, name: str) -> None:
+        table.rename(columns=str.upper).to_csv(tmp_path / name, index=False)
+
+    book = load(tiny_dir, "loan_records").to_pandas().sort_values("row_id")
+    save(book.drop(columns="row_id"), "loan_records.csv")
+    save(load(tiny_dir, "scoring_template").to_pandas(), "scoring_template.csv")
+    (tmp_path / "prediction_files.csv").mkdir()
+    for name, rows in load(tiny_dir, "prediction_files").to_pandas().groupby("file_name"):
+        save(rows.drop(columns="file_name"), f"prediction_files.csv/{name}.csv")
+    assert_matches_sql(score_listed_borrowers(spark, str(tmp_path)), LISTED_BORROWER_RISK, tiny_dir)
+    assert_matches_sql(blend_prediction_files(spark, str(tmp_path)), BLENDED_PREDICTIONS, tiny_dir)
+
+
+def test_a_csv_book_with_a_bad_line_is_refused_rather_than_cut_short(spark, tmp_path):
+    (tmp_path / "loan_records.csv").write_text("\n".join([HEADER, loan_line("c1"), "cut,off"]))
+    with pytest.raises(ValueError, match="Line 3 .* bad_shape"):
+        read_table(spark, str(tmp_path), "loan_records")
