@@ -25,8 +25,8 @@ def snapped(pred: Column, low: float = 0.01, high: float = 0.95) -> Column:
 
 
 def class_weight(label: Column, default_weight: float) -> Column:
-    """The training weight of a row: ``default_weight`` for defaults, 1 for the others."""
-    return F.when(label == 1, float(default_weight)).otherwise(1.0)
+    """A row's training weight: ``default_weight`` at label 1, 1 at label 0, and in between."""
+    return label * float(default_weight) + (1 - label)
 
 
 def row_log_loss(label: Column, pred: Column) -> Column:

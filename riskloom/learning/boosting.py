@@ -23,13 +23,14 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.scores import class_weight
 from riskloom.functions.values import constant_array
 from riskloom.learning.examples import VECTOR, Examples
 from riskloom.learning.settings import LOGISTIC, BoostingSettings
 from riskloom.runtime import checkpoint
 from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
-from riskloom.trees.ensemble import Ensemble
+from riskloom.trees.ensemble import MAX_NODES, Ensemble
 
 # Cached stages are recomputed if an executor is lost; a checkpoint bounds how far back that goes.
 _STAGES_PER_CHECKPOINT = 5
@@ -82,7 +83,8 @@ def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
         for stage_no, stage in enumerate(_stages(settings, sampling)):
             if stage_no and stage_no % _STAGES_PER_CHECKPOINT == 0:
                 rows = checkpoint(rows)
-            trees, routed = _choose_splits(replace(examples, rows=rows), stage, sampling, curvature)
+            limits = _split_limits(settings, sampling, curvature)
+            trees, routed = _choose_splits(replace(examples, rows=rows), stage, sampling, limits)
             cached.append(routed.persist())
             _set_leaves(trees, routed, settings)
             if len(cached) > 1:
@@ -116,9 +118,9 @@ def _stages(settings: BoostingSettings, sampling: _Sampling) -> Iterator[Boostin
 
 def _weighted(rows: DataFrame, default_weight: float) -> DataFrame:
     """A row is a default to the extent of its label, and that part of it weighs differently."""
-    as_default = F.col(LABEL) * float(default_weight)
-    weight = as_default + (1 - F.col(LABEL))
-    return rows.select(VECTOR, (as_default / weight).alias("target"), weight.alias("weight"))
+    weight = class_weight(F.col(LABEL), default_weight)
+    target = F.col(LABEL) * default_weight / weight
+    return rows.select(VECTOR, target.alias("target"), weight.alias("weight"))
 
 
 def _best_constant(mean: float, weight: float, settings: BoostingSettings) -> tuple[float, float]:
@@ -138,14 +140,26 @@ def _with_gradients(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
     return rows.selectExpr("*", f"weight * {bend} AS curvature", f"(target - {pred}) / {bend} AS step")
 
 
+def _split_limits(settings: BoostingSettings, sampling: _Sampling, curvature: float) -> dict:
+    """``min_child`` and ``min_gain`` in MLlib's units, which are relative to the total curvature.
+
+    A least share for every leaf also keeps the model within ``MAX_NODES`` on a table of any size.
+    """
+    leaf_share = max(settings.min_child / (curvature * sampling.share), 2 * settings.trees / MAX_NODES)
+    return {
+        "minWeightFractionPerNode": min(leaf_share, 0.49),
+        "minInfoGain": settings.min_gain / (curvature * settings.row_share),
+    }
+
+
 def _choose_splits(
-    examples: Examples, stage: BoostingSettings, sampling: _Sampling, curvature: float
+    examples: Examples, stage: BoostingSettings, sampling: _Sampling, limits: dict
 ) -> tuple[list[Node], DataFrame]:
     """A stage's trees without values, and the rows with the ``leaves`` that they reach in them.
 
     Splits are those of a least-squares forest on the Newton steps, weighted by curvature.
     """
-    rows, share = examples.rows, sampling.share
+    rows = examples.rows
     sample = sampling.draw(_with_gradients(rows, stage), seed=~stage.seed)
     learner = RandomForestRegressor(
         featuresCol=VECTOR,
@@ -156,11 +170,10 @@ def _choose_splits(
         maxDepth=stage.depth,
         maxBins=max(stage.bins, examples.most_levels),
         bootstrap=False,
-        subsamplingRate=stage.row_share / share,
+        subsamplingRate=stage.row_share / sampling.share,
         featureSubsetStrategy=str(float(stage.column_share)),
-        minWeightFractionPerNode=min(stage.min_child / (curvature * share) + _TINY, 0.49),
-        minInfoGain=stage.min_gain / (curvature * stage.row_share),
         seed=stage.seed,
+        **limits,
     )
     # The forest stays in the JVM: wrapping each of its trees for Python is slow and not needed.
     forest = learner._fit_java(sample).setPredictionCol("")

@@ -103,7 +103,7 @@ def _partition_count(rows: DataFrame, n_features: int) -> int:
     """Each partition sends statistics for every node, so small tables do best with few of them."""
     n_values, cores = rows.count() * n_features, rows.sparkSession.sparkContext.defaultParallelism
     worthwhile = min(math.isqrt(n_values // _VALUES_WORTH_A_TASK), cores)
-    return max(worthwhile, n_values // _MOST_VALUES_PER_TASK + 1)
+    return max(worthwhile, math.ceil(n_values / _MOST_VALUES_PER_TASK), 2)
 
 
 def _declared_levels(field: StructField) -> list[str]:

@@ -19,6 +19,7 @@ from riskloom.runtime import fits_broadcast
 # Session setting: groups below this many rows are never worth splitting.
 MIN_SLICE_ROWS = "spark.riskloom.minSliceRows"
 _DEFAULT_MIN_SLICE_ROWS = 10_000
+_ADAPTIVE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _SLICES_PER_PARTITION = 4
 _SAMPLED_ROWS_PER_SLICE = 32
 
@@ -31,7 +32,8 @@ def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """
     conf = rows.sparkSession.conf
     n_rows = rows.count()
-    n_slices = _SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions"))
+    partitions = conf.get(_ADAPTIVE_PARTITIONS, None) or conf.get("spark.sql.shuffle.partitions")
+    n_slices = _SLICES_PER_PARTITION * int(partitions)
     slice_rows = max(n_rows / n_slices, int(conf.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS))))
     if n_rows <= slice_rows:
         return []

@@ -106,9 +106,9 @@ def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
         .when(largest >= float("inf"), "bad_number")
         .otherwise("accepted")
     )
-    split = spread(lines.where(F.col(LINE) != 1)).withColumn("fields", _fields(F.col(TEXT)))
     return (
-        lookup(split, headers, [FILE], "inner")
+        lookup(spread(lines.where(F.col(LINE) != 1)), headers, [FILE], "inner", source=lines)
+        .withColumn("fields", _fields(F.col(TEXT)))
         .withColumns(bound)
         .withColumns(blanked)
         .withColumns(typed)

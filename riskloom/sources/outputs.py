@@ -19,7 +19,8 @@ class JobOutput:
         """Without a folder, a new one is taken in the cluster's shared folder."""
         self.spark = spark
         self.folder = str(folder or new_folder(spark, "output"))
-        log.info("Output goes to %s", self.folder)
+        if not folder:
+            log.info("Output goes to %s", self.folder)
 
     def path(self, name: str) -> str:
         """Where the result of that name lies."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.learning.boosting import boost, fit_ensemble
 from riskloom.learning.examples import Examples
 from riskloom.learning.models import DirectTrainer, Model, RateTrainer
+from riskloom.learning.search import ACCURACY_SEARCH, LOG_LOSS_SEARCH, REGRESSION_SEARCH
 from riskloom.learning.settings import SQUARED, BoostingSettings
 from riskloom.learning.validation import Experiment, Split
 from riskloom.operators.encoding import Encoder, FeatureRoles
@@ -54,6 +55,20 @@ def test_every_tree_corrects_the_errors_of_the_scored_trees_before_it(noisy):
         assert steps == pytest.approx(0.3 * leaf_errors.to_numpy(), abs=1e-9)
 
 
+def test_later_steps_of_a_stage_start_from_the_errors_that_earlier_ones_left(spark):
+    rows = spark.range(30_000).selectExpr("id AS row_id", "id % 2 AS x", "double(id % 2) AS label")
+    settings = replace(UNSAMPLED, trees=12, depth=1, rate=0.4, row_share=0.1, loss=SQUARED)
+    error = 0.5 * (1 - 2 * 0.4) ** 6
+    assert fitted_by_x(rows, settings) == pytest.approx({0: error, 1: 1 - error}, abs=1e-10)
+
+
+def test_a_model_never_outgrows_its_bound(noisy, monkeypatch):
+    monkeypatch.setattr("riskloom.learning.boosting.MAX_NODES", 40)
+    unlimited = replace(UNSAMPLED, trees=2, depth=12, min_child=0)
+    model = fit_ensemble(Examples.assemble(noisy, ["x", "z"]), unlimited)
+    assert 20 < sum(1 for tree in model.trees for _ in tree.walk()) <= 40
+
+
 def test_fractional_labels_are_recovered(spark):
     rows = spark.range(200).selectExpr("id AS row_id", "id % 2 AS x", "0.2D + id % 2 / 2 AS label")
     assert fitted_by_x(rows, UNSAMPLED) == pytest.approx({0: 0.2, 1: 0.7}, abs=1e-6)
@@ -87,6 +102,14 @@ def test_one_label_alone_gives_a_constant_model_and_no_rows_an_error(spark):
         fitted_by_x(rows.where("x < 0"), UNSAMPLED)
 
 
+@pytest.mark.parametrize("end", ["low", "high"])
+@pytest.mark.parametrize("plan", [ACCURACY_SEARCH, LOG_LOSS_SEARCH, REGRESSION_SEARCH])
+def test_both_ends_of_the_standard_search_ranges_give_finite_margins(noisy, plan, end):
+    corner = {name: getattr(values, end) for name, values in plan.ranges.items()} | {"trees": 2}
+    model = DirectTrainer(noisy, ["x", "z"]).fit(replace(plan.base, **corner), F.lit(True))
+    assert np.isfinite(model.score(noisy).toPandas().margin).all()
+
+
 def test_the_seed_alone_decides_the_sampling(noisy):
     settings = BoostingSettings(trees=4, depth=3, rate=0.5)
     first, scattered, reseeded = (

@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from riskloom.operators.history import with_history
+from riskloom.operators.populations import listed_borrowers
 from riskloom.plans import explanation, features, populations, predictions, scoring
+from riskloom.plans.inputs import Inputs
 from tests.support import physical_plan, settings_of
 
 
@@ -48,3 +51,16 @@ def test_scoring_shuffles_nothing(spark, tiny_dir):
 @pytest.mark.parametrize("job", [scoring.score_records, explanation.feature_attributions])
 def test_rows_walk_the_trees_once_however_many_columns_use_the_result(spark, tiny_dir, job):
     assert physical_plan(job(spark, tiny_dir)).count("walk_trees(") == 1
+
+
+def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark, tiny_dir, as_if_large):
+    plan = physical_plan(populations.holdout_split(spark, tiny_dir))
+    assert "_salt" in plan and "In(target_event, [E,K])" in plan
+    assert "contract_loan_amount" not in plan
+
+
+def test_unlisted_borrowers_are_dropped_before_histories_are_sorted(spark, tiny_dir):
+    inputs = Inputs(spark, tiny_dir)
+    plan = physical_plan(with_history(inputs.records, only=listed_borrowers(inputs.template)))
+    top_down = ["Exchange hashpartitioning(borrower_id", "LeftSemi", "hashpartitioning(contract_id"]
+    assert sorted(top_down, key=plan.index) == top_down

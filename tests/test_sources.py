@@ -158,6 +158,7 @@ def test_jobs_run_on_a_folder_of_csv_files(spark, tiny_dir, tmp_path):
     book = load(tiny_dir, "loan_records").to_pandas().sort_values("row_id")
     save(book.drop(columns="row_id"), "loan_records.csv")
     save(load(tiny_dir, "scoring_template").to_pandas(), "scoring_template.csv")
+    deliver(tmp_path, "tree_nodes", load(tiny_dir, "tree_nodes"))
     (tmp_path / "prediction_files.csv").mkdir()
     for name, rows in load(tiny_dir, "prediction_files").to_pandas().groupby("file_name"):
         save(rows.drop(columns="file_name"), f"prediction_files.csv/{name}.csv")
