@@ -34,7 +34,7 @@ class StoredHistory:
             self.table.store(as_first_versions(with_history(records.select(*HISTORY_INPUTS))))
 
     def refresh(self, updates: DataFrame) -> None:
-        """Upsert the changed records, and the rows of the borrowers and contracts that they touch.
+        """Upsert the changed records, and the rows that they alter in their borrowers and contracts.
 
         A record that moves touches both its old and its new borrower or contract. The unknown
         borrower has no history, so its other rows are left alone.
@@ -64,4 +64,5 @@ class StoredHistory:
                 for name, key in depends_on.items()
             }
         )
-        self.table.upsert(fresh.select(stored.columns))
+        differs = F.greatest(*(~F.col(name).eqNullSafe(F.col(old)) for name, old in kept.items()))
+        self.table.upsert(fresh.where(F.col("_changed") | differs).select(stored.columns))

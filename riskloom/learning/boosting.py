@@ -106,14 +106,15 @@ def _stages(settings: BoostingSettings, sampling: _Sampling) -> Iterator[Boostin
     Trees that draw much the same rows and features turn out alike, so the more their samples
     overlap, the shorter stages stay. One may always add a fifth to the trees grown before it.
     """
-    step, seeds = settings.trees_per_step, random.Random(settings.seed)
+    step = settings.trees_per_step
     overlap = settings.row_share / sampling.share * settings.column_share
     grown = steps = 0
     while grown < settings.trees:
         steps = min(steps + 1, max(int(1 / overlap), grown // 5 // step))
         n_trees = min(steps * step, settings.trees_per_stage, settings.trees - grown)
+        seed = random.Random(f"{settings.seed}:{grown}").getrandbits(48)
+        yield replace(settings, trees=n_trees, seed=seed)
         grown += n_trees
-        yield replace(settings, trees=n_trees, seed=seeds.getrandbits(48))
 
 
 def _weighted(rows: DataFrame, default_weight: float) -> DataFrame:

@@ -138,18 +138,22 @@ def _set_unknown_apart(records: DataFrame) -> DataFrame:
 
 def _derive(
     records: DataFrame,
-    borrower: list[str],
+    borrower_keys: list[str],
     amounts: Mapping[str, str],
     totals: Mapping[str, Column],
     only: DataFrame | None = None,
 ) -> DataFrame:
-    """A running total has a gap where the row lacks the amount, the type count on repeated types."""
+    """Add the contract's and the borrower's window features, grouping borrowers by the given keys.
+
+    A running total of ``amounts`` has a gap where the row lacks the amount, and the count of earlier
+    types has one where the row repeats a type.
+    """
     has_id = F.col(BORROWER).isNotNull()
     running = {EARLIER_LOANS: F.lit(1)} | {name: number(amount) for name, amount in amounts.items()}
     contracts, borrowers = together(
         records.sparkSession,
         lambda: GroupWindows(records, [CONTRACT], [ROW_ID], totals={CO_BORROWERS: flag(has_id)}),
-        lambda: GroupWindows(records, borrower, agreement_order(), running, totals, LOAN_TYPE),
+        lambda: GroupWindows(records, borrower_keys, agreement_order(), running, totals, LOAN_TYPE),
     )
     so_far = {
         EARLIER_LOANS: F.col(EARLIER_LOANS) - 1,
