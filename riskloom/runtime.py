@@ -3,8 +3,9 @@
 import sys
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -69,6 +70,19 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A ``new_folder`` that is made for the block and removed after it."""
+    folder = new_folder(spark, purpose)
+    location = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
     shared_dir(rows.sparkSession)
