@@ -69,9 +69,9 @@ class SlotMap:
     def edited(self, slot_bytes: Sequence[int], n_shards: int, tolerance: float) -> Self:
         """The map after as few moves as a greedy search finds to even out the shards.
 
-        Slots without a shard go to the lightest one, largest first. Then slots move from the
-        heaviest shard to the lightest, until those differ by at most ``tolerance`` times the mean
-        or no move would bring them closer.
+        Slots without a shard go to the lightest one, largest first. Then slots move from
+        heavier shards to the lightest, until all differ by at most ``tolerance`` times the mean or
+        no move would bring two of them closer.
         """
         members = [set() for _ in range(n_shards)]
         homeless = []
@@ -144,13 +144,19 @@ def _place(homeless: list[int], members: list[set[int]], slot_bytes: Sequence[in
 
 
 def _even_out(members: list[set[int]], slot_bytes: Sequence[int], tolerance: float) -> None:
+    """A move aims to bring either shard to the mean and no further, so that few bytes move twice."""
     loads = _loads(members, slot_bytes)
-    while (gap := max(loads) - min(loads)) > tolerance * sum(loads) / len(loads):
-        heavy, light = loads.index(max(loads)), loads.index(min(loads))
-        helpful = [slot for slot in members[heavy] if 0 < slot_bytes[slot] < gap]
-        if not helpful:
+    mean = sum(loads) / len(loads)
+    while max(loads) - min(loads) > tolerance * mean:
+        light, *heavier = sorted(range(len(loads)), key=loads.__getitem__)
+        for heavy in reversed(heavier):
+            gap = loads[heavy] - loads[light]
+            if helpful := [slot for slot in members[heavy] if 0 < slot_bytes[slot] < gap]:
+                break
+        else:
             return
-        _, slot = min((abs(gap - 2 * slot_bytes[slot]), slot) for slot in helpful)
+        wanted = min(loads[heavy] - mean, mean - loads[light])
+        *_, slot = min((slot_bytes[n] > wanted, abs(slot_bytes[n] - wanted), n) for n in helpful)
         members[heavy].remove(slot)
         members[light].add(slot)
         loads[heavy] -= slot_bytes[slot]
