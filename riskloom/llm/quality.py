@@ -29,9 +29,11 @@ MAX_EXAMPLES = 20_000
 
 _FIRST_PRIOR = 0.5
 _PRIOR_ROUNDS = 2
-_PENALTY = 1e-3
+_PENALTY = 3e-3
 _LEAST_DEVIATION = 0.01
 _THRESHOLDS = 100
+# The chance that the confidence bound on the prior fails.
+_BOUND_RISK = 0.001
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class QualityModel:
             counts[passed] = count
         corpus_above = 1 - np.cumsum(counts)[:-1] / counts.sum()
         trusted_above = 1 - np.searchsorted(margins, thresholds) / len(margins)
-        doubt = sum(math.sqrt(math.log(40) / (2 * n)) for n in (counts.sum(), len(margins)))
+        doubt = sum(math.sqrt(math.log(4 / _BOUND_RISK) / (2 * n)) for n in (counts.sum(), len(margins)))
         best = np.argmin((corpus_above + doubt) / trusted_above)
         return min(float(corpus_above[best] / trusted_above[best]), 1.0)
 
