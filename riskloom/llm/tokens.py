@@ -4,6 +4,7 @@ Token ids travel as one binary value per text, of little-endian unsigned 32-bit
 form that training loaders map into memory: ``numpy.frombuffer(token_ids, "<u4")``.
 """
 
+import codecs
 import json
 import os
 import re
@@ -25,6 +26,11 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _MAX_KNOWN_WORDS = 600_000
 _MAX_KNOWN_WORD_BYTES = 48
+# Latin and Cyrillic letters, which every version of Unicode takes for letters, after at most a space.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ѿ]*")
+# Byte-level vocabularies write a visible Latin-1 byte as itself, and the others as U+0100 onwards.
+_HIDDEN_BYTES = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
+_BYTE_SIGNS = "".join(chr(0x100 + _HIDDEN_BYTES.index(b) if b in _HIDDEN_BYTES else b) for b in range(256))
 
 
 class ByteBpe:
@@ -45,10 +51,12 @@ class ByteBpe:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        spellings = _spellings(tokenizer)
+        self.narrowest_id_type = np.min_scalar_type(len(spellings) - 1)
         added = tokenizer.get_added_tokens_decoder().values()
         self._specials = [re.compile(re.escape(token.content.encode())) for token in added]
         self._shared = spark.sparkContext.broadcast(
-            {"tokenizer": tokenizer, "spellings": _spellings(tokenizer), "known_words": {}}
+            {"tokenizer": tokenizer, "spellings": spellings, "known_words": {}}
         )
 
     def encode(self, texts: pa.Array) -> pa.Array:
@@ -59,11 +67,15 @@ class ByteBpe:
         per_word = self._encode_distinct(words.dictionary.to_numpy(zero_copy_only=False).tolist())
         return rejoin(per_word.take(words.indices), np.searchsorted(bounds, offsets))
 
-    def decode(self, token_ids: pa.Array) -> pa.Array:
-        """The text of each run of ids. Bytes that are no valid UTF-8 become U+FFFD."""
+    def spell(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes that each run of ids stands for."""
         data, offsets = flatten(token_ids)
         spelled = self._shared.value["spellings"].take(data.view(ID_TYPE))
-        texts = rejoin(spelled, offsets // ID_TYPE.itemsize)
+        return rejoin(spelled, offsets // ID_TYPE.itemsize)
+
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The text of each run of ids. Bytes that are no valid UTF-8 become U+FFFD."""
+        texts = self.spell(token_ids)
         try:
             return texts.cast(pa.large_string())
         except pa.ArrowInvalid:
@@ -89,11 +101,15 @@ class ByteBpe:
         new = [place for place, ids in enumerate(encoded) if ids is None]
         if len(known) + len(new) > _MAX_KNOWN_WORDS:
             known.clear()
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        new_words = [words[place].decode() for place in new]
-        for place, result in zip(new, tokenizer.encode_batch_fast(new_words, add_special_tokens=False)):
-            ids = result.ids
+        model = tokenizer.model
+        for place in new:
+            text = words[place].decode()
+            if _PLAIN_WORD.fullmatch(text):
+                # The split pattern would leave it whole, so it goes straight to the merges.
+                signs, _ = codecs.charmap_decode(words[place], "strict", _BYTE_SIGNS)
+                ids = [token.id for token in model.tokenize(signs)]
+            else:
+                ids = tokenizer.encode(text, add_special_tokens=False).ids
             encoded[place] = struct.pack(f"<{len(ids)}I", *ids)
             if len(words[place]) <= _MAX_KNOWN_WORD_BYTES:
                 known[words[place]] = encoded[place]
@@ -133,11 +149,8 @@ def _require_word_wise(definition: dict) -> None:
     splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     markers = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    looks_around = any(
-        token.get(option)
-        for token in definition.get("added_tokens", [])
-        for option in ("lstrip", "rstrip", "single_word")
-    )
+    specials = definition.get("added_tokens", [])
+    looks_around = any(token[option] for token in specials for option in ("lstrip", "rstrip", "single_word"))
     requirements = {
         "a BPE model without dropout": model.get("type") == "BPE" and not model.get("dropout"),
         "no word markers": not markers,
@@ -145,19 +158,15 @@ def _require_word_wise(definition: dict) -> None:
         "the byte-level split pattern": splits_words,
         "no prefix space": not splitter.get("add_prefix_space"),
         "only special tokens that ignore their surroundings": not looks_around,
+        "no plain word as a special token": not any(_PLAIN_WORD.fullmatch(s["content"]) for s in specials),
     }
     if unmet := [name for name, met in requirements.items() if not met]:
         raise ValueError(f"The tokenizer must have {', '.join(unmet)}")
 
 
 def _spellings(tokenizer: Tokenizer) -> pa.Array:
-    """The bytes of every token by id.
-
-    Byte-level vocabularies write a visible Latin-1 byte as itself, and the others as U+0100 onwards.
-    """
-    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != 0x20]
-    hidden = [byte for byte in range(256) if byte not in visible]
-    to_latin1 = {0x100 + place: byte for place, byte in enumerate(hidden)}
+    """The bytes of every token by id."""
+    to_latin1 = {ord(sign): byte for byte, sign in enumerate(_BYTE_SIGNS)}
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     spelled = {id_: token.translate(to_latin1).encode("latin-1") for token, id_ in vocabulary.items()}
     for id_, special in tokenizer.get_added_tokens_decoder().items():
