@@ -29,6 +29,8 @@ def map_texts(texts: DataFrame, work: TextWork, schema: str) -> DataFrame:
             _, firsts = np.unique(flatten(strings)[1][:-1] // _SLICE_BYTES, return_index=True)
             for first, end in pairwise([*firsts, len(batch)]):
                 yield pa.record_batch(work(ids[first:end], strings[first:end]))
+                # Arrow would keep freed pages for later, and a worker's memory counts against its executor.
+                pa.default_memory_pool().release_unused()
 
     id_type = texts.schema[DOC_ID].dataType.simpleString()
     as_bytes = texts.select(DOC_ID, F.col(TEXT).cast("binary"))

@@ -47,14 +47,14 @@ def encode_documents(
     they may be null or repeat. An empty table gives no rows, and other columns are ignored.
 
     Args:
-        table_bytes: The most text that the table of shared chunks may hold. Its ids take at most
-            four times as much again.
+        table_bytes: The most text whose ids the table of shared chunks may hold. They usually take
+            less room than that text, and at most four times as much.
         round_trip: Also decode the ids, in the same pass, into the column ``decoded``.
     """
     texts = encodable_texts(docs, id_col, text_col)
     table = shared_chunks(texts, tokenizer, table_bytes).toArrow().sort_by("digest")
-    strings = [table[name].cast(pa.large_binary()).combine_chunks() for name in ("chunk", TOKEN_IDS)]
-    shared = docs.sparkSession.sparkContext.broadcast((table["digest"].to_numpy(), *strings))
+    narrow_ids = table["narrow_ids"].cast(pa.large_binary()).combine_chunks()
+    shared = docs.sparkSession.sparkContext.broadcast((table["digest"].to_numpy(), narrow_ids))
 
     def encode(ids: pa.Array, batch: pa.Array) -> dict:
         data, offsets = flatten(batch)
@@ -86,7 +86,10 @@ def decoded_text(token_ids: Column, tokenizer: ByteBpe) -> Column:
 
 
 def shared_chunks(texts: DataFrame, tokenizer: ByteBpe, table_bytes: int) -> DataFrame:
-    """``digest``, ``chunk`` and ``token_ids`` of repeated chunks, up to ``table_bytes`` of text."""
+    """The ``digest`` of repeated chunks, up to ``table_bytes`` of text, and their ``narrow_ids``.
+
+    Those are of the tokenizer's ``narrowest_id_type``. The text is left out, since the ids spell it.
+    """
     # One document that holds a chunk is enough to fetch it from, and a hash is never null.
     texts = texts.withColumn(DOC_ID, F.xxhash64(DOC_ID))
     repeated = stash(
@@ -101,11 +104,11 @@ def shared_chunks(texts: DataFrame, tokenizer: ByteBpe, table_bytes: int) -> Dat
     fetched = _chunks(holders, with_text=True).join(wanted, ["digest", "size"], "left_semi")
 
     def encode(digests: pa.Array, chunks: pa.Array) -> dict:
-        return {DOC_ID: digests, "chunk": chunks, TOKEN_IDS: tokenizer.encode(chunks)}
+        narrow_ids = _retyped(tokenizer.encode(chunks), ID_TYPE, tokenizer.narrowest_id_type)
+        return {DOC_ID: digests, "narrow_ids": narrow_ids}
 
     once_each = fetched.select(F.col("digest").alias(DOC_ID), TEXT).distinct()
-    encoded = map_texts(once_each, encode, f"chunk binary, {TOKEN_IDS} binary")
-    return encoded.withColumnRenamed(DOC_ID, "digest")
+    return map_texts(once_each, encode, "narrow_ids binary").withColumnRenamed(DOC_ID, "digest")
 
 
 def chunk_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -172,13 +175,22 @@ def _most_used(repeated: DataFrame, table_bytes: int) -> DataFrame:
     return repeated
 
 
+def _retyped(runs: pa.Array, old: np.dtype, new: np.dtype) -> pa.Array:
+    data, offsets = flatten(runs)
+    return cut(data.view(old).astype(new), offsets // old.itemsize)
+
+
 def _encode_chunks(
-    tokenizer: ByteBpe, chunks: pa.Array, digests: np.ndarray, known: pa.Array, known_ids: pa.Array
+    tokenizer: ByteBpe, chunks: pa.Array, digests: np.ndarray, narrow_ids: pa.Array
 ) -> tuple[pa.Array, np.ndarray]:
-    """Each chunk's ids, and whether the table had them. Equal digests alone are not trusted."""
-    if not len(known):
+    """Each chunk's ids, and whether the table had them. They are trusted only if they spell the chunk."""
+    if not len(digests):
         return tokenizer.encode(chunks), np.zeros(len(chunks), bool)
-    places = np.searchsorted(digests, _digests(chunks)).clip(max=len(known) - 1)
-    is_known = np.asarray(pc.equal(known.take(places), chunks), bool)
-    both = pa.concat_arrays([known_ids.take(places[is_known]), tokenizer.encode(chunks.filter(~is_known))])
+    own_digests = _digests(chunks)
+    places = np.searchsorted(digests, own_digests).clip(max=len(digests) - 1)
+    is_known = digests[places] == own_digests
+    stored = _retyped(narrow_ids.take(places[is_known]), tokenizer.narrowest_id_type, ID_TYPE)
+    is_right = np.asarray(pc.equal(tokenizer.spell(stored), chunks.filter(is_known)), bool)
+    is_known[np.flatnonzero(is_known)] = is_right
+    both = pa.concat_arrays([stored.filter(is_right), tokenizer.encode(chunks.filter(~is_known))])
     return both.take(np.argsort(np.argsort(~is_known, kind="stable"))), is_known
