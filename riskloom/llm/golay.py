@@ -8,10 +8,11 @@ A fingerprint is cut into three segments, over which three differing bits can fa
 
 - Some segment is intact and the next one, in a circle, differs in at most two bits. For each segment,
   keys join its own bits to the indices of the next.
-- Every segment differs in one bit. Keys join an index of each.
+- Every segment differs in one bit. Keys join an index of each. All three parities then flip, so
+  which of them agree can be part of the key too.
 
-Keys have 33 bits or more, so unrelated fingerprints meet about once in 30 million pairs. There are
-about 47 keys per fingerprint, and at most 234.
+Keys have 33 bits or more, so unrelated fingerprints meet about once in ten million pairs. There are
+about 44 keys per fingerprint, and at most 234.
 """
 
 from itertools import combinations
@@ -56,11 +57,14 @@ def nearby_indices(words: np.ndarray) -> np.ndarray:
 def fuzzy_keys(fingerprints: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
     """All keys of the signed 64-bit fingerprints, and for each key the place of its fingerprint."""
     kinds = [*_ONE_INTACT, _ONE_BIT_EACH] if max_distance == MAX_DISTANCE else _ONE_INTACT
+    all_segments = [fingerprints >> lowest & (1 << width) - 1 for lowest, width in _SEGMENTS]
+    first, second, third = np.bitwise_count(all_segments) & 1
     all_keys, all_owners = [], []
     for kind_no, tolerances in enumerate(kinds):
         keys, owners = np.zeros(len(fingerprints), np.int64), np.arange(len(fingerprints))
-        for (lowest, width), tolerance in zip(_SEGMENTS, tolerances):
-            segments = fingerprints >> lowest & (1 << width) - 1
+        if tolerances == _ONE_BIT_EACH:
+            keys += 2 * (first ^ second) + (second ^ third)
+        for segments, (_, width), tolerance in zip(all_segments, _SEGMENTS, tolerances):
             if tolerance == 0:
                 keys = keys << width | segments[owners]
             elif tolerance:

@@ -110,7 +110,10 @@ def link_fingerprints(
     own = F.pmod(F.hash(FINGERPRINT), F.col("n_parts"))
     others = F.array_remove(F.sequence(F.lit(0), F.col("n_parts") - 1), own)
     tiles = F.transform(others, lambda other: F.xxhash64("key", F.least(own, other), F.greatest(own, other)))
-    buckets = lookup(_keys(distinct, max_distance), crowded, ["key"]).select(
+    # A fingerprint becomes some forty rows, so partitions that are sized for reading would be too large.
+    n_partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.repartition(n_partitions, FINGERPRINT)
+    buckets = lookup(_keys(dealt, max_distance), crowded, ["key"]).select(
         F.explode(F.coalesce(tiles, F.array("key"))).alias("bucket"), FINGERPRINT
     )
 
