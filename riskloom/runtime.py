@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -21,6 +22,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass": (
@@ -31,6 +33,8 @@ SESSION_DEFAULTS = {
 # Below this many input bytes per core, a scan has too few partitions to keep every core busy.
 _BYTES_TO_FILL_A_CORE = 4 * 2**20
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
@@ -83,8 +87,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, after the block, all that ``stash`` and ``checkpoint`` wrote in it.
+
+    It is for work that recurs without end, such as a stream's batches. No such table may outlive it.
+    """
+    with scratch_folder(spark, "scope") as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, keeping their partitions and order."""
+    """Compute ``rows`` once into the shared folder, keeping their partitions and order.
+
+    Spark chooses where a checkpoint goes, so in a ``scratch_scope`` the rows are stashed instead.
+    """
+    if _scope_folder.get():
+        return stash(rows)
     shared_dir(rows.sparkSession)
     return rows.checkpoint()
 
@@ -97,7 +120,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 def stash(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but as Parquet: readers prune columns and joins know the true size."""
-    return write_table(rows, new_folder(rows.sparkSession, "stash"))
+    folder = _scope_folder.get() or shared_dir(rows.sparkSession)
+    return write_table(rows, f"{folder}/stash-{uuid.uuid4().hex}")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -136,7 +160,9 @@ def in_parallel(
     shared_dir(spark)
     pool = ThreadPoolExecutor(workers)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items
+        ]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
