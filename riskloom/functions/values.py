@@ -44,9 +44,16 @@ def value_sql(rows: DataFrame, name: str) -> str:
     return quoted(name) if is_text(rows, name) else number_sql(name)
 
 
+def code_text(name: str) -> Column:
+    """A numeric code as text. A whole one has one decimal, even where Spark would print ``1.0E7``."""
+    code = number_sql(name)
+    is_whole = f"{code} = rint({code}) AND abs({code}) < 1e16D"
+    return F.expr(f"if({is_whole}, concat(string(bigint({code})), '.0'), string({code}))")
+
+
 def level_text(rows: DataFrame, name: str) -> Column:
     """A category's level as text: strings unchanged, codes like ``3.0``, null if missing."""
-    return F.col(name) if is_text(rows, name) else number(name).cast("string")
+    return F.col(name) if is_text(rows, name) else code_text(name)
 
 
 def filled_level_text(rows: DataFrame, name: str) -> Column:

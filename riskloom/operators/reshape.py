@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant_array, is_text, number_sql, quoted
+from riskloom.functions.values import code_text, constant_array, is_text, number_sql, quoted
 
 COLUMN = "column_name"
 TEXT = "text_value"
@@ -40,7 +40,7 @@ def level_counts(
         long_values(rows, columns, keep=[*by, *labels])
         .groupBy(*by, COLUMN, TEXT, NUMBER)
         .agg(F.count("*").alias("n_rows"), *(F.sum(name).alias("n_defaults") for name in labels))
-        .withColumn(LEVEL, F.coalesce(TEXT, F.col(NUMBER).cast("string")))
+        .withColumn(LEVEL, F.coalesce(TEXT, code_text(NUMBER)))
     )
 
 

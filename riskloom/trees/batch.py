@@ -56,7 +56,7 @@ class Batch:
     def goes_left(self, split: Node, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Which of the given rows the split sends left."""
         if split.left_levels is None:
-            values = self._numbers_of(split.feature)[rows]
+            values = self.numbers(split.feature)[rows]
             return ~(values >= split.threshold) if split.missing_left else values < split.threshold
         codes, code_of = self._levels_of(split.feature)
         is_left = np.zeros(len(code_of) + 1, bool)
@@ -129,7 +129,8 @@ class Batch:
             answers = 2 * answers + self.goes_left(split)
         return np.unique(answers, return_index=True, return_inverse=True)[1:]
 
-    def _numbers_of(self, feature: str) -> np.ndarray:
+    def numbers(self, feature: str) -> np.ndarray:
+        """A column as doubles, with NaN where it is missing."""
         if feature not in self._numbers:
             values = self._features[feature].cast(pa.float64())
             self._numbers[feature] = values.to_numpy(zero_copy_only=False)
@@ -139,12 +140,19 @@ class Batch:
         """Each row's level as a code, -1 if missing, and the code of each level's text."""
         if feature not in self._levels:
             encoded = self._features[feature].dictionary_encode()
-            code_of = {str(level): code for code, level in enumerate(encoded.dictionary.tolist())}
+            code_of = {_level_text(level): code for code, level in enumerate(encoded.dictionary.tolist())}
             codes = encoded.indices.fill_null(-1).to_numpy().astype(np.intp)
             self._levels[feature] = codes, code_of
         return self._levels[feature]
 
 
+def _level_text(level: str | float) -> str:
+    """A level spelled as ``functions.values.level_text`` spells it."""
+    if isinstance(level, str) or 1e-3 <= abs(level) < 1e7 or (level.is_integer() and abs(level) < 1e16):
+        return str(level)
+    return np.format_float_scientific(level, trim="0", exp_digits=1).upper().replace("+", "")
+
+
 def _most_features(node: Node, seen: frozenset = frozenset()) -> int:
     """The largest number of different features on a path through ``node``."""
     below = (_most_features(child, seen | {node.feature}) for child in node.children)
