@@ -5,6 +5,7 @@ here differ in column order and must be judged line by line, so they are taken a
 ``file_name``, ``line_no`` and ``line_text`` and split with Spark's string functions.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import constant_array
-from riskloom.operators.ordering import GroupWindows
+from riskloom.operators.ordering import with_position
 from riskloom.operators.skew import lookup
 from riskloom.runtime import checkpoint, new_folder, spread, stash, write_table
 from riskloom.schema import LOAN_COLUMNS, NUMBER_COLUMNS, ROW_ID, TABLE_SCHEMAS
@@ -27,6 +28,10 @@ NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
 # What can be said of a line after the header. The first that fits applies.
 VERDICTS = ("blank", "bad_header", "bad_shape", "bad_number", "accepted")
 
+# A row id is the file's number times this, plus the line's. So even a late line has its place.
+_IDS_PER_FILE = 2**36
+_FILE_NO = "file_no"
+
 # Possessive quantifiers keep the matching linear, however long a junk line is.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _WELL_QUOTED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
@@ -73,10 +78,10 @@ def check_headers(lines: DataFrame) -> DataFrame:
     repeated = F.filter(names, lambda name, place: F.array_position(names, name) <= place)
     return (
         lines.groupBy(FILE)
-        .agg(F.coalesce(_fields(header), F.array()).alias("names"), F.max(LINE).alias("last_line"))
+        .agg(F.coalesce(_fields(header), F.array()).alias("names"), (F.min(LINE) == 1).alias("has_header"))
         .select(
             FILE,
-            "last_line",
+            "has_header",
             ((F.size(absent) == 0) & (F.size(names) == len(LOAN_COLUMNS))).alias("header_ok"),
             absent.alias("absent_columns"),
             F.array_except(names, expected).alias("unknown_columns"),
@@ -125,10 +130,11 @@ def count_verdicts(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 class LoanIntake:
-    """A folder of accepted and quarantined lines, in which no line is ever written twice.
+    """A folder of accepted and quarantined lines, in which no line is ever accepted twice.
 
-    Each load is published in one step, together with a note of how far it read each file. Loading
-    again therefore takes only new files, and lines appended to known ones.
+    A line is known by its file and number. Each load takes the delivered lines that have not been
+    accepted yet, so late lines and corrected ones come in, in whatever order, and repeats do not. Lines
+    may come without their header, before it or after it. Each load is published in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -136,20 +142,18 @@ class LoanIntake:
         self._folder = VersionedFolder(spark, path)
 
     def load(self, lines: DataFrame) -> None:
-        """Parse the lines that no earlier load took, and write both kinds in one pass."""
+        """Parse the lines that no earlier load accepted, and write both kinds in one pass."""
 
         def write(path: str) -> None:
-            files = write_table(self._unread_files(lines), f"{path}/files")
-            verdict = F.col("verdict")
-            is_accepted = verdict == "accepted"
-            parsed = parse_lines(lines.where(F.col(TEXT) != ""), files)
-            parsed.where(F.col(LINE) > F.col("read_up_to")).select(
+            files = write_table(self._delivered_files(lines), f"{path}/files")
+            is_accepted = F.col("verdict") == "accepted"
+            self._news(lines.select(FILE, LINE, TEXT).where(F.col(TEXT) != ""), files).select(
                 is_accepted.alias("accepted"),
                 FILE,
                 LINE,
-                F.when(~is_accepted, verdict).alias("reason"),
+                F.when(~is_accepted, F.col("verdict")).alias("reason"),
                 F.when(~is_accepted, F.col(TEXT)).alias(TEXT),
-                (F.col("last_row_id") - F.col("last_line") + F.col(LINE)).alias(ROW_ID),
+                (F.col(_FILE_NO) * _IDS_PER_FILE + F.col(LINE)).alias(ROW_ID),
                 *LOAN_COLUMNS,
             ).write.partitionBy("accepted").parquet(f"{path}/lines")
 
@@ -160,31 +164,54 @@ class LoanIntake:
         return self._lines().where("accepted").select(ROW_ID, FILE, LINE, *LOAN_COLUMNS)
 
     def quarantined(self) -> DataFrame:
-        """The rejected lines of all loads, with the reason and the text as delivered."""
-        return self._lines().where("NOT accepted").select(FILE, LINE, "reason", TEXT)
+        """Every rejected version of the lines that are still not accepted, with its reason and text."""
+        rejected = self._lines().where("NOT accepted").select(FILE, LINE, "reason", TEXT)
+        return rejected.join(self.accepted(), [FILE, LINE], "left_anti") if self._loads()[1:] else rejected
 
     def _loads(self) -> list[str]:
         return [self._folder.data_path(version) for version in self._folder.numbers()]
 
-    def _lines(self) -> DataFrame:
+    def _lines(self, loads: Sequence[str] = ()) -> DataFrame:
         reader = self._spark.read.schema(
             f"{FILE} string, {LINE} bigint, reason string, {TEXT} string, "
             f"{TABLE_SCHEMAS['loan_records']}, accepted boolean"
         )
-        return reduce(DataFrame.union, (reader.parquet(f"{load}/lines") for load in self._loads()))
-
-    def _unread_files(self, lines: DataFrame) -> DataFrame:
-        """The headers of files with new lines, each given a range of unused row ids for them."""
-        files, ids_used = check_headers(lines).withColumn("read_up_to", F.lit(0).cast("bigint")), 0
+        return reduce(DataFrame.union, (reader.parquet(f"{load}/lines") for load in loads or self._loads()))
+
+    def _earlier_files(self) -> DataFrame:
+        return self._spark.read.parquet(*(f"{load}/files" for load in self._loads()))
+
+    def _delivered_files(self, lines: DataFrame) -> DataFrame:
+        """Each delivered file's lasting number, and its header: the one delivered, or else the last one."""
+        load_no = len(self._loads())
+        header = F.struct("has_header", "load_no", "header_ok", "places").alias("header")
+        files = check_headers(lines).withColumn("load_no", F.lit(load_no)).select(FILE, header)
+        files, n_known = files.withColumn(_FILE_NO, F.lit(None).cast("bigint")), 0
+        if load_no:
+            earlier = self._earlier_files().select(FILE, header, _FILE_NO)
+            n_known = earlier.agg(F.max(_FILE_NO)).first()[0] or 0
+            both = files.union(earlier.join(files, FILE, "left_semi"))
+            files = both.groupBy(FILE).agg(*(F.max(name).alias(name) for name in ("header", _FILE_NO)))
+        is_new = F.col(_FILE_NO).isNull()
+        placed = with_position(checkpoint(files), "place", [~is_new, FILE])
+        file_no = F.when(is_new, n_known + F.col("place")).otherwise(F.col(_FILE_NO))
+        return placed.select(FILE, file_no.alias(_FILE_NO), "header.*").withColumn("load_no", F.lit(load_no))
+
+    def _news(self, lines: DataFrame, files: DataFrame) -> DataFrame:
+        """The parsed lines that are not on record as they now are. Only loads of these files are read."""
+        concerned = []
         if loads := self._loads():
-            earlier = self._spark.read.parquet(*(f"{load}/files" for load in loads))
-            ids_used = earlier.agg(F.max("last_row_id")).first()[0] or 0
-            progress = earlier.groupBy(FILE).agg(F.max("last_line").alias("read_up_to"))
-            files = files.drop("read_up_to").join(progress, FILE, "left").fillna(0, ["read_up_to"])
-        n_new = F.col("last_line") - F.col("read_up_to")
-        files = checkpoint(files.where(n_new > 0))
-        numbered = GroupWindows(files, [], [FILE], running={"last_row_id": n_new}).attach(files)
-        return numbered.withColumn("last_row_id", F.col("last_row_id") + ids_used)
+            shared = self._earlier_files().join(files, FILE, "left_semi").select("load_no").distinct()
+            concerned = [loads[load_no] for (load_no,) in shared.collect()]
+        if not concerned:
+            return parse_lines(lines, files)
+        place = [FILE, LINE]
+        known = self._lines(concerned).select(*place, TEXT, "accepted", F.col("reason").alias("verdict"))
+        known = stash(lookup(known, files.select(FILE), [FILE], "left_semi"))
+        waiting = known.where(F.col("verdict") == "bad_header").groupBy(place).agg(F.max(TEXT).alias(TEXT))
+        offered = lines.union(waiting.join(lines, place, "left_anti"))
+        unaccepted = stash(offered.join(known.where("accepted"), place, "left_anti"))
+        return parse_lines(unaccepted, files).join(known, [*place, TEXT, "verdict"], "left_anti")
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
