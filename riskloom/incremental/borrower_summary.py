@@ -10,8 +10,7 @@ from riskloom.incremental.versions import (
     touched_ids,
     with_changes,
 )
-from riskloom.operators.skew import lookup
-from riskloom.runtime import stash
+from riskloom.runtime import scratch_scope, stash
 from riskloom.schema import BORROWER, ROW_ID
 from riskloom.sources.keyed_table import KeyedTable
 
@@ -29,8 +28,9 @@ class BorrowerSummary:
         ``records`` should hold only ``row_id``, ``borrower_id`` and what ``summarise`` reads.
         """
         self._summarise = summarise
-        self._records = KeyedTable(records.sparkSession, f"{path}/records", [ROW_ID])
-        self.table = KeyedTable(records.sparkSession, f"{path}/summary", [BORROWER])
+        spark, self._columns = records.sparkSession, as_first_versions(records).columns
+        self._records = KeyedTable(spark, f"{path}/records", [ROW_ID], found_by=[ROW_ID, BORROWER])
+        self.table = KeyedTable(spark, f"{path}/summary", [BORROWER])
         if not self._records.exists():
             self._records.store(as_first_versions(records))
         if not self.table.exists():
@@ -42,12 +42,12 @@ class BorrowerSummary:
         The records are stored last. Until then the same updates still count as new, so after a
         stop at any point it is right to apply them again.
         """
-        stored = self._records.read()
-        changes = stash(newer_versions(stored, updates.select(stored.columns), recall=[BORROWER]))
-        if changes.isEmpty():
-            return
-        touched, changes = stash(touched_ids(changes, BORROWER)), changes.select(stored.columns)
-        their_records = lookup(with_changes(stored, changes), touched, [BORROWER], "left_semi")
-        fresh = stash(self._summarise(their_records))
-        self.table.upsert(fresh, removed=touched.join(fresh, BORROWER, "left_anti"))
-        self._records.upsert(changes)
+        with scratch_scope(self.table.spark):
+            changes = stash(newer_versions(self._records, updates.select(self._columns), recall=[BORROWER]))
+            if changes.isEmpty():
+                return
+            touched, changes = stash(touched_ids(changes, BORROWER)), changes.select(self._columns)
+            their_records = with_changes(self._records.find(touched), changes).dropna(subset=BORROWER)
+            fresh = stash(self._summarise(their_records))
+            self.table.upsert(fresh, removed=touched.join(fresh, BORROWER, "left_anti"))
+            self._records.upsert(changes)

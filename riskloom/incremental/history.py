@@ -19,7 +19,7 @@ from riskloom.operators.history import (
     with_history,
 )
 from riskloom.operators.skew import lookup
-from riskloom.runtime import stash
+from riskloom.runtime import scratch_scope, stash
 from riskloom.schema import BORROWER, CONTRACT, ROW_ID
 from riskloom.sources.keyed_table import KeyedTable
 
@@ -29,7 +29,7 @@ class StoredHistory:
 
     def __init__(self, path: str, records: DataFrame):
         """Open the table at ``path``; if there is none yet, store the features of ``records``."""
-        self.table = KeyedTable(records.sparkSession, path, [ROW_ID])
+        self.table = KeyedTable(records.sparkSession, path, [ROW_ID], found_by=[ROW_ID, BORROWER, CONTRACT])
         if not self.table.exists():
             self.table.store(as_first_versions(with_history(records.select(*HISTORY_INPUTS))))
 
@@ -39,30 +39,33 @@ class StoredHistory:
         A record that moves touches both its old and its new borrower or contract. The unknown
         borrower has no history, so its other rows are left alone.
         """
-        stored = self.table.read()
-        updates = updates.select(*HISTORY_INPUTS, *VERSION)
-        changes = stash(newer_versions(stored, updates, recall=[BORROWER, CONTRACT]))
-        if changes.isEmpty():
-            return
-        affected = with_changes(stored, changes.withColumn("_changed", F.lit(True)))
+        with scratch_scope(self.table.spark):
+            updates = updates.select(*HISTORY_INPUTS, *VERSION)
+            changes = stash(newer_versions(self.table, updates, recall=[BORROWER, CONTRACT]))
+            if not changes.isEmpty():
+                self.table.upsert(self._altered_rows(changes))
+
+    def _altered_rows(self, changes: DataFrame) -> DataFrame:
         touched = {
-            BORROWER: touched_ids(changes, BORROWER).where(is_known_borrower()),
-            CONTRACT: touched_ids(changes, CONTRACT),
+            BORROWER: stash(touched_ids(changes, BORROWER).where(is_known_borrower())),
+            CONTRACT: stash(touched_ids(changes, CONTRACT)),
         }
+        co_borrowers = self.table.find(touched[CONTRACT]).join(touched[BORROWER], BORROWER, "left_anti")
+        stored = self.table.find(touched[BORROWER]).unionByName(co_borrowers)
+        affected = stash(with_changes(stored, changes.withColumn("_changed", F.lit(True))))
         for key, ids in touched.items():
             affected = lookup(affected, ids.withColumn(f"_touched_{key}", F.lit(True)), [key])
         is_stale = {key: F.col("_changed") | F.col(f"_touched_{key}") for key in touched}
-        affected = affected.where(is_stale[BORROWER] | is_stale[CONTRACT])
 
         # A row may be here for its contract alone, without the rest of its borrower's rows, or the
         # other way about. It then keeps the stored values of the side that is incomplete.
         kept = {name: f"_stored_{name}" for name in HISTORY_COLUMNS}
         depends_on = {CO_BORROWERS: CONTRACT} | dict.fromkeys(BORROWER_HISTORY, BORROWER)
-        fresh = with_history(stash(affected.withColumnsRenamed(kept))).withColumns(
+        fresh = with_history(affected.withColumnsRenamed(kept)).withColumns(
             {
                 name: F.when(is_stale[key], F.col(name)).otherwise(F.col(kept[name]))
                 for name, key in depends_on.items()
             }
         )
         differs = F.greatest(*(~F.col(name).eqNullSafe(F.col(old)) for name, old in kept.items()))
-        self.table.upsert(fresh.where(F.col("_changed") | differs).select(stored.columns))
+        return fresh.where(F.col("_changed") | differs).select(stored.columns)

@@ -1,15 +1,23 @@
-"""A stored Parquet table that takes upserts without being rewritten each time."""
+"""A stored Parquet table that takes upserts without being rewritten, and finds rows without a scan."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordering import first_per_key
-from riskloom.runtime import estimated_bytes
+from riskloom.runtime import estimated_bytes, write_table
+from riskloom.sources.files import exists
 from riskloom.sources.versions import VersionedFolder
 
+# Session setting: about how many bytes of a stored table must be read to find one value.
+BUCKET_BYTES = "spark.riskloom.bucketBytes"
+_DEFAULT_BUCKET_BYTES = 128 * 2**20
+_MAX_BUCKETS = 2**16
+
+_BUCKET = "bucket"
 _REMOVED = "_removed"
 # The full copy is written anew only when the changes have reached this share of its size.
 _REWRITE_SHARE = 0.25
@@ -20,12 +28,27 @@ class KeyedTable:
 
     An upsert writes only its own rows. After ``max_changes`` upserts they are folded together,
     which keeps reading cheap. Each version's record names the versions that it ``builds_on``.
+
+    Args:
+        found_by: The columns by which ``find`` should be cheap. A version that outgrows one bucket is
+            written once more for each, in folders by a hash of that column.
+        found_columns: The columns that ``find`` returns, and so that those copies hold; all by default.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 20):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 20,
+        found_by: Sequence[str] = (),
+        found_columns: Sequence[str] | None = None,
+    ):
+        self.spark = spark
         self._folder = VersionedFolder(spark, path)
         self._key = list(key)
         self._max_changes = max_changes
+        self._found_by, self._found_columns = list(found_by), found_columns
 
     def exists(self) -> bool:
         """Whether anything has been stored."""
@@ -33,7 +56,7 @@ class KeyedTable:
 
     def store(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._folder.publish_table(rows, builds_on=[])
+        self._publish(rows, builds_on=[])
 
     def upsert(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """In one step, add or replace ``rows`` and take out the ``removed`` keys.
@@ -45,23 +68,74 @@ class KeyedTable:
             gone = removed.select(*self._key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         earlier = self._parts()
-        self._folder.publish_table(changes, builds_on=earlier)
+        self._publish(changes, builds_on=earlier)
         if len(earlier) >= self._max_changes:
             self._compact()
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as of an earlier version. Later upserts do not alter it."""
         full, *changes = map(self._folder.read_table, self._parts(version))
-        if not changes:
-            return full
-        changed_keys = reduce(DataFrame.union, (rows.select(self._key) for rows in changes))
-        untouched = full.join(changed_keys, self._key, "left_anti").select(full.columns)
-        return untouched.union(self._folded(changes).where(~F.col(_REMOVED)).select(full.columns))
+        return self._merged(full, changes, keep=lambda rows: rows)
+
+    def find(self, values: DataFrame) -> DataFrame:
+        """The current rows that have one of the ``values``, a table of one column.
+
+        Only the buckets of those values are read, so the cost follows their number, not the table.
+        """
+        (column,) = values.columns
+        values, parts = values.distinct(), self._parts()
+        full, *changes = (self._buckets_of(version, values) for version in parts)
+        if column not in self._key:
+            # A change may have moved a row to another value, so all changes of these rows count.
+            keys = reduce(DataFrame.union, (rows.select(self._key[0], column) for rows in (full, *changes)))
+            keys = keys.join(values, column, "left_semi").select(self._key[0])
+            changes = [self._buckets_of(version, keys) for version in parts[1:]]
+        return self._merged(full, changes, keep=lambda rows: rows.join(values, column, "left_semi"))
 
     def _parts(self, version: int | None = None) -> list[int]:
         record = self._folder.record(version)
         return [*record["builds_on"], record["version"]]
 
+    def _publish(self, rows: DataFrame, builds_on: list[int]) -> None:
+        def write(path: str) -> dict:
+            written = write_table(rows, path)
+            bucket_bytes = int(self.spark.conf.get(BUCKET_BYTES, str(_DEFAULT_BUCKET_BYTES)))
+            n_buckets = min(math.ceil(estimated_bytes(written) / bucket_bytes), _MAX_BUCKETS)
+            buckets = dict.fromkeys(self._found_by if n_buckets > 1 else (), n_buckets)
+            for column in buckets:
+                dealt = self._found(written).withColumn(_BUCKET, _bucket(column, n_buckets))
+                # Rebalancing splits the bucket of a hot value over several tasks.
+                dealt.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET).parquet(f"{path}-by-{column}")
+            return {"buckets": buckets}
+
+        self._folder.publish(write, schema=rows.schema.jsonValue(), builds_on=builds_on)
+
+    def _found(self, rows: DataFrame) -> DataFrame:
+        wanted = {*(self._found_columns or rows.columns), *self._key, *self._found_by, _REMOVED}
+        return rows.select([name for name in rows.columns if name in wanted])
+
+    def _buckets_of(self, version: int, values: DataFrame) -> DataFrame:
+        """Those rows of one version among which all with the given values are."""
+        (column,) = values.columns
+        rows = self._found(self._folder.read_table(version))
+        n_buckets = self._folder.record(version).get("buckets", {}).get(column)
+        if not n_buckets:
+            return rows
+        root = f"{self._folder.data_path(version)}-by-{column}"
+        wanted = values.select(_bucket(column, n_buckets)).distinct().collect()
+        folders = [f"{root}/{_BUCKET}={bucket}" for (bucket,) in wanted]
+        filled = [folder for folder in folders if exists(self.spark, folder)]
+        return self.spark.read.schema(rows.schema).parquet(*filled) if filled else rows.limit(0)
+
+    def _merged(
+        self, full: DataFrame, changes: list[DataFrame], keep: Callable[[DataFrame], DataFrame]
+    ) -> DataFrame:
+        if not changes:
+            return keep(full).select(full.columns)
+        changed_keys = reduce(DataFrame.union, (rows.select(self._key) for rows in changes))
+        untouched = keep(full).join(changed_keys, self._key, "left_anti").select(full.columns)
+        return untouched.union(keep(self._folded(changes).where(~F.col(_REMOVED))).select(full.columns))
+
     def _folded(self, changes: list[DataFrame]) -> DataFrame:
         if len(changes) == 1:
             return changes[0]
@@ -74,4 +148,8 @@ class KeyedTable:
         if sum(map(estimated_bytes, changes)) >= _REWRITE_SHARE * estimated_bytes(full):
             self.store(self.read())
         else:
-            self._folder.publish_table(self._folded(changes), builds_on=parts[:1])
+            self._publish(self._folded(changes), builds_on=parts[:1])
+
+
+def _bucket(column: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(F.col(column).cast("string")), F.lit(n_buckets))

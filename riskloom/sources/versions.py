@@ -34,13 +34,16 @@ class VersionedFolder:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
         return read_json(self.spark, self._record_path(version))
 
-    def publish(self, write: Callable[[str], None] | None = None, **notes) -> int:
-        """Let ``write`` fill a new path, then make it the current version, with notes in its record."""
+    def publish(self, write: Callable[[str], dict | None] | None = None, **notes) -> int:
+        """Let ``write`` fill a new path, then make it the current version.
+
+        The version's record holds the ``notes``, and any more that ``write`` returns.
+        """
         version = max(self.numbers(), default=0) + 1
         record = {"version": version, **notes}
         if write:
             record["data"] = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-            write(f"{self.path}/{record['data']}")
+            record |= write(f"{self.path}/{record['data']}") or {}
         write_json(self.spark, self._record_path(version), record)
         return version
 

@@ -6,17 +6,25 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from riskloom.runtime import checkpoint, no_rows
+from riskloom.runtime import no_rows, scratch_scope, stash
 from riskloom.sources.keyed_table import KeyedTable
 
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A result fed by a stream. The stream's progress lies beside it, so a restart resumes."""
+    """A result fed by a stream. The stream's progress lies beside it, so a restart resumes.
+
+    ``view`` turns the stored table into the result, where those differ.
+    """
 
     writer: DataStreamWriter
     path: str
     table: KeyedTable
+    view: Callable[[DataFrame], DataFrame] | None = None
+
+    def read(self) -> DataFrame:
+        """The result as it stands."""
+        return self.view(self.table.read()) if self.view else self.table.read()
 
     def start(self, **trigger) -> StreamingQuery:
         """Start the stream with a trigger, such as ``processingTime="1 minute"``."""
@@ -30,12 +38,14 @@ class LiveTable:
             query.awaitTermination()
         finally:
             query.stop()
-        return self.table.read()
+        return self.read()
 
 
-def result_table(results: DataFrame, path: str, key: Sequence[str]) -> KeyedTable:
+def result_table(
+    results: DataFrame, path: str, key: Sequence[str], found_by: Sequence[str] = ()
+) -> KeyedTable:
     """The table for a stream's results, empty if the stream has never run."""
-    table = KeyedTable(results.sparkSession, f"{path}/table", key)
+    table = KeyedTable(results.sparkSession, f"{path}/table", key, found_by=found_by)
     if not table.exists():
         table.store(no_rows(results.sparkSession, results.schema))
     return table
@@ -45,14 +55,15 @@ def upserted(
     aggregates: DataFrame,
     path: str,
     key: Sequence[str],
-    keep: Callable[[DataFrame], DataFrame] = lambda changed: changed,
+    keep: Callable[[DataFrame], DataFrame] | None = None,
 ) -> LiveTable:
     """Keep a streaming aggregation in a keyed table. ``keep`` may filter each batch of changes."""
     table = result_table(aggregates, path, key)
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         # Spark requires every batch to be read in full and once, whatever is then done with it.
-        table.upsert(keep(checkpoint(changed)))
+        with scratch_scope(table.spark):
+            table.upsert(keep(stash(changed)) if keep else changed)
 
     writer = aggregates.writeStream.outputMode("update").foreachBatch(upsert)
     return LiveTable(writer, path, table)

@@ -1,22 +1,78 @@
 """Tables kept from a stream of record scores.
 
-Scores may come any number of days late and still count, so there is no watermark. State is one
+Scores may come any number of days late and still count, so there is no watermark. What is kept is one
 small row per borrower or per day, and tasks sum up their rows before anything is shuffled.
 """
 
+import hashlib
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import any_default, row_log_loss
-from riskloom.operators.metrics import confusion_counts
-from riskloom.operators.populations import known_labels, scoring_rows
+from riskloom.operators.metrics import CELLS, confusion_counts
+from riskloom.operators.populations import known_labels, listed_borrowers, scoring_rows
+from riskloom.runtime import estimated_bytes, fits_broadcast, no_rows, scratch_scope, stash
 from riskloom.schema import BORROWER, LABEL, PRED, ROW_ID
-from riskloom.streaming.runner import LiveTable, upserted
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.streaming.runner import LiveTable, result_table, upserted
+
+_DAY, _LAST_BATCH = "score_day", "last_batch"
+_DAILY_COUNTS = ("n_scores", *CELLS)
 
 
 def live_borrower_risk(scores: DataFrame, template: DataFrame, path: str) -> LiveTable:
-    """Each listed borrower's chance of any default, mean score and time of the latest score."""
-    risk = (
+    """Each listed borrower's chance of any default, mean score and time of the latest score.
+
+    A list that fits a broadcast is applied first, so that no state is kept for other borrowers. A longer
+    one is applied after the aggregation, where no borrower has more than one row. A new list calls for
+    a new ``path``.
+    """
+    listed = listed_borrowers(template)
+    if fits_broadcast(listed):
+        return upserted(_risk(scores.join(F.broadcast(listed), BORROWER, "left_semi")), path, [BORROWER])
+    return upserted(_risk(scores), path, [BORROWER], keep=lambda changed: scoring_rows(changed, template))
+
+
+def live_daily_quality(scores: DataFrame, records: DataFrame, path: str) -> LiveTable:
+    """Per day of scoring: all scores, and confusion counts and log loss of those on settled loans.
+
+    A batch looks up the outcomes of its own records alone, and adds its sums to those of its days. Each
+    day notes the last batch that it holds, so a replayed one adds nothing.
+    """
+    spark, labels = records.sparkSession, _stored_labels(records, path)
+    counts = ", ".join(f"{name} bigint" for name in _DAILY_COUNTS)
+    empty = no_rows(spark, f"{_DAY} date, {counts}, loss double, {_LAST_BATCH} bigint")
+    table = result_table(empty, path, [_DAY])
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(spark):
+            batch = stash(batch.select(ROW_ID, PRED, F.col("scored_at").cast("date").alias(_DAY)))
+            loss = F.sum(row_log_loss(F.col(LABEL), F.col(PRED))).alias("loss")
+            added = (
+                batch.join(labels.find(batch.select(ROW_ID)), ROW_ID, "left")
+                .groupBy(_DAY)
+                .agg(F.count("*").alias("n_scores"), *confusion_counts(), loss)
+            )
+            is_new = F.bool_or(F.col(_LAST_BATCH).isNull()) & ~F.max(_LAST_BATCH).eqNullSafe(batch_id)
+            totals = (
+                table.read()
+                .unionByName(added, allowMissingColumns=True)
+                .groupBy(_DAY)
+                .agg(*(F.sum(name).alias(name) for name in (*_DAILY_COUNTS, "loss")), is_new.alias("is_new"))
+            )
+            changed = totals.where("is_new").drop("is_new")
+            table.upsert(changed.withColumn(_LAST_BATCH, F.lit(batch_id).cast("bigint")))
+
+    def with_log_loss(days: DataFrame) -> DataFrame:
+        n_pairs = F.expr(" + ".join(CELLS))
+        return days.select(_DAY, *_DAILY_COUNTS, F.try_divide("loss", n_pairs).alias("log_loss"))
+
+    return LiveTable(scores.writeStream.foreachBatch(add_batch), path, table, with_log_loss)
+
+
+def _risk(scores: DataFrame) -> DataFrame:
+    return (
         scores.where(F.col(PRED).isNotNull() & F.col(BORROWER).isNotNull())
         .groupBy(BORROWER)
         .agg(
@@ -26,21 +82,13 @@ def live_borrower_risk(scores: DataFrame, template: DataFrame, path: str) -> Liv
             F.max("scored_at").alias("last_scored_at"),
         )
     )
-    # The list is applied after the aggregation, where no borrower has more than one row.
-    return upserted(risk, path, [BORROWER], keep=lambda changed: scoring_rows(changed, template))
 
 
-def live_daily_quality(scores: DataFrame, records: DataFrame, path: str) -> LiveTable:
-    """Per day of scoring: all scores, and confusion counts and log loss of those on settled loans."""
-    # Unlike an outer join, an inner one lets Spark send a small batch to the book, not shuffle both.
-    labelled = scores.join(known_labels(records), ROW_ID)
-    quality = (
-        scores.unionByName(labelled, allowMissingColumns=True)
-        .groupBy(F.col("scored_at").cast("date").alias("score_day"))
-        .agg(
-            F.count_if(F.col(LABEL).isNull()).alias("n_scores"),
-            *confusion_counts(),
-            F.avg(row_log_loss(F.col(LABEL), F.col(PRED))).alias("log_loss"),
-        )
-    )
-    return upserted(quality, path, ["score_day"])
+def _stored_labels(records: DataFrame, path: str) -> KeyedTable:
+    """The book's outcomes by record. They are stored once, and again only if the book's files change."""
+    book = hashlib.sha256(repr((sorted(records.inputFiles()), estimated_bytes(records))).encode())
+    folder = f"{path}/labels-{book.hexdigest()[:16]}"
+    labels = KeyedTable(records.sparkSession, folder, [ROW_ID], found_by=[ROW_ID])
+    if not labels.exists():
+        labels.store(known_labels(records))
+    return labels

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.scores import predicted_class
 from riskloom.incremental.borrower_summary import BorrowerSummary
 from riskloom.operators.history import borrower_totals
-from riskloom.runtime import stash
+from riskloom.runtime import scratch_scope, stash
 from riskloom.schema import BORROWER, CONTRACT, LOAN_AMOUNT, PRED, ROW_ID
 from riskloom.streaming.runner import LiveTable, result_table
 from riskloom.trees.ensemble import MARGIN, Ensemble
@@ -27,12 +27,12 @@ def live_update_scores(updates: DataFrame, model: Ensemble, path: str) -> LiveTa
     """
     is_default = predicted_class(F.col(MARGIN), threshold=0.0).alias("predicted_class")
     scores = model.score(updates).select("update_id", ROW_ID, BORROWER, "updated_at", PRED, is_default)
-    table = result_table(scores, path, ["update_id"])
+    table = result_table(scores, path, ["update_id"], found_by=["update_id"])
 
     def append_new(batch: DataFrame, _batch_id: int) -> None:
-        batch = stash(batch.dropDuplicates(["update_id"]))
-        seen = table.read().select("update_id").join(batch, "update_id", "left_semi")
-        table.upsert(batch.join(seen, "update_id", "left_anti"))
+        with scratch_scope(table.spark):
+            batch = stash(batch.dropDuplicates(["update_id"]))
+            table.upsert(batch.join(table.find(batch.select("update_id")), "update_id", "left_anti"))
 
     return LiveTable(scores.writeStream.foreachBatch(append_new), path, table)
 

@@ -13,7 +13,7 @@ from riskloom.plans.scoring_sql import LISTED_BORROWER_RISK
 from riskloom.schema import LOAN_COLUMNS
 from riskloom.sources import versions
 from riskloom.sources.files import read_json, write_json
-from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.keyed_table import BUCKET_BYTES, KeyedTable
 from riskloom.sources.loan_files import LoanIntake
 from riskloom.sources.outputs import JobOutput
 from riskloom.sources.prediction_files import read_predictions, write_predictions
@@ -109,6 +109,20 @@ def test_few_changes_to_a_large_keyed_table_are_folded_without_rewriting_it(spar
     assert_same_rows(table.read().where("id < 4"), [(-3,), (-2,), (-1,), (3,)])
 
 
+def test_a_keyed_table_finds_current_rows_in_a_few_of_its_buckets(spark, tmp_path):
+    def rows(first: int, end: int, owner: str):
+        return spark.range(first, end).selectExpr("id", f"{owner} AS owner", "'unused' AS note")
+
+    table = KeyedTable(spark, str(tmp_path), ["id"], found_by=["id", "owner"], found_columns=["owner"])
+    with settings_of(spark, {BUCKET_BYTES: "1000"}):
+        table.store(rows(0, 3000, "id DIV 3"))
+        table.upsert(rows(1000, 3100, "id % 1000"), removed=spark.range(21, 22))
+    by_owner = table.find(frame(spark, "owner long", [(7,), (7,), (500,), (-1,)]))
+    assert_same_rows(by_owner, table.read().where("owner IN (7, 500)").drop("note"))
+    assert_same_rows(table.find(frame(spark, "id int", [(21,), (22,), (1500,)])), [(22, 7), (1500, 500)])
+    assert len(by_owner.inputFiles()) < len(list(tmp_path.glob("*-by-*/*/*.parquet"))) / 3
+
+
 def test_rejected_lines_are_quarantined_with_their_reason(spark, tmp_path):
     # These lines are broken on purpose.
     good = [HEADER, loan_line("c1"), "", "cut,off", loan_line("c2", "one")]
@@ -130,10 +144,25 @@ def test_reruns_and_restarts_load_no_line_twice(spark, tmp_path):
     for _ in range(2):
         intake.load(frame(spark, "loan_file_lines", later))
     loaded = dict(intake.accepted().select("row_id", "contract_id").collect())
-    assert [loaded[row_id] for row_id in sorted(loaded)] == ["m1", "m2", "a1", "a2", "m3"]
+    assert [loaded[row_id] for row_id in sorted(loaded)] == ["m1", "m2", "m3", "a1", "a2"]
     assert (intake.accepted().count(), intake.quarantined().count()) == (5, 1)
 
 
+def test_corrected_files_and_late_lines_are_loaded_exactly_once(spark, tmp_path):
+    whole = numbered(f=[HEADER, *map(loan_line, ["f2", "f3", "f4"])])
+    corrected = numbered(g=[HEADER, loan_line("g2")])
+    headless = numbered(h=[HEADER, loan_line("h2")])
+    intake = LoanIntake(spark, str(tmp_path))
+    # The header of g is misspelled on purpose.
+    first = [whole[0], whole[1], whole[3], ("g", 1, HEADER[1:]), corrected[1], headless[1]]
+    intake.load(frame(spark, "loan_file_lines", first))
+    assert (intake.accepted().count(), intake.quarantined().count()) == (2, 2)
+    for delivery in ([whole[2], *corrected, headless[0]], whole + corrected + headless):
+        intake.load(frame(spark, "loan_file_lines", delivery))
+        loaded = [row.contract_id for row in intake.accepted().orderBy("row_id").collect()]
+        assert loaded == ["f2", "f3", "f4", "g2", "h2"] and intake.quarantined().isEmpty()
+
+
 def test_validation_names_what_is_wrong_with_a_header(spark, tmp_path):
     wrong = HEADER.replace("CONTRACT_LGD", "CONTRACT_LDG").replace("BORROWER_COUNTY", "BORROWER_ID")
     deliver(tmp_path, "loan_file_lines", numbered(right=[HEADER], wrong=[wrong]))
