@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import uniform_draw
-from riskloom.operators.ordering import with_position
+from riskloom.operators.ordering import GroupWindows
+from riskloom.runtime import stash
 from riskloom.schema import LABEL, ROW_ID
 
 SIDE = "side"
@@ -14,6 +15,8 @@ FIT = "fit"
 HOLDOUT = "holdout"
 FOLD = "fold"
 
+_MAX_FOLDS_IN_ALL = 500
+
 
 def with_side(
     rows: DataFrame, fraction: float = 0.1, seed: int = 42, key: str = ROW_ID
@@ -29,9 +32,21 @@ def with_side(
 def with_stratified_fold(
     rows: DataFrame, folds: int = 5, seed: int = 42, strata: Sequence[str] = (LABEL,)
 ) -> DataFrame:
-    """Add ``fold``: each stratum is shuffled and dealt out, so its folds differ by one row at most."""
-    shuffled = with_position(rows, FOLD, [uniform_draw(ROW_ID, FOLD, seed), ROW_ID], by=strata)
-    return shuffled.withColumn(FOLD, ((F.col(FOLD) - 1) % folds).cast("int"))
+    """Add ``fold``: each stratum is shuffled and cut up, so its folds differ by one row at most.
+
+    Only a hash of each id is sorted, to find where the folds begin. The rows themselves are then
+    compared with those few hashes, and stay where they are. Strata must be few, as classes are.
+    """
+    stratum = F.xxhash64(*strata, *(F.col(name).isNull() for name in strata))
+    draw = F.xxhash64(F.lit(f"{FOLD}:{seed}"), ROW_ID)
+    narrow = stash(rows.select(stratum.alias("stratum"), draw.alias("draw")))
+    windows = GroupWindows(narrow, ["stratum"], ["draw"], {"place": F.lit(1)}, {"size": F.lit(1)})
+    dealt = windows.attach(narrow).withColumn(FOLD, F.expr(f"int((place - 1) * {folds} DIV size)"))
+    starts = dealt.groupBy("stratum", FOLD).min("draw").take(_MAX_FOLDS_IN_ALL + 1)
+    if len(starts) > _MAX_FOLDS_IN_ALL:
+        raise ValueError(f"There are over {_MAX_FOLDS_IN_ALL} folds in all strata; use random_fold")
+    reached = (F.when((stratum == own) & (draw >= first), fold) for own, fold, first in starts if fold)
+    return rows.withColumn(FOLD, F.array_max(F.array(F.lit(0), *reached)))
 
 
 def remainder_fold(folds: int = 5) -> Column:

@@ -8,7 +8,7 @@ from riskloom.operators.splits import with_side, with_stratified_fold
 from riskloom.plans.inputs import Inputs
 from riskloom.plans.inputs_sql import TRAINING
 from riskloom.plans.populations import holdout_split, stratified_folds
-from tests.support import assert_matches_sql, assert_same_rows, settings_of
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, settings_of
 
 
 @pytest.mark.parametrize("job", [holdout_split, stratified_folds])
@@ -49,3 +49,10 @@ def test_a_holdout_by_borrower_keeps_each_borrower_on_one_side(spark, sample_dir
     sided = with_side(Inputs(spark, sample_dir).training, key="borrower_id").toPandas()
     assert sided.groupby("borrower_id").side.nunique().max() == 1
     assert sided.side.nunique() == 2
+
+
+def test_dealing_folds_moves_no_row_and_keeps_tiny_strata_even(spark):
+    rows = spark.range(103).selectExpr("id AS row_id", "CASE WHEN id < 2 THEN 1 WHEN id > 2 THEN 0 END AS label")
+    dealt = with_stratified_fold(rows)
+    assert "Exchange" not in physical_plan(dealt)
+    assert sorted(row["count"] for row in dealt.groupBy("label", "fold").count().collect()) == [1] * 3 + [20] * 5
