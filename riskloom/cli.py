@@ -4,14 +4,15 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import date
+from types import ModuleType
 
 from riskloom.learning.datasets import FeatureSet
 from riskloom.learning.feature_sets import FEATURE_SETS
 from riskloom.learning.models import DirectTrainer, RateTrainer, Trainer
-from riskloom.learning.search import Range, SearchPlan
+from riskloom.learning.search import Choice, Range, SearchPlan
 from riskloom.learning.settings import BoostingSettings
 from riskloom.learning.validation import Split
 from riskloom.operators.encoding import FeatureRoles
@@ -30,6 +31,7 @@ from riskloom.plans import (
     relevance,
     scoring,
     streams,
+    trained_models,
     tuning,
     validation,
 )
@@ -48,6 +50,7 @@ _JOB_MODULES = (
     validation,
     tuning,
     scoring,
+    trained_models,
     predictions,
     evaluation,
     explanation,
@@ -55,24 +58,38 @@ _JOB_MODULES = (
     streams,
 )
 
-JOBS = {
-    name: job
-    for module in _JOB_MODULES
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(*_JOB_MODULES)
+
+
+def _roles(text: str, default: FeatureRoles) -> FeatureRoles:
+    return FeatureRoles.from_dict(asdict(default) | json.loads(text))
 
 
 def _feature_set(text: str, default: FeatureSet) -> FeatureSet:
     if text in FEATURE_SETS:
         return FEATURE_SETS[text]
-    return replace(default, roles=FeatureRoles.from_dict(asdict(default.roles) | json.loads(text)))
+    return replace(default, roles=_roles(text, default.roles))
 
 
 def _search_plan(text: str, default: SearchPlan) -> SearchPlan:
     changes = json.loads(text)
     trials = changes.pop("trials", default.trials)
-    return default.narrowed(trials, **{name: Range(**values) for name, values in changes.items()})
+    ranges = {
+        name: Choice(tuple(values)) if isinstance(values, list) else Range(**values)
+        for name, values in changes.items()
+    }
+    return default.narrowed(trials, **ranges)
 
 
 def _trainer(text: str, _default: type[Trainer]) -> type[Trainer]:
@@ -94,6 +111,7 @@ _OPTION_FORMS: dict[object, tuple[str, Callable]] = {
     BoostingSettings: ("JSON", lambda text, default: default.updated(json.loads(text))),
     Split: ("JSON", lambda text, default: replace(default, **json.loads(text))),
     SearchPlan: ("JSON", _search_plan),
+    FeatureRoles: ("JSON", _roles),
     FeatureSet: ("NAME|JSON", _feature_set),
     type[Trainer]: ("direct|rates", _trainer),
 }
@@ -106,14 +124,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         return read(text, parameter.default)
 
     flag = "--" + parameter.name.replace("_", "-")
-    command.add_argument(flag, type=option, metavar=form, default=argparse.SUPPRESS)
+    is_required = parameter.default is parameter.empty
+    command.add_argument(flag, type=option, metavar=form, default=argparse.SUPPRESS, required=is_required)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """The parser of all subcommands. A JSON option changes single fields of the job's default."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Loan default risk on Spark.")
+    parser = argparse.ArgumentParser(prog="riskloom", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -124,12 +143,12 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run one job, publish what it returns as the table ``result``, and show the first rows."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    job, spark = JOBS[options.pop("job")], build_session()
+    job, spark = jobs[options.pop("job")], build_session()
     output = JobOutput(spark, options["output_dir"])
     if "output_dir" not in inspect.signature(job).parameters:
         del options["output_dir"]

@@ -3,62 +3,46 @@
 Choosing a tree's splits takes a pass over the data per level, and ``GBTClassifier`` grows one tree
 at a time: a thousand passes for a hundred trees of depth ten. Here the work is divided differently.
 
-- In each *stage*, MLlib chooses the splits of many trees in the same passes, on samples of rows and
-  features, from the errors left by earlier stages.
-- In each *step* of a stage, one aggregation over all rows sets the leaves of some of those trees by
-  a penalised Newton step (Friedman, Hastie and Tibshirani, 2000), from the errors left until then.
+- In each *stage*, MLlib chooses the splits of many trees in the same passes, each on its own
+  samples of rows and features, from the errors left by earlier stages.
+- Then the trees get their values one by one. An aggregation over all rows sets a tree's leaves by a
+  penalised Newton step (Friedman, Hastie and Tibshirani, 2000), from the errors left by every tree
+  before it. All folds and trials that are fitted together share that aggregation.
 
 That also gives what ``GBTClassifier`` lacks: L1 and L2 penalties, fractional labels, and a model
-that can be inspected as it grows. Only splits and two sums per leaf ever leave the executors.
+that can be inspected as it grows. Only splits and two sums per leaf ever leave the executors, and
+no rule depends on the number of rows.
 """
 
 import math
 import random
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from dataclasses import replace
-from typing import NamedTuple, Self
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import class_weight
 from riskloom.functions.values import constant_array
 from riskloom.learning.examples import VECTOR, Examples
+from riskloom.learning.leaf_sums import LEAST_CURVATURE, NextTree, leaf_sums
 from riskloom.learning.settings import LOGISTIC, BoostingSettings
-from riskloom.runtime import checkpoint
+from riskloom.runtime import checkpoint, in_parallel
 from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
 from riskloom.trees.ensemble import MAX_NODES, Ensemble
 
-# Cached stages are recomputed if an executor is lost; a checkpoint bounds how far back that goes.
-_STAGES_PER_CHECKPOINT = 5
-_PLENTY_OF_ROWS = 10_000
-_TINY = 1e-12
 
+class Fit(NamedTuple):
+    """A model to be fitted: its settings, and a condition on the kept columns that picks its rows."""
 
-class _Sampling(NamedTuple):
-    """Which rows a stage hands to MLlib, for its trees to draw their own samples from.
-
-    MLlib spends as much time on a row that a tree skips as on one it uses. So where rows are
-    plentiful, the stage takes the trees' ``share`` itself. MLlib also wants at least as many rows as
-    a category has levels, so a table that is too short gets ``padding`` of weightless copies.
-    """
-
-    share: float
-    padding: int
-
-    @classmethod
-    def of(cls, n_rows: int, row_share: float, most_levels: int) -> Self:
-        plenty = max(_PLENTY_OF_ROWS, 2 * most_levels)
-        return cls(min(max(row_share, plenty / n_rows), 1.0), max(most_levels - n_rows, 0))
-
-    def draw(self, rows: DataFrame, seed: int) -> DataFrame:
-        if self.padding:
-            no_weight = F.explode(F.array_repeat(F.lit(0.0), self.padding))
-            return rows.union(rows.limit(1).withColumn("curvature", no_weight))
-        return rows.sample(fraction=self.share, seed=seed) if self.share < 1 else rows
+    settings: BoostingSettings
+    where: Column
 
 
 def fit_ensemble(examples: Examples, settings: BoostingSettings) -> Ensemble:
@@ -67,156 +51,171 @@ def fit_ensemble(examples: Examples, settings: BoostingSettings) -> Ensemble:
 
 
 def boost(examples: Examples, settings: BoostingSettings) -> Iterator[Node]:
-    """Yield the trees in order, growing a stage only when its first tree is asked for.
+    """Yield one model's trees in order, each finished only when asked for. Close it to stop early."""
+    with closing(boost_together(examples, [Fit(settings, F.lit(True))])) as trees:
+        yield from (tree for _, tree in trees)
+
 
-    The first tree's leaves include the starting margin. Close the iterator to stop early.
+def boost_together(examples: Examples, fits: Sequence[Fit]) -> Iterator[tuple[int, Node]]:
+    """Yield each fit's number with each of its trees. Every fit gets the model that it would get alone.
+
+    A first tree's leaves include the starting margin. The rows are written once per stage, with a
+    margin for each fit, so a lost executor costs no more than reading them again.
     """
-    rows = _weighted(examples.rows, settings.default_weight)
-    totals = rows.selectExpr("count(*)", "sum(weight)", "sum(weight * target)")
-    n_rows, weight, defaults = totals.first()
-    if not n_rows:
-        raise ValueError("There are no rows to train on")
-    start, curvature = _best_constant(defaults / weight, weight, settings)
-    rows, cached = rows.withColumn("margin", F.lit(start)), []
-    sampling = _Sampling.of(n_rows, settings.row_share, examples.most_levels)
-    try:
-        for stage_no, stage in enumerate(_stages(settings, sampling)):
-            if stage_no and stage_no % _STAGES_PER_CHECKPOINT == 0:
-                rows = checkpoint(rows)
-            limits = _split_limits(settings, sampling, curvature)
-            trees, routed = _choose_splits(replace(examples, rows=rows), stage, sampling, limits)
-            cached.append(routed.persist())
-            _set_leaves(trees, routed, settings)
-            if len(cached) > 1:
-                cached.pop(0).unpersist()
-            rows, curvature = _advanced(routed, trees).drop("leaves"), trees[-1].cover
-            if stage_no == 0:
-                for leaf in trees[0].leaves():
-                    leaf.value += start
-            yield from trees
-    finally:
-        for stage_rows in cached:
-            stage_rows.unpersist()
-
-
-def _stages(settings: BoostingSettings, sampling: _Sampling) -> Iterator[BoostingSettings]:
+    label = F.col(LABEL).cast("double")
+    totals = examples.rows.select(
+        *(F.array(F.count_if(fit.where), F.sum(F.when(fit.where, label))) for fit in fits)
+    ).first()
+    growing = [_Growth(number, fit.settings, *totals[number]) for number, fit in enumerate(fits)]
+    margins = [F.when(fit.where, own.start).alias(own.margin) for fit, own in zip(fits, growing)]
+    rows = examples.rows.select(label.alias(LABEL), VECTOR, *margins)
+    while growing:
+        routed = _next_stage(replace(examples, rows=rows), growing)
+        narrow = routed.drop(VECTOR).persist()
+        try:
+            while due := [own for own in growing if own.has_unset_tree]:
+                next_trees = [own.next_tree() for own in due]
+                for own, sums in zip(due, leaf_sums(narrow, next_trees, examples.n_partitions)):
+                    yield own.number, own.set_leaves(sums)
+        finally:
+            narrow.unpersist()
+        growing = [own for own in growing if own.stages]
+        rows = routed.select(LABEL, VECTOR, *(own.margin_after_stage() for own in growing))
+
+
+class _Growth:
+    """One fit under way: its stages to come, and the trees of the current one."""
+
+    def __init__(self, number: int, settings: BoostingSettings, n_rows: float, n_defaults: float | None):
+        if not n_rows:
+            raise ValueError("There are no rows to train on")
+        self.number, self.stages = number, list(_stages(settings))
+        self.margin, self.leaves = f"margin_{number}", f"leaves_{number}"
+        defaults = n_defaults * settings.default_weight
+        self.start, self._curvature = _best_constant(defaults, defaults + n_rows - n_defaults, settings)
+        self._settings, self._n_rows, self._n_nodes, self._is_first_tree = settings, int(n_rows), 0, True
+        self._trees: list[Node] = []
+        self._values: list[np.ndarray] = []
+
+    @property
+    def has_unset_tree(self) -> bool:
+        return len(self._values) < len(self._trees)
+
+    def choose_splits(self, examples: Examples) -> RandomForestRegressionModel:
+        """Begin a stage with a least-squares forest on the Newton steps, weighted by curvature."""
+        stage = self.stages.pop(0)
+        # MLlib takes both limits relative to the total weight of the rows.
+        leaf_share = stage.min_child / self._curvature
+        learner = RandomForestRegressor(
+            featuresCol=VECTOR,
+            labelCol="step",
+            weightCol="curvature",
+            leafCol=self.leaves,
+            numTrees=stage.trees,
+            maxDepth=stage.depth if leaf_share < 0.5 else 0,
+            maxBins=max(stage.bins, examples.most_levels),
+            minWeightFractionPerNode=leaf_share if leaf_share < 0.5 else 0.0,
+            minInfoGain=stage.min_gain / (self._curvature * stage.row_share),
+            bootstrap=False,
+            subsamplingRate=stage.row_share,
+            featureSubsetStrategy=str(float(stage.column_share)),
+            seed=stage.seed,
+        )
+        steps = _padded(_newton_steps(examples.rows, self.margin, stage), examples.most_levels - self._n_rows)
+        forest = learner.fit(steps).setPredictionCol("")
+        self._n_nodes += forest.totalNumNodes
+        if self._n_nodes > MAX_NODES:
+            raise ValueError(f"The model has over {MAX_NODES} nodes; raise min_child or lower depth")
+        self._trees, self._values = examples.read_trees(forest), []
+        return forest
+
+    def next_tree(self) -> NextTree:
+        n_leaves, settings = len(self._trees[len(self._values)].leaves()), self._settings
+        loss = (settings.loss == LOGISTIC, settings.default_weight)
+        return NextTree(self.margin, self.leaves, self._values, n_leaves, *loss)
+
+    def set_leaves(self, sums: np.ndarray) -> Node:
+        tree = self._trees[len(self._values)]
+        _fill_in(tree, iter(sums.tolist()), self._settings)
+        self._values.append(np.array([leaf.value for leaf in tree.leaves()]))
+        if self._is_first_tree:
+            for leaf in tree.leaves():
+                leaf.value += self.start
+        self._curvature, self._is_first_tree = tree.cover, False
+        return tree
+
+    def margin_after_stage(self) -> Column:
+        values = constant_array([of_tree.tolist() for of_tree in self._values], "array<double>")
+        reached = F.zip_with(values, self.leaves, lambda of_tree, leaf: of_tree[leaf])
+        return F.aggregate(reached, self.margin, lambda total, leaf: total + leaf).alias(self.margin)
+
+
+def _next_stage(examples: Examples, growing: Sequence[_Growth]) -> DataFrame:
+    """Choose every fit's next splits side by side, and write down the leaves that each row reaches."""
+    rows = examples.rows
+    for forest in in_parallel(rows.sparkSession, lambda own: own.choose_splits(examples), growing):
+        rows = forest.transform(rows)
+    as_numbers = {own.leaves: vector_to_array(own.leaves).cast("array<int>") for own in growing}
+    return checkpoint(rows.withColumns(as_numbers))
+
+
+def _stages(settings: BoostingSettings) -> Iterator[BoostingSettings]:
     """The settings of each stage, with its number of trees and a seed of its own.
 
-    Stages start with one step, since the errors change fastest at first, and get a step longer each.
-    Trees that draw much the same rows and features turn out alike, so the more their samples
-    overlap, the shorter stages stay. One may always add a fifth to the trees grown before it.
+    The errors change fastest at first, so the first stage has only as many trees as make up a rate
+    of 1, and each further one that many more. Trees that draw much the same rows and features turn out
+    alike, so the more their samples overlap, the shorter stages stay. One may always add a fifth to the
+    trees grown before it.
     """
-    step = settings.trees_per_step
-    overlap = settings.row_share / sampling.share * settings.column_share
-    grown = steps = 0
+    unit = min(int(1 / settings.rate), settings.trees_per_stage)
+    overlap = settings.row_share * settings.column_share
+    grown = units = 0
     while grown < settings.trees:
-        steps = min(steps + 1, max(int(1 / overlap), grown // 5 // step))
-        n_trees = min(steps * step, settings.trees_per_stage, settings.trees - grown)
+        units = min(units + 1, max(int(1 / overlap), grown // 5 // unit))
+        n_trees = min(units * unit, settings.trees_per_stage, settings.trees - grown)
         seed = random.Random(f"{settings.seed}:{grown}").getrandbits(48)
         yield replace(settings, trees=n_trees, seed=seed)
         grown += n_trees
 
 
-def _weighted(rows: DataFrame, default_weight: float) -> DataFrame:
-    """A row is a default to the extent of its label, and that part of it weighs differently."""
-    weight = class_weight(F.col(LABEL), default_weight)
-    target = F.col(LABEL) * default_weight / weight
-    return rows.select(VECTOR, target.alias("target"), weight.alias("weight"))
-
-
-def _best_constant(mean: float, weight: float, settings: BoostingSettings) -> tuple[float, float]:
+def _best_constant(defaults: float, weight: float, settings: BoostingSettings) -> tuple[float, float]:
     """The margin that is best for all rows alike, and the loss's total curvature there."""
     if settings.loss != LOGISTIC:
-        return mean, weight
-    mean = min(max(mean, _TINY), 1 - _TINY)
+        return defaults / weight, weight
+    mean = min(max(defaults / weight, LEAST_CURVATURE), 1 - LEAST_CURVATURE)
     return math.log(mean / (1 - mean)), weight * mean * (1 - mean)
 
 
-def _with_gradients(rows: DataFrame, settings: BoostingSettings) -> DataFrame:
-    """Add the loss's ``curvature`` at each row's margin, and the Newton ``step`` towards its label."""
-    pred, bend = "margin", "1D"
+def _newton_steps(rows: DataFrame, margin: str, settings: BoostingSettings) -> DataFrame:
+    """A fit's rows, with the loss's ``curvature`` and the Newton ``step`` towards their label."""
+    pred, bend = margin, "1D"
     if settings.loss == LOGISTIC:
-        pred = "(1 / (1 + exp(-margin)))"
-        bend = f"greatest({pred} * (1 - {pred}), {_TINY}D)"
-    return rows.selectExpr("*", f"weight * {bend} AS curvature", f"(target - {pred}) / {bend} AS step")
-
-
-def _split_limits(settings: BoostingSettings, sampling: _Sampling, curvature: float) -> dict:
-    """``min_child`` and ``min_gain`` in MLlib's units, which are relative to the total curvature.
+        pred = f"(1 / (1 + exp(-{margin})))"
+        bend = f"greatest({pred} * (1 - {pred}), {LEAST_CURVATURE}D)"
+    weight = class_weight(F.col(LABEL), settings.default_weight)
+    step = (F.col(LABEL) * settings.default_weight / weight - F.expr(pred)) / F.expr(bend)
+    own = rows.where(F.col(margin).isNotNull())
+    return own.select(VECTOR, step.alias("step"), (weight * F.expr(bend)).alias("curvature"))
 
-    A least share for every leaf also keeps the model within ``MAX_NODES`` on a table of any size.
-    """
-    leaf_share = max(settings.min_child / (curvature * sampling.share), 2 * settings.trees / MAX_NODES)
-    return {
-        "minWeightFractionPerNode": min(leaf_share, 0.49),
-        "minInfoGain": settings.min_gain / (curvature * settings.row_share),
-    }
 
+def _padded(steps: DataFrame, n_lacking: int) -> DataFrame:
+    """MLlib wants as many rows as a category has levels. Weightless copies make up for any lacking."""
+    if n_lacking <= 0:
+        return steps
+    no_weight = F.explode(F.array_repeat(F.lit(0.0), n_lacking))
+    return steps.union(steps.limit(1).withColumn("curvature", no_weight))
 
-def _choose_splits(
-    examples: Examples, stage: BoostingSettings, sampling: _Sampling, limits: dict
-) -> tuple[list[Node], DataFrame]:
-    """A stage's trees without values, and the rows with the ``leaves`` that they reach in them.
 
-    Splits are those of a least-squares forest on the Newton steps, weighted by curvature.
-    """
-    rows = examples.rows
-    sample = sampling.draw(_with_gradients(rows, stage), seed=~stage.seed)
-    learner = RandomForestRegressor(
-        featuresCol=VECTOR,
-        labelCol="step",
-        weightCol="curvature",
-        leafCol="leaves",
-        numTrees=stage.trees,
-        maxDepth=stage.depth,
-        maxBins=max(stage.bins, examples.most_levels),
-        bootstrap=False,
-        subsamplingRate=stage.row_share / sampling.share,
-        featureSubsetStrategy=str(float(stage.column_share)),
-        seed=stage.seed,
-        **limits,
-    )
-    # The forest stays in the JVM: wrapping each of its trees for Python is slow and not needed.
-    forest = learner._fit_java(sample).setPredictionCol("")
-    routed = DataFrame(forest.transform(rows._jdf), rows.sparkSession)
-    trees = examples.read_trees(forest.toDebugString())
-    return trees, routed.withColumn("leaves", vector_to_array("leaves").cast("array<int>"))
-
-
-def _set_leaves(trees: Sequence[Node], routed: DataFrame, settings: BoostingSettings) -> None:
-    """Give a stage's trees their values, one step after the other."""
-    size = settings.trees_per_step
-    for done in range(0, len(trees), size):
-        sums = (
-            _with_gradients(_advanced(routed, trees[:done]), settings)
-            .select("step", "curvature", F.posexplode(F.slice("leaves", done + 1, size)))
-            .groupBy("pos", "col")
-            .agg(F.expr("sum(step * curvature)"), F.expr("sum(curvature)"))
-        )
-        in_leaf_order = ((error, curvature) for _, _, error, curvature in sorted(sums.collect()))
-        for tree in trees[done : done + size]:
-            _fill_in(tree, in_leaf_order, settings)
-
-
-def _fill_in(node: Node, leaf_sums: Iterator[tuple[float, float]], settings: BoostingSettings) -> float:
+def _fill_in(node: Node, sums: Iterator[Sequence[float]], settings: BoostingSettings) -> float:
     """Set the values, covers and gains below ``node``, and return its summed error."""
     if not node.children:
-        error, node.cover = next(leaf_sums)
+        error, node.cover = next(sums)
         shrunk = math.copysign(max(abs(error) - settings.l1, 0.0), error)
         node.value = settings.rate * shrunk / (node.cover + settings.l2)
         return error
     left, right = node.children
-    left_error, right_error = (_fill_in(child, leaf_sums, settings) for child in node.children)
+    left_error, right_error = (_fill_in(child, sums, settings) for child in node.children)
     node.cover = left.cover + right.cover
     gap = left_error / left.cover - right_error / right.cover
     node.gain = gap**2 * left.cover * right.cover / node.cover
     return left_error + right_error
-
-
-def _advanced(routed: DataFrame, trees: Sequence[Node]) -> DataFrame:
-    """Add to each row's margin the leaves that it reaches in the stage's first trees."""
-    if not trees:
-        return routed
-    values = constant_array([[leaf.value for leaf in tree.leaves()] for tree in trees], "array<double>")
-    reached = F.transform(values, lambda of_tree, place: of_tree[F.col("leaves")[place]])
-    return routed.withColumn("margin", F.aggregate(reached, "margin", lambda total, leaf: total + leaf))

@@ -10,10 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.functions.values import nan_to_null
-from riskloom.operators.encoding import Encoder, FeatureRoles, Vocabulary, learn_levels
-from riskloom.operators.history import with_timestamps_and_label
+from riskloom.operators.encoding import Encoder, FeatureRoles, Vocabulary
+from riskloom.operators.history import (
+    ALWAYS_TOTALLED,
+    with_cross,
+    with_exposure,
+    with_history,
+    with_timestamps_and_label,
+)
 from riskloom.operators.populations import POPULATION, SCORE, TRAIN, with_population
-from riskloom.runtime import in_parallel, stash, together, write_table
+from riskloom.runtime import in_parallel, stash
 from riskloom.schema import BORROWER, DAYS, LABEL, OUTCOME, ROW_ID, require_columns
 from riskloom.sources.files import read_json, write_json
 from riskloom.sources.snapshots import Snapshot
@@ -21,7 +27,10 @@ from riskloom.sources.snapshots import Snapshot
 
 @dataclass(frozen=True)
 class FeatureSet:
-    """A named recipe: how to derive further columns from the whole book, and how to encode."""
+    """A named recipe: how to derive further columns from the whole book, and how to encode.
+
+    With ``with_exposure`` as the derivation, every loan column in the ``log`` role gets a borrower total.
+    """
 
     name: str
     roles: FeatureRoles
@@ -30,19 +39,32 @@ class FeatureSet:
     def prepare(self, records: DataFrame) -> DataFrame:
         """All records with the derived columns, days as timestamps, and the label."""
         require_columns(records, [ROW_ID, BORROWER, OUTCOME, *DAYS], "loan book")
-        records = nan_to_null(records)
-        prepared = with_timestamps_and_label(self.derive(records) if self.derive else records)
+        prepared = with_timestamps_and_label(self._derived(nan_to_null(records)))
         require_columns(prepared, [*self.roles.inputs, self.roles.target], "loan book")
         return prepared
 
+    def level_source(self, records: DataFrame, prepared: DataFrame) -> DataFrame:
+        """The cheapest rows with all categories. The library's own derivations add none but the cross."""
+        if self.derive in (with_history, with_exposure):
+            crossed = with_timestamps_and_label(with_cross(records))
+            if set(self.roles.categories) <= set(crossed.columns):
+                return crossed
+        return prepared
+
     def training_table(self, records: DataFrame, template: DataFrame) -> tuple[DataFrame, list[str]]:
         """The encoded training records and the names of their features, without saving a dataset."""
         prepared = self.prepare(records)
-        encoder = Encoder.learn(prepared, self.roles)
+        encoder = Encoder.learn(self.level_source(records, prepared), self.roles)
         keep = [ROW_ID, F.col(self.roles.target).alias(LABEL)]
         training = _population(with_population(prepared, template, source=records), TRAIN)
         return stash(encoder.encode(training, keep)), encoder.features
 
+    def _derived(self, records: DataFrame) -> DataFrame:
+        if self.derive is with_exposure:
+            logged = [name for name in self.roles.log if name in records.columns]
+            return with_exposure(records, list(dict.fromkeys([*ALWAYS_TOTALLED, *logged])))
+        return self.derive(records) if self.derive else records
+
 
 class Dataset:
     """Four saved tables, the levels that encode them, and their manifest."""
@@ -69,32 +91,47 @@ class Dataset:
         Features and levels come from the whole book, before the populations are chosen. Training
         takes the settled loans of unlisted borrowers or, with ``train_on_all``, every record.
         """
-        spark, roles = records.sparkSession, feature_set.roles
         require_columns(template, [BORROWER], "scoring template")
-        prepared = feature_set.prepare(records)
-        raw = _chosen_rows(with_population(prepared, template, source=records), train_on_all)
-        snapshot = Snapshot.begin(spark, root, feature_set.name)
 
-        def write_raw() -> DataFrame:
-            raw.write.partitionBy(POPULATION).parquet(snapshot.path("raw"))
-            return spark.read.schema(raw.schema).parquet(snapshot.path("raw"))
+        def divide(prepared: DataFrame) -> DataFrame:
+            rows = with_population(prepared, template, source=records)
+            is_scored = F.when(F.col(POPULATION) == SCORE, SCORE)
+            everything = F.explode(F.array(F.lit(TRAIN), is_scored))
+            return rows.withColumn(POPULATION, everything) if train_on_all else rows
+
+        return cls.build_divided(records, divide, feature_set, root, train_on_all=train_on_all)
 
-        def write_levels() -> DataFrame:
-            return write_table(learn_levels(prepared, roles.categories), snapshot.path("levels"))
+    @classmethod
+    def build_divided(
+        cls,
+        records: DataFrame,
+        divide: Callable[[DataFrame], DataFrame],
+        feature_set: FeatureSet,
+        root: str,
+        **notes,
+    ) -> Self:
+        """``build`` with populations of one's own: ``divide`` adds ``population`` to the prepared book.
 
-        saved, levels = together(spark, write_raw, write_levels)
-        encoded = Encoder(roles, Vocabulary(levels)).encode(
-            saved, keep=[ROW_ID, BORROWER, roles.target, POPULATION]
-        )
+        Input that cannot be encoded is refused before anything is written. ``notes`` join the manifest.
+        """
+        spark, roles = records.sparkSession, feature_set.roles
+        prepared = feature_set.prepare(records)
+        encoder = Encoder.learn(feature_set.level_source(records, prepared), roles)
+        raw = divide(prepared).where(F.col(POPULATION).isNotNull())
+        snapshot = Snapshot.begin(spark, root, feature_set.name)
+        raw.write.partitionBy(POPULATION).parquet(snapshot.path("raw"))
+        saved = spark.read.schema(raw.schema).parquet(snapshot.path("raw"))
+        encoded = encoder.encode(saved, keep=[ROW_ID, BORROWER, roles.target, POPULATION])
         tables = {
             "encoded_train": _population(encoded, TRAIN).drop(BORROWER),
             "encoded_score": _population(encoded, SCORE).drop(roles.target),
+            "levels": encoder.vocabulary.table,
         }
         in_parallel(spark, lambda name: tables[name].write.parquet(snapshot.path(name)), tables)
-        tables |= {"raw": raw, "levels": levels}
+        tables["raw"] = raw
         schemas = {name: table.schema.jsonValue() for name, table in tables.items()}
         write_json(spark, snapshot.path("schemas.json"), schemas)
-        snapshot.complete(roles=asdict(roles), train_on_all=train_on_all)
+        snapshot.complete(roles=asdict(roles), **notes)
         return cls(snapshot)
 
     @classmethod
@@ -157,12 +194,5 @@ class Dataset:
         return self._snapshot.spark.read.schema(schema).parquet(self._snapshot.path(name))
 
 
-def _chosen_rows(rows: DataFrame, train_on_all: bool) -> DataFrame:
-    if train_on_all:
-        is_scored = F.when(F.col(POPULATION) == SCORE, SCORE)
-        rows = rows.withColumn(POPULATION, F.explode(F.array(F.lit(TRAIN), is_scored)))
-    return rows.where(F.col(POPULATION).isNotNull())
-
-
 def _population(rows: DataFrame, name: str) -> DataFrame:
     return rows.where(F.col(POPULATION) == name).drop(POPULATION)

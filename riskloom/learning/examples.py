@@ -1,12 +1,12 @@
 """The bridge to MLlib: encoded rows as vectors, and MLlib's trees in terms of those rows."""
 
 import math
-import re
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -15,6 +15,7 @@ from riskloom.functions.values import MISSING_TEXT, constant_array, is_text, num
 from riskloom.runtime import checkpoint
 from riskloom.schema import LABEL, ROW_ID, require_columns
 from riskloom.trees.batch import Node
+from riskloom.trees.mllib import read_trees
 
 VECTOR = "_features"
 
@@ -22,7 +23,6 @@ VECTOR = "_features"
 _MISSING = -1e300
 _VALUES_WORTH_A_TASK = 150_000
 _MOST_VALUES_PER_TASK = 50_000_000
-_NODE_LINE = re.compile(r"Predict:|If \(feature (\d+) (?:<= (\S+)|in \{(.*)\})\)")
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,14 @@ class Examples:
 
     rows: DataFrame
     levels: Mapping[str, list[str] | None]
+    n_partitions: int
 
     @classmethod
     def assemble(cls, rows: DataFrame, features: Sequence[str], keep: Sequence[str] = ()) -> Self:
         """Pack ``features`` beside the label and the ``keep`` columns.
 
         Rows are placed and ordered by ``row_id`` alone. So sampling picks the same rows whatever
-        the layout of the input, and again when a lost partition is recomputed.
+        the layout of the input and the size of the cluster, and again after an executor is lost.
         """
         require_columns(rows, [ROW_ID, LABEL, *features], "training table")
         levels = {
@@ -56,53 +57,33 @@ class Examples:
         ]
         attributes = {"nominal": nominal} if nominal else {}
         metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(levels)}}
+        n_partitions = _partition_count(rows, len(features))
         vectors = (
             VectorAssembler(inputCols=list(levels), outputCol=VECTOR)
             .transform(numbers)
             .select(ROW_ID, LABEL, *keep, F.col(VECTOR).alias(VECTOR, metadata=metadata))
-            .repartition(_partition_count(rows, len(features)), ROW_ID)
+            .repartition(n_partitions, ROW_ID)
             .sortWithinPartitions(ROW_ID)
         )
-        return cls(checkpoint(vectors.drop(ROW_ID)), levels)
+        return cls(checkpoint(vectors.drop(ROW_ID)), levels, n_partitions)
 
     @property
     def most_levels(self) -> int:
         """The number of levels of the largest unordered category."""
         return max((len(texts) for texts in self.levels.values() if texts), default=0)
 
-    def where(self, condition: Column) -> Self:
-        """The examples that meet a condition on the kept columns."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def read_trees(self, listing: str) -> list[Node]:
-        """The splits of a forest fitted to these examples. Values, covers and gains are left 0.
-
-        ``listing`` is the forest's ``toDebugString``, the only view of its nodes that MLlib gives
-        to Python without writing files.
-        """
-        names = list(self.levels)
-
-        def read_node(lines: Iterator[re.Match]) -> Node:
-            place, at_most, codes = next(lines).groups()
-            if place is None:
-                return Node()
-            node = Node(feature=names[int(place)], children=(read_node(lines), read_node(lines)))
-            if at_most:
-                node.threshold = math.nextafter(float(at_most), math.inf)
-                node.missing_left = True
-            else:
-                texts = self.levels[node.feature]
-                node.left_levels = tuple(texts[int(float(code))] for code in codes.split(","))
-                node.missing_left = MISSING_TEXT in node.left_levels
-            return node
-
-        return [read_node(_NODE_LINE.finditer(tree)) for tree in listing.split("Tree ")[1:]]
+    def read_trees(self, forest: RandomForestRegressionModel) -> list[Node]:
+        """The splits of a forest fitted to these examples, each with the way that missing values go."""
+        trees = read_trees(self.rows.sparkSession, forest, self.levels)
+        for split in (node for tree in trees for node in tree.walk() if node.children):
+            split.missing_left = split.left_levels is None or MISSING_TEXT in split.left_levels
+        return trees
 
 
 def _partition_count(rows: DataFrame, n_features: int) -> int:
     """Each partition sends statistics for every node, so small tables do best with few of them."""
-    n_values, cores = rows.count() * n_features, rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(math.isqrt(n_values // _VALUES_WORTH_A_TASK), cores)
+    n_values = rows.count() * n_features
+    worthwhile = math.isqrt(n_values // _VALUES_WORTH_A_TASK)
     return max(worthwhile, math.ceil(n_values / _MOST_VALUES_PER_TASK), 2)
 
 

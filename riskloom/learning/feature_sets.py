@@ -4,12 +4,13 @@ from dataclasses import replace
 
 from riskloom.learning.datasets import FeatureSet
 from riskloom.operators.encoding import FeatureRoles
-from riskloom.operators.history import CROSS, HISTORY_NUMBERS, with_exposure, with_history
+from riskloom.operators.history import ALL_CONTRACTS, CROSS, HISTORY_NUMBERS, with_exposure, with_history
 from riskloom.schema import (
     AMOUNTS,
     CATEGORIES,
     INTERMEDIARY,
     LARGE_CATEGORIES,
+    LOAN_AMOUNT,
     LOAN_TYPE,
     MATURITY_DAY,
     MEASURES,
@@ -64,6 +65,16 @@ FEATURE_SETS = {
     for feature_set in (BASIC, HISTORY, EXPOSURE, UNCROSSED_HISTORY, CATEGORICAL, UNTRANSFORMED)
 }
 
+# An example of roles of one's own: how much a borrower owes and pays, and the totals of that.
+_BURDEN = (LOAN_AMOUNT, "contract_instalment_amount", "contract_dept_service_to_income")
+BURDEN_ROLES = FeatureRoles(
+    one_hot=("borrower_type_of_customer",),
+    ordinal=(LOAN_TYPE,),
+    categorical=("contract_bank_id",),
+    log=_BURDEN,
+    numeric=(ALL_CONTRACTS, *(f"sum_{name}" for name in _BURDEN)),
+)
+
 # The inputs of the model of fractional labels. The day of agreement stays a Julian number.
 SOFT_LABEL_ROLES = FeatureRoles(
     one_hot=("contract_bank_id", LOAN_TYPE, "borrower_type_of_customer"),

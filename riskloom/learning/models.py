@@ -1,6 +1,6 @@
 """Trained models, the two ways of training them, and saving them under an id."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Protocol, Self
 
@@ -8,26 +8,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.values import is_text
-from riskloom.learning.boosting import fit_ensemble
+from riskloom.learning.boosting import Fit, boost_together, fit_ensemble
 from riskloom.learning.examples import Examples
-from riskloom.learning.settings import LOGISTIC, BoostingSettings
+from riskloom.learning.settings import LOGISTIC, STANDARD, BoostingSettings
+from riskloom.operators.encoding import Encoder, FeatureRoles, Vocabulary
 from riskloom.operators.level_rates import LevelRates
 from riskloom.operators.splits import FOLD, SIDE, random_fold
-from riskloom.schema import PRED, TABLE_SCHEMAS
+from riskloom.runtime import in_parallel
+from riskloom.schema import BORROWER, PRED, ROW_ID, TABLE_SCHEMAS
 from riskloom.sources.snapshots import Snapshot
 from riskloom.trees.ensemble import MARGIN, Ensemble
+from riskloom.trees.inputs import with_model_inputs
 
 
 @dataclass(frozen=True)
 class Model:
-    """Boosted trees and, if they see categories through default rates, those rates.
+    """Boosted trees, with all that turns loan records into the features that they split on.
 
-    ``manifest`` is empty until the model has been saved.
+    The ``encoder`` holds the roles and levels that the model was trained with, and is saved with it.
+    So a level means the same in any later book. Without one, the trees read columns as they are.
+    ``rates`` are there if the trees see categories through default rates. ``manifest`` is empty until
+    the model has been saved.
     """
 
     ensemble: Ensemble
-    settings: BoostingSettings
+    settings: BoostingSettings = STANDARD
     rates: LevelRates | None = None
+    encoder: Encoder | None = None
     manifest: dict = field(default_factory=dict)
 
     @property
@@ -40,9 +47,31 @@ class Model:
         """The id under which the model was saved."""
         return self.manifest["save_id"]
 
+    @property
+    def inputs(self) -> Sequence[str]:
+        """The loan columns and derived columns that the model reads."""
+        return self.encoder.roles.inputs if self.encoder else self.ensemble.features
+
+    def encode(
+        self,
+        records: DataFrame,
+        keep: Sequence[Column | str] = (ROW_ID, BORROWER),
+        only: DataFrame | None = None,
+    ) -> DataFrame:
+        """The ``keep`` columns and the features of a whole book, or of ``only`` some borrowers in it."""
+        derived = with_model_inputs(records, self.inputs, only)
+        if self.encoder:
+            return self.encoder.encode(derived, keep)
+        kept = derived.select(*keep).columns
+        return derived.select(*keep, *(name for name in self.inputs if name not in kept))
+
+    def with_rates(self, rows: DataFrame) -> DataFrame:
+        """Encoded rows just as the trees see them."""
+        return self.rates.apply(rows) if self.rates else rows
+
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin`` and ``pred``: a probability or, under squared loss, the margin itself."""
-        scored = self.ensemble.score(self.rates.apply(rows) if self.rates else rows)
+        """Add ``margin`` and ``pred`` to encoded rows: a probability or, under squared loss, the margin."""
+        scored = self.ensemble.score(self.with_rates(rows))
         return scored if self.settings.loss == LOGISTIC else scored.withColumn(PRED, F.col(MARGIN))
 
     def save(self, spark: SparkSession, root: str, **lineage) -> Self:
@@ -52,18 +81,24 @@ class Model:
         if self.rates:
             self.rates.table.write.parquet(snapshot.path("level_rates"))
             lineage["level_rates"] = {"columns": self.rates.columns, "prior": self.rates.prior}
+        if encoder := self.encoder:
+            encoder.vocabulary.table.write.parquet(snapshot.path("levels"))
+            lineage["encoding"] = {"roles": asdict(encoder.roles), "drop_first": encoder.drop_first}
         return replace(self, manifest=snapshot.complete(settings=asdict(self.settings), **lineage))
 
     @classmethod
     def restore(cls, spark: SparkSession, root: str, save_id: str) -> Self:
         """A saved model with its manifest. An unknown or unfinished save is refused."""
         snapshot = Snapshot.find(spark, root, save_id)
-        manifest, rates = snapshot.manifest(), None
+        manifest, rates, encoder = snapshot.manifest(), None, None
+        if encoding := manifest.get("encoding"):
+            vocabulary = Vocabulary(spark.read.parquet(snapshot.path("levels")))
+            encoder = Encoder(FeatureRoles.from_dict(encoding["roles"]), vocabulary, encoding["drop_first"])
         if rated := manifest.get("level_rates"):
             rates = LevelRates(spark.read.parquet(snapshot.path("level_rates")), **rated)
         nodes = spark.read.schema(TABLE_SCHEMAS["tree_nodes"]).parquet(snapshot.path("nodes"))
         ensemble = Ensemble.from_table(nodes, save_id)
-        return cls(ensemble, BoostingSettings(**manifest["settings"]), rates, manifest)
+        return cls(ensemble, BoostingSettings(**manifest["settings"]), rates, encoder, manifest)
 
 
 class Trainer(Protocol):
@@ -71,23 +106,32 @@ class Trainer(Protocol):
 
     def __init__(self, rows: DataFrame, features: Sequence[str]): ...
 
+    def fit_all(self, fits: Sequence[Fit]) -> Iterator[tuple[int, Model]]:
+        """Yield each fit's number and model as it ends. Conditions may use ``side`` and ``fold``."""
+
     def fit(self, settings: BoostingSettings, where: Column) -> Model:
-        """Fit to the rows that meet a condition on their ``side`` or ``fold``."""
+        """Fit one model to the rows that meet a condition."""
+        ((_, model),) = self.fit_all([Fit(settings, where)])
+        return model
 
 
-class DirectTrainer:
+class DirectTrainer(Trainer):
     """Boosts on the features as they are. Unordered categories are split into sets of levels."""
 
     def __init__(self, rows: DataFrame, features: Sequence[str]):
         keep = [name for name in (SIDE, FOLD) if name in rows.columns]
         self._examples = Examples.assemble(rows, features, keep)
 
-    def fit(self, settings: BoostingSettings, where: Column) -> Model:
-        """Fit to the rows that meet a condition on their ``side`` or ``fold``."""
-        return Model(fit_ensemble(self._examples.where(where), settings), settings)
+    def fit_all(self, fits: Sequence[Fit]) -> Iterator[tuple[int, Model]]:
+        """All fits share one table of vectors, and the passes that set their leaves."""
+        grown = [[] for _ in fits]
+        for number, tree in boost_together(self._examples, fits):
+            grown[number].append(tree)
+            if len(grown[number]) == fits[number].settings.trees:
+                yield number, Model(Ensemble(tuple(grown[number])), fits[number].settings)
 
 
-class RateTrainer:
+class RateTrainer(Trainer):
     """Boosts on the default rates of the categories' levels.
 
     Every fit learns the rates from its own rows, out of fold. So no row's rate holds its own label,
@@ -98,9 +142,12 @@ class RateTrainer:
         self._rows = rows
         self._features = features
 
-    def fit(self, settings: BoostingSettings, where: Column) -> Model:
-        """Fit to the rows that meet a condition on their ``side`` or ``fold``."""
-        rows = self._rows.where(where).withColumn(FOLD, random_fold("rates", seed=settings.seed))
+    def fit_all(self, fits: Sequence[Fit]) -> Iterator[tuple[int, Model]]:
+        """Each fit has features of its own, so they run side by side."""
+        return enumerate(in_parallel(self._rows.sparkSession, self._fit_one, fits))
+
+    def _fit_one(self, fit: Fit) -> Model:
+        rows = self._rows.where(fit.where).withColumn(FOLD, random_fold("rates", seed=fit.settings.seed))
         rates = LevelRates.learn(rows, [name for name in self._features if is_text(rows, name)])
         examples = Examples.assemble(rates.out_of_fold(rows), self._features)
-        return Model(fit_ensemble(examples, settings), settings, rates)
+        return Model(fit_ensemble(examples, fit.settings), fit.settings, rates)

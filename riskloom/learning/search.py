@@ -1,9 +1,16 @@
-"""Random search over model settings (Bergstra and Bengio, 2012), scored by cross-validation."""
+"""Random search (Bergstra and Bengio, 2012) and grid search over settings, scored by cross-validation.
 
+Every trial is written down as it ends. A search that is run again on the same rows therefore repeats
+none of them, whether it was stopped or has since been given more trials.
+"""
+
+import hashlib
+import json
 import math
 import random
-from collections.abc import Mapping
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, fields, replace
+from itertools import batched, product
 from typing import NamedTuple, Self
 
 import pyarrow as pa
@@ -11,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.learning.settings import REGRESSION, STANDARD, BoostingSettings
 from riskloom.learning.validation import Experiment, validation_scores
-from riskloom.runtime import in_parallel
+from riskloom.sources.files import exists, read_json, write_json
 
+_SETTING_NAMES = frozenset(setting.name for setting in fields(BoostingSettings))
 _DRAWS_PER_TRIAL = 100
 
 
@@ -34,35 +42,64 @@ class Range:
         return rng.uniform(self.low, self.high)
 
 
+@dataclass(frozen=True)
+class Choice:
+    """The listed values of one setting, numbers or texts."""
+
+    values: tuple
+
+    def draw(self, rng: random.Random) -> object:
+        """One of the values, all equally likely."""
+        return rng.choice(self.values)
+
+
 @dataclass(frozen=True)
 class SearchPlan:
-    """Which settings to vary, how often, and the metric whose mean over the folds decides."""
+    """What to vary, how often, and the metric whose mean over the folds decides.
 
-    trials: int
-    ranges: Mapping[str, Range]
+    With ``trials`` None, all ranges must be choices, and every combination is one trial. A range may
+    name something other than a model setting, such as the kind of model, for the job to act on.
+    """
+
+    trials: int | None
+    ranges: Mapping[str, Range | Choice]
     metric: str
     maximise: bool = False
     base: BoostingSettings = STANDARD
 
-    def narrowed(self, trials: int, **ranges: Range) -> Self:
+    def narrowed(self, trials: int | None, **ranges: Range | Choice) -> Self:
         """This plan with another number of trials, and with some ranges replaced."""
         return replace(self, trials=trials, ranges={**self.ranges, **ranges})
 
-    def candidates(self) -> list[BoostingSettings]:
-        """The settings of each trial, all different. More trials extend the same sequence."""
+    def points(self) -> list[dict]:
+        """The values of each trial, all different. More trials extend the same sequence."""
+        if self.trials is None:
+            if not all(isinstance(values, Choice) for values in self.ranges.values()):
+                raise ValueError("Only choices can be searched in full; give a number of trials")
+            combinations = product(*(sorted(set(choice.values)) for choice in self.ranges.values()))
+            return [dict(zip(self.ranges, values)) for values in combinations]
         rng, distinct = random.Random(self.base.seed), {}
         for _ in range(self.trials * _DRAWS_PER_TRIAL):
-            drawn = {name: values.draw(rng) for name, values in self.ranges.items()}
-            distinct.setdefault(replace(self.base, **drawn))
+            distinct.setdefault(tuple(values.draw(rng) for values in self.ranges.values()))
             if len(distinct) == self.trials:
-                return list(distinct)
+                return [dict(zip(self.ranges, values)) for values in distinct]
         raise ValueError(f"The ranges do not hold {self.trials} different settings")
 
+    def candidates(self) -> list[BoostingSettings]:
+        """The settings of each trial."""
+        return [settings_at(point, self.base) for point in self.points()]
+
+
+def settings_at(point: Mapping[str, object], base: BoostingSettings) -> BoostingSettings:
+    """``base`` with those of a trial's values that are model settings."""
+    return replace(base, **{name: value for name, value in point.items() if name in _SETTING_NAMES})
+
 
 class Trial(NamedTuple):
-    """One candidate and its ``validation_scores``."""
+    """One point of a plan, the settings that it stands for, and their ``validation_scores``."""
 
     number: int
+    point: dict
     settings: BoostingSettings
     scores: dict
 
@@ -87,10 +124,10 @@ class SearchResult:
         """One row per trial: its settings, each metric's mean and deviation, and ``is_best``."""
         winner = self.best.number
         rows = [
-            {"trial": number, **asdict(settings), **scores["fold_mean"]}
+            {"trial": number, **point, **asdict(settings), **scores["fold_mean"]}
             | {f"{metric}_std": value for metric, value in scores["fold_std"].items()}
             | {"is_best": number == winner}
-            for number, settings, scores in self.trials
+            for number, point, settings, scores in self.trials
         ]
         table = spark.createDataFrame(pa.Table.from_pylist(rows))
         return table.withColumns(
@@ -98,18 +135,38 @@ class SearchResult:
         )
 
 
-def run_search(experiment: Experiment, plan: SearchPlan, trials_at_once: int = 2) -> SearchResult:
-    """Cross-validate every candidate on the experiment's folds, each fit spread over the cluster."""
+# For a point of a plan, the experiment to run it on and the settings to run it with.
+Setup = Callable[[dict], tuple[Experiment, BoostingSettings]]
+
+
+def run_search(
+    spark: SparkSession, plan: SearchPlan, setup: Setup, log_folder: str, trials_at_once: int = 3
+) -> SearchResult:
+    """Cross-validate every trial that ``log_folder`` has no record of, each fit spread over the cluster.
 
-    def run_trial(candidate: tuple[int, BoostingSettings]) -> Trial:
-        number, settings = candidate
-        return Trial(number, settings, validation_scores(experiment.cross_validate(settings)))
+    All folds of ``trials_at_once`` trials are fitted together, and share their passes over the rows.
+    """
+    points = plan.points()
+    experiments, settings = zip(*map(setup, points))
+    paths = [f"{log_folder}/{_trial_key(*trial)}.json" for trial in zip(experiments, settings)]
+    pending = [number for number, path in enumerate(paths) if not exists(spark, path)]
+    for experiment in dict.fromkeys(experiments):
+        own = [number for number in pending if experiments[number] is experiment]
+        for numbers in batched(own, trials_at_once):
+            for place, held_out in experiment.cross_validate_all([settings[number] for number in numbers]):
+                number = numbers[place]
+                record = {"trial": number, "point": points[number], "settings": asdict(settings[number])}
+                record |= {"scores": validation_scores(held_out), "plan": asdict(plan)}
+                write_json(spark, paths[number], record)
+    scores = [read_json(spark, path)["scores"] for path in paths]
+    return SearchResult(plan, list(map(Trial, range(len(points)), points, settings, scores)))
 
-    spark, candidates = experiment.rows.sparkSession, enumerate(plan.candidates())
-    return SearchResult(plan, in_parallel(spark, run_trial, candidates, trials_at_once))
 
+def _trial_key(experiment: Experiment, settings: BoostingSettings) -> str:
+    return hashlib.sha256(json.dumps([experiment.identity, asdict(settings)]).encode()).hexdigest()[:32]
 
-# The three standard searches: their numbers of trials and the ranges of their settings.
+
+# The standard searches: their numbers of trials and the ranges of their settings.
 ACCURACY_SEARCH = SearchPlan(
     trials=100,
     metric="accuracy",
@@ -150,22 +207,12 @@ REGRESSION_SEARCH = SearchPlan(
     base=REGRESSION,
     ranges={"trees": Range(100, 400, step=1), "depth": Range(3, 11, step=2), **_WIDE_RANGES},
 )
-
-# A standard search fits hundreds of large models. These try a few from its cheapest corner.
-_FEW_TREES, _FEW_BINS = Range(50, 60, step=1), Range(256, 320, step=1)
-QUICK_ACCURACY_SEARCH = ACCURACY_SEARCH.narrowed(4, trees=_FEW_TREES, depth=Range(5, 7, step=1))
-QUICK_LOG_LOSS_SEARCH = LOG_LOSS_SEARCH.narrowed(
-    4,
-    trees=_FEW_TREES,
-    depth=Range(5, 7, step=2),
-    rate=Range(0.02, 0.2, log=True),
-    bins=_FEW_BINS,
-    default_weight=Range(0.5, 2.0, log=True),
-)
-QUICK_REGRESSION_SEARCH = REGRESSION_SEARCH.narrowed(
-    4,
-    trees=Range(100, 120, step=1),
-    depth=Range(3, 3, step=2),
-    rate=Range(0.005, 0.02, log=True),
-    bins=_FEW_BINS,
+MODEL_CHOICE_SEARCH = SearchPlan(
+    trials=None,
+    metric="accuracy",
+    maximise=True,
+    ranges={
+        "model_kind": Choice(("indicators", "level_sets", "rates")),
+        "default_weight": Choice((1.0, 1.5)),
+    },
 )

@@ -51,7 +51,7 @@ class BoostingSettings:
         loss: ``logistic`` for probabilities, also of fractional labels, or ``squared``.
         seed: Fixes all sampling.
         trees_per_stage: The most trees whose splits are chosen in the same passes over the
-            data. With 1, every tree sees the errors of all before it.
+            data. Leaf values always follow from the errors of all earlier trees; with 1, splits do too.
     """
 
     trees: int = 100
@@ -88,11 +88,6 @@ class BoostingSettings:
         if wrong := [f"{name}={getattr(self, name)!r}" for name, ok in in_range.items() if not ok]:
             raise ValueError(f"Settings out of range: {', '.join(wrong)}")
 
-    @property
-    def trees_per_step(self) -> int:
-        """How many trees get their values together. With rates of 1 in all, they cannot overshoot."""
-        return min(self.trees_per_stage, int(1 / self.rate))
-
     def updated(self, changes: Mapping[str, object]) -> Self:
         """A copy with changes, named as here or as in common boosting libraries.
 

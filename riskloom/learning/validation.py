@@ -1,17 +1,18 @@
 """Judging model settings on rows that the model has not seen."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.learning.boosting import Fit
 from riskloom.learning.models import DirectTrainer, Model, Trainer
 from riskloom.learning.settings import BoostingSettings
 from riskloom.operators.metrics import measure_scores, summarise_folds
 from riskloom.operators.splits import FIT, FOLD, HOLDOUT, SIDE, with_side, with_stratified_fold
-from riskloom.runtime import checkpoint, in_parallel, stash
+from riskloom.runtime import checkpoint
 from riskloom.schema import LABEL, PRED, ROW_ID
 
 METRICS = ("accuracy", "f1", "log_loss", "class_error", "mae", "rmse")
@@ -33,13 +34,14 @@ class Split:
 HOLDOUT_AND_FOLDS = Split()
 FOLDS_ONLY = Split(holdout_share=0.0)
 HOLDOUT_ONLY = Split(folds=0)
+EVERY_ROW = Split(holdout_share=0.0, folds=0)
 
 
 class Experiment:
     """Labelled rows, split once, on which any number of settings can be tried alike.
 
     Methods return *held-out predictions*: ``row_id``, ``label``, ``side``, ``fold`` and a ``pred``
-    from a model that never saw the row.
+    from a model that never saw the row. The rows are read many times, so give a stored table.
     """
 
     def __init__(
@@ -55,7 +57,7 @@ class Experiment:
             dealt = with_stratified_fold(sided, split.folds, split.seed, strata=[SIDE, LABEL])
         self.features = list(features)
         self.split = split
-        self.rows = stash(dealt.withColumn(FOLD, F.when(F.col(SIDE) == FIT, F.col(FOLD))))
+        self.rows = dealt.withColumn(FOLD, F.when(F.col(SIDE) == FIT, F.col(FOLD)))
         self._trainer = trainer(self.rows, features)
 
     @property
@@ -63,30 +65,54 @@ class Experiment:
         """The rows that no model is fitted to."""
         return self.rows.where(F.col(SIDE) == HOLDOUT)
 
+    @cached_property
+    def identity(self) -> dict:
+        """What decides the scores of given settings: the rows, by a checksum, the split and the trainer."""
+        n_rows, checksum = self.rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*self.rows.columns))).first()
+        described = {"features": self.features, "trainer": type(self._trainer).__name__}
+        return {"n_rows": n_rows, "checksum": checksum, **asdict(self.split), **described}
+
     def fit(self, settings: BoostingSettings, without_fold: int | None = None) -> Model:
         """Fit to all rows outside the holdout and, if one is given, outside a fold."""
-        return self._trainer.fit(settings, (F.col(SIDE) == FIT) & ~_in_fold(without_fold))
+        return self._trainer.fit(*_without(without_fold, settings))
 
     def fit_and_test(self, settings: BoostingSettings, fold: int | None) -> tuple[Model, DataFrame]:
         """A model fitted without a fold, and its predictions for it. Fold None is the holdout."""
         model = self.fit(settings, fold)
-        scored = model.score(self.rows.where(_in_fold(fold)))
-        return model, checkpoint(scored.select(ROW_ID, LABEL, SIDE, FOLD, PRED))
-
-    def cross_validate(self, settings: BoostingSettings) -> DataFrame:
-        """Held-out predictions for all folds, whose models are fitted side by side."""
-        return self._test_all(settings, range(self.split.folds))[1]
+        return model, self._held_out({fold: model})
 
     def validate(self, settings: BoostingSettings) -> tuple[Model, DataFrame]:
         """The model of all rows outside the holdout, and held-out predictions for every row."""
-        return self._test_all(settings, [None, *range(self.split.folds)])
-
-    def _test_all(
-        self, settings: BoostingSettings, folds: Sequence[int | None]
-    ) -> tuple[Model, DataFrame]:
-        spark = self.rows.sparkSession
-        models, parts = zip(*in_parallel(spark, lambda fold: self.fit_and_test(settings, fold), folds))
-        return models[0], reduce(DataFrame.union, parts)
+        folds = [None, *range(self.split.folds)]
+        fitted = self._trainer.fit_all([_without(fold, settings) for fold in folds])
+        models = {folds[number]: model for number, model in fitted}
+        return models[None], self._held_out(models)
+
+    def cross_validate(self, settings: BoostingSettings) -> DataFrame:
+        """Held-out predictions for all folds, whose models are fitted together."""
+        ((_, held_out),) = self.cross_validate_all([settings])
+        return held_out
+
+    def cross_validate_all(self, candidates: Sequence[BoostingSettings]) -> Iterator[tuple[int, DataFrame]]:
+        """Fit all folds of all candidates together; yield each one's number and predictions as it ends."""
+        n_folds, models = self.split.folds, [{} for _ in candidates]
+        fits = [_without(fold, settings) for settings in candidates for fold in range(n_folds)]
+        for number, model in self._trainer.fit_all(fits):
+            candidate, fold = divmod(number, n_folds)
+            models[candidate][fold] = model
+            if len(models[candidate]) == n_folds:
+                yield candidate, self._held_out(models[candidate])
+
+    def _held_out(self, models: dict[int | None, Model]) -> DataFrame:
+        parts = (
+            model.score(self.rows.where(_in_fold(fold))).select(ROW_ID, LABEL, SIDE, FOLD, PRED)
+            for fold, model in models.items()
+        )
+        return checkpoint(reduce(DataFrame.union, parts))
+
+
+def _without(fold: int | None, settings: BoostingSettings) -> Fit:
+    return Fit(settings, (F.col(SIDE) == FIT) & ~_in_fold(fold))
 
 
 def _in_fold(fold: int | None) -> Column:

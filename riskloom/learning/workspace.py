@@ -1,15 +1,16 @@
 """The steps from a loan book to published predictions, each saving its result under an id."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.learning.datasets import Dataset, FeatureSet
 from riskloom.learning.models import DirectTrainer, Model, Trainer
-from riskloom.learning.search import SearchPlan, SearchResult, run_search
+from riskloom.learning.search import SearchPlan, SearchResult, Setup, run_search
 from riskloom.learning.settings import BoostingSettings
 from riskloom.learning.validation import HOLDOUT_AND_FOLDS, Experiment, Split, validation_scores
 from riskloom.operators.predictions import borrower_risk
+from riskloom.schema import BORROWER
 from riskloom.sources.outputs import JobOutput
 
 
@@ -41,6 +42,11 @@ class Workspace(JobOutput):
         self.report(f"{name}_model", {"save_id": saved.save_id})
         return saved
 
+    def save_trained(self, model: Model, dataset: Dataset, **lineage) -> Model:
+        """Save a model together with the levels and the manifest of the dataset that it was fitted to."""
+        tied = replace(model, encoder=dataset.encoder)
+        return self.save_model(tied, dataset.name, dataset=dataset.manifest, **lineage)
+
     def model(self, save_id: str) -> Model:
         """A model saved here."""
         return Model.restore(self.spark, self._models, save_id)
@@ -60,12 +66,15 @@ class Workspace(JobOutput):
     def save_validated(self, model: Model, dataset: Dataset, split: Split, scores: dict) -> Model:
         """Report a model's scores, and save it with them, its dataset's manifest and its split."""
         self.report(f"{dataset.name}_validation", scores)
-        lineage = {"dataset": dataset.manifest, "training": asdict(split), "scores": scores}
-        return self.save_model(model, dataset.name, **lineage)
+        return self.save_trained(model, dataset, training=asdict(split), scores=scores)
 
     def search(self, experiment: Experiment, plan: SearchPlan) -> SearchResult:
-        """Run a search, write its table ``trials`` with the plan beside it, and report the winner."""
-        result = run_search(experiment, plan)
+        """Search the settings of one experiment, as ``search_over`` does."""
+        return self.search_over(lambda point: (experiment, replace(plan.base, **point)), plan)
+
+    def search_over(self, setup: Setup, plan: SearchPlan) -> SearchResult:
+        """Run or resume a search, write its table ``trials`` with the plan, and report the winner."""
+        result = run_search(self.spark, plan, setup, self.path("trial_log"))
         self.write_table("trials", result.to_table(self.spark), plan=asdict(plan))
         best = result.best
         self.report(
@@ -77,5 +86,10 @@ class Workspace(JobOutput):
     def publish_forecast(
         self, dataset: Dataset, model: Model, name: str = "predictions"
     ) -> DataFrame:
-        """Score the listed borrowers' records and publish each one's chance of any default."""
-        return self.write_predictions(borrower_risk(model.score(dataset.encoded_score)), name)
+        """Score the listed borrowers' records and publish each one's chance of any default.
+
+        They are encoded with the model's levels, so the dataset need not be the one that it was fitted to.
+        """
+        encoder = model.encoder or self.dataset(model.manifest["dataset"]["save_id"]).encoder
+        scored = model.score(encoder.encode(dataset.raw_score, keep=[BORROWER]))
+        return self.write_predictions(borrower_risk(scored), name)

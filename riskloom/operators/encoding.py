@@ -74,6 +74,7 @@ class Vocabulary(LevelMap):
 
     def __init__(self, levels: DataFrame):
         super().__init__(levels.where(F.col(LEVEL).isNotNull()), "level_code")
+        self.table = levels
 
     def levels(self, column: str) -> list[str]:
         """The texts of a column's levels in code order."""
@@ -108,12 +109,19 @@ class Indicator(NamedTuple):
 
 @dataclass(frozen=True)
 class Encoder:
-    """Gives any records the same feature columns in the same order."""
+    """Gives any records the same feature columns in the same order.
+
+    A one-hot or unordered category with too many levels to list is refused at once.
+    """
 
     roles: FeatureRoles
     vocabulary: Vocabulary
     drop_first: bool = False
 
+    def __post_init__(self):
+        for column in (*self.roles.one_hot, *self.roles.categorical):
+            self.vocabulary.require_listed(column)
+
     @classmethod
     def learn(cls, rows: DataFrame, roles: FeatureRoles, drop_first: bool = False) -> Self:
         """An encoder with the levels of ``rows``, for use within one run."""
@@ -141,6 +149,12 @@ class Encoder:
         """All feature columns, indicators last."""
         return self.value_features + [indicator.column for indicator in self.indicators]
 
+    @property
+    def feature_names(self) -> dict[str, str]:
+        """For each feature column, the name to show: an indicator's holds its level as it is."""
+        shown = {indicator.column: indicator.name for indicator in self.indicators}
+        return {column: shown.get(column, column) for column in self.features}
+
     def encode(self, rows: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
         """The ``keep`` columns and then the features. Missing and unseen levels set no indicator."""
         roles = self.roles
@@ -181,9 +195,8 @@ class Encoder:
 
     def _unordered(self, rows: DataFrame, column: str) -> Column:
         """The column as text, declared nominal in the metadata that MLlib uses."""
-        attribute = {"type": "nominal", "ord": False}
-        if self.vocabulary.is_listed(column):
-            attribute["vals"] = list(dict.fromkeys([*self.vocabulary.levels(column), MISSING_TEXT]))
+        levels = list(dict.fromkeys([*self.vocabulary.levels(column), MISSING_TEXT]))
+        attribute = {"type": "nominal", "ord": False, "vals": levels}
         return filled_level_text(rows, column).alias(column, metadata={"ml_attr": attribute})
 
 

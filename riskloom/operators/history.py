@@ -63,13 +63,13 @@ HISTORY_INPUTS = (
     *RUNNING_AMOUNTS.values(),
 )
 
-TOTALLED = (
+ALWAYS_TOTALLED = (
     "contract_risk_weighted_assets",
     "contract_instalment_amount",
     "contract_instalment_amount_2",
     "contract_lgd",
-    *AMOUNTS,
 )
+TOTALLED = (*ALWAYS_TOTALLED, *AMOUNTS)
 _EXPOSURE_COUNTS = (ALL_CONTRACTS, CO_BORROWERS, CROSS, EARLIER_LOANS, CREDIT_SO_FAR, TYPES_BEFORE)
 EXPOSURE_COLUMNS = (*_EXPOSURE_COUNTS, *(f"sum_{name}" for name in TOTALLED))
 

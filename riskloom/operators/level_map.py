@@ -34,14 +34,14 @@ class LevelMap:
         """The column's number of levels."""
         return self._too_many.get(column) or len(self.values(column))
 
-    def is_listed(self, column: str) -> bool:
-        """Whether the column has few enough levels to list them."""
-        return column not in self._too_many
+    def require_listed(self, column: str) -> None:
+        """Refuse a column that has too many levels to list them."""
+        if column in self._too_many:
+            raise ValueError(f"{column} has over {MAX_LISTED_LEVELS} levels; give it codes instead")
 
     def values(self, column: str) -> dict:
         """The value of each of the column's levels."""
-        if not self.is_listed(column):
-            raise ValueError(f"{column} has over {MAX_LISTED_LEVELS} levels; use codes or rates")
+        self.require_listed(column)
         return self._listed.get(column, {})
 
     def attach(self, rows: DataFrame, sources: Mapping[str, str]) -> DataFrame:

@@ -5,31 +5,33 @@ record, with its indicators summed up as ``n_indicators`` and the names of the s
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.learning import feature_sets
-from riskloom.learning.datasets import FeatureSet
+from riskloom.learning.datasets import Dataset, FeatureSet
 from riskloom.learning.workspace import Workspace
+from riskloom.operators.encoding import FeatureRoles
 from riskloom.operators.history import ALL_CONTRACTS, EARLIER_LOANS, TYPES_BEFORE
 from riskloom.operators.populations import POPULATION, TRAIN
 from riskloom.plans.inputs import Inputs
 from riskloom.schema import AGREEMENT_DAY, BORROWER, LABEL, LOAN_AMOUNT, ROW_ID
 
 
-def _build(
-    inputs: Inputs, feature_set: FeatureSet, output_dir: str | None, beside: Sequence[str] = ()
-) -> DataFrame:
-    workspace = Workspace(inputs.spark, output_dir)
-    dataset = workspace.build_dataset(inputs.records, inputs.template, feature_set)
+def _saved(inputs: Inputs, feature_set: FeatureSet, output_dir: str | None) -> Dataset:
+    return Workspace(inputs.spark, output_dir).build_dataset(inputs.records, inputs.template, feature_set)
+
+
+def _compact_view(dataset: Dataset, beside: Sequence[str] = ()) -> DataFrame:
     encoder, ids = dataset.encoder, [ROW_ID, BORROWER, POPULATION]
     # Encoding the saved raw rows again is cheaper than joining their ids to the encoded tables.
     return encoder.encode(dataset.raw, keep=[*ids, LABEL, *beside]).select(
         *ids,
         F.when(F.col(POPULATION) == TRAIN, F.col(LABEL)).alias(LABEL),
-        *(encoder.indicator_summary() if feature_set.roles.one_hot else ()),
+        *(encoder.indicator_summary() if dataset.roles.one_hot else ()),
         *encoder.value_features,
         *beside,
     )
@@ -39,14 +41,14 @@ def build_basic_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the dataset of plain loan columns: indicators, codes and logarithms of amounts."""
-    return _build(Inputs(spark, data_dir), feature_sets.BASIC, output_dir)
+    return _compact_view(_saved(Inputs(spark, data_dir), feature_sets.BASIC, output_dir))
 
 
 def build_history_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the dataset that adds each borrower's history so far to the plain loan columns."""
-    return _build(Inputs(spark, data_dir), feature_sets.HISTORY, output_dir)
+    return _compact_view(_saved(Inputs(spark, data_dir), feature_sets.HISTORY, output_dir))
 
 
 def build_exposure_dataset(
@@ -54,14 +56,30 @@ def build_exposure_dataset(
 ) -> DataFrame:
     """Save the dataset that adds the raw measures, with borrower totals in its raw tables."""
     totals = [ALL_CONTRACTS, f"sum_{LOAN_AMOUNT}"]
-    return _build(Inputs(spark, data_dir), feature_sets.EXPOSURE, output_dir, beside=totals)
+    return _compact_view(_saved(Inputs(spark, data_dir), feature_sets.EXPOSURE, output_dir), beside=totals)
 
 
 def build_categorical_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the history dataset with its categories left as unordered levels."""
-    return _build(Inputs(spark, data_dir), feature_sets.CATEGORICAL, output_dir)
+    return _compact_view(_saved(Inputs(spark, data_dir), feature_sets.CATEGORICAL, output_dir))
+
+
+def build_custom_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    roles: FeatureRoles = feature_sets.BURDEN_ROLES,
+) -> DataFrame:
+    """Save an exposure dataset with feature roles of one's own, which may name derived columns.
+
+    Every column in the log role gets a borrower total. ``totalled`` names all totals of the raw tables.
+    """
+    feature_set = replace(feature_sets.EXPOSURE, name="custom", roles=roles)
+    dataset = _saved(Inputs(spark, data_dir), feature_set, output_dir)
+    totals = sorted(name for name in dataset.raw.columns if name.startswith("sum_"))
+    return _compact_view(dataset).withColumn("totalled", F.lit("|".join(totals)))
 
 
 def restore_dataset_snapshot(

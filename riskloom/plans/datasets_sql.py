@@ -1,9 +1,9 @@
 """DuckDB SQL for the compact views of the standard datasets."""
 
-from riskloom.learning.feature_sets import CATEGORICAL, HISTORY
+from riskloom.learning.feature_sets import BURDEN_ROLES, CATEGORICAL, HISTORY
 from riskloom.operators.history import HISTORY_NUMBERS
-from riskloom.plans.encoding_sql import CODES, encoded
-from riskloom.plans.features_sql import EXPOSURE_FEATURES, with_history
+from riskloom.plans.encoding_sql import CODES, encoded, levels
+from riskloom.plans.features_sql import BORROWER_TOTAL, EXPOSURE_FEATURES, with_history
 from riskloom.plans.inputs_sql import BOOK, IS_LISTED, LOGS, each, named, timestamp
 from riskloom.schema import MEASURES, SMALL_CATEGORIES
 
@@ -45,6 +45,22 @@ SELECT {_LEADING}, {each("coalesce({0}::VARCHAR, 'nan') AS {0}", CATEGORICAL.rol
 FROM chosen
 """
 
+BURDEN_DATASET = f"""{_CHOSEN},
+totals AS (
+    SELECT row_id, if(borrower_id IS NULL, NULL, count(contract_id) OVER borrower)::DOUBLE AS num_contracts,
+        {each(BORROWER_TOTAL, BURDEN_ROLES.log)}
+    FROM {BOOK} WINDOW borrower AS (PARTITION BY borrower_id)
+)
+SELECT {_LEADING}, n_indicators, hot, level_code AS contract_loan_type_code,
+    coalesce(contract_bank_id, 'nan') AS contract_bank_id,
+    {each("CASE WHEN {0} > 0 THEN ln(1 + {0}) ELSE 0 END AS log_{0}", BURDEN_ROLES.log)},
+    {", ".join(BURDEN_ROLES.numeric)},
+    'sum_contract_dept_service_to_income|sum_contract_instalment_amount|sum_contract_instalment_amount_2|'
+        || 'sum_contract_lgd|sum_contract_loan_amount|sum_contract_risk_weighted_assets' AS totalled
+FROM chosen JOIN {encoded(BOOK, BOOK, BURDEN_ROLES.one_hot)} USING (row_id) JOIN totals USING (row_id)
+JOIN {levels(BOOK, BURDEN_ROLES.ordinal)} ON level_text IS NOT DISTINCT FROM contract_loan_type
+"""
+
 HISTORY_DATASET_CHECK_FIGURES = f"""{_CHOSEN}
 SELECT table_name, count(row_id) AS n_rows,
     if(table_name = 'encoded_score', NULL, count(*) FILTER (target_event = 'K')) AS n_defaults,

@@ -1,4 +1,7 @@
-"""Jobs that explain what drives a model's scores."""
+"""Jobs that explain what drives a model's scores.
+
+A saved model is one of the table ``tree_nodes`` or, with ``model_id``, one trained into ``output_dir``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,38 +10,54 @@ from riskloom.learning.datasets import FeatureSet
 from riskloom.learning.feature_sets import UNTRANSFORMED
 from riskloom.learning.settings import STANDARD, BoostingSettings
 from riskloom.learning.validation import HOLDOUT_ONLY, Experiment
-from riskloom.operators.ordering import top_ranked
+from riskloom.learning.workspace import Workspace
 from riskloom.operators.reshape import with_every_name
 from riskloom.plans.inputs import Inputs
 from riskloom.sources.outputs import JobOutput
-from riskloom.trees.explanation import attribute_margins, mean_attributions, split_importance
-from riskloom.trees.inputs import with_model_inputs
-
-
-def _ranked(features: DataFrame, top: int) -> DataFrame:
-    return top_ranked(features, "feature_rank", [F.desc("mean_abs_contribution"), "feature"], top)
+from riskloom.trees.explanation import attribute_margins, mean_attributions, ranked_features, split_importance
 
 
 def feature_importance(
-    spark: SparkSession, data_dir: str, top_by_gain: int = 10, top_by_splits: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    top_by_gain: int = 10,
+    top_by_splits: int = 20,
+    output_dir: str | None = None,
+    model_id: str | None = None,
 ) -> DataFrame:
     """Each saved model's leading features, by mean gain and by number of splits."""
-    ranked = split_importance(Inputs(spark, data_dir).table("tree_nodes"))
-    return ranked.where((F.col("gain_rank") <= top_by_gain) | (F.col("split_rank") <= top_by_splits))
+    if model_id:
+        nodes = Workspace(spark, output_dir).model(model_id).ensemble.to_table(spark, model_id)
+    else:
+        nodes = Inputs(spark, data_dir).table("tree_nodes")
+    is_leading = (F.col("gain_rank") <= top_by_gain) | (F.col("split_rank") <= top_by_splits)
+    return split_importance(nodes).where(is_leading)
 
 
-def feature_attributions(spark: SparkSession, data_dir: str, model_name: str = "basic") -> DataFrame:
+def feature_attributions(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "basic",
+    output_dir: str | None = None,
+    model_id: str | None = None,
+) -> DataFrame:
     """For every record, what each feature adds to its log-odds under a saved model."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.saved_model(model_name)
-    return attribute_margins(with_model_inputs(inputs.records, model.features), model)
+    model = inputs.chosen_model(model_name, output_dir, model_id)
+    return attribute_margins(model.with_rates(model.encode(inputs.records)), model.ensemble)
 
 
 def attribution_summary(
-    spark: SparkSession, data_dir: str, model_name: str = "history", top: int = 20
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "history",
+    top: int = 20,
+    output_dir: str | None = None,
+    model_id: str | None = None,
 ) -> DataFrame:
     """The features that move a saved model's scores most, over the whole book."""
-    return _ranked(mean_attributions(feature_attributions(spark, data_dir, model_name)), top)
+    attributions = feature_attributions(spark, data_dir, model_name, output_dir, model_id)
+    return ranked_features(mean_attributions(attributions), top)
 
 
 def explain_trained_model(
@@ -61,4 +80,4 @@ def explain_trained_model(
     splits = split_importance(model.ensemble.to_table(spark, feature_set.name))
     known = splits.select("feature", "n_splits", "importance")
     known = known.join(mean_attributions(shares), "feature", "full")
-    return _ranked(with_every_name(known, features, key="feature").fillna(0), len(features))
+    return ranked_features(with_every_name(known, features, key="feature").fillna(0), len(features))

@@ -51,12 +51,12 @@ HISTORY_FEATURES = f"""
 SELECT row_id, borrower_id, {", ".join(HISTORY_COLUMNS)} FROM {with_history(BOOK)}
 """
 
-_TOTAL = "if(borrower_id IS NULL, NULL, coalesce(sum({0}) OVER borrower, 0)) AS sum_{0}"
+BORROWER_TOTAL = "if(borrower_id IS NULL, NULL, coalesce(sum({0}) OVER borrower, 0)) AS sum_{0}"
 
 EXPOSURE_FEATURES = f"""
 SELECT row_id, borrower_id, {", ".join(EXPOSURE_COLUMNS)}
 FROM (
-    SELECT *, {each(_TOTAL, TOTALLED)},
+    SELECT *, {each(BORROWER_TOTAL, TOTALLED)},
         if(borrower_id IS NULL, NULL, count(contract_id) OVER borrower) AS num_contracts
     FROM {with_history(BOOK)}
     WINDOW borrower AS (PARTITION BY borrower_id)

@@ -1,11 +1,13 @@
-"""Jobs that check and load delivered CSV extracts."""
+"""Jobs that check, load and score delivered CSV extracts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.scores import any_default
 from riskloom.plans.inputs import Inputs
 from riskloom.runtime import stash
-from riskloom.schema import ROW_ID
-from riskloom.sources.loan_files import FILE, LoanIntake, check_headers, count_verdicts, read_lines
+from riskloom.schema import BORROWER, PRED, ROW_ID
+from riskloom.sources.loan_files import FILE, LINE, LoanIntake, check_headers, count_verdicts, read_lines
 from riskloom.sources.outputs import JobOutput
 
 
@@ -41,3 +43,27 @@ def validate_loan_files(
     faults = [FILE, "absent_columns", "unknown_columns", "repeated_columns"]
     JobOutput(spark, output_dir).write_table("bad_headers", headers.where("NOT header_ok")[faults])
     return count_verdicts(lines, headers)
+
+
+def score_loan_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    csv_path: str | None = None,
+    model_name: str = "history",
+    model_id: str | None = None,
+) -> DataFrame:
+    """Go from CSV extracts to a prediction file: load them, derive histories, score and publish.
+
+    All lines accepted into ``output_dir`` so far form one book, and every borrower in it is predicted.
+    """
+    model = Inputs(spark, data_dir).chosen_model(model_name, output_dir, model_id)
+    output = JobOutput(spark, output_dir)
+    accepted = ingest_loan_files(spark, data_dir, output.folder, csv_path)
+    # Loans of one day are ordered by file and line, which the order of delivery cannot change.
+    book = accepted.withColumn(ROW_ID, F.struct(FILE, LINE))
+    scored = model.score(model.encode(book, keep=[BORROWER, FILE])).dropna(subset=BORROWER)
+    risk = any_default(F.col(PRED)).alias(PRED)
+    per_file = scored.groupBy(BORROWER, FILE).agg(F.count("*").alias("n_records"), risk)
+    counts = [F.sum("n_records").alias("n_records"), F.count("*").alias("n_files")]
+    return output.write_predictions(per_file.groupBy(BORROWER).agg(*counts, risk))

@@ -1,6 +1,7 @@
-"""DuckDB SQL for checking and loading CSV extracts."""
+"""DuckDB SQL for checking, loading and scoring CSV extracts."""
 
 from riskloom.plans.inputs_sql import each
+from riskloom.plans.scoring_sql import history_scores
 from riskloom.schema import LOAN_COLUMNS, LOAN_TYPES, NUMBER_COLUMNS
 from riskloom.sources.loan_files import VERDICTS
 
@@ -48,3 +49,11 @@ SELECT file_name, files.header_ok, count(verdict) AS n_lines,
     {each("count(*) FILTER (verdict = '{0}') AS n_{0}", VERDICTS)}
 FROM files LEFT JOIN judged USING (file_name) GROUP BY ALL
 """
+
+DELIVERED_BORROWER_RISK = f"""
+WITH delivered AS MATERIALIZED (
+    SELECT row_number() OVER (ORDER BY file_name, line_no) AS row_id, * FROM ({ACCEPTED_LINES})
+)
+SELECT borrower_id, count(*) AS n_records, count(DISTINCT file_name) AS n_files, 1 - product(1 - pred) AS pred
+FROM {history_scores("delivered")} WHERE borrower_id IS NOT NULL GROUP BY borrower_id
+"""

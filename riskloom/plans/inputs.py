@@ -5,6 +5,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.learning.models import Model
+from riskloom.learning.workspace import Workspace
 from riskloom.operators.populations import labelled_scores, training_rows
 from riskloom.runtime import apply_query_defaults
 from riskloom.sources.tables import read_table
@@ -53,3 +55,9 @@ class Inputs:
     def saved_model(self, name: str) -> Ensemble:
         """A model of ``tree_nodes``. An unknown name is refused."""
         return Ensemble.from_table(self.table("tree_nodes"), name)
+
+    def chosen_model(self, name: str, output_dir: str | None, model_id: str | None) -> Model:
+        """The model that was trained into ``output_dir`` under ``model_id``, or else a ``saved_model``."""
+        if model_id:
+            return Workspace(self.spark, output_dir).model(model_id)
+        return Model(self.saved_model(name))

@@ -1,9 +1,15 @@
-"""Jobs that apply the saved models of the table ``tree_nodes``."""
+"""Jobs that apply the saved models of the table ``tree_nodes``.
+
+With ``model_id``, they apply instead the model that was trained into ``output_dir`` under that id.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import predicted_class, probability
+from riskloom.learning.models import Model
+from riskloom.learning.settings import LOGISTIC
+from riskloom.learning.workspace import Workspace
 from riskloom.operators.metrics import CELLS, class_report, measure_scores
 from riskloom.operators.populations import (
     POPULATION,
@@ -20,7 +26,7 @@ from riskloom.operators.roc import roc_area, roc_points
 from riskloom.plans.inputs import Inputs
 from riskloom.plans.predictions import FLAG_THRESHOLDS
 from riskloom.runtime import checkpoint, in_parallel, stash
-from riskloom.schema import BORROWER, LABEL, PRED, ROW_ID
+from riskloom.schema import BORROWER, LABEL, OUTCOME, PRED, ROW_ID
 from riskloom.sources.outputs import JobOutput
 from riskloom.trees.ensemble import MARGIN
 from riskloom.trees.inputs import with_model_inputs
@@ -28,22 +34,32 @@ from riskloom.trees.inputs import with_model_inputs
 _MODEL = "model_name"
 
 
-def score_records(spark: SparkSession, data_dir: str, model_name: str = "basic") -> DataFrame:
+def score_records(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = "basic",
+    output_dir: str | None = None,
+    model_id: str | None = None,
+) -> DataFrame:
     """Every record's margin, default probability and class under a saved model."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.saved_model(model_name)
-    scored = model.score(with_model_inputs(inputs.records, model.features))
-    is_default = predicted_class(F.col(MARGIN), threshold=0.0).alias("predicted_class")
-    return scored.select(ROW_ID, BORROWER, MARGIN, PRED, is_default)
+    model = inputs.chosen_model(model_name, output_dir, model_id)
+    even_odds = 0.0 if model.settings.loss == LOGISTIC else 0.5
+    is_default = predicted_class(F.col(MARGIN), threshold=even_odds).alias("predicted_class")
+    return model.score(model.encode(inputs.records)).select(ROW_ID, BORROWER, MARGIN, PRED, is_default)
 
 
 def score_listed_borrowers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_name: str = "history"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_name: str = "history",
+    model_id: str | None = None,
 ) -> DataFrame:
     """Publish each listed borrower's chance of any default under a saved model."""
     inputs = Inputs(spark, data_dir)
-    model = inputs.saved_model(model_name)
-    listed = with_model_inputs(inputs.records, model.features, only=listed_borrowers(inputs.template))
+    model = inputs.chosen_model(model_name, output_dir, model_id)
+    listed = model.encode(inputs.records, only=listed_borrowers(inputs.template))
     return JobOutput(spark, output_dir).write_predictions(borrower_risk(model.score(listed)))
 
 
@@ -52,13 +68,18 @@ def saved_model_report(
     data_dir: str,
     output_dir: str | None = None,
     model_names: tuple[str, ...] = ("basic", "history"),
+    model_id: str | None = None,
 ) -> DataFrame:
     """How well saved models fit the training records, and how many listed borrowers they flag.
 
     The details are published as ``class_report``, ``roc_points``, ``roc_area`` and
     ``borrower_histogram``.
     """
-    output, scored = JobOutput(spark, output_dir), _score_populations(spark, data_dir, model_names)
+    inputs, output = Inputs(spark, data_dir), Workspace(spark, output_dir)
+    if model_id:
+        model_names, scored = (model_id,), _score_with_trained(inputs, output.model(model_id))
+    else:
+        scored = _score_populations(inputs, model_names)
     labelled = scored.where(F.col(POPULATION) == TRAIN)
     borrowers = checkpoint(borrower_risk(scored.where(F.col(POPULATION) == SCORE), _MODEL))
     measured = with_every_name(measure_scores(labelled, by=[_MODEL]), model_names, _MODEL)
@@ -78,9 +99,15 @@ def saved_model_report(
     )
 
 
-def _score_populations(spark: SparkSession, data_dir: str, model_names: tuple[str, ...]) -> DataFrame:
+def _score_with_trained(inputs: Inputs, model: Model) -> DataFrame:
+    """``_score_populations`` for one model that has features of its own."""
+    scored = model.score(model.encode(inputs.records, keep=[BORROWER, OUTCOME]))
+    scored = with_label(scored.select(F.lit(model.save_id).alias(_MODEL), BORROWER, OUTCOME, MARGIN, PRED))
+    return stash(with_population(scored, inputs.template, inputs.records).dropna(subset=POPULATION))
+
+
+def _score_populations(inputs: Inputs, model_names: tuple[str, ...]) -> DataFrame:
     """One row per model and training or scoring record, from a single pass over the book."""
-    inputs = Inputs(spark, data_dir)
     models = {name: inputs.saved_model(name) for name in model_names}
     features = {feature for model in models.values() for feature in model.features}
     records = with_label(with_model_inputs(inputs.records, features))

@@ -64,10 +64,14 @@ def listed_risk(scores: str) -> str:
     )"""
 
 
+def history_scores(book: str) -> str:
+    """A book with its histories, and its ``margin`` and ``pred`` under the model that reads those."""
+    derived = f"(SELECT *, {LOGS} FROM {with_history(book)})"
+    return scored(derived, "history", columns=[*LOAN_COLUMNS, *_DERIVED])
+
+
 BASIC_SCORES = scored(BOOK, "basic")
-_HISTORY_SCORES = scored(
-    f"(SELECT *, {LOGS} FROM {with_history(BOOK)})", "history", columns=[*LOAN_COLUMNS, *_DERIVED]
-)
+_HISTORY_SCORES = history_scores(BOOK)
 
 RECORD_MARGINS = f"""
 SELECT row_id, borrower_id, margin, pred, (margin > 0)::INT AS predicted_class FROM {BASIC_SCORES}

@@ -113,14 +113,16 @@ class Ensemble:
 
         return self._per_batch(rows, margins, "double")
 
-    def staged_margins(self, rows: DataFrame, after: int = 0) -> Column:
-        """Each row's margin after every tree, as an array that leaves out the first ``after``."""
+    def staged_margins(self, rows: DataFrame, start: Column | None = None) -> Column:
+        """Each row's margin after every tree, as an array. It counts from ``start``, or else from 0."""
         trees = self.trees
 
         def staged_margins(batch: Batch) -> pa.Array:
-            return as_lists(np.cumsum([batch.leaf_values(tree) for tree in trees], axis=0)[after:].T)
+            steps = [batch.numbers("_start"), *map(batch.leaf_values, trees)]
+            return as_lists(np.cumsum(steps, axis=0)[1:].T)
 
-        return self._per_batch(rows, staged_margins, "array<double>", merge=1)
+        start = F.lit(0.0) if start is None else start
+        return self._per_batch(rows, staged_margins, "array<double>", merge=1, _start=start)
 
     def contributions(self, rows: DataFrame) -> Column:
         """Each row's Shapley values, as an array in the order of ``features``."""
@@ -137,16 +139,16 @@ class Ensemble:
         return scored.withColumn(PRED, probability(F.col(MARGIN)))
 
     def _per_batch(
-        self, rows: DataFrame, work: Callable[[Batch], pa.Array], kind: str, merge: int = 4
+        self, rows: DataFrame, work: Callable[[Batch], pa.Array], kind: str, merge: int = 4, **more: Column
     ) -> Column:
-        """Apply ``work`` to the model's features, taking ``merge`` Arrow batches at a time."""
-        names = self.features
-        require_columns(rows, names, "input of the model")
+        """Apply ``work`` to the model's features and any ``more``, ``merge`` Arrow batches at a time."""
+        require_columns(rows, self.features, "input of the model")
+        inputs = {name: F.expr(value_sql(rows, name)) for name in self.features} | more
+        names = list(inputs)
 
         def walk_trees(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
             for group in batched(batches, merge):
                 yield work(Batch(names, [pa.concat_arrays(parts) for parts in zip(*group)]))
 
         # Spark passes tuples only for two or more inputs, so constants fill up a shorter list.
-        inputs = [value_sql(rows, name) for name in names] + ["0", "1"][len(names) :]
-        return F.arrow_udf(walk_trees, kind)(*map(F.expr, inputs))
+        return F.arrow_udf(walk_trees, kind)(*inputs.values(), *map(F.lit, [0, 1][len(names) :]))

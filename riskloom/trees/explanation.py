@@ -1,15 +1,16 @@
 """Which features a model relies on, in general and for each record."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from riskloom.functions.values import constant_array
+from riskloom.functions.values import constant_array, is_text, number_sql
+from riskloom.operators.ordering import top_ranked
 from riskloom.runtime import spread
 from riskloom.schema import ROW_ID, require_columns
-from riskloom.trees.ensemble import LEAF, Ensemble
+from riskloom.trees.ensemble import LEAF, MARGIN, Ensemble
 
 
 def split_importance(nodes: DataFrame) -> DataFrame:
@@ -30,27 +31,42 @@ def split_importance(nodes: DataFrame) -> DataFrame:
 
 
 def attribute_margins(
-    rows: DataFrame, model: Ensemble, features: Sequence[str] | None = None
+    rows: DataFrame,
+    model: Ensemble,
+    features: Sequence[str] | Mapping[str, str] = (),
+    keep: Sequence[str] = (ROW_ID,),
+    with_values: bool = False,
 ) -> DataFrame:
     """One row per record and feature, with the feature's exact Shapley ``contribution``.
 
     A set of features is worth the expected margin when splits on them follow the record and all
     other splits average their children by cover (Lundberg, Erion and Lee, 2018). A record's
-    contributions and ``base_value`` add up to its margin. ``features`` defaults to those that the
-    model splits on; any further ones contribute 0.
+    contributions and ``base_value`` add up to its margin.
+
+    Args:
+        features: Columns to list besides those that the model splits on; they contribute 0. A mapping
+            also gives columns the names to list them under.
+        keep: The columns that tell the records apart.
+        with_values: Add the record's ``margin``, and ``feature_value``, which is null for text.
     """
-    features = list(dict.fromkeys([*model.features, *(features or ())]))
+    names = features if isinstance(features, Mapping) else {}
+    columns = list(dict.fromkeys([*model.features, *features]))
     require_columns(rows, model.features, "input of the model")
-    inputs = spread(rows.select(ROW_ID, *model.features))
+    inputs = spread(rows.select(*keep, *(columns if with_values else model.features)))
+    per_record = {"shares": model.contributions(inputs)}
+    listed = [
+        F.coalesce(F.get("shares", "place"), F.lit(0.0)).alias("contribution"),
+        F.lit(model.base_value).alias("base_value"),
+    ]
+    if with_values:
+        values = ", ".join("double(NULL)" if is_text(rows, name) else number_sql(name) for name in columns)
+        per_record |= {"values": F.expr(f"array({values})"), MARGIN: model.margin(inputs)}
+        listed = [F.get("values", "place").alias("feature_value"), *listed, MARGIN]
+    shown = constant_array([names.get(name, name) for name in columns], "string")
     return (
-        inputs.select(ROW_ID, model.contributions(inputs).alias("shares"))
-        .select("*", F.posexplode(constant_array(features, "string")).alias("place", "feature"))
-        .select(
-            ROW_ID,
-            "feature",
-            F.coalesce(F.get("shares", "place"), F.lit(0.0)).alias("contribution"),
-            F.lit(model.base_value).alias("base_value"),
-        )
+        inputs.withColumns(per_record)
+        .select(*keep, *per_record, F.posexplode(shown).alias("place", "feature"))
+        .select(*keep, "feature", *listed)
     )
 
 
@@ -58,3 +74,8 @@ def mean_attributions(attributions: DataFrame) -> DataFrame:
     """Each feature's mean absolute contribution."""
     size = F.avg(F.abs("contribution")).alias("mean_abs_contribution")
     return attributions.groupBy("feature").agg(size)
+
+
+def ranked_features(features: DataFrame, top: int) -> DataFrame:
+    """The ``top`` rows of ``mean_attributions``, numbered as ``feature_rank``."""
+    return top_ranked(features, "feature_rank", [F.desc("mean_abs_contribution"), "feature"], top)

@@ -5,7 +5,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from riskloom.functions.values import positive_log1p
-from riskloom.operators.history import HISTORY_COLUMNS, with_history
+from riskloom.operators.history import (
+    ALL_CONTRACTS,
+    CROSS,
+    HISTORY_COLUMNS,
+    HISTORY_NUMBERS,
+    with_cross,
+    with_exposure,
+    with_history,
+)
 from riskloom.operators.skew import lookup
 from riskloom.schema import BORROWER, require_columns
 
@@ -13,16 +21,22 @@ from riskloom.schema import BORROWER, require_columns
 def with_model_inputs(
     records: DataFrame, features: Iterable[str], only: DataFrame | None = None
 ) -> DataFrame:
-    """Add the history columns and ``log_<column>`` among ``features``; refuse any other absent one.
+    """Add the history, exposure and ``log_<column>`` columns among ``features``; refuse other absent ones.
 
     Pass the whole book, since a history needs all of a borrower's and a contract's records. To keep
     some borrowers alone, give their distinct ids as ``only``.
     """
     absent = set(features) - set(records.columns)
     logs = {f"log_{name}": name for name in records.columns if f"log_{name}" in absent}
-    require_columns(records, absent - set(logs) - set(HISTORY_COLUMNS), "input of the model")
-    if absent & set(HISTORY_COLUMNS):
-        records = with_history(records, only)
+    totals = {f"sum_{name}": name for name in records.columns if f"sum_{name}" in absent}
+    derivable = {*logs, *totals, ALL_CONTRACTS, *HISTORY_COLUMNS}
+    require_columns(records, absent - derivable, "input of the model")
+    if totals or ALL_CONTRACTS in absent:
+        records = with_exposure(records, list(totals.values()))
+    if (absent - set(records.columns)) & set(HISTORY_NUMBERS):
+        records = with_history(records.drop(*HISTORY_COLUMNS), only)
     elif only is not None:
         records = lookup(records, only, [BORROWER], "left_semi")
+    if CROSS in absent - set(records.columns):
+        records = with_cross(records)
     return records.withColumns({log: positive_log1p(name) for log, name in logs.items()})

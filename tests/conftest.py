@@ -30,15 +30,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
+def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root):
     """Sample tables with about a thousand records."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def sample_dir(data_root):
     """Sample tables with enough training records to judge a model."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture

@@ -5,16 +5,18 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from riskloom.learning.boosting import boost, fit_ensemble
+from riskloom.learning.boosting import Fit, boost, fit_ensemble
 from riskloom.learning.examples import Examples
 from riskloom.learning.models import DirectTrainer, Model, RateTrainer
 from riskloom.learning.search import ACCURACY_SEARCH, LOG_LOSS_SEARCH, REGRESSION_SEARCH
 from riskloom.learning.settings import SQUARED, BoostingSettings
 from riskloom.learning.validation import Experiment, Split
 from riskloom.operators.encoding import Encoder, FeatureRoles
-from tests.support import assert_same_rows, frame, pairwise_auc
+from tests.support import assert_same_rows, frame, pairwise_auc, settings_of
 
 UNSAMPLED = BoostingSettings(trees=4, depth=2, rate=1.0, row_share=1, column_share=1, l1=0, l2=0)
 
@@ -45,7 +47,7 @@ def test_a_leaf_takes_the_penalised_newton_step(spark):
 
 
 def test_every_tree_corrects_the_errors_of_the_scored_trees_before_it(noisy):
-    settings = replace(UNSAMPLED, trees=12, depth=3, rate=0.3, loss=SQUARED, trees_per_stage=1)
+    settings = replace(UNSAMPLED, trees=12, depth=3, rate=0.3, loss=SQUARED)
     model = fit_ensemble(Examples.assemble(noisy, ["x", "z"]), settings)
     scored = noisy.select("label", model.staged_margins(noisy).alias("margins")).toPandas()
     margins = np.stack(scored.margins)
@@ -55,18 +57,81 @@ def test_every_tree_corrects_the_errors_of_the_scored_trees_before_it(noisy):
         assert steps == pytest.approx(0.3 * leaf_errors.to_numpy(), abs=1e-9)
 
 
-def test_later_steps_of_a_stage_start_from_the_errors_that_earlier_ones_left(spark):
+def test_every_tree_takes_its_share_of_the_error_that_is_left(spark):
     rows = spark.range(30_000).selectExpr("id AS row_id", "id % 2 AS x", "double(id % 2) AS label")
     settings = replace(UNSAMPLED, trees=12, depth=1, rate=0.4, row_share=0.1, loss=SQUARED)
-    error = 0.5 * (1 - 2 * 0.4) ** 6
+    error = 0.5 * (1 - 0.4) ** 12
     assert fitted_by_x(rows, settings) == pytest.approx({0: error, 1: 1 - error}, abs=1e-10)
 
 
-def test_a_model_never_outgrows_its_bound(noisy, monkeypatch):
+def test_standard_settings_give_true_probabilities_when_defaults_are_rare(spark):
+    label = "int(if(id < 2000, id % 2 = 0, id % 100 = 0)) AS label"
+    rows = spark.range(100_000).selectExpr("id AS row_id", "double(id < 2000) AS x", label)
+    model = DirectTrainer(rows, ["x"]).fit(BoostingSettings(), F.lit(True))
+    preds = dict(model.score(rows).select("x", "pred").distinct().collect())
+    assert preds[0] == pytest.approx(0.01, abs=0.002) and preds[1] == pytest.approx(0.5, abs=0.02)
+    groups = rows.groupBy("x", "label").count()
+    staged = groups.withColumn("margins", model.ensemble.staged_margins(groups)).collect()
+    losses = sum(row["count"] * np.logaddexp(0, (1 - 2 * row.label) * np.array(row.margins)) for row in staged)
+    assert (np.diff(losses) <= 1e-9).all()
+
+
+def test_ten_small_steps_are_not_one_large_one(spark):
+    rows = spark.range(400).selectExpr("id AS row_id", "id % 2 AS x", "0.2D + id % 2 * 0.6D AS label")
+    gradual, sudden = (fitted_by_x(rows, replace(UNSAMPLED, trees=n, rate=1 / n)) for n in (10, 1))
+    assert 0.5 < gradual[1] < sudden[1] - 0.05
+
+
+def test_stages_and_sampling_are_the_same_at_any_size(spark, monkeypatch):
+    real_fit, seen = RandomForestRegressor.fit, []
+
+    def fit(learner, sample):
+        seen.append((learner.getNumTrees(), learner.getSubsamplingRate(), sample.count() / n_rows))
+        return real_fit(learner, sample)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit)
+    for n_rows in (5_000, 50_000):
+        rows = spark.range(n_rows).selectExpr("id AS row_id", "id % 7 AS x", "int(id % 7 = 0) AS label")
+        fit_ensemble(Examples.assemble(rows, ["x"]), BoostingSettings(trees=7, depth=1, rate=0.5))
+    assert seen == [(2, 0.5, 1.0), (4, 0.5, 1.0), (1, 0.5, 1.0)] * 2
+
+
+@pytest.mark.parametrize("min_child, n_leaves", [(1, 2), (2, 1)])
+def test_min_child_decides_whether_one_row_in_many_gets_a_leaf(spark, min_child, n_leaves):
+    rows = spark.range(9_000).selectExpr("id AS row_id", "int(id = 7) AS x", "int(id = 7) AS label")
+    settings = replace(UNSAMPLED, trees=100_000, loss=SQUARED, min_child=min_child)
+    assert len(next(boost(Examples.assemble(rows, ["x"]), settings)).leaves()) == n_leaves
+
+
+def test_an_oversized_model_is_refused(noisy, monkeypatch):
     monkeypatch.setattr("riskloom.learning.boosting.MAX_NODES", 40)
     unlimited = replace(UNSAMPLED, trees=2, depth=12, min_child=0)
-    model = fit_ensemble(Examples.assemble(noisy, ["x", "z"]), unlimited)
-    assert 20 < sum(1 for tree in model.trees for _ in tree.walk()) <= 40
+    with pytest.raises(ValueError, match="over 40 nodes"):
+        fit_ensemble(Examples.assemble(noisy, ["x", "z"]), unlimited)
+
+
+def test_the_size_of_the_cluster_does_not_change_the_model(spark, monkeypatch):
+    monkeypatch.setattr("riskloom.learning.examples._VALUES_WORTH_A_TASK", 2_000)
+    rows = spark.range(40_000).selectExpr("id AS row_id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) AS label")
+    models = []
+    for cores in (2, 3):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        monkeypatch.setattr("riskloom.learning.leaf_sums._FEW_PARTITIONS", cores + 1)
+        with settings_of(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            examples = Examples.assemble(rows.repartition(cores), ["x"])
+            models.append(fit_ensemble(examples, BoostingSettings(trees=2, depth=3)).to_table(spark, "model"))
+    assert_same_rows(*models)
+
+
+def test_fits_that_share_their_passes_get_the_models_that_they_would_get_alone(spark, noisy):
+    trainer = DirectTrainer(noisy.withColumn("fold", F.col("row_id") % 3), ["x", "z"])
+    fits = [
+        Fit(BoostingSettings(trees=5, depth=3, rate=0.5, default_weight=2.0), F.col("fold") != 0),
+        Fit(BoostingSettings(trees=3, depth=2, rate=0.3, loss=SQUARED), F.col("fold") != 1),
+    ]
+    together = list(trainer.fit_all(fits))
+    assert [number for number, _ in together] == [1, 0]
+    assert all(model == trainer.fit(*fits[number]) for number, model in together)
 
 
 def test_fractional_labels_are_recovered(spark):
@@ -136,12 +201,14 @@ def test_stopping_early_leaves_nothing_cached(spark, noisy):
 
 
 def test_growing_trees_in_stages_predicts_as_well_as_growing_them_one_by_one(noisy):
-    experiment, areas = Experiment(noisy, ["x", "z"], Split(holdout_share=0.4)), []
+    experiment, areas, losses = Experiment(noisy, ["x", "z"], Split(holdout_share=0.4)), [], []
     for trees_per_stage in (1, 5):
         settings = BoostingSettings(trees=10, depth=2, rate=0.2, trees_per_stage=trees_per_stage)
         held_out = experiment.fit_and_test(settings, fold=None)[1].toPandas()
         areas.append(pairwise_auc(held_out.label, held_out.pred))
+        losses.append(-np.log(1 - abs(held_out.label - held_out.pred)).mean())
     assert min(areas) > 0.8 and areas[1] > areas[0] - 0.01
+    assert max(losses) < 0.56 and losses[1] < losses[0] + 0.03
 
 
 @pytest.mark.parametrize("trainer, features", [(DirectTrainer, ["z"]), (RateTrainer, ["z", "kind"])])

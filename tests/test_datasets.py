@@ -4,17 +4,21 @@ import re
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.learning.datasets import Dataset
-from riskloom.learning.feature_sets import BASIC, CATEGORICAL, HISTORY
+from riskloom.learning.feature_sets import BASIC, CATEGORICAL, EXPOSURE, HISTORY
 from riskloom.operators.encoding import FeatureRoles
 from riskloom.operators.history import HISTORY_COLUMNS
+from riskloom.operators.level_map import MAX_LISTED_LEVELS
+from riskloom.operators.reshape import level_counts
 from riskloom.plans.datasets import restore_dataset_snapshot
 from riskloom.plans.datasets_sql import HISTORY_DATASET_CHECK_FIGURES
 from riskloom.plans.inputs import Inputs
 from riskloom.schema import DAYS, LOAN_COLUMNS
 from riskloom.sources.snapshots import Snapshot
-from tests.support import assert_matches_sql, assert_same_rows, interrupted
+from riskloom.trees.inputs import with_model_inputs
+from tests.support import assert_matches_sql, assert_same_rows, interrupted, physical_plan
 
 ONE_NUMBER = replace(BASIC, roles=FeatureRoles(numeric=("contract_lgd",)))
 
@@ -108,3 +112,29 @@ def test_a_book_that_lacks_a_column_is_refused_before_anything_is_written(inputs
     with pytest.raises(ValueError, match="contract_income"):
         Dataset.build(inputs.records.drop("contract_income"), inputs.template, BASIC, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_an_unordered_category_with_too_many_levels_is_refused_before_anything_is_written(inputs, tmp_path):
+    serial = F.explode(F.sequence(F.lit(0), F.lit(MAX_LISTED_LEVELS)))
+    book = inputs.records.limit(1).withColumn("row_id", serial).withColumn("branch", F.col("row_id"))
+    by_branch = replace(BASIC, roles=FeatureRoles(categorical=("branch",)))
+    with pytest.raises(ValueError, match="branch has over"):
+        Dataset.build(book, inputs.template, by_branch, str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("feature_set", [HISTORY, EXPOSURE], ids=lambda feature_set: feature_set.name)
+def test_levels_are_counted_without_shuffling_the_book(inputs, feature_set):
+    source = feature_set.level_source(inputs.records, feature_set.prepare(inputs.records))
+    plan = physical_plan(level_counts(source, feature_set.roles.categories))
+    assert plan.count("Exchange") == 1 and "hashpartitioning(column_name" in plan
+
+
+def test_totals_follow_the_log_role_in_datasets_and_in_new_books(inputs):
+    derived = ("sum_contract_interest_rate", "num_contracts", "contract_instalment_amount_sum")
+    roles = FeatureRoles(log=("contract_interest_rate", "contract_lgd"), numeric=derived[:2])
+    prepared = replace(EXPOSURE, roles=roles).prepare(inputs.records)
+    totals = [name for name in prepared.columns if name.startswith("sum_")]
+    assert len(totals) == 5 and "sum_contract_loan_amount" not in totals
+    expected = prepared.join(HISTORY.prepare(inputs.records).select("row_id", derived[2]), "row_id")
+    assert_same_rows(with_model_inputs(inputs.records, derived)[["row_id", *derived]], expected[["row_id", *derived]])

@@ -8,7 +8,7 @@ import pytest
 from riskloom.cli import build_parser, main
 from riskloom.learning.feature_sets import HISTORY
 from riskloom.learning.models import RateTrainer
-from riskloom.learning.search import Range
+from riskloom.learning.search import Choice, Range
 from riskloom.learning.settings import BoostingSettings
 from riskloom.plans.populations import loans_agreed_before_cutoff
 from riskloom.runtime import in_parallel, shared_dir, stash
@@ -50,6 +50,7 @@ def test_json_options_change_single_fields_of_the_defaults():
     )
     assert (options.settings, options.trainer) == (BoostingSettings(depth=3), RateTrainer)
     assert (options.feature_set.roles.log, options.feature_set.derive) == ((), HISTORY.derive)
-    changes = '{"trials": 9, "rate": {"low": 0.1, "high": 0.3}}'
+    changes = '{"trials": 9, "rate": {"low": 0.1, "high": 0.3}, "depth": [3, 5]}'
     plan = parse(["accuracy_search", "in", "out", "--plan", changes]).plan
     assert (plan.trials, plan.ranges["rate"], plan.metric) == (9, Range(0.1, 0.3), "accuracy")
+    assert plan.ranges["depth"] == Choice((3, 5))

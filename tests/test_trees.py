@@ -7,7 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from riskloom.functions.values import level_text
 from riskloom.learning.early_stopping import follow_until_stale
+from riskloom.operators.roc import roc_area
 from riskloom.plans import explanation, scoring
 from riskloom.plans.inputs import Inputs
 from riskloom.sources.outputs import JobOutput
@@ -116,13 +118,30 @@ def test_a_model_survives_its_table_of_nodes(spark, model):
     assert Ensemble.from_table(model.to_table(spark, "mine"), "mine") == model
 
 
-def test_staged_areas_equal_their_definition(spark, either_size, model, rows):
-    labels = [row["label"] for row in rows]
+def test_staged_areas_equal_their_definition_in_jobs_of_bounded_size(
+    spark, either_size, model, rows, monkeypatch
+):
+    labels, sizes = [row["label"] for row in rows], []
+
+    def counted_area(staged, *arguments, **options):
+        sizes.append(staged.count())
+        return roc_area(staged, *arguments, **options)
+
+    monkeypatch.setattr("riskloom.trees.staged_auc.TREES_PER_JOB", 3)
+    monkeypatch.setattr("riskloom.trees.staged_auc.roc_area", counted_area)
     expected = [
         pairwise_auc(labels, [sum(worth(tree, row, row) for tree in model.trees[:n]) for row in rows])
-        for n in range(2, len(model.trees) + 1)
+        for n in range(1, len(model.trees) + 1)
     ]
-    assert staged_auc(frame(spark, SCHEMA, rows), model, after=1) == pytest.approx(expected, abs=1e-12)
+    assert staged_auc(frame(spark, SCHEMA, rows), model) == pytest.approx(expected, abs=1e-12)
+    assert len(sizes) > 1 and max(sizes) == 3 * len(rows)
+
+
+@pytest.mark.parametrize("code", [3.0, -0.0, 2.5, 1e7, -123456789.0, 1e16, 1.5e-7, 12345678.5])
+def test_a_code_has_one_spelling_in_levels_and_in_splits(spark, code):
+    rows = frame(spark, "a double", [(code,)])
+    split = Node(feature="a", left_levels=rows.select(level_text(rows, "a")).first(), children=(Node(1.0), Node()))
+    assert Ensemble((split,)).score(rows).first().margin == 1.0
 
 
 def test_stopping_keeps_the_earliest_best_and_takes_no_tree_beyond_its_patience(spark):
