@@ -162,20 +162,19 @@ def _next_stage(examples: Examples, growing: Sequence[_Growth]) -> DataFrame:
 def _stages(settings: BoostingSettings) -> Iterator[BoostingSettings]:
     """The settings of each stage, with its number of trees and a seed of its own.
 
-    The errors change fastest at first, so the first stage has only as many trees as make up a rate
-    of 1, and each further one that many more. Trees that draw much the same rows and features turn out
-    alike, so the more their samples overlap, the shorter stages stay. One may always add a fifth to the
-    trees grown before it.
+    The errors change fastest at first, so the first stage has only as many trees as make up a rate of
+    one half, and each further one twice as many. Trees that draw much the same rows and features turn
+    out alike, so the more their samples overlap, the shorter stages stay. One may always add a fifth
+    to the trees grown before it.
     """
-    unit = min(int(1 / settings.rate), settings.trees_per_stage)
     overlap = settings.row_share * settings.column_share
-    grown = units = 0
+    grown, wanted = 0, max(int(0.5 / settings.rate), 1)
     while grown < settings.trees:
-        units = min(units + 1, max(int(1 / overlap), grown // 5 // unit))
-        n_trees = min(units * unit, settings.trees_per_stage, settings.trees - grown)
+        longest = max(int(1 / (settings.rate * overlap)), grown // 5)
+        n_trees = min(wanted, longest, settings.trees_per_stage, settings.trees - grown)
         seed = random.Random(f"{settings.seed}:{grown}").getrandbits(48)
         yield replace(settings, trees=n_trees, seed=seed)
-        grown += n_trees
+        grown, wanted = grown + n_trees, 2 * n_trees
 
 
 def _best_constant(defaults: float, weight: float, settings: BoostingSettings) -> tuple[float, float]:

@@ -72,7 +72,7 @@ def test_standard_settings_give_true_probabilities_when_defaults_are_rare(spark)
     assert preds[0] == pytest.approx(0.01, abs=0.002) and preds[1] == pytest.approx(0.5, abs=0.02)
     groups = rows.groupBy("x", "label").count()
     staged = groups.withColumn("margins", model.ensemble.staged_margins(groups)).collect()
-    losses = sum(row["count"] * np.logaddexp(0, (1 - 2 * row.label) * np.array(row.margins)) for row in staged)
+    losses = sum(n * np.logaddexp(0, (1 - 2 * label) * np.array(margins)) for _, label, n, margins in staged)
     assert (np.diff(losses) <= 1e-9).all()
 
 
@@ -93,7 +93,7 @@ def test_stages_and_sampling_are_the_same_at_any_size(spark, monkeypatch):
     for n_rows in (5_000, 50_000):
         rows = spark.range(n_rows).selectExpr("id AS row_id", "id % 7 AS x", "int(id % 7 = 0) AS label")
         fit_ensemble(Examples.assemble(rows, ["x"]), BoostingSettings(trees=7, depth=1, rate=0.5))
-    assert seen == [(2, 0.5, 1.0), (4, 0.5, 1.0), (1, 0.5, 1.0)] * 2
+    assert seen == [(1, 0.5, 1.0), (2, 0.5, 1.0), (4, 0.5, 1.0)] * 2
 
 
 @pytest.mark.parametrize("min_child, n_leaves", [(1, 2), (2, 1)])
@@ -112,7 +112,8 @@ def test_an_oversized_model_is_refused(noisy, monkeypatch):
 
 def test_the_size_of_the_cluster_does_not_change_the_model(spark, monkeypatch):
     monkeypatch.setattr("riskloom.learning.examples._VALUES_WORTH_A_TASK", 2_000)
-    rows = spark.range(40_000).selectExpr("id AS row_id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) AS label")
+    label = "int(sin(id) > cos(7 * id)) AS label"
+    rows = spark.range(40_000).selectExpr("id AS row_id", "sin(id) AS x", label)
     models = []
     for cores in (2, 3):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)

@@ -137,4 +137,5 @@ def test_totals_follow_the_log_role_in_datasets_and_in_new_books(inputs):
     totals = [name for name in prepared.columns if name.startswith("sum_")]
     assert len(totals) == 5 and "sum_contract_loan_amount" not in totals
     expected = prepared.join(HISTORY.prepare(inputs.records).select("row_id", derived[2]), "row_id")
-    assert_same_rows(with_model_inputs(inputs.records, derived)[["row_id", *derived]], expected[["row_id", *derived]])
+    rederived = with_model_inputs(inputs.records, derived)
+    assert_same_rows(rederived.select("row_id", *derived), expected.select("row_id", *derived))

@@ -52,7 +52,7 @@ def test_a_holdout_by_borrower_keeps_each_borrower_on_one_side(spark, sample_dir
 
 
 def test_dealing_folds_moves_no_row_and_keeps_tiny_strata_even(spark):
-    rows = spark.range(103).selectExpr("id AS row_id", "CASE WHEN id < 2 THEN 1 WHEN id > 2 THEN 0 END AS label")
-    dealt = with_stratified_fold(rows)
+    label = "CASE WHEN id < 2 THEN 1 WHEN id > 2 THEN 0 END AS label"
+    dealt = with_stratified_fold(spark.range(103).selectExpr("id AS row_id", label))
     assert "Exchange" not in physical_plan(dealt)
-    assert sorted(row["count"] for row in dealt.groupBy("label", "fold").count().collect()) == [1] * 3 + [20] * 5
+    assert sorted(n for *_, n in dealt.groupBy("label", "fold").count().collect()) == [1] * 3 + [20] * 5

@@ -140,7 +140,8 @@ def test_staged_areas_equal_their_definition_in_jobs_of_bounded_size(
 @pytest.mark.parametrize("code", [3.0, -0.0, 2.5, 1e7, -123456789.0, 1e16, 1.5e-7, 12345678.5])
 def test_a_code_has_one_spelling_in_levels_and_in_splits(spark, code):
     rows = frame(spark, "a double", [(code,)])
-    split = Node(feature="a", left_levels=rows.select(level_text(rows, "a")).first(), children=(Node(1.0), Node()))
+    levels = tuple(rows.select(level_text(rows, "a")).first())
+    split = Node(feature="a", left_levels=levels, children=(Node(1.0), Node()))
     assert Ensemble((split,)).score(rows).first().margin == 1.0
 
 
