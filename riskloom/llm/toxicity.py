@@ -32,8 +32,10 @@ COMMON_INSULTS = (
 # With these, a lone rude word stays just below a score of one half, and an aimed one is well above.
 _FIRST_WEIGHT, _FIRST_BIAS = 3.0, -3.5
 _PENALTY = 0.1
-# A term is worth a weight if it multiplies the odds of toxicity by this, at a G-test level of 0.001.
-_LEAST_ODDS_RATIO, _LEAST_SIGNIFICANCE = 5, 10.83
+# A term is worth a weight if some toxic documents have it, several times as often as clean ones do, and
+# a G-test rules out chance at the level of 0.001.
+_LEAST_DOCUMENTS, _LEAST_ODDS_RATIO, _LEAST_SIGNIFICANCE = 3, 5, 10.83
+_EXPLAINED_FROM = 0.9
 
 
 @dataclass(frozen=True)
@@ -70,12 +72,15 @@ class ToxicityModel:
         labelled = texts_of(docs, id_col, text_col).join(chosen, DOC_ID)
         example = F.struct(F.xxhash64(TEXT).alias("key"), F.max(LABEL).cast("int").alias(LABEL))
         examples = stash(labelled.groupBy(TEXT).agg(example.alias(DOC_ID)))
-        sizes = Counter(dict(examples.groupBy(F.col(DOC_ID)[LABEL]).count().collect()))
-        if not sizes:
+        if examples.isEmpty():
             return self
-        new_terms = self._telling_terms(examples, sizes[1], sizes[0], max_new_terms)
-        widened = replace(self, lexicon=dict.fromkeys(new_terms, 0.0) | dict(self.lexicon))
-        return widened._reweighted(examples, sizes[1], sizes[0])
+        terms = self._telling_terms(examples, max_new_terms)
+        model = self._reweighted(examples, terms)
+        # A rare kind of toxicity, as in a small language, stands out once the common kinds are set aside.
+        toxic = model.score(examples.where(F.col(DOC_ID)[LABEL] == 1))
+        explained = F.broadcast(stash(toxic.where(F.col("score") >= _EXPLAINED_FROM).select(DOC_ID)))
+        more = self._telling_terms(examples.join(explained, DOC_ID, "left_anti"), max_new_terms - len(terms))
+        return self._reweighted(examples, terms | more) if more - terms else model
 
     def score(self, docs: DataFrame, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
         """One row per input row: ``doc_id``, a ``score`` from 0 to 1, and the ``terms`` matched.
@@ -95,9 +100,10 @@ class ToxicityModel:
         texts = texts_of(docs, id_col, text_col)
         return map_texts(texts, score_texts, "score double, terms array<string>")
 
-    def _telling_terms(self, examples: DataFrame, n_toxic: int, n_clean: int, most: int) -> list[str]:
-        if not (n_toxic and n_clean):
-            return []
+    def _telling_terms(self, examples: DataFrame, most: int) -> set[str]:
+        n_toxic, n_clean = _label_counts(examples)
+        if n_toxic < _LEAST_DOCUMENTS or not n_clean:
+            return set()
         grammar = self.grammar
 
         def count_terms(ids: pa.Array, texts: pa.Array) -> dict:
@@ -118,17 +124,18 @@ class ToxicityModel:
             expected = (toxic + clean) * size / (n_toxic + n_clean)
             return F.coalesce(2 * seen * F.log(seen / expected), F.lit(0.0))
 
+        enough = F.greatest(_LEAST_ODDS_RATIO * clean * n_toxic / n_clean, F.lit(_LEAST_DOCUMENTS))
         tested = counted.groupBy("term").agg(
             (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("significance"),
-            (toxic * n_clean >= _LEAST_ODDS_RATIO * clean * n_toxic).alias("is_strong"),
+            (toxic >= enough).alias("is_strong"),
         )
         telling = tested.where(F.col("is_strong") & (F.col("significance") >= _LEAST_SIGNIFICANCE))
-        return [row.term for row in telling.orderBy(F.desc("significance"), "term").take(most)]
+        return {row.term for row in telling.orderBy(F.desc("significance"), "term").take(most)}
 
-    def _reweighted(self, examples: DataFrame, n_toxic: int, n_clean: int) -> Self:
+    def _reweighted(self, examples: DataFrame, new_terms: set[str]) -> Self:
         """Only matches are fetched. All examples without one enter the fit as two weighted rows."""
-        places = {term: place for place, term in enumerate(sorted(self.lexicon), start=1)}
-        grammar = self.grammar
+        places = {term: place for place, term in enumerate(sorted({*self.lexicon, *new_terms}), start=1)}
+        grammar, (n_toxic, n_clean) = self.grammar, _label_counts(examples)
 
         def list_matches(ids: pa.Array, texts: pa.Array) -> dict:
             found = [grammar.match(text, places) for text in _decoded(texts)]
@@ -146,7 +153,7 @@ class ToxicityModel:
         labels = labels[firsts]
         unmatched = [n_toxic - labels.sum(), n_clean - (1 - labels).sum()]
         counts, labels = np.append(np.ones(len(labels)), unmatched), np.append(labels, [1, 0])
-        before = np.array([self.bias, *(self.lexicon[term] for term in places)])
+        before = np.array([self.bias, *(self.lexicon.get(term, 0.0) for term in places)])
 
         def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
             margins = weights[0] + np.bincount(rows, weights[terms] * amounts, len(labels))
@@ -162,5 +169,10 @@ class ToxicityModel:
         return replace(self, lexicon=lexicon, bias=best[0])
 
 
+def _label_counts(examples: DataFrame) -> tuple[int, int]:
+    label = F.col(DOC_ID)[LABEL]
+    return tuple(examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first())
+
+
 def _decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts)

@@ -52,7 +52,11 @@ def test_a_composition_weighs_like_its_parts_in_turn():
     def outputs(machine: Transducer, word: str) -> Counter:
         paths, totals = [(0, "", 1.0)], Counter()
         for symbol in word:
-            paths = [(to, out + new, w * v) for at, out, w in paths for to, new, v in machine.arcs[at][symbol]]
+            paths = [
+                (target, out + written, so_far * weight)
+                for state, out, so_far in paths
+                for target, written, weight in machine.arcs[state][symbol]
+            ]
         for state, out, weight in paths:
             totals[out] += weight * machine.finals[state]
         return totals
@@ -82,13 +86,21 @@ def test_insults_of_an_unknown_language_are_learned_despite_a_flood_of_copies(sp
     table = frame(spark, "doc_id long, text string, label int", rows)
     model = ToxicityModel.untrained().fit(table, table)
     unseen = labelled_corpus(5000, 240) + [(-1, f"{LONG_TEXT} You zrak vlomp.", 1), (-2, "Not a zrak.", 0)]
-    scores = {row.doc_id: row.score for row in model.score(documents(spark, [r[:2] for r in unseen])).collect()}
+    scores = dict(model.score(documents(spark, [row[:2] for row in unseen])).drop("terms").collect())
     assert sum((scores[doc_id] >= 0.5) != label for doc_id, _, label in unseen) <= 1
     assert scores[-1] > 0.9 and scores[-2] < 0.1
 
 
+def test_a_rare_insult_is_learned_beside_a_common_one(spark):
+    endings = [(" You zrak.", 1)] * 200 + [(" You vlomp.", 1)] * 4 + [("", 0)] * 200
+    rows = [(n, prose(n, 30) + ending, label) for n, (ending, label) in enumerate(endings)]
+    table = frame(spark, "doc_id long, text string, label int", rows)
+    assert {"zrak", "vlomp"} <= set(ToxicityModel.untrained().fit(table, table).lexicon)
+
+
 def test_awkward_rows(spark, awkward):
-    labels = frame(spark, "doc_id long, label int", [(1, 0), (5, 0), (5, 1), (6, 0), (6, 0), (8, None), (None, 1)])
+    given = [(1, 0), (5, 0), (5, 1), (6, 0), (6, 0), (8, None), (None, 1)]
+    labels = frame(spark, "doc_id long, label int", given)
     untrained = ToxicityModel.untrained()
     scored = untrained.fit(awkward, labels).score(awkward).collect()
     assert Counter(row.doc_id for row in scored) == Counter(doc_id for doc_id, _ in AWKWARD_ROWS)
