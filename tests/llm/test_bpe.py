@@ -58,7 +58,9 @@ def test_a_passage_is_cut_alike_wherever_it_stands():
     assert len(alone) > 10 and set(alone[2:-1]) <= set(embedded)
 
 
-@pytest.mark.parametrize("table_bytes, least_reused, most_reused", [(2**20, 0.5, 1), (2000, 0.05, 0.5), (0, 0, 0)])
+@pytest.mark.parametrize(
+    "table_bytes, least_reused, most_reused", [(2**20, 0.5, 1), (2000, 0.05, 0.5), (0, 0, 0)]
+)
 def test_ids_are_exact_however_much_is_reused(
     spark, tokenizer, plain_tokenizer, table_bytes, least_reused, most_reused
 ):

@@ -6,7 +6,6 @@ import re
 from collections import defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from riskloom.llm.exact_dedup import drop_copies, frequent_winners, mark_copies
 from tests.llm.corpora import AWKWARD_ROWS, assert_columns_intact, documents, prose
@@ -22,6 +21,10 @@ def groups_by_hand(rows) -> dict[str, list[tuple]]:
     return groups
 
 
+def winners_by_hand(rows) -> list[tuple]:
+    return [group[0] for group in groups_by_hand(rows).values()]
+
+
 def verdicts_by_hand(rows) -> list[tuple]:
     return [
         (doc_id, group[0][0], len(group), doc_id == group[0][0], digest)
@@ -44,12 +47,12 @@ def skewed_rows():
 def test_the_split_never_changes_the_result(spark, skewed_rows, counters):
     docs = documents(spark, skewed_rows)
     assert_same_rows(mark_copies(docs, counters), verdicts_by_hand(skewed_rows))
-    assert_same_rows(drop_copies(docs, counters), [rows[0] for rows in groups_by_hand(skewed_rows).values()])
+    assert_same_rows(drop_copies(docs, counters), winners_by_hand(skewed_rows))
 
 
 def test_just_the_digests_above_the_share_are_broadcast(spark):
-    digest = F.expr("CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 WHEN id % 18 = 2 THEN -3 ELSE id END")
-    digests = spark.range(1800).select(F.col("id").alias("doc_id"), F.lit(5).alias("n_chars"), digest.alias("digest"))
+    digest = "CASE WHEN id % 3 = 0 THEN -1 WHEN id % 9 = 1 THEN -2 WHEN id % 18 = 2 THEN -3 ELSE id END"
+    digests = spark.range(1800).selectExpr("id AS doc_id", "5 AS n_chars", f"{digest} AS digest")
     assert_same_rows(frequent_winners(digests, counters=10), [(-1, 0, 600), (-2, 1, 200)])
 
 
@@ -57,7 +60,7 @@ def test_just_the_digests_above_the_share_are_broadcast(spark):
 def test_awkward_rows(awkward, counters):
     assert_same_rows(mark_copies(awkward, counters), verdicts_by_hand(AWKWARD_ROWS))
     kept = drop_copies(awkward, counters)
-    assert_same_rows(kept.select("doc_id", "text"), [rows[0] for rows in groups_by_hand(AWKWARD_ROWS).values()])
+    assert_same_rows(kept.select("doc_id", "text"), winners_by_hand(AWKWARD_ROWS))
     assert_columns_intact(kept, awkward)
 
 

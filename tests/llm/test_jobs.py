@@ -39,7 +39,7 @@ def test_jobs_match_their_sql(spark, sample_dir, job, sql, table):
 def test_pieces_carry_the_checksums_of_their_tokens(spark, tiny_dir, texts, plain_tokenizer):
     ids = {doc_id: np.array([*plain_tokenizer.encode(text).ids, 0], "<u4") for doc_id, text in texts.items()}
     pieces = jobs.pack_documents(spark, tiny_dir).toPandas()
-    assert pieces.groupby("doc_id").length.sum().to_dict() == {doc_id: len(own) for doc_id, own in ids.items()}
+    assert pieces.groupby("doc_id").length.sum().to_dict() == {n: len(own) for n, own in ids.items()}
     for piece in pieces.itertuples():
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     assert pieces.sequence_id.nunique() <= 1.01 * pieces.length.sum() / 2048 + 1
@@ -47,7 +47,7 @@ def test_pieces_carry_the_checksums_of_their_tokens(spark, tiny_dir, texts, plai
 
 def test_the_round_trip_gives_the_digests_of_ids_and_text(spark, tiny_dir, texts, plain_tokenizer):
     ids = {doc_id: np.array(plain_tokenizer.encode(text).ids, "<u4") for doc_id, text in texts.items()}
-    expected = [(n, len(ids[n]), sha256(ids[n].tobytes()), sha256(text.encode())) for n, text in texts.items()]
+    expected = [(n, len(own), sha256(own.tobytes()), sha256(texts[n].encode())) for n, own in ids.items()]
     assert_same_rows(jobs.encode_and_decode(spark, tiny_dir).drop("reused_bytes"), expected)
 
 
@@ -74,9 +74,12 @@ def test_sharding_again_edits_the_stored_map(spark, tiny_dir, texts, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "job, label, modulus, remainder", [(jobs.score_quality, "quality", 4, 2), (jobs.score_toxicity, "toxic", 5, 0)]
+    "job, label, modulus, remainder",
+    [(jobs.score_quality, "quality", 4, 2), (jobs.score_toxicity, "toxic", 5, 0)]
 )
-def test_held_out_labels_are_predicted_and_never_used(spark, sample_dir, tmp_path, job, label, modulus, remainder):
+def test_held_out_labels_are_predicted_and_never_used(
+    spark, sample_dir, tmp_path, job, label, modulus, remainder
+):
     scores, labels = job(spark, sample_dir).toArrow(), load(sample_dir, "labels").to_pandas()
     is_held_out = labels.doc_id.map(lambda doc_id: zlib.crc32(str(doc_id).encode()) % modulus == remainder)
     tested = scores.to_pandas().merge(labels[is_held_out], on="doc_id")

@@ -83,7 +83,7 @@ def test_only_longer_documents_are_cut_and_sequences_hold_their_tokens(spark, to
         sequence = sequences[piece.sequence_id]
         assert (piece.piece, piece.start) == (len(lengths[piece.doc_id]), len(rebuilt[piece.doc_id]))
         assert sequence.doc_ids[sequence.offsets.index(piece.offset)] == piece.doc_id
-        rebuilt[piece.doc_id] += np.frombuffer(sequence.token_ids, "<u4", piece.length, 4 * piece.offset).tolist()
+        rebuilt[piece.doc_id].extend(np.frombuffer(sequence.token_ids, "<u4", piece.length, 4 * piece.offset))
         lengths[piece.doc_id].append(piece.length)
     assert list(rebuilt.values()) == [[*plain_tokenizer.encode(text).ids, 7] for text in texts]
     assert list(lengths.values())[:5] == [[31], [32], [1, 32], [32, 32], [1, 32, 32]]

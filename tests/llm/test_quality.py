@@ -5,7 +5,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.llm.fitting import bounded_sample, softplus
-from riskloom.llm.quality import QualityModel, keep_good, measure_documents, non_negative_risk, score_documents
+from riskloom.llm.quality import (
+    QualityModel,
+    keep_good,
+    measure_documents,
+    non_negative_risk,
+    score_documents,
+)
 from tests.llm.corpora import AWKWARD_ROWS, assert_columns_intact, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -35,7 +41,7 @@ def test_the_risk_is_never_below_that_on_the_positives_and_its_gradient_is_right
     clamped = []
     for weights in (np.array([0.1, -0.2, 0.1]), np.array([3.0, 3.0, 3.0])):
         risk, gradient = non_negative_risk(weights, positives, unlabelled, 0.8)
-        nudged = [non_negative_risk(weights + step, positives, unlabelled, 0.8)[0] for step in 1e-6 * np.eye(3)]
+        nudged = [non_negative_risk(w, positives, unlabelled, 0.8)[0] for w in weights + 1e-6 * np.eye(3)]
         assert (np.array(nudged) - risk) / 1e-6 == pytest.approx(gradient, abs=1e-5)
         floor = 0.8 * softplus(-positives @ weights).mean()
         assert risk >= floor
@@ -61,7 +67,8 @@ def test_awkward_rows(spark):
     assert scores.score[scores.doc_id == 5].nunique() == 1
     kept = keep_good(docs, trusted)
     assert kept.count() == (scores.score >= 0.7).sum()
-    assert_same_rows(kept.where("doc_id BETWEEN 1 AND 9 OR doc_id IS NULL")[["doc_id", "text"]], AWKWARD_ROWS[3:-1])
+    awkward_kept = kept.where("doc_id BETWEEN 1 AND 9 OR doc_id IS NULL")
+    assert_same_rows(awkward_kept.select("doc_id", "text"), AWKWARD_ROWS[3:-1])
     assert_columns_intact(kept, docs)
 
 

@@ -16,6 +16,10 @@ from tests.llm.corpora import AWKWARD_ROWS, assert_columns_intact, documents, pr
 from tests.support import assert_same_rows, frame, settings_of
 
 
+def mask(bits) -> int:
+    return sum(1 << bit for bit in bits)
+
+
 def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
@@ -37,7 +41,8 @@ def groups_by_hand(links) -> set[frozenset]:
 
 
 def groups_found(components) -> set[frozenset]:
-    return {frozenset(row[1]) for row in components.groupBy("component").agg(F.collect_list("node")).collect()}
+    grouped = components.groupBy("component").agg(F.collect_list("node"))
+    return {frozenset(nodes) for _, nodes in grouped.collect()}
 
 
 def test_a_word_decodes_to_one_codeword_or_to_six():
@@ -48,7 +53,7 @@ def test_a_word_decodes_to_one_codeword_or_to_six():
 
 @pytest.mark.parametrize("max_distance", [1, 2, 3])
 def test_every_way_of_flipping_bits_leaves_a_shared_key(max_distance):
-    flips = [sum(1 << bit for bit in bits) for n in range(max_distance + 1) for bits in combinations(range(64), n)]
+    flips = [mask(bits) for n in range(max_distance + 1) for bits in combinations(range(64), n)]
     rng = random.Random(0)
     for original in [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(6))]:
         keys, owners = fuzzy_keys(np.array([signed(original ^ flip) for flip in flips]), max_distance)
@@ -73,12 +78,14 @@ def test_links_connect_what_all_pairs_would_even_in_crowded_buckets(spark, max_d
     rng = random.Random(1)
     centres = [rng.getrandbits(64) for _ in range(40)]
     values = {
-        rng.choice([centres[0], rng.choice(centres)]) ^ sum(1 << bit for bit in rng.sample(range(64), rng.randrange(6)))
+        rng.choice([centres[0], rng.choice(centres)]) ^ mask(rng.sample(range(64), rng.randrange(6)))
         for _ in range(700)
     }
-    close = [(signed(a), signed(b)) for a, b in combinations(values, 2) if (a ^ b).bit_count() <= max_distance]
+    pairs = combinations(values, 2)
+    close = [(signed(a), signed(b)) for a, b in pairs if (a ^ b).bit_count() <= max_distance]
     prints = frame(spark, "fingerprint long", [(signed(value),) for value in values] * 2)
-    assert groups_by_hand(link_fingerprints(prints, max_distance, part_rows).collect()) == groups_by_hand(close)
+    links = link_fingerprints(prints, max_distance, part_rows).collect()
+    assert groups_by_hand(links) == groups_by_hand(close)
 
 
 def test_components_of_a_chain_a_star_and_scattered_links(spark, monkeypatch, as_if_large):
@@ -108,7 +115,8 @@ def test_near_copies_are_grouped_and_one_of_each_group_stays(spark, either_size)
 
 def test_awkward_rows(awkward):
     named_after = [1, 1, 1, 4, 5, 5, 6, 6, 6, None, 5, 1]
-    expected = [(n, signed(fingerprint_by_hand(text)), first) for (n, text), first in zip(AWKWARD_ROWS, named_after)]
+    ids, texts = zip(*AWKWARD_ROWS)
+    expected = zip(ids, map(signed, map(fingerprint_by_hand, texts)), named_after)
     assert_same_rows(group_near_copies(awkward), expected)
     kept = drop_near_copies(awkward)
     assert_same_rows(kept.select("doc_id", "text"), [AWKWARD_ROWS[n] for n in (0, 3, 4, 6, 7, 9)])

@@ -25,7 +25,11 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, int]]:
         site, page = prose(seed * count + n, 2).lower().strip(".").split()
         noise = "".join(rng.choices(string.ascii_lowercase + string.digits * 2, k=18))
         good = f"https://www.{site}.{rng.choice(['example', 'test'])}/{page}{rng.choice(['', '?p=1'])}"
-        bad = [f"https://{noise}.test/{page}", f"{good}?a=1&b=2&c=3&d=4", f"https://www.{site}.invalid/{page}"]
+        bad = [
+            f"https://{noise}.test/{page}",
+            f"{good}?a=1&b=2&c=3&d=4",
+            f"https://www.{site}.invalid/{page}",
+        ]
         urls.append((rng.choice(bad), 1) if n % 3 == 0 else (good, 0))
     return urls
 

@@ -40,7 +40,8 @@ def test_results_are_exact_with_ties_and_a_hot_vector(spark, bits, block_values)
 
 def test_few_exact_vectors_are_read(spark):
     rows = list(enumerate(np.random.default_rng(1).normal(size=(8000, 16)).tolist()))
-    found = ApproximationFile.build(vectors_of(spark, rows)).search(vectors_of(spark, rows[:4]), k=5, skip_own=False)
+    index = ApproximationFile.build(vectors_of(spark, rows))
+    found = index.search(vectors_of(spark, rows[:4]), k=5, skip_own=False)
     assert_same_rows(found.drop("n_read"), top_by_hand(rows, rows[:4], k=5, skip_own=False))
     assert 5 <= found.agg(F.avg("n_read")).first()[0] < 25
 
@@ -52,7 +53,8 @@ def test_awkward_rows(spark):
     index = ApproximationFile.build(vectors)
     assert_same_rows(index.search(vectors).drop("n_read"), top_by_hand(usable, dict(usable).items(), k=10))
     wider = [(0, [1.0, 1.0, 1.0, 9.0])]
-    assert_same_rows(index.search(vectors_of(spark, wider), k=2).drop("n_read"), top_by_hand(usable, wider, k=2))
+    found = index.search(vectors_of(spark, wider), k=2)
+    assert_same_rows(found.drop("n_read"), top_by_hand(usable, wider, k=2))
     assert index.search(vectors.limit(0)).isEmpty()
     assert ApproximationFile.build(vectors.limit(0)).search(vectors).isEmpty()
 
