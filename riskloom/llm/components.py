@@ -6,6 +6,7 @@ the rounds are logarithmic in number and each is smaller than the last. Neighbou
 aggregated, so a node with a third of all links is no hot key.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import batched
 
@@ -22,18 +23,22 @@ LINKS = "a long, b long"
 _BATCHES_AT_ONCE = 50
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
     """For each ``node`` linked to another, its ``component``, which is named after one of its nodes.
 
     ``links`` has the long columns ``a`` and ``b``, without nulls. Their order and repeats do not matter.
+    As the graph shrinks, so does the number of tasks, each of which takes about ``links_per_task``.
     """
-    rounds = []
-    while not (links := stash(_thinned(links, len(rounds)))).isEmpty():
-        first = F.when(_rank("a", len(rounds)) < _rank("b", len(rounds)), F.col("a")).otherwise(F.col("b"))
+    rounds, links = [], stash(links)
+    while n_links := links.count():
+        round_no, n_tasks = len(rounds), math.ceil(n_links / links_per_task)
+        links = stash(_thinned(links, round_no, n_tasks))
+        first = F.when(_rank("a", round_no) < _rank("b", round_no), F.col("a")).otherwise(F.col("b"))
         offers = links.select(F.explode(F.array("a", "b")).alias(NODE), first.alias(COMPONENT))
-        best_offer = F.min_by(COMPONENT, _rank(COMPONENT, len(rounds))).alias(COMPONENT)
-        rounds.append(stash(offers.groupBy(NODE).agg(best_offer)))
-        links = _renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1])
+        best_offer = F.min_by(COMPONENT, _rank(COMPONENT, round_no)).alias(COMPONENT)
+        rounds.append(stash(offers.groupBy(NODE).agg(best_offer).coalesce(n_tasks)))
+        contracted = _renamed(_renamed(links, "a", rounds[-1]), "b", rounds[-1])
+        links = stash(contracted.where(F.col("a") != F.col("b")))
     if not rounds:
         return no_rows(links.sparkSession, f"{NODE} long, {COMPONENT} long")
     components = rounds.pop()
@@ -62,7 +67,7 @@ def _rank(name: str, round_no: int) -> Column:
     return F.xxhash64(F.lit(round_no), name)
 
 
-def _thinned(links: DataFrame, round_no: int) -> DataFrame:
+def _thinned(links: DataFrame, round_no: int, n_tasks: int) -> DataFrame:
     """Drop loops and repeats, and turn what each task sees into stars, which contract in one round."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,7 +78,7 @@ def _thinned(links: DataFrame, round_no: int) -> DataFrame:
             yield pa.record_batch({"a": nodes[members], "b": nodes[centres]})
 
     ordered = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    distinct = ordered.where(F.col("a") != F.col("b")).distinct()
+    distinct = ordered.where(F.col("a") != F.col("b")).distinct().coalesce(n_tasks)
     return distinct.select("a", "b", _rank("a", round_no), _rank("b", round_no)).mapInArrow(to_stars, LINKS)
 
 

@@ -94,11 +94,10 @@ def test_components_of_a_chain_a_star_and_scattered_links(spark, monkeypatch, as
     links += [(rng.randrange(2000, 2200), rng.randrange(2200, 2400)) for _ in range(120)]
     table = frame(spark, "a long, b long", [*links, (3, 2), (7, 7), (9999, 9999)])
     assert groups_found(connected_components(table)) == groups_by_hand(links)
-    with monkeypatch.context() as patch:
-        # Tasks that see a single link at a time leave all the work to the rounds.
-        patch.setattr("riskloom.llm.components._BATCHES_AT_ONCE", 1)
-        with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
-            assert groups_found(connected_components(table)) == groups_by_hand(links)
+    # Tasks that see a single link at a time leave all the work to the rounds.
+    monkeypatch.setattr("riskloom.llm.components._BATCHES_AT_ONCE", 1)
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        assert groups_found(connected_components(table, links_per_task=50)) == groups_by_hand(links)
     assert connected_components(table.limit(0)).isEmpty()
 
 
