@@ -19,6 +19,7 @@ import random
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +33,7 @@ from riskloom.functions.values import constant_array
 from riskloom.learning.examples import VECTOR, Examples
 from riskloom.learning.leaf_sums import LEAST_CURVATURE, NextTree, leaf_sums
 from riskloom.learning.settings import LOGISTIC, BoostingSettings
-from riskloom.runtime import checkpoint, in_parallel
+from riskloom.runtime import checkpoint, in_parallel, together
 from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
 from riskloom.trees.ensemble import MAX_NODES, Ensemble
@@ -102,7 +103,7 @@ class _Growth:
         return len(self._values) < len(self._trees)
 
     def choose_splits(self, examples: Examples) -> RandomForestRegressionModel:
-        """Begin a stage with a least-squares forest on the Newton steps, weighted by curvature."""
+        """The next stage's splits: a least-squares forest on the Newton steps, weighted by curvature."""
         stage = self.stages.pop(0)
         # MLlib takes both limits relative to the total weight of the rows.
         leaf_share = stage.min_child / self._curvature
@@ -126,9 +127,11 @@ class _Growth:
         self._n_nodes += forest.totalNumNodes
         if self._n_nodes > MAX_NODES:
             raise ValueError(f"The model has over {MAX_NODES} nodes; raise min_child or lower depth")
-        self._trees, self._values = examples.read_trees(forest), []
         return forest
 
+    def begin_stage(self, examples: Examples, forest: RandomForestRegressionModel) -> None:
+        self._trees, self._values = examples.read_trees(forest), []
+
     def next_tree(self) -> NextTree:
         n_leaves, settings = len(self._trees[len(self._values)].leaves()), self._settings
         loss = (settings.loss == LOGISTIC, settings.default_weight)
@@ -152,11 +155,18 @@ class _Growth:
 
 def _next_stage(examples: Examples, growing: Sequence[_Growth]) -> DataFrame:
     """Choose every fit's next splits side by side, and write down the leaves that each row reaches."""
-    rows = examples.rows
-    for forest in in_parallel(rows.sparkSession, lambda own: own.choose_splits(examples), growing):
-        rows = forest.transform(rows)
-    as_numbers = {own.leaves: vector_to_array(own.leaves).cast("array<int>") for own in growing}
-    return checkpoint(rows.withColumns(as_numbers))
+    spark = examples.rows.sparkSession
+    forests = in_parallel(spark, lambda own: own.choose_splits(examples), growing)
+
+    def route() -> DataFrame:
+        rows = examples.rows
+        for forest in forests:
+            rows = forest.transform(rows)
+        as_numbers = {own.leaves: vector_to_array(own.leaves).cast("array<int>") for own in growing}
+        return checkpoint(rows.withColumns(as_numbers))
+
+    reading = (partial(own.begin_stage, examples, forest) for own, forest in zip(growing, forests))
+    return together(spark, route, *reading)[0]
 
 
 def _stages(settings: BoostingSettings) -> Iterator[BoostingSettings]:
