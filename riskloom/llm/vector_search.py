@@ -45,9 +45,10 @@ def integer_vectors(
     values = column(vector_col).cast("array<double>")
     is_finite = F.forall(values, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     energy = F.aggregate(values, F.lit(0.0), lambda total, x: total + F.pow(F.abs(scale * x) + 1, 2))
-    whole = F.when(energy < 2.0**62, F.transform(values, lambda x: F.floor(scale * x))).otherwise(
-        F.raise_error("A vector is too long for exact 64-bit scores; lower the scale")
-    )
+    refusal = F.raise_error("A vector is too long for exact 64-bit scores; lower the scale")
+    scaled = F.transform(values, lambda x: F.floor(scale * x))
+    # Spark may evaluate this before the filter below, so it must not fail on the rows that are left out.
+    whole = F.when(is_finite & (energy >= 2.0**62), refusal).when(is_finite, scaled)
     usable = rows.where(column(id_col).isNotNull() & is_finite)
     return usable.select(column(id_col).cast("long").alias(VEC_ID), whole.alias(VECTOR))
 

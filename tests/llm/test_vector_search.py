@@ -46,10 +46,11 @@ def test_few_exact_vectors_are_read(spark):
     assert 5 <= found.agg(F.avg("n_read")).first()[0] < 25
 
 
-def test_awkward_rows(spark):
+def test_awkward_rows(spark, tmp_path):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (2, [0.5]), (3, []), (4, [-1.0, 0.0, 3.0]), (5, [1e6, -1e-9])]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf, 1.0]), (None, [1.0])]
-    vectors = vectors_of(spark, usable + unusable)
+    frame(spark, EMBEDDINGS, usable + unusable).write.parquet(f"{tmp_path}/embeddings")
+    vectors = integer_vectors(spark.read.parquet(f"{tmp_path}/embeddings"))
     index = ApproximationFile.build(vectors)
     assert_same_rows(index.search(vectors).drop("n_read"), top_by_hand(usable, dict(usable).items(), k=10))
     wider = [(0, [1.0, 1.0, 1.0, 9.0])]
