@@ -5,30 +5,33 @@ byte per dimension that names its cell. A scan of those bytes bounds every score
 Exact vectors are then read, best bound first, only until the k-th result is certain. The distance
 here is the negated score, so the highest upper bound of a score is the lowest bound of a distance.
 
-Both the index and the queries are dealt into blocks of bounded size. Each block of the index is a
-file of its own, and a task searches one for one block of queries and passes on k rows per query.
-Neither side is broadcast or collected, so both may be of any size.
+The cells and the queries are dealt into blocks of bounded size, and a task scans one block for one
+block of queries. The scan leaves each query a shortlist, and only those exact vectors are fetched.
+Where the bounds tell too few rows apart, as among copies, the query goes to the vectors instead and
+reads them block by block. Neither side is collected, so both may be of any size.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from riskloom.llm.batches import cut, flatten
 from riskloom.llm.columns import column
 from riskloom.operators.sketches import MAX_SKETCHES
+from riskloom.operators.skew import lookup
 from riskloom.runtime import stash
 
-VEC_ID, VECTOR = "vec_id", "vector"
+VEC_ID, VECTOR, QUERY_ID = "vec_id", "vector", "query_id"
 
-_FOUND = "query_id long, vec_id long, score long, n_read long"
+_BOUNDED = {QUERY_ID: "long", "address": "long", "at_least": "double", "at_most": "double"}
+_FOUND = {QUERY_ID: "long", VEC_ID: "long", "score": "long", "n_read": "long"}
 _BOUNDS_AT_ONCE = 2**21
 # Bounds are computed in floating point, and widened by far more than its rounding can amount to.
 _ROUNDING = 1e-9
@@ -55,7 +58,12 @@ def integer_vectors(
 
 @dataclass(frozen=True)
 class ApproximationFile:
-    """Stored ``vec_id``, ``vector`` and ``cells``, and each dimension's cell edges as a row of ``edges``."""
+    """An index of vectors.
+
+    Attributes:
+        rows: A stored table of ``vec_id``, ``vector``, ``cells``, and an ``address`` that never repeats.
+        edges: A row of cell edges for each dimension.
+    """
 
     rows: DataFrame
     edges: np.ndarray
@@ -78,44 +86,178 @@ class ApproximationFile:
                 cells[:, dimension] = np.searchsorted(own_edges[1:-1], values[:, dimension])
             return cut(cells.ravel(), np.arange(len(cells) + 1) * len(edges)).cast(pa.binary())
 
-        return cls(stash(vectors.withColumn("cells", cells_of(VECTOR))), edges)
+        added = {"cells": cells_of(VECTOR), "address": F.monotonically_increasing_id()}
+        return cls(stash(vectors.withColumns(added)), edges)
 
     def search(
-        self, queries: DataFrame, k: int = 10, skip_own: bool = True, block_values: int = 2**22
+        self,
+        queries: DataFrame,
+        k: int = 10,
+        skip_own: bool = True,
+        block_values: int = 2**22,
+        spare: int = 50,
     ) -> DataFrame:
         """Each query's ``k`` highest scores, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
         Ties go to the smaller id. A repeated row of the index is a candidate each time; a repeated
         query id is answered once, for its lowest vector. If either side is empty, so is the result.
-        ``n_read`` tells how many exact vectors the query read in the block where the row was found.
+        ``n_read`` tells how many exact vectors the query read: of its shortlist, or else of the block
+        where the row was found.
 
         Args:
             queries: More ``integer_vectors``.
             skip_own: Leave out the rows with the query's own id.
             block_values: About the most components in a block of the index or of the queries.
+            spare: How many rows beyond ``k`` a shortlist holds. A query with more candidates goes
+                through all blocks, so no result depends on it.
         """
-        queries, edges = stash(queries.groupBy(VEC_ID).agg(F.min(VECTOR).alias(VECTOR))), self.edges
-        block_rows = max(block_values // len(edges), 1)
-        cores = queries.sparkSession.sparkContext.defaultParallelism
-        n_files = max(math.ceil(self.rows.count() / block_rows), cores)
-        n_batches = max(math.ceil(queries.count() / block_rows), 1)
-
-        def tiles(rows: DataFrame, own: str, n_own: int, other: str, n_other: int):
-            dealt = rows.withColumn(own, F.pmod(F.xxhash64(VEC_ID, VECTOR), F.lit(n_own)).cast("int"))
-            return dealt.withColumn(other, _each_below(n_other)).groupBy("file", "batch")
-
-        def search_tile(file: pa.Table, batch: pa.Table) -> pa.Table:
-            found = [np.empty((0, 4), np.int64), *_search_file(file, batch, edges, k, skip_own)]
-            return pa.table(list(np.concatenate(found).T), ["query_id", VEC_ID, "score", "n_read"])
-
-        files = tiles(self.rows, "file", n_files, "batch", n_batches)
-        batches = tiles(queries, "batch", n_batches, "file", n_files)
-        rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), VEC_ID))
-        found = files.cogroup(batches).applyInArrow(search_tile, _FOUND)
-        ranked = found.select("query_id", rank.alias("rank"), VEC_ID, "score", "n_read")
+        if k < 1 or spare < 0:
+            raise ValueError("k must be at least 1, and spare at least 0")
+        queries = stash(queries.groupBy(F.col(VEC_ID).alias(QUERY_ID)).agg(F.min(VECTOR).alias(VECTOR)))
+        search = _Search(self.edges, k, skip_own, k + spare, max(block_values // len(self.edges), 1))
+        candidates = stash(search.shortlists(self.rows.drop(VECTOR), queries))
+        listed = candidates.where("is_complete").select(QUERY_ID, "address", "at_most")
+        fetched = lookup(listed, self.rows.drop("cells"), ["address"], "inner")
+        found = search.read_shortlists(fetched, queries)
+        crowded = candidates.where(~F.col("is_complete"))
+        if not crowded.isEmpty():
+            others = stash(queries.join(crowded, QUERY_ID, "left_semi"))
+            found = found.union(search.read_blocks(self.rows, others))
+        rank = F.row_number().over(W.partitionBy(QUERY_ID).orderBy(F.desc("score"), VEC_ID))
+        ranked = found.select(QUERY_ID, rank.alias("rank"), VEC_ID, "score", "n_read")
         return ranked.where(F.col("rank") <= k)
 
 
+class _Candidates(NamedTuple):
+    """A query, and the places in a block of the rows that it may want, with their bounds, best first."""
+
+    query_id: int
+    query: np.ndarray
+    places: np.ndarray
+    at_most: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The settings and the steps of one search. It holds no table, so it can travel with the tasks."""
+
+    edges: np.ndarray
+    k: int
+    skip_own: bool
+    most_listed: int
+    block_rows: int
+
+    def shortlists(self, cells: DataFrame, queries: DataFrame) -> DataFrame:
+        """The best candidates of each query by their bounds, and whether its list ``is_complete``.
+
+        One row more than a list may hold is carried along. If the k-th best lower bound rules that
+        one out, it also rules out all that were not carried.
+        """
+
+        def scan(block: pa.Table, batch: pa.Table) -> Iterator[tuple]:
+            addresses, best = block["address"].to_numpy(), slice(self.most_listed + 1)
+            for own, at_least in self._candidates(block, batch):
+                yield own.query_id, addresses[own.places[best]], at_least[best], own.at_most[best]
+
+        of_query = W.partitionBy(QUERY_ID)
+        place = F.row_number().over(of_query.orderBy(F.desc("at_most"), "address"))
+        whole = of_query.orderBy(F.desc("at_least")).rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
+        return (
+            _cogrouped(*self._tiles(cells, queries), scan, _BOUNDED)
+            .withColumn("place", place)
+            .where(F.col("place") <= self.most_listed + 1)
+            .withColumn("assured", F.nth_value("at_least", self.k).over(whole))
+            .where(F.col("assured").isNull() | (F.col("at_most") >= F.col("assured")))
+            .withColumn("is_complete", F.count("*").over(of_query) <= self.most_listed)
+            .select(QUERY_ID, "address", "at_most", "is_complete")
+        )
+
+    def read_shortlists(self, fetched: DataFrame, queries: DataFrame) -> DataFrame:
+        """Each query's best rows among the vectors that were fetched for it."""
+
+        def read(lists: pa.Table, batch: pa.Table) -> Iterator[tuple]:
+            lists = lists.sort_by([(QUERY_ID, "ascending"), ("at_most", "descending")])
+            owners, at_most = lists[QUERY_ID].to_numpy(), lists["at_most"].to_numpy()
+            ids, vectors = lists[VEC_ID].to_numpy(), self._vectors(lists)
+            for query_id, query in zip(batch[QUERY_ID].to_numpy(), self._vectors(batch)):
+                places = np.arange(*(np.searchsorted(owners, query_id, side) for side in ("left", "right")))
+                own = _Candidates(query_id, query, places, at_most[places])
+                yield _read_until_certain(own, ids, vectors, self.k)
+
+        n_batches = self._n_blocks(queries.count() * self.most_listed, _cores(queries))
+        sides = (rows.withColumn("batch", _dealt(QUERY_ID, n_batches)) for rows in (fetched, queries))
+        return _cogrouped(*(side.groupBy("batch") for side in sides), read, _FOUND)
+
+    def read_blocks(self, rows: DataFrame, queries: DataFrame) -> DataFrame:
+        """Each query's best rows of every block of the index. Candidates never leave their task."""
+
+        def read(block: pa.Table, batch: pa.Table) -> Iterator[tuple]:
+            ids, vectors = block[VEC_ID].to_numpy(), self._vectors(block)
+            for own, _ in self._candidates(block, batch):
+                yield _read_until_certain(own, ids, vectors, self.k)
+
+        return _cogrouped(*self._tiles(rows, queries), read, _FOUND)
+
+    def _tiles(self, rows: DataFrame, queries: DataFrame) -> tuple[GroupedData, GroupedData]:
+        """Both sides grouped so that every block of the index meets every batch of queries once."""
+        n_blocks, n_batches = self._n_blocks(rows.count(), _cores(rows)), self._n_blocks(queries.count(), 1)
+        blocks = rows.withColumns({"block": _dealt("address", n_blocks), "batch": _each_below(n_batches)})
+        batches = queries.withColumns({"block": _each_below(n_blocks), "batch": _dealt(QUERY_ID, n_batches)})
+        return blocks.groupBy("block", "batch"), batches.groupBy("block", "batch")
+
+    def _n_blocks(self, n_rows: int, at_least: int) -> int:
+        return max(math.ceil(n_rows / self.block_rows), at_least)
+
+    def _vectors(self, rows: pa.Table) -> np.ndarray:
+        return _matrix(rows[VECTOR].combine_chunks(), len(self.edges))
+
+    def _candidates(self, block: pa.Table, batch: pa.Table) -> Iterator[tuple[_Candidates, np.ndarray]]:
+        """From the cells alone, each query's candidates in a block, and the least that they can score."""
+        edges, width = self.edges, len(self.edges)
+        ids, query_ids, queries = block[VEC_ID].to_numpy(), batch[QUERY_ID].to_numpy(), self._vectors(batch)
+        cells = flatten(block["cells"].cast(pa.large_binary()).combine_chunks())[0].reshape(-1, width)
+        slack = _ROUNDING * np.abs(edges).max()
+        centres = ((edges[:, 1:] + edges[:, :-1]) / 2)[np.arange(width), cells]
+        radii = (np.diff(edges) / 2 + slack)[np.arange(width), cells]
+        step, kth = max(_BOUNDS_AT_ONCE // len(ids), 1), min(self.k, len(ids))
+        for first in range(0, len(queries), step):
+            some_ids, some = query_ids[first : first + step], queries[first : first + step]
+            middle, doubt = some.astype(float) @ centres.T, np.abs(some).astype(float) @ radii.T
+            if self.skip_own:
+                middle[some_ids[:, None] == ids] = -np.inf
+            for query_id, query, at_least, at_most in zip(some_ids, some, middle - doubt, middle + doubt):
+                assured = max(np.partition(at_least, -kth)[-kth], np.finfo(float).min)
+                possible = np.flatnonzero(at_most >= assured)
+                places = possible[np.argsort(-at_most[possible], kind="stable")]
+                yield _Candidates(query_id, query, places, at_most[places]), at_least[places]
+
+
+def _cogrouped(
+    left: GroupedData,
+    right: GroupedData,
+    work: Callable[[pa.Table, pa.Table], Iterator[tuple]],
+    types: dict[str, str],
+) -> DataFrame:
+    """Apply ``work`` where both sides have rows. It yields columns, in which a single value is repeated."""
+
+    def on_groups(first: pa.Table, second: pa.Table) -> pa.Table:
+        parts = [[np.empty(0, kind) for kind in types.values()]]
+        if first.num_rows and second.num_rows:
+            parts += (list(map(np.copy, np.broadcast_arrays(*part))) for part in work(first, second))
+        return pa.table([np.concatenate(values) for values in zip(*parts)], list(types))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return left.cogroup(right).applyInArrow(on_groups, schema)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _dealt(key: str, count: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+
 def _each_below(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
@@ -140,41 +282,15 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
-def _search_file(
-    file: pa.Table, batch: pa.Table, edges: np.ndarray, k: int, skip_own: bool
-) -> Iterator[np.ndarray]:
-    """For each query, its best rows of one file as [query id, id, score, vectors read]."""
-    if not (file.num_rows and batch.num_rows):
-        return
-    width = len(edges)
-    ids, vectors = file[VEC_ID].to_numpy(), _matrix(file[VECTOR].combine_chunks(), width)
-    query_ids, queries = batch[VEC_ID].to_numpy(), _matrix(batch[VECTOR].combine_chunks(), width)
-    cells = flatten(file["cells"].cast(pa.large_binary()).combine_chunks())[0].reshape(-1, width)
-    slack = _ROUNDING * np.abs(edges).max()
-    centres = ((edges[:, 1:] + edges[:, :-1]) / 2)[np.arange(width), cells]
-    radii = (np.diff(edges) / 2 + slack)[np.arange(width), cells]
-    step, kth = max(_BOUNDS_AT_ONCE // len(ids), 1), min(k, len(ids))
-    for first in range(0, len(queries), step):
-        some_ids, some = query_ids[first : first + step], queries[first : first + step]
-        middle, doubt = some.astype(float) @ centres.T, np.abs(some).astype(float) @ radii.T
-        if skip_own:
-            middle[some_ids[:, None] == ids] = -np.inf
-        assured = np.partition(middle - doubt, -kth, axis=1)[:, -kth]
-        for query_id, query, at_most, least in zip(some_ids, some, middle + doubt, assured):
-            possible = np.flatnonzero(at_most >= max(least, np.finfo(float).min))
-            in_order = possible[np.argsort(-at_most[possible], kind="stable")]
-            scores = _read_until_certain(query, vectors, in_order, at_most[in_order], k)
-            read_ids = ids[in_order[: len(scores)]]
-            best = np.lexsort((read_ids, -scores))[:k]
-            yield np.stack(np.broadcast_arrays(query_id, read_ids[best], scores[best], len(scores)), axis=1)
-
-
-def _read_until_certain(
-    query: np.ndarray, vectors: np.ndarray, in_order: np.ndarray, at_most: np.ndarray, k: int
-) -> np.ndarray:
-    """Exact scores of the first candidates, up to where the k-th best beats every bound that is left."""
-    scores = vectors[in_order[:k]] @ query
-    while len(scores) < len(in_order) and at_most[len(scores)] >= np.partition(scores, -k)[-k]:
-        more = in_order[len(scores) : len(scores) + len(scores) // 4 + 1]
-        scores = np.append(scores, vectors[more] @ query)
-    return scores
+def _read_until_certain(own: _Candidates, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple:
+    """Score the candidates in order until the k-th best beats every bound that is left.
+
+    Returns the query's id, the best ids, their scores, and the number of vectors read.
+    """
+    scores = vectors[own.places[:k]] @ own.query
+    while len(scores) < len(own.places) and own.at_most[len(scores)] >= np.partition(scores, -k)[-k]:
+        more = own.places[len(scores) : len(scores) + len(scores) // 4 + 1]
+        scores = np.append(scores, vectors[more] @ own.query)
+    read_ids = ids[own.places[: len(scores)]]
+    best = np.lexsort((read_ids, -scores))[:k]
+    return own.query_id, read_ids[best], scores[best], len(scores)

@@ -46,6 +46,25 @@ def test_few_exact_vectors_are_read(spark):
     assert 5 <= found.agg(F.avg("n_read")).first()[0] < 25
 
 
+@pytest.mark.parametrize("spare", [0, 3])
+def test_queries_that_outgrow_their_shortlist_lose_nothing(spark, as_if_large, spare):
+    values = np.random.default_rng(2).normal(size=(300, 6))
+    values[7] *= 20
+    rows = [*enumerate(values.tolist()), *[(11, values[11].tolist())] * 150]
+    index = ApproximationFile.build(vectors_of(spark, rows), bits=6)
+    found = index.search(vectors_of(spark, rows[:60]), k=4, block_values=600, spare=spare)
+    assert_same_rows(found.drop("n_read"), top_by_hand(rows, rows[:60], k=4))
+
+
+def test_vectors_that_the_cells_rule_out_are_never_read(spark):
+    rows = list(enumerate(np.random.default_rng(3).normal(size=(2000, 8)).tolist()))
+    close = [vec_id for _, _, vec_id, _ in top_by_hand(rows, rows[:3], k=200)]
+    index = ApproximationFile.build(vectors_of(spark, rows))
+    gutted = index.rows.withColumn("vector", F.when(F.col("vec_id").isin(close), F.col("vector")))
+    found = ApproximationFile(gutted, index.edges).search(vectors_of(spark, rows[:3]), k=3)
+    assert_same_rows(found.drop("n_read"), top_by_hand(rows, rows[:3], k=3))
+
+
 def test_awkward_rows(spark, tmp_path):
     usable = [(1, [1.0, 2.0]), (2, [0.5]), (2, [0.5]), (3, []), (4, [-1.0, 0.0, 3.0]), (5, [1e6, -1e-9])]
     unusable = [(6, None), (7, [1.0, None]), (8, [math.nan]), (9, [-math.inf, 1.0]), (None, [1.0])]
