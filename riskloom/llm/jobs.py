@@ -81,9 +81,16 @@ def search_nearest_vectors(
     return index.search(queries, k).drop("n_read")
 
 
-def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL: by the crawl policy, or else by trees that learned from it."""
-    return url_filter.judge_urls(CorpusInputs(spark, data_dir).table("pages"), URL_RULES)
+def judge_page_urls(spark: SparkSession, data_dir: str, labels_table: str | None = None) -> DataFrame:
+    """Allow or block every page's URL: by the crawl policy, or else by trees that learned from labels.
+
+    ``labels_table`` names a table of the folder with ``url`` and a ``label`` of 1 for block. Without
+    one, the pages get ``weak_labels``. The policy is no teacher: it picks sections, not bad sites.
+    """
+    inputs = CorpusInputs(spark, data_dir)
+    pages = inputs.table("pages")
+    labelled = inputs.table(labels_table) if labels_table else url_filter.weak_labels(pages)
+    return url_filter.judge_urls(pages, URL_RULES, url_filter.UrlClassifier.fit(labelled))
 
 
 def score_toxicity(spark: SparkSession, data_dir: str, toxic_from: float = 0.5) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import probability
+from riskloom.functions.values import constant_array
 from riskloom.llm.columns import ascii_lower, column, let, or_empty
 from riskloom.llm.fitting import bounded_sample
 from riskloom.operators.level_rates import LevelRates
@@ -27,6 +28,12 @@ from riskloom.trees.mllib import read_trees
 ALLOW, BLOCK = "allow", "block"
 PAGE_ID, URL = "page_id", "url"
 
+# Words in host names that commonly mark adult content, advertising, fraud, gambling and piracy.
+SUSPECT_WORDS = (
+    "ads adserver adult betting casino escort gambling malware phishing poker porn scam spam torrent "
+    "tracker viagra warez xxx"
+).split()
+
 # The host follows the first "://", and the path follows the host.
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 _FOLDS = 5
@@ -147,6 +154,17 @@ class UrlClassifier:
         return scored.select(*kept, "block_score")
 
 
+def weak_labels(pages: DataFrame, words: Sequence[str] = SUSPECT_WORDS, url_col: str = URL) -> DataFrame:
+    """``url`` and ``label`` for a crawl that nobody has labelled: 1 if the host holds one of the words.
+
+    Only whole words count, so "roads" is not "ads". Trees that learn from these labels also block the
+    hosts that are spelled alike. A null URL counts as empty and gets 0. Real labels are better.
+    """
+    url = or_empty(url_col)
+    is_suspect = F.arrays_overlap(F.split(host_of(url), "[^a-z]+"), constant_array(words, "string"))
+    return pages.select(url.alias(URL), is_suspect.cast("int").alias(LABEL))
+
+
 def apply_rules(
     pages: DataFrame, rules: Sequence[UrlRule], id_col: str = PAGE_ID, url_col: str = URL
 ) -> DataFrame:

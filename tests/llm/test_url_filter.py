@@ -8,8 +8,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.jobs import URL_RULES
-from riskloom.llm.url_filter import UrlClassifier, apply_rules, judge_urls, lexical_features
+from riskloom.llm.jobs import URL_RULES, judge_page_urls
+from riskloom.llm.url_filter import UrlClassifier, apply_rules, judge_urls, lexical_features, weak_labels
 from tests.llm.corpora import CLASHING, prose
 from tests.support import assert_same_rows, frame, physical_plan
 
@@ -82,6 +82,35 @@ def test_awkward_rows_and_a_classifier_learned_from_the_rules(spark):
     assert list(judged.verdict[judged.path == "/de/1"]) == ["block", "block"]
 
 
+def test_weak_labels_take_whole_words_of_the_host(spark):
+    # These hosts are made up for the test.
+    cases = {
+        "https://Best-CASINO24.test/": 1,
+        "http://ads.news.test/a": 1,
+        "http://roads.test/": 0,
+        "http://news.test/casino": 0,
+        "": 0,
+    }
+    assert_same_rows(weak_labels(pages(spark, [*cases, None])), [*cases.items(), ("", 0)])
+
+
+def test_the_job_spares_ordinary_sites_and_prefers_given_labels(spark, tmp_path):
+    # These hosts are made up for the test.
+    ordinary = [f"https://garden.example.net/de/{n}" for n in range(40)]
+    suspect = [f"https://lucky-poker.example.net/de/{n}" for n in range(20)]
+    ruled = [f"https://garden.example.net/es/{n}" for n in range(20)]
+    pages(spark, ordinary + suspect + ruled).write.parquet(f"{tmp_path}/pages.parquet")
+    reviewed = [(url, int(url in ordinary)) for url in ordinary + suspect]
+    frame(spark, "url string, label int", reviewed).write.parquet(f"{tmp_path}/reviewed.parquet")
+
+    def blocked(labels_table: str | None) -> list[int]:
+        judged = judge_page_urls(spark, str(tmp_path), labels_table)
+        return sorted(row.page_id for row in judged.collect() if row.verdict == "block")
+
+    assert blocked(None) == list(range(40, 80))
+    assert blocked("reviewed") == [*range(40), *range(60, 80)]
+
+
 def test_without_labels_everything_is_allowed(spark):
     assert judge_urls(pages(spark, ["https://x.org/"]), URL_RULES).first().verdict == "allow"
     assert judge_urls(pages(spark, []), URL_RULES).isEmpty()
