@@ -6,6 +6,7 @@ shard, and any earlier layout can still be looked up.
 
 A document's size is the UTF-8 bytes of its text plus one for a separator; null has no bytes, and a
 long text is never split. Rows with equal ids, null included, share a slot. Equal texts need not.
+Where ids may repeat often, give as the id a struct that tells the rows apart.
 """
 
 import heapq

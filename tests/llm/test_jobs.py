@@ -73,6 +73,15 @@ def test_sharding_again_edits_the_stored_map(spark, tiny_dir, texts, tmp_path):
     assert before.join(after, ["doc_id", "shard"]).count() > 0.75 * len(texts)
 
 
+def test_shards_stay_even_when_most_ids_are_null_or_the_same(spark, tmp_path):
+    ids = [(None, 7, n)[n % 3] for n in range(3000)]
+    deliver(tmp_path, "documents", pa.table({"doc_id": ids, "text": [f"text {n}" for n in range(3000)]}))
+    shards = jobs.shard_documents(spark, str(tmp_path)).toPandas().groupby("shard")
+    loads = shards["size"].sum()
+    assert len(loads) == 8 and np.ptp(loads) <= 0.01 * loads.mean()
+    assert all(sorted(slots) == list(range(len(slots))) for _, slots in shards.slot)
+
+
 @pytest.mark.parametrize(
     "job, label, modulus, remainder",
     [(jobs.score_quality, "quality", 4, 2), (jobs.score_toxicity, "toxic", 5, 0)]
