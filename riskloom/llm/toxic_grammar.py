@@ -8,7 +8,7 @@ if it is denied, quoted or reported. "You are an idiot" weighs 2, "you are not a
 import re
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Mapping
-from functools import reduce
+from functools import cache, reduce
 
 from riskloom.llm.transducers import Arc, Transducer
 
@@ -45,7 +45,8 @@ _WORDS = re.compile(_WORD)
 _TOKENS = re.compile(rf"{_WORD}|[,:\"“”„«»]")
 _QUOTES = re.compile("[\"“”„«»]")
 _CLAUSE_ENDS = re.compile("[.!?;。！？]+")
-_STEM_LETTERS = 5
+_SHORTEST_STEM, _LONGEST_STEM = 3, 8
+MOST_TERMS_PER_WORD = _LONGEST_STEM - _SHORTEST_STEM + 2
 # How many further words an intention or a negation reaches.
 _REACH = 3
 
@@ -68,14 +69,33 @@ class ToxicGrammar:
 
     def match(self, text: str, lexicon: Collection[str]) -> Counter:
         """The summed path weights, over all clauses, of each term of the lexicon that occurs."""
-        text, weights = _normalised(text), Counter()
-        triggers = {
-            word: terms
-            for word in _distinct_words(text)
-            if (word in lexicon or _stem(word) in lexicon)
-            and (terms := tuple(term for term in (word, _stem(word)) if term in lexicon))
-        }
-        for clause in _clauses(text, triggers.keys()) if triggers else ():
+        return next(self.match_each([text], lexicon))
+
+    def match_each(self, texts: Iterable[str], lexicon: Collection[str]) -> Iterator[Counter]:
+        """``match`` for many texts. Most words are ruled out by their first letters alone."""
+        beginnings = {term[:_SHORTEST_STEM] for term in lexicon}
+        for text in map(_normalised, texts):
+            triggers = {
+                word: terms
+                for word in _distinct_words(text)
+                if word[:_SHORTEST_STEM] in beginnings
+                and (terms := [term for term in self._terms_of(word) if term in lexicon])
+            }
+            yield self._weigh(text, triggers) if triggers else Counter()
+
+    def count_terms(self, texts: Iterable[str]) -> Counter:
+        """How many of the texts hold each term that could be learned: a word without a role, or its stem."""
+        terms_of, counts = cache(self._terms_of), Counter()
+        for text in map(_normalised, texts):
+            counts.update(set().union(*map(terms_of, _distinct_words(text) - self._symbols.keys())))
+        return counts
+
+    def _terms_of(self, word: str) -> list[str]:
+        return [word] if word in self._symbols else [word, *stems(word)]
+
+    def _weigh(self, text: str, triggers: Mapping[str, list[str]]) -> Counter:
+        weights = Counter()
+        for clause in _clauses(text, triggers.keys()):
             tokens = (
                 (self._symbols.get(token, RUDE if token in triggers else WORD), token) for token in clause
             )
@@ -83,10 +103,14 @@ class ToxicGrammar:
                 weights.update(dict.fromkeys(triggers.get(word, ()), weight))
         return weights
 
-    def possible_terms(self, text: str) -> set[str]:
-        """What a lexicon could learn from a text: its words without a role, and their stems."""
-        words = _distinct_words(_normalised(text)) - self._symbols.keys()
-        return words | set(filter(None, map(_stem, words)))
+
+def stems(word: str) -> list[str]:
+    """A word's beginnings, written like ``idio*``. Words of under three letters have none.
+
+    Truncation stands in for a stemmer in any language (McNamee et al., 2009). Roots differ in length,
+    so all lengths are offered, and the labels choose among them.
+    """
+    return [word[:letters] + "*" for letters in range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)]
 
 
 def _normalised(text: str) -> str:
@@ -97,11 +121,6 @@ def _distinct_words(text: str) -> set[str]:
     return set(_WORDS.findall(" ".join(set(text.split()))))
 
 
-def _stem(word: str) -> str:
-    """Truncation stands in for a stemmer in any language (McNamee et al., 2009). Short words have none."""
-    return word[:_STEM_LETTERS] + "*" if len(word) >= _STEM_LETTERS else ""
-
-
 def _clauses(text: str, wanted: Collection[str]) -> Iterator[list[str]]:
     """The tokens of each clause that has a wanted word. A quotation may span the clauses of a line."""
     for line in text.splitlines():

@@ -6,7 +6,6 @@ Spark counts which terms are far more common in toxic documents, in whatever lan
 regression on the grammar's matches then sets their weights. Nothing but the text reaches a score.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.batches import map_texts
 from riskloom.llm.columns import DOC_ID, TEXT, texts_of
 from riskloom.llm.fitting import bounded_sample, minimise, sigmoid, softplus
-from riskloom.llm.toxic_grammar import ToxicGrammar
+from riskloom.llm.toxic_grammar import MOST_TERMS_PER_WORD, ToxicGrammar, stems
 from riskloom.runtime import stash
 from riskloom.schema import LABEL
 
@@ -92,7 +91,7 @@ class ToxicityModel:
         grammar, lexicon, bias = self.grammar, self.lexicon, self.bias
 
         def score_texts(ids: pa.Array, texts: pa.Array) -> dict:
-            found = [sorted(grammar.match(text, lexicon).items()) for text in _decoded(texts)]
+            found = [sorted(terms.items()) for terms in grammar.match_each(_decoded(texts), lexicon)]
             margins = [sum(lexicon[term] * weight for term, weight in pairs) for pairs in found]
             terms = pa.array([[term for term, _ in pairs] for pairs in found], pa.list_(pa.string()))
             return {DOC_ID: ids, "score": sigmoid(bias + np.array(margins, float)), "terms": terms}
@@ -107,9 +106,8 @@ class ToxicityModel:
         grammar = self.grammar
 
         def count_terms(ids: pa.Array, texts: pa.Array) -> dict:
-            by_label = (Counter(), Counter())
-            for label, text in zip(ids.to_pylist(), _decoded(texts)):
-                by_label[label].update(grammar.possible_terms(text))
+            labels = ids.to_numpy()
+            by_label = [grammar.count_terms(_decoded(texts.filter(labels == label))) for label in (0, 1)]
             return {
                 DOC_ID: np.repeat(np.int32([0, 1]), [len(counts) for counts in by_label]),
                 "term": pa.array([term for counts in by_label for term in counts], pa.string()),
@@ -128,9 +126,11 @@ class ToxicityModel:
         tested = counted.groupBy("term").agg(
             (surprise(toxic, n_toxic) + surprise(clean, n_clean)).alias("significance"),
             (toxic >= enough).alias("is_strong"),
+            toxic.alias("n_toxic"),
         )
         telling = tested.where(F.col("is_strong") & (F.col("significance") >= _LEAST_SIGNIFICANCE))
-        return {row.term for row in telling.orderBy(F.desc("significance"), "term").take(most)}
+        best = telling.orderBy(F.desc("significance"), "term").take(most * MOST_TERMS_PER_WORD)
+        return set(_without_idle_stems({row.term: row.n_toxic for row in best})[:most])
 
     def _reweighted(self, examples: DataFrame, new_terms: set[str]) -> Self:
         """Only matches are fetched. All examples without one enter the fit as two weighted rows."""
@@ -138,7 +138,7 @@ class ToxicityModel:
         grammar, (n_toxic, n_clean) = self.grammar, _label_counts(examples)
 
         def list_matches(ids: pa.Array, texts: pa.Array) -> dict:
-            found = [grammar.match(text, places) for text in _decoded(texts)]
+            found = list(grammar.match_each(_decoded(texts), places))
             return {
                 DOC_ID: ids.take(np.repeat(np.arange(len(found)), [len(terms) for terms in found])),
                 "place": np.array([places[term] for terms in found for term in terms], np.int32),
@@ -169,6 +169,20 @@ class ToxicityModel:
         return replace(self, lexicon=lexicon, bias=best[0])
 
 
+def _without_idle_stems(n_toxic: Mapping[str, int]) -> list[str]:
+    """The terms, less each stem that finds hardly more toxic documents than one longer term does.
+
+    If "worthless" is all that ``wor*`` has met, the labels say nothing of "work" and "world".
+    """
+    idle = {
+        stem
+        for term, count in n_toxic.items()
+        for stem in stems(term.removesuffix("*"))
+        if stem != term and n_toxic.get(stem, 0) < count + _LEAST_DOCUMENTS
+    }
+    return [term for term in n_toxic if term not in idle]
+
+
 def _label_counts(examples: DataFrame) -> tuple[int, int]:
     label = F.col(DOC_ID)[LABEL]
     return tuple(examples.agg(F.count_if(label == 1), F.count_if(label == 0)).first())

@@ -98,6 +98,17 @@ def test_a_rare_insult_is_learned_beside_a_common_one(spark):
     assert {"zrak", "vlomp"} <= set(ToxicityModel.untrained().fit(table, table).lexicon)
 
 
+def test_a_root_is_learned_from_its_forms_but_not_from_a_single_word(spark):
+    forms = ["zraka", "zrakem", "zrakis", "zrakou", "zrakul"]
+    endings = [(f" You {word}.", 1) for word in [*forms, "worblet"] * 8] + [("", 0)] * 200
+    rows = [(n, prose(n, 30) + ending, label) for n, (ending, label) in enumerate(endings)]
+    table = frame(spark, "doc_id long, text string, label int", rows)
+    unseen = documents(spark, [(0, "You zrakyth."), (1, "You worblet."), (2, "Your work is worth a word.")])
+    scored = ToxicityModel.untrained().fit(table, table).score(unseen).orderBy("doc_id").collect()
+    assert [row.score >= 0.5 for row in scored] == [True, True, False]
+    assert [row.terms for row in scored] == [["zrak*"], ["worblet"], []]
+
+
 def test_awkward_rows(spark, awkward):
     given = [(1, 0), (5, 0), (5, 1), (6, 0), (6, 0), (8, None), (None, 1)]
     labels = frame(spark, "doc_id long, label int", given)
