@@ -107,15 +107,16 @@ def shard_documents(
 
     The slot map is kept in the output folder, and a later run into the same folder edits it. Shards
     follow the bytes and not the id alone, so ``grown_shard``, the shard with one more, is not known.
-    A record is hashed by its id and its text, so documents with a null or reused id still spread out.
+    A record is hashed by its id, its text and its number among the rows that repeat both, so even a
+    flood of one row spreads over all shards.
     """
     text_crc32 = F.crc32(or_empty(TEXT).cast("binary")).alias("text_crc32")
     documents = CorpusInputs(spark, data_dir).table("documents")
-    sized = stash(documents.select(DOC_ID, sharding.record_size().alias("size"), text_crc32))
+    sized = documents.select(DOC_ID, sharding.record_size().alias("size"), text_crc32)
+    records = sharding.with_record_key(sized, [DOC_ID, "text_crc32"])
     store = sharding.SlotMapStore(spark, JobOutput(spark, output_dir).path("slot_map"))
-    records = sized.withColumn("record", F.struct(DOC_ID, "text_crc32"))
-    located = store.rebalance(records, n_shards, F.col("size"), id_col="record").locate(records, "record")
-    return located.select(
+    slot_map = store.rebalance(records, n_shards, F.col("size"), id_col=sharding.RECORD_KEY)
+    return slot_map.locate(records, sharding.RECORD_KEY).select(
         *sized.columns,
         F.lit("bytes").alias("law"),
         sharding.SHARD,

@@ -6,7 +6,7 @@ shard, and any earlier layout can still be looked up.
 
 A document's size is the UTF-8 bytes of its text plus one for a separator; null has no bytes, and a
 long text is never split. Rows with equal ids, null included, share a slot. Equal texts need not.
-Where ids may repeat often, give as the id a struct that tells the rows apart.
+Where ids or whole rows may repeat often, shard by the key that ``with_record_key`` adds.
 """
 
 import heapq
@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 from riskloom.functions.values import constant_array
 from riskloom.llm.columns import DOC_ID, TEXT, column, or_empty
 from riskloom.llm.ranks import with_rank
+from riskloom.operators.ordering import with_position
+from riskloom.runtime import stash
 from riskloom.sources.versions import VersionedFolder
 
 SHARD = "shard"
 VIRTUAL_SLOT = "virtual_slot"
 POSITION = "position"
+RECORD_KEY = "record_key"
 
 
 def record_size(text_col: str = TEXT) -> Column:
@@ -32,6 +35,19 @@ def record_size(text_col: str = TEXT) -> Column:
     return F.octet_length(or_empty(text_col)).cast("long") + 1
 
 
+def with_record_key(rows: DataFrame, names: Sequence[str] = (DOC_ID,)) -> DataFrame:
+    """Add, or replace, a ``record_key`` that never repeats: the named columns and a number from 1.
+
+    Rows that agree in those columns, nulls included, are numbered as they lie, in slices if they are
+    many. All columns are shuffled once and stored, so leave out texts that are not needed.
+    """
+    shared = F.struct(*map(column, names)).alias("shared")
+    addressed = rows.select(F.struct("*").alias("row"), shared, F.monotonically_increasing_id().alias("at"))
+    numbered = with_position(stash(addressed), "copy", ["at"], by=["shared"])
+    kept = [F.col("row")[name].alias(name) for name in rows.drop(RECORD_KEY).columns]
+    return stash(numbered.select(*kept, F.struct("shared", "copy").alias(RECORD_KEY)))
+
+
 @dataclass(frozen=True)
 class SlotMap:
     """The shard of every virtual slot; -1 for one that has none yet. Version 0 is not stored."""

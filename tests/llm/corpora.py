@@ -14,7 +14,8 @@ _SYLLABLES = "an ber co di el fa gor hu in ja ke lo mi nu or pa qui ro su ta".sp
 CLASHING = (
     "score spans features digest keep_id kept fingerprint component component_id key place length piece "
     "start offset sequence_id token_ids label size count shard Virtual_Slot position host path rule "
-    "verdict _digest _KEY _place _frequent _keep_id _group _part _before _rank _run _original a.b"
+    "verdict _digest _KEY _place _frequent _keep_id _group _part _before _rank _run _original a.b "
+    "row wins shared copy at record_key _salt _slice _table_doc_id"
 ).split()
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.sharding import SlotMap, SlotMapStore, record_size
+from riskloom.llm.sharding import SlotMap, SlotMapStore, record_size, with_record_key
 from tests.llm.corpora import AWKWARD_ROWS, documents
 from tests.support import assert_same_rows
 
@@ -72,6 +72,22 @@ def test_awkward_rows(store, awkward):
     assert all(sorted(places) == list(range(len(places))) for _, places in rows.groupby("shard").position)
 
 
+def test_record_keys_spread_a_flood_of_one_row_over_all_shards(spark, store, either_size):
+    rows = [((None, None), (7, "the same"), (n, f"text {n}"))[n % 3] for n in range(3000)]
+    records = with_record_key(documents(spark, rows))
+    located = store.rebalance(records, 8, id_col="record_key").locate(records, "record_key")
+    assert_same_rows(located.select("doc_id", "text"), rows)
+    loads = np.array(located.groupBy("shard").agg(F.sum(record_size())).collect())[:, 1]
+    assert len(loads) == 8 and np.ptp(loads) <= 0.01 * loads.mean()
+
+
+def test_record_keys_of_awkward_rows_never_repeat(awkward):
+    records = with_record_key(awkward)
+    assert records.select("record_key").distinct().count() == len(AWKWARD_ROWS)
+    assert_same_rows(records.drop("record_key"), awkward.drop("record_key"))
+    assert with_record_key(awkward.limit(0)).isEmpty()
+
+
 def test_an_empty_table_deals_the_slots_evenly(store, awkward):
     slot_map = store.rebalance(awkward.limit(0), 8)
     assert list(np.bincount(slot_map.shards)) == [64] * 8 and slot_map.locate(awkward.limit(0)).isEmpty()
