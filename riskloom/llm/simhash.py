@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from riskloom.llm.batches import map_texts
-from riskloom.llm.columns import DOC_ID, TEXT, column, texts_of, unused_names
+from riskloom.llm.columns import DOC_ID, TEXT, column, texts_of
 from riskloom.llm.components import COMPONENT, LINKS, NODE, connected_components, spanning_stars
 from riskloom.llm.golay import MAX_DISTANCE, fuzzy_keys
 from riskloom.operators.skew import lookup
@@ -78,16 +78,23 @@ def drop_near_copies(
     """Exactly one row of each group, with all its columns unchanged: that with the smallest id.
 
     Null ids come last, and rows with the same id are told apart by their texts. Of repeated rows, one
-    stays. An empty table stays empty. The documents are shuffled once.
+    stays. An empty table stays empty. If the list of the rows to remove fits a broadcast, they are
+    removed where they lie. Otherwise the documents are shuffled, with hot rows salted. Winners that
+    are repeated rows, if there are any, are fetched in the same way in a second pass.
     """
-    key, place = unused_names(docs, "key", "place")
     doc_id, text_hash = column(id_col), F.xxhash64(column(text_col))
     identity = F.struct(doc_id.isNull().alias("is_last"), doc_id.alias("id"), text_hash.alias("text_hash"))
-    keyed = docs.withColumn(key, identity)
-    groups = group_near_copies(keyed, shingle_words, max_distance, key, text_col)
-    firsts = groups.select(F.col(COMPONENT_ID).alias(key)).distinct()
-    numbered = keyed.withColumn(place, F.row_number().over(W.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(place) == 1).join(firsts, key).drop(key, place)
+    keyed = docs.select(identity.alias(DOC_ID), column(text_col).alias(TEXT), F.struct("*").alias("row"))
+    groups = group_near_copies(keyed, shingle_words, max_distance)
+    fates = groups.groupBy(DOC_ID, (F.col(DOC_ID) == F.col(COMPONENT_ID)).alias("wins")).count()
+    affected = stash(fates.where(~F.col("wins") | (F.col("count") > 1)))
+    kept = lookup(keyed, affected.select(DOC_ID), [DOC_ID], "left_anti", source=groups)
+    repeated_winners = affected.where("wins").select(DOC_ID)
+    if not repeated_winners.isEmpty():
+        repeats = lookup(keyed, repeated_winners, [DOC_ID], "left_semi", source=groups)
+        place = F.row_number().over(W.partitionBy(DOC_ID).orderBy(DOC_ID))
+        kept = kept.union(repeats.withColumn("place", place).where(F.col("place") == 1).drop("place"))
+    return kept.select("row.*")
 
 
 def link_fingerprints(

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_components
 from riskloom.llm.golay import fuzzy_keys, nearby_indices
 from riskloom.llm.simhash import drop_near_copies, fingerprints, group_near_copies, link_fingerprints
+from riskloom.runtime import stash
 from tests.llm.corpora import AWKWARD_ROWS, assert_columns_intact, documents, prose
-from tests.support import assert_same_rows, frame, settings_of
+from tests.support import assert_same_rows, frame, physical_plan, settings_of
 
 
 def mask(bits) -> int:
@@ -112,6 +113,19 @@ def test_near_copies_are_grouped_and_one_of_each_group_stays(spark, either_size)
     assert_same_rows(drop_near_copies(docs), [(min(group), texts[min(group)]) for group in groups])
 
 
+def test_a_few_near_copies_are_removed_without_shuffling_the_texts(spark):
+    rows = [(n, prose(n % 20)) for n in range(30)]
+    kept = drop_near_copies(stash(documents(spark, rows)))
+    assert_same_rows(kept, rows[:20])
+    assert "Exchange hashpartitioning" not in physical_plan(kept)
+
+
+def test_floods_of_a_winning_and_of_a_losing_row_leave_one_row(spark, as_if_large):
+    others = [(n, prose(n)) for n in range(3, 13)]
+    docs = documents(spark, [(1, prose(1))] * 40 + [(2, prose(1).upper())] * 40 + others)
+    assert_same_rows(drop_near_copies(docs), [(1, prose(1)), *others])
+
+
 def test_awkward_rows(awkward):
     named_after = [1, 1, 1, 4, 5, 5, 6, 6, 6, None, 5, 1]
     ids, texts = zip(*AWKWARD_ROWS)
