@@ -23,7 +23,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +38,9 @@ from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
 from riskloom.trees.ensemble import MAX_NODES, Ensemble
 
+# Vectors are stored sparse, where every split costs a search. They are unpacked to walk the trees.
+_DENSE = "_dense"
+
 
 class Fit(NamedTuple):
     """A model to be fitted: its settings, and a condition on the kept columns that picks its rows."""
@@ -123,7 +126,7 @@ class _Growth:
             seed=stage.seed,
         )
         steps = _padded(_newton_steps(examples.rows, self.margin, stage), examples.most_levels - self._n_rows)
-        forest = learner.fit(steps).setPredictionCol("")
+        forest = learner.fit(steps).setFeaturesCol(_DENSE).setPredictionCol("")
         self._n_nodes += forest.totalNumNodes
         if self._n_nodes > MAX_NODES:
             raise ValueError(f"The model has over {MAX_NODES} nodes; raise min_child or lower depth")
@@ -159,11 +162,11 @@ def _next_stage(examples: Examples, growing: Sequence[_Growth]) -> DataFrame:
     forests = in_parallel(spark, lambda own: own.choose_splits(examples), growing)
 
     def route() -> DataFrame:
-        rows = examples.rows
+        rows = examples.rows.withColumn(_DENSE, array_to_vector(vector_to_array(VECTOR)))
         for forest in forests:
             rows = forest.transform(rows)
         as_numbers = {own.leaves: vector_to_array(own.leaves).cast("array<int>") for own in growing}
-        return checkpoint(rows.withColumns(as_numbers))
+        return checkpoint(rows.withColumns(as_numbers).drop(_DENSE))
 
     reading = (partial(own.begin_stage, examples, forest) for own, forest in zip(growing, forests))
     return together(spark, route, *reading)[0]

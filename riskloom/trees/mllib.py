@@ -25,17 +25,18 @@ def read_trees(
     """
     with scratch_folder(spark, "trees") as folder:
         ensemble.write().save(f"{folder}/model")
-        table = spark.read.schema(_NODE_TABLE).parquet(f"{folder}/model/data").toArrow()
-    stored = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in table.to_pylist()}
+        saved = spark.read.schema(_NODE_TABLE).parquet(f"{folder}/model/data")
+        table = saved.select("treeID", "nodeData.*", "nodeData.split.*").drop("split").toArrow()
+    rows = zip(*(values.to_numpy().tolist() for values in table.columns))
+    stored = {row[:2]: row[2:] for row in rows}
     names = list(levels)
 
     def node_at(tree_no: int, node_no: int) -> Node:
-        row = stored[tree_no, node_no]
-        if row["leftChild"] < 0:
-            return Node(value=row["prediction"])
-        children = (node_at(tree_no, row["leftChild"]), node_at(tree_no, row["rightChild"]))
-        node = Node(feature=names[row["split"]["featureIndex"]], children=children)
-        going_left = row["split"]["leftCategoriesOrThreshold"]
+        prediction, left_no, right_no, feature_no, going_left = stored[tree_no, node_no]
+        if left_no < 0:
+            return Node(value=prediction)
+        children = (node_at(tree_no, left_no), node_at(tree_no, right_no))
+        node = Node(feature=names[feature_no], children=children)
         if texts := levels[node.feature]:
             node.left_levels = tuple(texts[int(code)] for code in going_left)
         else:
