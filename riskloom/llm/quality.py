@@ -5,21 +5,24 @@ be estimated as the loss on the corpus less that on trusted text (du Plessis et
 estimate may turn negative on finite data and then invites overfitting, so it is held at zero or above
 (Kiryo et al., 2017). The prior is estimated in turn from the scores (Garg et al., 2021).
 
-The model is linear in ``text_features``, so nothing but a document's text reaches its score.
+The model is linear in ``text_features``, so nothing but a document's text reaches its score. Only
+trusted documents are sampled: whatever the fit needs of the corpus is summed over all of its rows.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import probability
 from riskloom.functions.values import constant_array
 from riskloom.llm.columns import DOC_ID, TEXT, column, let
-from riskloom.llm.fitting import bounded_sample, minimise, sigmoid, softplus
+from riskloom.llm.fitting import bounded_sample, sigmoid, softplus
 from riskloom.llm.text_features import FEATURE_NAMES, text_features
 from riskloom.runtime import stash
 
@@ -34,6 +37,57 @@ _LEAST_DEVIATION = 0.01
 _THRESHOLDS = 100
 # The chance that the confidence bound on the prior fails.
 _BOUND_RISK = 0.001
+# A fit has converged once a step promises to lower the risk by less than this.
+_LEAST_GAIN = 1e-8
+
+
+class Loss(NamedTuple):
+    """A loss at some weights, with its gradient and its second derivatives there."""
+
+    value: float
+    slope: np.ndarray
+    curvature: np.ndarray
+
+    def plus(self, other: Self, times: float = 1.0) -> Self:
+        """This loss and a multiple of another."""
+        return Loss(*(own + times * added for own, added in zip(self, other)))
+
+    def after(self, step: np.ndarray) -> float:
+        """The value to expect, to second order, once the weights have moved by ``step``."""
+        return self.value + self.slope @ step + step @ self.curvature @ step / 2
+
+
+class Corpus:
+    """All rows of a ``measure_documents`` table without null features. They stay on the executors."""
+
+    def __init__(self, measured: DataFrame):
+        self._features = measured.select(FEATURES)
+        self._losses: dict[bytes, Loss] = {}
+        each = [F.col(FEATURES)[n].cast("double") for n in range(len(FEATURE_NAMES))]
+        self._n_rows, means, deviations = self._features.agg(
+            F.count("*"), F.array(*map(F.avg, each)), F.array(*map(F.stddev_pop, each))
+        ).first()
+        self.centre, self.scale = np.array(means), np.array(deviations).clip(min=_LEAST_DEVIATION)
+
+    def loss(self, weights: np.ndarray) -> Loss:
+        """The mean loss of all ``_standardised`` rows, taken as bad. New weights cost one pass."""
+        if (key := weights.tobytes()) not in self._losses:
+            means, n = self._summed_loss(weights) / self._n_rows, len(weights)
+            self._losses[key] = Loss(means[0], means[1 : n + 1], means[n + 1 :].reshape(n, n))
+        return self._losses[key]
+
+    def _summed_loss(self, weights: np.ndarray) -> np.ndarray:
+        centre, scale, n_sums = self.centre, self.scale, 1 + len(weights) + len(weights) ** 2
+
+        def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(n_sums)
+            for batch in batches:
+                rows = _standardised(_matrix(batch.column(0)), centre, scale)
+                sums += np.concatenate(_logistic_loss(weights, rows), axis=None)
+            yield pa.record_batch({"sums": pa.array([sums])})
+
+        by_task = self._features.mapInArrow(sum_up, "sums array<double>")
+        return np.array(by_task.selectExpr(*(f"sum(sums[{n}])" for n in range(n_sums))).first())
 
 
 @dataclass(frozen=True)
@@ -48,33 +102,50 @@ class QualityModel:
     def fit(cls, measured: DataFrame, trusted: DataFrame, max_examples: int = MAX_EXAMPLES) -> Self:
         """Learn from a ``measure_documents`` table and the ``doc_id`` of its trusted documents.
 
-        The risk is minimised on at most ``max_examples`` trusted and as many unlabelled documents.
-        The prior is estimated on all documents. With under two trusted ones there is nothing to
-        learn from, and the model accepts every text that is not blank.
+        At most ``max_examples`` trusted documents are used, a repeated one once. The corpus's part of
+        the risk, the scaling of the features and the prior all cover every row. With under two trusted
+        documents there is nothing to learn from, and the model accepts every text that is not blank.
         """
         measured = measured.where(F.col(FEATURES).isNotNull())
-        chosen = F.broadcast(bounded_sample(trusted.select(DOC_ID).distinct(), DOC_ID, max_examples))
-        positives = _matrix(measured.join(chosen, DOC_ID, "left_semi"), max_examples)
+        positives = _trusted_sample(measured, trusted, max_examples)
         if len(positives) < 2:
             return cls((0.0,) * len(FEATURE_NAMES), math.inf, 1.0)
-        unlabelled, prior = _matrix(measured, max_examples), _FIRST_PRIOR
+        corpus, prior, ranker = Corpus(measured), _FIRST_PRIOR, None
         for _ in range(_PRIOR_ROUNDS):
-            ranker = cls.minimising_risk(positives[::2], unlabelled, prior)
+            ranker = cls.minimising_risk(positives[::2], corpus, prior, ranker)
             prior = ranker.estimate_prior(positives[1::2], measured)
-        return cls.minimising_risk(positives, unlabelled, prior)
+        return cls.minimising_risk(positives, corpus, prior, ranker)
 
     @classmethod
-    def minimising_risk(cls, positives: np.ndarray, unlabelled: np.ndarray, prior: float) -> Self:
-        """The model with the least ``non_negative_risk``, under a small penalty on its weights."""
-        centre, scale = unlabelled.mean(axis=0), unlabelled.std(axis=0).clip(min=_LEAST_DEVIATION)
-        samples = [np.insert((rows - centre) / scale, 0, 1.0, axis=1) for rows in (positives, unlabelled)]
+    def minimising_risk(
+        cls, positives: np.ndarray, corpus: Corpus, prior: float, start: Self | None = None
+    ) -> Self:
+        """The model with the least ``non_negative_risk``, under a small penalty on its weights.
+
+        Every point tried costs a pass over the corpus, so the steps are Newton's, of which few are
+        needed. The risk is the larger of two convex functions, so ``start`` only shortens the way.
+        """
+        centre, scale = corpus.centre, corpus.scale
+        positives = _standardised(positives, centre, scale)
         penalties = np.insert(np.full(len(scale), _PENALTY), 0, 0.0)
 
-        def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
-            risk, gradient = non_negative_risk(weights, *samples, prior)
-            return risk + penalties @ weights**2 / 2, gradient + penalties * weights
+        def penalty(weights: np.ndarray) -> Loss:
+            return Loss(penalties @ weights**2 / 2, penalties * weights, np.diag(penalties))
+
+        def objective(weights: np.ndarray) -> float:
+            return non_negative_risk(weights, positives, corpus, prior)[0] + penalty(weights).value
 
-        best = minimise(objective, np.zeros(len(penalties)))
+        best, gain = np.zeros(len(penalties)), math.inf
+        if start:
+            best = np.insert(start.weights * scale, 0, start.bias + centre @ start.weights)
+        while gain >= _LEAST_GAIN:
+            good, bad = _risk_terms(best, positives, corpus, prior)
+            step, gain = _newton_step(good.plus(penalty(best)), bad)
+            while gain >= _LEAST_GAIN:
+                if objective(best + step) <= objective(best) - gain / 10:
+                    best = best + step
+                    break
+                step, gain = step / 2, gain / 2
         weights = best[1:] / scale
         return cls(tuple(weights.tolist()), float(best[0] - weights @ centre), prior)
 
@@ -108,18 +179,12 @@ class QualityModel:
 
 
 def non_negative_risk(
-    weights: np.ndarray, positives: np.ndarray, unlabelled: np.ndarray, prior: float
+    weights: np.ndarray, positives: np.ndarray, unlabelled: Corpus | np.ndarray, prior: float
 ) -> tuple[float, np.ndarray]:
     """The estimated logistic risk of a linear model, and its gradient."""
-    trusted, corpus = positives @ weights, unlabelled @ weights
-    good_risk = prior * softplus(-trusted).mean()
-    good_slope = -prior * sigmoid(-trusted) @ positives / len(trusted)
-    bad_risk = softplus(corpus).mean() - prior * softplus(trusted).mean()
-    if bad_risk < 0:
-        return good_risk, good_slope
-    corpus_slope = sigmoid(corpus) @ unlabelled / len(corpus)
-    bad_slope = corpus_slope - prior * sigmoid(trusted) @ positives / len(trusted)
-    return good_risk + bad_risk, good_slope + bad_slope
+    good, bad = _risk_terms(weights, positives, unlabelled, prior)
+    risk = good if bad.value < 0 else good.plus(bad)
+    return risk.value, risk.slope
 
 
 def measure_documents(docs: DataFrame, id_col: str = DOC_ID, text_col: str = TEXT) -> DataFrame:
@@ -160,6 +225,56 @@ def keep_good(
     return docs.where(model.score(text_features(column(text_col))) >= good_from)
 
 
-def _matrix(measured: DataFrame, most: int) -> np.ndarray:
-    features = bounded_sample(measured, DOC_ID, most).toArrow()[FEATURES].combine_chunks()
+def _trusted_sample(measured: DataFrame, trusted: DataFrame, most: int) -> np.ndarray:
+    """Features of at most ``most`` trusted documents. Those that share an id are drawn one by one."""
+    chosen = F.broadcast(bounded_sample(trusted.select(DOC_ID).distinct(), DOC_ID, most))
+    rows = measured.join(chosen, DOC_ID, "left_semi")
+    keyed = rows.select(F.xxhash64(DOC_ID, FEATURES).alias("key"), FEATURES).distinct()
+    return _matrix(bounded_sample(keyed, "key", most).toArrow()[FEATURES].combine_chunks())
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
     return features.flatten().to_numpy().astype(float).reshape(-1, len(FEATURE_NAMES))
+
+
+def _standardised(features: np.ndarray, centre: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    """Centred and scaled features, after a column of ones for the bias."""
+    return np.insert((features - centre) / scale, 0, 1.0, axis=1)
+
+
+def _logistic_loss(weights: np.ndarray, rows: np.ndarray) -> Loss:
+    """The summed loss of taking the rows as bad."""
+    margins = rows @ weights
+    chances = sigmoid(margins)
+    curvature = (rows.T * (chances * (1 - chances))) @ rows
+    return Loss(softplus(margins).sum(), chances @ rows, curvature)
+
+
+def _mean_loss(weights: np.ndarray, rows: Corpus | np.ndarray) -> Loss:
+    if isinstance(rows, Corpus):
+        return rows.loss(weights)
+    return Loss(*(total / len(rows) for total in _logistic_loss(weights, rows)))
+
+
+def _risk_terms(
+    weights: np.ndarray, positives: np.ndarray, unlabelled: Corpus | np.ndarray, prior: float
+) -> tuple[Loss, Loss]:
+    """The risk on good text, and the estimate of that on bad text, which may be negative."""
+    good = Loss(*(prior * part for part in _mean_loss(weights, -positives)))
+    return good, _mean_loss(weights, unlabelled).plus(_mean_loss(weights, positives), -prior)
+
+
+def _newton_step(good: Loss, bad: Loss) -> tuple[np.ndarray, float]:
+    """The step that minimises ``good + max(bad, 0)`` to second order, and the gain that it promises.
+
+    It minimises ``good + share * bad`` for some share from 0 to 1. The larger the share, the lower
+    ``bad`` ends, so bisection finds the one at which it ends nearest to zero.
+    """
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        share = (low + high) / 2
+        mixed = good.plus(bad, share)
+        # The bias has no penalty, and so no curvature where all scores are 0 or 1.
+        step = np.linalg.solve(mixed.curvature + 1e-12 * np.eye(len(mixed.slope)), -mixed.slope)
+        low, high = (share, high) if bad.after(step) > 0 else (low, share)
+    return step, good.value + max(bad.value, 0) - good.after(step) - max(bad.after(step), 0)

@@ -4,14 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.llm.fitting import bounded_sample, softplus
+from riskloom.llm.fitting import bounded_sample, minimise, softplus
 from riskloom.llm.quality import (
+    Corpus,
     QualityModel,
+    _trusted_sample,
     keep_good,
     measure_documents,
     non_negative_risk,
     score_documents,
 )
+from riskloom.runtime import stash
 from tests.llm.corpora import AWKWARD_ROWS, assert_columns_intact, documents, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame
 
@@ -59,6 +62,46 @@ def test_the_prior_and_the_bad_documents_are_found(spark, n_good, n_bad):
     assert untrusted.kept.mean() >= 0.98 and rows.kept[rows.doc_id < 0].mean() <= 0.02
 
 
+def with_copies(measured, doc_id: int, n_copies: int, copy_id: int | None):
+    copy = measured.where(F.col("doc_id") == doc_id).withColumn("doc_id", F.lit(copy_id).cast("long"))
+    return stash(measured.union(measured.sparkSession.range(n_copies).crossJoin(copy).drop("id")))
+
+
+@pytest.mark.parametrize("junk_id", [-1, None])
+def test_one_junk_row_repeated_to_a_third_of_the_table_costs_no_good_document(spark, junk_id):
+    measured = measure_documents(documents(spark, corpus(5100, 900)))
+    flooded = with_copies(measured, -1, 3000, junk_id)
+    model = QualityModel.fit(flooded, trusted_ids(spark, 5100), max_examples=400)
+    score = model.score(F.col("features")).alias("score")
+    rows = measured.select("doc_id", score).toPandas()
+    good_kept, bad_kept = ((rows.score[side] >= 0.7).mean() for side in (rows.doc_id > 0, rows.doc_id < 0))
+    assert model.prior == pytest.approx(5100 / 9000, abs=0.05)
+    assert good_kept >= 0.98 and bad_kept <= 0.02
+
+
+def test_a_repeated_trusted_row_neither_fills_nor_empties_the_trusted_sample(spark):
+    measured = measure_documents(documents(spark, corpus(300, 0)))
+    positives = _trusted_sample(with_copies(measured, 100, 50_000, 100), trusted_ids(spark, 300), 200)
+    assert len(positives) == len(np.unique(positives, axis=0)) == 100
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.9, 1.0])
+def test_the_fit_by_aggregation_reaches_the_least_risk_of_all_rows(spark, prior):
+    measured = measure_documents(documents(spark, corpus(300, 100)))
+    features = np.array([row.features for row in measured.orderBy(F.desc("doc_id")).collect()])
+    centre, scale = features.mean(axis=0), features.std(axis=0).clip(min=0.01)
+    rows = np.insert((features - centre) / scale, 0, 1.0, axis=1)
+
+    def objective(weights):
+        risk, gradient = non_negative_risk(weights, rows[:300:3], rows, prior)
+        pull = np.insert(3e-3 * weights[1:], 0, 0.0)
+        return risk + pull @ weights / 2, gradient + pull
+
+    model = QualityModel.minimising_risk(features[:300:3], Corpus(measured), prior)
+    reached, _ = objective(np.insert(model.weights * scale, 0, model.bias + centre @ model.weights))
+    assert reached <= objective(minimise(objective, np.zeros(rows.shape[1]), steps=3000))[0] + 1e-6
+
+
 def test_awkward_rows(spark):
     docs, trusted = with_clashing_columns(spark, AWKWARD_ROWS + corpus(300, 60)), trusted_ids(spark, 300)
     scores = score_documents(docs, trusted).toPandas()
