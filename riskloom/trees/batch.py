@@ -1,7 +1,7 @@
 """What a task does with one Arrow batch of rows: route it through trees, and share out margins."""
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,45 @@ class Node:
         return [node for node in self.walk() if not node.children]
 
 
+@dataclass
+class _Path:
+    """The way from the root to a node, for each kind of row and each point t of the integration.
+
+    Attributes:
+        follows: Whether the rows go this way at all splits on a feature, as [feature, kind].
+        covered: The share of the cover that does so, per feature.
+        reach: The node's weight, as [point, kind].
+    """
+
+    features: tuple[str, ...]
+    follows: np.ndarray
+    covered: np.ndarray
+    reach: np.ndarray
+
+    def of_kinds(self, kinds: np.ndarray) -> "_Path":
+        return replace(self, follows=self.follows.take(kinds, 1), reach=self.reach.take(kinds, 1))
+
+    def extended(self, feature: str, taken: np.ndarray, share: float, t: np.ndarray) -> "_Path":
+        """One split further. A feature met again replaces the factor that it had higher up."""
+        if feature in self.features:
+            features, place = self.features, self.features.index(feature)
+            follows, covered = self.follows.copy(), self.covered.copy()
+            others = self.reach / (covered[place] + t * (follows[place] - covered[place]))
+            follows[place] &= taken
+            covered[place] *= share
+        else:
+            features, place, others = (*self.features, feature), -1, self.reach
+            follows, covered = np.concatenate([self.follows, taken[None]]), np.append(self.covered, share)
+        factor = covered[place] + t * (follows[place] - covered[place])
+        return _Path(features, follows, covered, others * factor)
+
+    def credits(self, t: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The Shapley values, as [feature, kind], of a leaf worth 1 at the end of the path."""
+        slopes = weights * (1 - self.covered) / (self.covered + t * (1 - self.covered))
+        if_followed = (slopes[:, :, None] * self.reach[:, None]).sum(axis=0)
+        return np.where(self.follows, if_followed, (weights / (t - 1) * self.reach).sum(axis=0))
+
+
 class Batch:
     """The feature values of some rows."""
 
@@ -93,30 +132,31 @@ class Batch:
         factor per feature on its path: t * (the row follows the path) + (1 - t) * (cover share).
         A Shapley value is the integral over t of the slope in that feature's t. The integrand is a
         polynomial of a degree below the depth, which a few Gauss-Legendre points integrate exactly.
+
+        Rows that answer the splits above a node alike are of one *kind* there, and share that integral.
         """
         points, weights = np.polynomial.legendre.leggauss(_most_features(tree) // 2 + 1)
         t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
-        shares = {}
-
-        def expected_value(node: Node, reach: np.ndarray, path: dict) -> np.ndarray:
-            if not node.children:
-                return reach * node.value
-            left = self.goes_left(node, rows)
-            followed, covered, old_factor, old_slope = path.get(node.feature, (True, 1.0, 1.0, 0.0))
-            total = 0.0
-            for child, taken in zip(node.children, (left, ~left)):
-                follows, share = followed & taken, covered * child.cover / node.cover
-                factor = share + t * (follows - share)
-                slope = (follows - share) / factor
-                step = {node.feature: (follows, share, factor, slope)}
-                below = expected_value(child, reach * factor / old_factor, path | step)
-                # A feature met again replaces the slope that was credited to it higher up.
-                credit = (weights * below * (slope - old_slope)).sum(axis=0)
-                shares[node.feature] = shares.get(node.feature, 0.0) + credit
-                total = total + below
-            return total
-
-        expected_value(tree, np.ones(1), {})
+        shares = {node.feature: np.zeros(len(rows)) for node in tree.walk() if node.children}
+        root = _Path((), np.ones((0, 1), bool), np.ones(0), np.ones_like(t))
+        pending = [(tree, np.zeros(len(rows), np.intp), root)] if tree.children else []
+        asked = slice(None) if np.array_equal(rows, np.arange(self.size)) else rows
+        while pending:
+            node, kinds, path = pending.pop()
+            answers = 2 * kinds + self.goes_left(node, asked)
+            occurs = np.bincount(answers) > 0
+            kinds = (occurs.cumsum() - 1).take(answers)
+            kinds_above, left = np.divmod(np.flatnonzero(occurs), 2)
+            path, credits = path.of_kinds(kinds_above), []
+            for child, taken in zip(node.children, (left == 1, left == 0)):
+                below = path.extended(node.feature, taken, child.cover / node.cover, t)
+                if child.children:
+                    pending.append((child, kinds, below))
+                else:
+                    credits.append(child.value * below.credits(t, weights))
+            if credits:
+                for feature, credit in zip(below.features, sum(credits)):
+                    shares[feature] += credit.take(kinds)
         return shares
 
     def _distinct_rows(self, tree: Node) -> tuple[np.ndarray, np.ndarray]:

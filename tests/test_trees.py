@@ -2,9 +2,11 @@
 
 import math
 import random
+import tracemalloc
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.functions.values import level_text
@@ -14,7 +16,7 @@ from riskloom.plans import explanation, scoring
 from riskloom.plans.inputs import Inputs
 from riskloom.sources.outputs import JobOutput
 from riskloom.sources.prediction_files import read_predictions
-from riskloom.trees.batch import Node
+from riskloom.trees.batch import Batch, Node
 from riskloom.trees.ensemble import Ensemble
 from riskloom.trees.explanation import attribute_margins
 from riskloom.trees.staged_auc import staged_auc
@@ -108,6 +110,21 @@ def test_contributions_equal_the_definition_of_shapley_values(spark, model, rows
     assert_same_rows(attribute_margins(frame(spark, SCHEMA, rows), model, ["unused"]), expected)
 
 
+def test_explaining_a_deep_tree_keeps_few_numbers_per_row():
+    names, rng, n_rows = list("abcdefghij"), np.random.default_rng(5), 20_000
+    tree = Node(value=1.0, cover=1.0)
+    for name in names * 2:
+        children = (tree, Node(value=rng.normal(), cover=1.0))
+        tree = Node(cover=tree.cover + 1, feature=name, threshold=rng.uniform(0.9, 1), children=children)
+    batch = Batch(names, [pa.array(values) for values in rng.random((len(names), n_rows))])
+    tracemalloc.start()
+    shares = batch.contributions([tree], names)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert shares.sum(axis=1) + Ensemble((tree,)).base_value == pytest.approx(batch.leaf_values(tree))
+    assert peak < 8 * shares.nbytes
+
+
 def test_a_model_without_splits_gives_every_row_its_base_value(spark, rows):
     constant, table = Ensemble((Node(0.5, 10.0), Node(-2.0, 10.0))), frame(spark, SCHEMA, rows[:1])
     assert constant.score(table).first().margin == -1.5
