@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.learning.boosting import Fit, boost, fit_ensemble
 from riskloom.learning.examples import Examples
+from riskloom.learning.leaf_sums import NextTree, leaf_sums, packed
 from riskloom.learning.models import DirectTrainer, Model, RateTrainer
 from riskloom.learning.search import ACCURACY_SEARCH, LOG_LOSS_SEARCH, REGRESSION_SEARCH
 from riskloom.learning.settings import SQUARED, BoostingSettings
@@ -135,6 +136,14 @@ def test_fits_that_share_their_passes_get_the_models_that_they_would_get_alone(s
     assert all(model == trainer.fit(*fits[number]) for number, model in together)
 
 
+def test_leaves_are_summed_from_one_small_block_per_batch(spark):
+    columns = ["1D AS label", "if(id < 2400, 0.25D, NULL) AS margin", "array(1, int(id % 300)) AS leaves"]
+    blocks = packed(spark.range(0, 4800, 1, 2).selectExpr(*columns), {"leaves": "margin"})
+    assert [len(block) < 2400 * 21 for (block,) in blocks.collect()] == [True, True]
+    (sums,) = leaf_sums(blocks, [NextTree("leaves", [np.array([9.0, 0.5])], 300, False, 1.0)], 2)
+    assert sums.tolist() == [[8 * 0.25, 8]] * 300
+
+
 def test_fractional_labels_are_recovered(spark):
     rows = spark.range(200).selectExpr("id AS row_id", "id % 2 AS x", "0.2D + id % 2 / 2 AS label")
     assert fitted_by_x(rows, UNSAMPLED) == pytest.approx({0: 0.2, 1: 0.7}, abs=1e-6)
