@@ -18,7 +18,6 @@ from riskloom.operators.history import (
     is_known_borrower,
     with_history,
 )
-from riskloom.operators.skew import lookup
 from riskloom.runtime import scratch_scope, stash
 from riskloom.schema import BORROWER, CONTRACT, ROW_ID
 from riskloom.sources.keyed_table import KeyedTable
@@ -29,7 +28,9 @@ class StoredHistory:
 
     def __init__(self, path: str, records: DataFrame):
         """Open the table at ``path``; if there is none yet, store the features of ``records``."""
-        self.table = KeyedTable(records.sparkSession, path, [ROW_ID], found_by=[ROW_ID, BORROWER, CONTRACT])
+        self.table = KeyedTable(
+            records.sparkSession, path, [ROW_ID], found_by=[ROW_ID], indexed_by=[BORROWER, CONTRACT]
+        )
         if not self.table.exists():
             self.table.store(as_first_versions(with_history(records.select(*HISTORY_INPUTS))))
 
@@ -50,11 +51,14 @@ class StoredHistory:
             BORROWER: stash(touched_ids(changes, BORROWER).where(is_known_borrower())),
             CONTRACT: stash(touched_ids(changes, CONTRACT)),
         }
-        co_borrowers = self.table.find(touched[CONTRACT]).join(touched[BORROWER], BORROWER, "left_anti")
-        stored = self.table.find(touched[BORROWER]).unionByName(co_borrowers)
-        affected = stash(with_changes(stored, changes.withColumn("_changed", F.lit(True))))
-        for key, ids in touched.items():
-            affected = lookup(affected, ids.withColumn(f"_touched_{key}", F.lit(True)), [key])
+        by_borrower, by_contract = (
+            self.table.find(ids).select(ROW_ID, F.lit(True).alias(f"_touched_{key}"))
+            for key, ids in touched.items()
+        )
+        reasons = stash(by_borrower.join(by_contract, ROW_ID, "full"))
+        stored = self.table.find(reasons.select(ROW_ID))
+        changes = changes.withColumn("_changed", F.lit(True))
+        affected = stash(with_changes(stored.join(reasons, ROW_ID), changes))
         is_stale = {key: F.col("_changed") | F.col(f"_touched_{key}") for key in touched}
 
         # A row may be here for its contract alone, without the rest of its borrower's rows, or the
