@@ -19,6 +19,7 @@ IS_FIRST = "is_first"
 DISTINCT_SO_FAR = "distinct_so_far"
 
 _SLICE = "_slice"
+_PLACE = "_place_among_cuts"
 
 
 class GroupWindows:
@@ -82,8 +83,7 @@ class GroupWindows:
         if not self._cuts:
             return rows
         place = F.struct(key_hash(self._keys).alias("_key_hash"), *self._order)
-        slice_no = _cuts_below(place, self._cuts, rows.select(place).dtypes[0][1])
-        return rows.withColumn(_SLICE, F.when(self._is_hot, slice_no).otherwise(0))
+        return _with_slice(rows, F.when(self._is_hot, place), self._cuts)
 
     def _sum_up_slices(self, hot_rows: DataFrame) -> None:
         """From one aggregation: what each slice inherits, and where each value first appears.
@@ -129,16 +129,18 @@ def _or_zero(total: Column) -> Column:
     return F.coalesce(total, F.lit(0))
 
 
-def _cuts_below(place: Column, cuts: list[dict], cut_type: str) -> Column:
-    """How many of the ascending cuts lie below ``place``, by binary search."""
-    ladder = constant_array(cuts, cut_type)
-    strides = constant_array([2**bit for bit in reversed(range(len(cuts).bit_length()))], "int")
+def _with_slice(rows: DataFrame, place: Column, cuts: list[dict]) -> DataFrame:
+    """Add how many of the ascending cuts lie below ``place``, by binary search; 0 where it is null.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        ahead = passed + stride
-        return F.when(F.get(ladder, ahead - 1) < place, ahead).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    Each step is a projection of its own, since Spark compiles those but interprets a lambda.
+    """
+    rows = rows.withColumns({_PLACE: place, _SLICE: F.lit(0)})
+    ladder = constant_array(cuts, dict(rows.dtypes)[_PLACE])
+    for bit in reversed(range(len(cuts).bit_length())):
+        ahead = F.col(_SLICE) + 2**bit
+        is_beyond = F.col(_PLACE) > F.get(ladder, ahead - 1)
+        rows = rows.withColumn(_SLICE, F.when(is_beyond, ahead).otherwise(F.col(_SLICE)))
+    return rows.drop(_PLACE)
 
 
 def with_position(

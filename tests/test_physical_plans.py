@@ -5,6 +5,7 @@ import re
 import pytest
 
 from riskloom.operators.history import with_history
+from riskloom.operators.ordering import with_position
 from riskloom.operators.populations import listed_borrowers
 from riskloom.plans import explanation, features, populations, predictions, scoring
 from riskloom.plans.inputs import Inputs
@@ -59,6 +60,12 @@ def test_a_salted_join_still_prunes_columns_and_pushes_filters(spark, tiny_dir,
     assert "contract_loan_amount" not in plan
 
 
+def test_rows_find_their_slice_in_compiled_code(spark, as_if_large):
+    numbered = with_position(spark.range(1000), "position", ["id"])
+    assert "_slice" in physical_plan(numbered) and "lambdafunction" not in physical_plan(numbered)
+    assert sorted(numbered.collect()) == [(n, n + 1) for n in range(1000)]
+
+
 def test_unlisted_borrowers_are_dropped_before_histories_are_sorted(spark, tiny_dir):
     inputs = Inputs(spark, tiny_dir)
     plan = physical_plan(with_history(inputs.records, only=listed_borrowers(inputs.template)))
