@@ -97,7 +97,7 @@ class Batch:
         if split.left_levels is None:
             values = self.numbers(split.feature)[rows]
             return ~(values >= split.threshold) if split.missing_left else values < split.threshold
-        codes, code_of = self._levels_of(split.feature)
+        codes, code_of = self.levels(split.feature)
         is_left = np.zeros(len(code_of) + 1, bool)
         is_left[[code_of[level] for level in split.left_levels if level in code_of]] = True
         is_left[-1] = split.missing_left
@@ -176,7 +176,7 @@ class Batch:
             self._numbers[feature] = values.to_numpy(zero_copy_only=False)
         return self._numbers[feature]
 
-    def _levels_of(self, feature: str) -> tuple[np.ndarray, dict[str, int]]:
+    def levels(self, feature: str) -> tuple[np.ndarray, dict[str, int]]:
         """Each row's level as a code, -1 if missing, and the code of each level's text."""
         if feature not in self._levels:
             encoded = self._features[feature].dictionary_encode()

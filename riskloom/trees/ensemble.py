@@ -21,6 +21,7 @@ from riskloom.functions.scores import probability
 from riskloom.functions.values import value_sql
 from riskloom.schema import PRED, TABLE_SCHEMAS, require_columns
 from riskloom.trees.batch import Batch, Node, as_lists
+from riskloom.trees.flat import FlatTrees
 
 MARGIN = "margin"
 LEAF = "leaf"
@@ -106,12 +107,12 @@ class Ensemble:
 
     def margin(self, rows: DataFrame) -> Column:
         """Each row's margin."""
-        trees = self.trees
+        trees = FlatTrees(self.trees)
 
         def margins(batch: Batch) -> pa.Array:
-            return pa.array(sum(map(batch.leaf_values, trees), np.zeros(batch.size)))
+            return pa.array(trees.margins(batch))
 
-        return self._per_batch(rows, margins, "double")
+        return self._per_batch(rows, margins, "double", merge=1)
 
     def staged_margins(self, rows: DataFrame, start: Column | None = None) -> Column:
         """Each row's margin after every tree, as an array. It counts from ``start``, or else from 0."""
