@@ -1,7 +1,9 @@
 """What a task does with one Arrow batch of rows: route it through trees, and share out margins."""
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +12,9 @@ from riskloom.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# In a tree with at most this many splits, many rows answer them all alike and are explained once.
-_FEW_SPLITS = 16
+# In a branch with so few splits, many rows answer them all alike and are explained once. In a smaller
+# one, finding those rows costs more than it saves.
+_FEW_SPLITS = range(3, 17)
 
 
 @dataclass
@@ -120,12 +123,11 @@ class Batch:
         """Each feature's exact Shapley value of each row's margin, as [row, feature]."""
         totals = {feature: np.zeros(self.size) for feature in features}
         for tree in trees:
-            rows, stand_in = self._distinct_rows(tree)
-            for feature, shares in self._tree_shares(tree, rows).items():
-                totals[feature] += shares[stand_in]
+            for feature, shares in self._tree_shares(tree).items():
+                totals[feature] += shares
         return np.array(list(totals.values())).reshape(len(totals), self.size).T
 
-    def _tree_shares(self, tree: Node, rows: np.ndarray) -> dict[str, np.ndarray]:
+    def _tree_shares(self, tree: Node) -> dict[str, np.ndarray]:
         """Shapley values for one tree, by Owen's (1972) multilinear extension.
 
         Let each feature be known with probability t. A leaf's weight is then a product with one
@@ -137,13 +139,30 @@ class Batch:
         """
         points, weights = np.polynomial.legendre.leggauss(_most_features(tree) // 2 + 1)
         t, weights = (points[:, None] + 1) / 2, weights[:, None] / 2
-        shares = {node.feature: np.zeros(len(rows)) for node in tree.walk() if node.children}
         root = _Path((), np.ones((0, 1), bool), np.ones(0), np.ones_like(t))
-        pending = [(tree, np.zeros(len(rows), np.intp), root)] if tree.children else []
-        asked = slice(None) if np.array_equal(rows, np.arange(self.size)) else rows
+        return self._branch_shares(tree, np.zeros(self.size, np.intp), root, t, weights)
+
+    def _branch_shares(
+        self,
+        top: Node,
+        kinds: np.ndarray,
+        path: _Path,
+        t: np.ndarray,
+        weights: np.ndarray,
+        rows: np.ndarray | slice = slice(None),
+    ) -> dict[str, np.ndarray]:
+        """What the leaves below ``top`` add to the values of all rows, or of some that stand in for them."""
+        shares = defaultdict(float)
+        pending = [(top, kinds, path)] if top.children else []
         while pending:
             node, kinds, path = pending.pop()
-            answers = 2 * kinds + self.goes_left(node, asked)
+            if isinstance(rows, slice) and (splits := _splits_if_few(node)):
+                distinct, stand_in = self._distinct_rows(splits, kinds)
+                of_distinct = self._branch_shares(node, kinds.take(distinct), path, t, weights, distinct)
+                for feature, credit in of_distinct.items():
+                    shares[feature] += credit.take(stand_in)
+                continue
+            answers = 2 * kinds + self.goes_left(node, rows)
             occurs = np.bincount(answers) > 0
             kinds = (occurs.cumsum() - 1).take(answers)
             kinds_above, left = np.divmod(np.flatnonzero(occurs), 2)
@@ -159,15 +178,16 @@ class Batch:
                     shares[feature] += credit.take(kinds)
         return shares
 
-    def _distinct_rows(self, tree: Node) -> tuple[np.ndarray, np.ndarray]:
-        """One row per way of answering all the tree's splits, and each row's place among those."""
-        splits = [node for node in tree.walk() if node.children]
-        if len(splits) > _FEW_SPLITS:
-            return np.arange(self.size), np.arange(self.size)
-        answers = np.zeros(self.size, np.uint16)
+    def _distinct_rows(self, splits: Sequence[Node], kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One row per kind and way of answering all the splits, and each row's place among those."""
+        answers = np.zeros(self.size, np.min_scalar_type(2 ** len(splits) - 1))
         for split in splits:
             answers = 2 * answers + self.goes_left(split)
-        return np.unique(answers, return_index=True, return_inverse=True)[1:]
+        encoded = pa.array(kinds << len(splits) | answers).dictionary_encode()
+        places = encoded.indices.to_numpy().astype(np.intp)
+        distinct = np.empty(len(encoded.dictionary), np.intp)
+        distinct[places] = np.arange(self.size)
+        return distinct, places
 
     def numbers(self, feature: str) -> np.ndarray:
         """A column as doubles, with NaN where it is missing."""
@@ -193,6 +213,11 @@ def _level_text(level: str | float) -> str:
     return np.format_float_scientific(level, trim="0", exp_digits=1).upper().replace("+", "")
 
 
+def _splits_if_few(top: Node) -> list[Node]:
+    splits = list(islice((node for node in top.walk() if node.children), _FEW_SPLITS.stop))
+    return splits if len(splits) in _FEW_SPLITS else []
+
+
 def _most_features(node: Node, seen: frozenset = frozenset()) -> int:
     """The largest number of different features on a path through ``node``."""
     below = (_most_features(child, seen | {node.feature}) for child in node.children)

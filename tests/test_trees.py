@@ -125,6 +125,17 @@ def test_explaining_a_deep_tree_keeps_few_numbers_per_row():
     assert peak < 8 * shares.nbytes
 
 
+def test_rows_that_pass_a_branch_of_a_large_tree_alike_are_explained_once(model, rows, monkeypatch):
+    real_count, sizes = np.bincount, []
+    table, tree = pa.Table.from_pylist(rows * 50).select(model.features), model.trees[-1]
+    batch = Batch(model.features, [column.combine_chunks() for column in table.columns])
+    monkeypatch.setattr(np, "bincount", lambda answers: sizes.append(len(answers)) or real_count(answers))
+    shares = batch.contributions([tree], model.features)
+    for row, own in zip(rows[-10:], shares[-10:]):
+        assert dict(zip(model.features, own)) == pytest.approx(shapley_values(Ensemble((tree,)), row))
+    assert len(sizes) > 16 and sum(sizes) < len(sizes) * batch.size / 2
+
+
 def test_a_model_without_splits_gives_every_row_its_base_value(spark, rows):
     constant, table = Ensemble((Node(0.5, 10.0), Node(-2.0, 10.0))), frame(spark, SCHEMA, rows[:1])
     assert constant.score(table).first().margin == -1.5
