@@ -31,12 +31,15 @@ from riskloom.learning.examples import VECTOR, Examples
 from riskloom.learning.leaf_sums import LEAST_CURVATURE, NextTree, leaf_sums
 from riskloom.learning.routing import StageTrees, packed_leaves, with_margins_after
 from riskloom.learning.settings import LOGISTIC, BoostingSettings
-from riskloom.runtime import checkpoint, in_parallel
+from riskloom.runtime import Turns, checkpoint, in_parallel
 from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
 from riskloom.trees.ensemble import MAX_NODES, Ensemble
 from riskloom.trees.flat import FlatTrees
 
+# MLlib caches a copy of the rows for each forest under way, and rereads from disk what does not fit.
+_FORESTS = Turns()
+
 
 class Fit(NamedTuple):
     """A model to be fitted: its settings, and a condition on the kept columns that picks its rows."""
@@ -122,7 +125,8 @@ class _Growth:
             seed=stage.seed,
         )
         steps = _padded(_newton_steps(examples.rows, self.margin, stage), examples.most_levels - self._n_rows)
-        forest = learner.fit(steps)
+        with _FORESTS.take(steps.sparkSession, examples.n_partitions):
+            forest = learner.fit(steps)
         self._n_nodes += forest.totalNumNodes
         if self._n_nodes > MAX_NODES:
             raise ValueError(f"The model has over {MAX_NODES} nodes; raise min_child or lower depth")

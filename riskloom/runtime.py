@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Condition
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -32,6 +33,8 @@ SESSION_DEFAULTS = {
 
 # Below this many input bytes per core, a scan has too few partitions to keep every core busy.
 _BYTES_TO_FILL_A_CORE = 4 * 2**20
+# With so many tasks per core on offer, further jobs beside them gain next to nothing.
+_TASKS_TO_FILL_A_CORE = 4
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -171,3 +174,24 @@ def in_parallel(
 def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """``in_parallel`` for a few different steps."""
     return in_parallel(spark, lambda step: step(), steps)
+
+
+class Turns:
+    """For steps that hold memory while they run: only as many run side by side as keep the cores busy."""
+
+    def __init__(self):
+        self._changed, self._n_tasks = Condition(), 0
+
+    @contextmanager
+    def take(self, spark: SparkSession, n_tasks: int) -> Iterator[None]:
+        """Wait until the cluster has room for a step whose jobs have ``n_tasks`` tasks each."""
+        enough = _TASKS_TO_FILL_A_CORE * spark.sparkContext.defaultParallelism
+        with self._changed:
+            self._changed.wait_for(lambda: self._n_tasks < enough)
+            self._n_tasks += n_tasks
+        try:
+            yield
+        finally:
+            with self._changed:
+                self._n_tasks -= n_tasks
+                self._changed.notify_all()
