@@ -34,6 +34,23 @@ def test_fits_that_each_fill_the_cluster_take_turns(spark, monkeypatch):
     assert crowds == [1, 1, 1]
 
 
+def test_rows_remember_their_nodes_in_deep_trees_unless_they_are_too_many(spark, monkeypatch):
+    real_fit, remembered = RandomForestRegressor.fit, []
+
+    def fit(learner, steps):
+        remembered.append(learner.getCacheNodeIds())
+        return real_fit(learner, steps)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", fit)
+    rows = spark.range(900).selectExpr("id AS row_id", "sin(id) AS x", "int(sin(id) > cos(7 * id)) AS label")
+    examples, fits = Examples.assemble(rows, ["x"]), [Fit(BoostingSettings(trees=2), F.lit(True))]
+    trees = list(boost_together(examples, fits))
+    assert remembered == [True]
+    monkeypatch.setattr("riskloom.learning.boosting._MOST_NODE_IDS_PER_CORE", 0)
+    assert list(boost_together(examples, fits)) == trees
+    assert remembered == [True, False]
+
+
 def test_small_steps_run_side_by_side_even_after_a_large_one_failed(spark):
     turns, meeting = Turns(), Barrier(3, timeout=30)
     with pytest.raises(KeyError), turns.take(spark, n_tasks=10**6):
