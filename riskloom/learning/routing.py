@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,7 +44,7 @@ def packed_leaves(examples: Examples, stages: Sequence[StageTrees]) -> DataFrame
             batch = batch.append_column(stage.leaves, as_lists(reached.T))
         return batch
 
-    rows = examples.rows.withColumn(VECTOR, vector_to_array(VECTOR))
+    rows = examples.rows.withColumn(VECTOR, F.unwrap_udt(VECTOR))
     return packed(rows, {stage.leaves: stage.margin for stage in stages}, with_leaves)
 
 
@@ -61,13 +60,24 @@ def with_margins_after(examples: Examples, stages: Sequence[StageTrees]) -> Data
         return as_lists(np.column_stack(after))
 
     names = [stage.margin for stage in stages]
-    margins = F.arrow_udf(margins_after, "array<double>")(vector_to_array(VECTOR), *names)
+    margins = F.arrow_udf(margins_after, "array<double>")(F.unwrap_udt(VECTOR), *names)
     of_fits = (f"nanvl(margins[{place}], NULL) AS {name}" for place, name in enumerate(names))
     return examples.rows.withColumn("margins", margins).selectExpr(LABEL, VECTOR, *of_fits)
 
 
-def _features(vectors: pa.ListArray, levels: Mapping[str, list[str] | None]) -> Batch:
-    by_feature = vectors.flatten().to_numpy().reshape(len(vectors), len(levels)).T
+def _by_feature(vectors: pa.StructArray, n_features: int) -> np.ndarray:
+    """Vectors arrive as they are stored. Sparse ones, as most with indicators are, get their zeros here."""
+    indices, values = vectors.field("indices"), vectors.field("values")
+    is_dense = indices.is_null().to_numpy(zero_copy_only=False)
+    dense, sparse = (values.filter(kind).flatten().to_numpy() for kind in (is_dense, ~is_dense))
+    matrix = np.zeros((n_features, len(vectors)))
+    matrix[:, is_dense] = dense.reshape(-1, n_features).T
+    matrix[indices.flatten().to_numpy(), indices.value_parent_indices().to_numpy()] = sparse
+    return matrix
+
+
+def _features(vectors: pa.StructArray, levels: Mapping[str, list[str] | None]) -> Batch:
+    by_feature = _by_feature(vectors, len(levels))
     columns = [
         pa.DictionaryArray.from_arrays(values.astype(np.int32), texts, mask=values < 0)
         if texts

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom.learning import boosting
 from riskloom.learning.examples import VECTOR, Examples
-from riskloom.learning.routing import StageTrees, with_margins_after
+from riskloom.learning.routing import StageTrees, packed_leaves, with_margins_after
 from riskloom.learning.settings import BoostingSettings
 from riskloom.operators.encoding import Encoder, FeatureRoles
 from riskloom.runtime import checkpoint
+from riskloom.trees.batch import Node
 from riskloom.trees.flat import FlatTrees
 
 
@@ -38,3 +39,19 @@ def test_rows_are_written_only_between_stages_and_without_their_leaves(examples,
     monkeypatch.setattr(boosting, "checkpoint", lambda rows: written.append(rows.columns) or checkpoint(rows))
     boosting.fit_ensemble(examples, BoostingSettings(trees=3, depth=2, rate=0.5))
     assert written == [["label", VECTOR, "margin_0"]]
+
+
+def test_sparse_and_dense_vectors_are_routed_as_they_are_stored(spark):
+    names = [f"x{place}" for place in range(12)]
+    columns = [f"if(id % 14 IN ({place}, 12), 1, 0) AS {name}" for place, name in enumerate(names)]
+    rows = spark.range(140).selectExpr("id AS row_id", "double(id % 14) AS label", "0D AS margin", *columns)
+    examples = Examples.assemble(rows, names, keep=["margin"])
+    ends = [(Node(0.0), Node(2.0**place)) for place in range(12)]
+    trees = FlatTrees([Node(feature=name, threshold=0.5, children=own) for name, own in zip(names, ends)])
+    stages = [StageTrees("margin", "leaves", trees, trees.values)]
+    after = with_margins_after(examples, stages)
+    found = {(label, type(vector).__name__, margin) for label, vector, margin in after.collect()}
+    one_set = {(place, "SparseVector", 2.0**place) for place in range(12)}
+    assert found == one_set | {(12, "DenseVector", 2.0**12 - 1), (13, "SparseVector", 0.0)}
+    for routed in (after, packed_leaves(examples, stages)):
+        assert "unwrap_udt" in routed._jdf.queryExecution().optimizedPlan().toString()
