@@ -10,14 +10,17 @@ at a time: a thousand passes for a hundred trees of depth ten. Here the work is
   before it. All folds and trials that are fitted together share that aggregation.
 
 That also gives what ``GBTClassifier`` lacks: L1 and L2 penalties, fractional labels, and a model
-that can be inspected as it grows. Only splits and two sums per leaf ever leave the executors, and
-no rule depends on the number of rows.
+that can be inspected as it grows. No rule depends on the number of rows.
+
+MLlib visits every drawn feature of a row, the zeros of indicators too, which large fits cannot afford.
+Their splits come from ``split_search``, by the same rules but with random draws of its own. Only splits,
+two sums per leaf and a bounded sample for the edges of bins ever leave the executors.
 """
 
 import math
 import random
 from collections.abc import Iterator, Sequence
-from contextlib import closing
+from contextlib import ExitStack, closing
 from dataclasses import replace
 from typing import NamedTuple
 
@@ -27,10 +30,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.scores import class_weight
+from riskloom.learning.binning import Bins, binned_batches, binned_blocks, block_count
 from riskloom.learning.examples import VECTOR, Examples
 from riskloom.learning.leaf_sums import LEAST_CURVATURE, NextTree, in_few_tasks, leaf_sums
 from riskloom.learning.routing import StageTrees, packed_leaves, with_margins_after
 from riskloom.learning.settings import LOGISTIC, BoostingSettings
+from riskloom.learning.split_search import SplitRules, search_splits
 from riskloom.runtime import Turns, checkpoint, in_parallel
 from riskloom.schema import LABEL
 from riskloom.trees.batch import Node
@@ -43,6 +48,9 @@ _FORESTS = Turns()
 _DEEP = 8
 _MOST_NODE_IDS_PER_CORE = 12_000_000
 _PASSES_PER_CHECKPOINT = 25
+# Fits to more rows are searched in binned blocks, whose tables of nodes by bins suit only so many bins.
+_MANY_ROWS = 100_000
+_MOST_BINS_IN_BLOCKS = 1024
 
 
 class Fit(NamedTuple):
@@ -101,6 +109,8 @@ class _Growth:
         defaults = n_defaults * settings.default_weight
         self.start, self._curvature = _best_constant(defaults, defaults + n_rows - n_defaults, settings)
         self._settings, self._n_rows, self._n_nodes, self._is_first_tree = settings, int(n_rows), 0, True
+        self._stage = settings
+        self._bins: Bins | None = None
         self._trees: list[Node] = []
         self._splits = FlatTrees(self._trees)
         self._values: list[np.ndarray] = []
@@ -109,9 +119,39 @@ class _Growth:
     def has_unset_tree(self) -> bool:
         return len(self._values) < len(self._trees)
 
-    def choose_splits(self, examples: Examples) -> None:
-        """The next stage's splits: a least-squares forest on the Newton steps, weighted by curvature."""
+    def begin_stage(self, examples: Examples) -> tuple[Bins, Column, Column] | None:
+        """Go on to the next stage. If it is searched in blocks, return its bins, steps and curvatures."""
         stage = self.stages.pop(0)
+        stage = self._stage = replace(stage, bins=max(stage.bins, examples.most_levels))
+        if self._n_rows <= _MANY_ROWS or stage.bins > _MOST_BINS_IN_BLOCKS:
+            return None
+        steps = _newton_steps(examples.rows, self.margin, stage)
+        self._bins = Bins.learn(steps, examples.levels, self._n_rows, stage.bins, stage.seed)
+        return self._bins, *_newton_terms(self.margin, stage)
+
+    def choose_splits(self, examples: Examples, binned: DataFrame | None) -> None:
+        """The stage's splits: a least-squares forest on the Newton steps, weighted by curvature."""
+        trees = self._search_in_blocks(examples, binned) if self._bins else self._search_with_mllib(examples)
+        self._trees, self._values, self._splits = trees, [], FlatTrees(trees)
+
+    def _search_in_blocks(self, examples: Examples, binned: DataFrame) -> list[Node]:
+        stage, levels, bins = self._stage, examples.levels, self._bins
+        rules = SplitRules(
+            trees=stage.trees,
+            depth=stage.depth,
+            row_share=stage.row_share,
+            column_share=stage.column_share,
+            min_child=stage.min_child,
+            min_gain=stage.min_gain / (self._curvature * stage.row_share),
+            seed=stage.seed,
+        )
+        n_blocks = block_count(self._n_rows, len(levels))
+        blocks = binned_blocks(binned, self.margin, bins, n_blocks)
+        with _FORESTS.take(blocks.sparkSession, n_blocks):
+            return search_splits(blocks, levels, bins, rules, n_blocks, self._count_nodes)
+
+    def _search_with_mllib(self, examples: Examples) -> list[Node]:
+        stage = self._stage
         # MLlib takes both limits relative to the total weight of the rows.
         leaf_share = stage.min_child / self._curvature
         most_node_ids = _MOST_NODE_IDS_PER_CORE * examples.rows.sparkSession.sparkContext.defaultParallelism
@@ -121,7 +161,7 @@ class _Growth:
             weightCol="curvature",
             numTrees=stage.trees,
             maxDepth=stage.depth if leaf_share < 0.5 else 0,
-            maxBins=max(stage.bins, examples.most_levels),
+            maxBins=stage.bins,
             minWeightFractionPerNode=leaf_share if leaf_share < 0.5 else 0.0,
             minInfoGain=stage.min_gain / (self._curvature * stage.row_share),
             bootstrap=False,
@@ -134,11 +174,13 @@ class _Growth:
         steps = _padded(_newton_steps(examples.rows, self.margin, stage), examples.most_levels - self._n_rows)
         with _FORESTS.take(steps.sparkSession, examples.n_partitions):
             forest = learner.fit(steps)
-        self._n_nodes += forest.totalNumNodes
+        self._count_nodes(forest.totalNumNodes)
+        return examples.read_trees(forest)
+
+    def _count_nodes(self, n_more: int) -> None:
+        self._n_nodes += n_more
         if self._n_nodes > MAX_NODES:
             raise ValueError(f"The model has over {MAX_NODES} nodes; raise min_child or lower depth")
-        self._trees, self._values = examples.read_trees(forest), []
-        self._splits = FlatTrees(self._trees)
 
     def stage_trees(self) -> StageTrees:
         return StageTrees(self.margin, self.leaves, self._splits, tuple(self._values))
@@ -161,7 +203,14 @@ class _Growth:
 
 def _next_stage(examples: Examples, growing: Sequence[_Growth]) -> DataFrame:
     """Choose every fit's next splits side by side, and find the leaves that each row reaches."""
-    in_parallel(examples.rows.sparkSession, lambda own: own.choose_splits(examples), growing)
+    spark, binned = examples.rows.sparkSession, None
+    begun = in_parallel(spark, lambda own: own.begin_stage(examples), growing)
+    with ExitStack() as cleanup:
+        if in_blocks := {own.margin: fit for own, fit in zip(growing, begun) if fit}:
+            binned = binned_batches(examples.rows, in_blocks).persist()
+            cleanup.callback(binned.unpersist)
+            binned.count()
+        in_parallel(spark, lambda own: own.choose_splits(examples, binned), growing)
     return packed_leaves(examples, [own.stage_trees() for own in growing])
 
 
@@ -193,14 +242,20 @@ def _best_constant(defaults: float, weight: float, settings: BoostingSettings) -
 
 def _newton_steps(rows: DataFrame, margin: str, settings: BoostingSettings) -> DataFrame:
     """A fit's rows, with the loss's ``curvature`` and the Newton ``step`` towards their label."""
+    step, curvature = _newton_terms(margin, settings)
+    own = rows.where(F.col(margin).isNotNull())
+    return own.select(VECTOR, step.alias("step"), curvature.alias("curvature"))
+
+
+def _newton_terms(margin: str, settings: BoostingSettings) -> tuple[Column, Column]:
+    """A row's Newton step, which is null outside the fit, and its curvature."""
     pred, bend = margin, "1D"
     if settings.loss == LOGISTIC:
         pred = f"(1 / (1 + exp(-{margin})))"
         bend = f"greatest({pred} * (1 - {pred}), {LEAST_CURVATURE}D)"
     weight = class_weight(F.col(LABEL), settings.default_weight)
     step = (F.col(LABEL) * settings.default_weight / weight - F.expr(pred)) / F.expr(bend)
-    own = rows.where(F.col(margin).isNotNull())
-    return own.select(VECTOR, step.alias("step"), (weight * F.expr(bend)).alias("curvature"))
+    return step, weight * F.expr(bend)
 
 
 def _padded(steps: DataFrame, n_lacking: int) -> DataFrame:

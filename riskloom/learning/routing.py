@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.learning.examples import VECTOR, Examples
@@ -44,7 +44,7 @@ def packed_leaves(examples: Examples, stages: Sequence[StageTrees]) -> DataFrame
             batch = batch.append_column(stage.leaves, as_lists(reached.T))
         return batch
 
-    rows = examples.rows.withColumn(VECTOR, F.unwrap_udt(VECTOR))
+    rows = examples.rows.withColumn(VECTOR, stored_vectors())
     return packed(rows, {stage.leaves: stage.margin for stage in stages}, with_leaves)
 
 
@@ -60,15 +60,24 @@ def with_margins_after(examples: Examples, stages: Sequence[StageTrees]) -> Data
         return as_lists(np.column_stack(after))
 
     names = [stage.margin for stage in stages]
-    margins = F.arrow_udf(margins_after, "array<double>")(F.unwrap_udt(VECTOR), *names)
+    margins = F.arrow_udf(margins_after, "array<double>")(stored_vectors(), *names)
     of_fits = (f"nanvl(margins[{place}], NULL) AS {name}" for place, name in enumerate(names))
     return examples.rows.withColumn("margins", margins).selectExpr(LABEL, VECTOR, *of_fits)
 
 
-def _by_feature(vectors: pa.StructArray, n_features: int) -> np.ndarray:
+def stored_vectors() -> Column:
+    """The vectors as Python gets them. Dense ones have a null ``size`` and empty ``indices``.
+
+    Null ``indices`` would be slow: after every row, the Arrow writer goes over the whole run of null lists.
+    """
+    vectors = F.unwrap_udt(VECTOR)
+    return vectors.withField("indices", F.coalesce(vectors["indices"], F.array().cast("array<int>")))
+
+
+def feature_matrix(vectors: pa.StructArray, n_features: int) -> np.ndarray:
     """Vectors arrive as they are stored. Sparse ones, as most with indicators are, get their zeros here."""
     indices, values = vectors.field("indices"), vectors.field("values")
-    is_dense = indices.is_null().to_numpy(zero_copy_only=False)
+    is_dense = vectors.field("size").is_null().to_numpy(zero_copy_only=False)
     dense, sparse = (values.filter(kind).flatten().to_numpy() for kind in (is_dense, ~is_dense))
     matrix = np.zeros((n_features, len(vectors)))
     matrix[:, is_dense] = dense.reshape(-1, n_features).T
@@ -77,7 +86,7 @@ def _by_feature(vectors: pa.StructArray, n_features: int) -> np.ndarray:
 
 
 def _features(vectors: pa.StructArray, levels: Mapping[str, list[str] | None]) -> Batch:
-    by_feature = _by_feature(vectors, len(levels))
+    by_feature = feature_matrix(vectors, len(levels))
     columns = [
         pa.DictionaryArray.from_arrays(values.astype(np.int32), texts, mask=values < 0)
         if texts

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from riskloom.learning import boosting
 from riskloom.learning.examples import VECTOR, Examples
-from riskloom.learning.routing import StageTrees, packed_leaves, with_margins_after
+from riskloom.learning.routing import (
+    StageTrees,
+    feature_matrix,
+    packed_leaves,
+    stored_vectors,
+    with_margins_after,
+)
 from riskloom.learning.settings import BoostingSettings
 from riskloom.operators.encoding import Encoder, FeatureRoles
 from riskloom.runtime import checkpoint
@@ -55,3 +61,11 @@ def test_sparse_and_dense_vectors_are_routed_as_they_are_stored(spark):
     assert found == one_set | {(12, "DenseVector", 2.0**12 - 1), (13, "SparseVector", 0.0)}
     for routed in (after, packed_leaves(examples, stages)):
         assert "unwrap_udt" in routed._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_dense_vectors_reach_python_without_null_lists(spark):
+    rows = spark.range(1, 51).selectExpr("id AS row_id", "id AS label", "id AS x", "-id AS z")
+    sent = Examples.assemble(rows, ["x", "z"]).rows.orderBy("label").select(stored_vectors())
+    vectors = sent.toArrow()[0].combine_chunks()
+    assert vectors.field("indices").null_count == 0
+    assert feature_matrix(vectors, 2).T.tolist() == [[x, -x] for x in range(1, 51)]
